@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticket_marts.functions.nulls import present
 from ticket_marts.functions.text import clean_category
 from ticket_marts.operators.versions import earliest
 from ticket_marts.tables import TICKETS
@@ -29,4 +30,4 @@ def known_on_arrival(raw_tickets: DataFrame) -> DataFrame:
 
 def dated(tickets: DataFrame) -> DataFrame:
     """The tickets that have an id and a creation time."""
-    return tickets.dropna(subset=[TICKETS.key, "created_at"])
+    return tickets.where(present(TICKETS.key, "created_at"))

@@ -13,7 +13,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticket_marts.functions.measures import or_zero, ratio, ticket_count, total
+from ticket_marts.functions.measures import ratio, ticket_count, total
+from ticket_marts.functions.nulls import or_zero, present
 from ticket_marts.learning.features import dated
 from ticket_marts.operators.days import DaySet
 from ticket_marts.operators.joins import with_share
@@ -42,7 +43,8 @@ def forecast_volume(
     kind_of_day = {"weekday": F.weekday(day), "holiday": holidays.contains(day)}
 
     volumes = _daily_volumes(history, start).withColumns(kind_of_day)
-    usual = volumes.where(~F.col("holiday")).groupBy("weekday").agg(F.median("tickets").alias("usual"))
+    working = volumes.where(~F.col("holiday"))
+    usual = working.groupBy("weekday").agg(F.median("tickets").alias("usual"))
     compared = volumes.join(usual, "weekday")
     holiday_factor = compared.where("holiday").agg(ratio(F.sum("tickets"), F.sum("usual")))
     # The square root allows for chance, which makes a quiet helpdesk's days very uneven.
@@ -51,7 +53,7 @@ def forecast_volume(
     shares = with_share(calm.groupBy("department_id").agg(total("tickets")), "tickets")
 
     ahead = F.explode(F.sequence(F.lit(start), F.lit(last))).alias("day")
-    wanted = departments.dropna(subset=["department_id"]).select("department_id", ahead)
+    wanted = departments.where(present("department_id")).select("department_id", ahead)
     factor = F.coalesce(F.when(F.col("holiday"), holiday_factor.scalar()), F.lit(1.0))
     return (
         wanted.withColumns(kind_of_day)

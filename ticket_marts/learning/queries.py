@@ -62,7 +62,11 @@ def agent_segments(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 
 def _predict(
-    model: TicketModel, spark: SparkSession, data_dir: str, cut_off: datetime, as_of: datetime = AS_OF
+    model: TicketModel,
+    spark: SparkSession,
+    data_dir: str,
+    cut_off: datetime,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     desk = open_helpdesk(spark, data_dir, as_of)
     return model.train(desk, new_folder(spark, model.name), cut_off).predictions

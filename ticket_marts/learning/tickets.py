@@ -17,7 +17,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticket_marts.functions.measures import DURATIONS, or_zero
+from ticket_marts.functions.measures import DURATIONS
+from ticket_marts.functions.nulls import or_zero, present
 from ticket_marts.helpdesk import Helpdesk
 from ticket_marts.learning.features import ON_ARRIVAL, dated, known_on_arrival
 from ticket_marts.learning.training import Quality, TicketModel
@@ -39,7 +40,8 @@ class BreachRisk(TicketModel):
     name = "breach_risk"
 
     def examples(self, desk: Helpdesk) -> DataFrame:
-        outcomes = dated(desk.tickets_with_sla).select("ticket_id", "created_at", "sla_breached_flag")
+        tickets = dated(desk.tickets_with_sla)
+        outcomes = tickets.select("ticket_id", "created_at", "sla_breached_flag")
         arrivals = with_sla_target(known_on_arrival(desk.raw(TICKETS)), desk.departments)
         target = F.col("sla_target_hours")
         return outcomes.join(arrivals, "ticket_id").withColumns(
@@ -53,8 +55,9 @@ class BreachRisk(TicketModel):
     def stages(self, training: DataFrame, training_rows: int) -> list:
         return [_hasher([*ON_ARRIVAL, "log_target", "no_time"]), _classifier(training_rows)]
 
-    def present(self, scored: DataFrame) -> DataFrame:
-        return scored.select("ticket_id", "sla_breached_flag", _chance().alias("breach_probability"))
+    def published(self, scored: DataFrame) -> DataFrame:
+        chance = _chance().alias("breach_probability")
+        return scored.select("ticket_id", "sla_breached_flag", chance)
 
     def measure(self, labelled: DataFrame, training: DataFrame) -> Quality:
         return _classifier_quality(labelled)
@@ -70,13 +73,13 @@ class ResolutionTime(TicketModel):
 
     def examples(self, desk: Helpdesk) -> DataFrame:
         outcomes = dated(desk.tickets).select("ticket_id", "created_at", "resolution_minutes")
-        arrivals = known_on_arrival(desk.raw(TICKETS))
-        return outcomes.join(arrivals, "ticket_id").withColumn("label", F.log1p("resolution_minutes"))
+        labelled = outcomes.withColumn("label", F.log1p("resolution_minutes"))
+        return labelled.join(known_on_arrival(desk.raw(TICKETS)), "ticket_id")
 
     def stages(self, training: DataFrame, training_rows: int) -> list:
         return [_hasher(ON_ARRIVAL), LinearRegression(solver="l-bfgs", **_ridge(training_rows))]
 
-    def present(self, scored: DataFrame) -> DataFrame:
+    def published(self, scored: DataFrame) -> DataFrame:
         minutes = F.expm1(F.greatest("prediction", F.lit(0.0)))
         return scored.select("ticket_id", "resolution_minutes", minutes.alias("predicted_minutes"))
 
@@ -109,7 +112,7 @@ class LowRatingRisk(TicketModel):
     def stages(self, training: DataFrame, training_rows: int) -> list:
         return [_hasher([*self._CATEGORIES, *self._handling()]), _classifier(training_rows)]
 
-    def present(self, scored: DataFrame) -> DataFrame:
+    def published(self, scored: DataFrame) -> DataFrame:
         chance = _chance().alias("low_rating_probability")
         return scored.select("ticket_id", "customer_rating", chance)
 
@@ -132,7 +135,7 @@ class DepartmentRouting(TicketModel):
     _REQUEST = ("issue_type", "channel", "priority")
 
     def examples(self, desk: Helpdesk) -> DataFrame:
-        tickets = desk.tickets.dropna(subset=["ticket_id"])
+        tickets = desk.tickets.where(present("ticket_id"))
         flagged = flag_orphans(tickets, desk.departments, "department_id", "unknown")
         label = F.when(~F.col("unknown"), F.col("department_id")).alias("label")
         return flagged.select("ticket_id", "created_at", "department_id", *self._REQUEST, label)
@@ -145,10 +148,10 @@ class DepartmentRouting(TicketModel):
         hasher = _hasher(self._REQUEST, features=2**12)
         numbered = hasher.transform(departments.transform(training))
         bayes = NaiveBayes(labelCol="department_no", smoothing=0.01).fit(numbered)
-        names = IndexToString(inputCol="prediction", outputCol="suggested", labels=departments.labels)
-        return [hasher, bayes, names]
+        names = IndexToString(inputCol="prediction", outputCol="suggested")
+        return [hasher, bayes, names.setLabels(departments.labels)]
 
-    def present(self, scored: DataFrame) -> DataFrame:
+    def published(self, scored: DataFrame) -> DataFrame:
         suggested = F.col("suggested").alias("suggested_department_id")
         return scored.select("ticket_id", "department_id", suggested)
 

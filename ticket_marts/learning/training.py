@@ -46,8 +46,8 @@ class TicketModel(ABC):
         """The stages of the pipeline to fit."""
 
     @abstractmethod
-    def present(self, scored: DataFrame) -> DataFrame:
-        """The published columns, from the pipeline's output."""
+    def published(self, scored: DataFrame) -> DataFrame:
+        """The columns that users see, from the pipeline's output."""
 
     @abstractmethod
     def measure(self, labelled: DataFrame, training: DataFrame) -> Quality:
@@ -75,9 +75,9 @@ class TicketModel(ABC):
         figures = (F.lit(value).cast("double").alias(name) for name, value in quality.items())
         report = examples.sparkSession.range(1, numPartitions=1).select(*figures)
         report.write.json(f"{folder}/quality")
-        return Trained(self.present(scored), quality)
+        return Trained(self.published(scored), quality)
 
     def score(self, desk: Helpdesk, folder: str, since: datetime) -> DataFrame:
         """Apply the model saved in the folder to the tickets created since a time."""
         model = PipelineModel.load(f"{folder}/model")
-        return self.present(model.transform(self.examples(desk).where(~self.is_past(since))))
+        return self.published(model.transform(self.examples(desk).where(~self.is_past(since))))

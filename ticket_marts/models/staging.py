@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticket_marts.functions.clock import date_parts, elapsed_minutes, is_business_day, moment
-from ticket_marts.functions.measures import or_zero
+from ticket_marts.functions.nulls import or_zero
 from ticket_marts.functions.rules import is_valid_rating, sla_breached
 from ticket_marts.functions.text import clean_category, clean_team_name
 from ticket_marts.operators.joins import lookup

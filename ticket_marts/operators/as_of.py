@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticket_marts.functions.nulls import present
 from ticket_marts.operators.joins import lookup
 from ticket_marts.operators.sequences import Sequences, running_max
 from ticket_marts.tables import ARRIVAL
@@ -76,5 +77,5 @@ def _merge_in_time_order(rows: DataFrame, loads: DataFrame, key: str, time: str)
     ends = loads.groupBy(key).agg(
         F.min("_oldest").alias("earliest"), F.max("_newest").alias("latest")
     )
-    answered = merged.where(F.col("_turn").isNotNull()).select(*rows.columns, "in_force")
+    answered = merged.where(present("_turn")).select(*rows.columns, "in_force")
     return lookup(answered, ends, key, nulls_match=True)

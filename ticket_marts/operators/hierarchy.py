@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticket_marts.functions.measures import or_zero
+from ticket_marts.functions.nulls import or_zero
 from ticket_marts.operators.joins import lookup
 from ticket_marts.storage.scratch import materialize
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticket_marts.functions.measures import ratio
+from ticket_marts.functions.nulls import present
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,7 +34,7 @@ def lookup(
     is used even where nulls must not match; those are taken out of the table instead.
     """
     if not nulls_match:
-        table = table.dropna(subset=list(keys))
+        table = table.where(present(*keys))
     aliases = {key: f"_matched_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     if where is not None:
@@ -65,7 +66,8 @@ def flag_orphans(children: DataFrame, parents: DataFrame, key: str, flag: str) -
 def with_share(counts: DataFrame, column: str, *within: str) -> DataFrame:
     """Add `share`: each row's part of the column's total, overall or within its group.
 
-    The totals are aggregated and joined back; a window would put a whole group in one task.
+    The totals are aggregated and joined back, which reads `counts` twice; a window would put a
+    whole group in one task.
     """
     totals = counts.groupBy(*within).agg(F.sum(column).alias("_total"))
     if not within:

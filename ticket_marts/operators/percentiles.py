@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticket_marts.functions.nulls import present
 from ticket_marts.operators.joins import lookup
 
 
@@ -22,7 +23,7 @@ def exact_percentiles(
     bounded by its range, not by the size of the group.
     """
     frequencies = (
-        rows.dropna(subset=[value])
+        rows.where(present(value))
         .groupBy(*keys, value)
         .agg(F.count("*").alias("_times"))
         .withColumn("_bin", F.floor(F.col(value) / bin_width))

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticket_marts.functions.nulls import present
 from ticket_marts.operators.sequences import Sequences, previous, running_sum
 from ticket_marts.tables import ARRIVAL
 
 
 def steps(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Each version of each non-null key, once, with the version before it as struct `before`."""
-    return _steps(Sequences.of(history.dropna(subset=[key]), key), history, columns)
+    return _steps(Sequences.of(history.where(present(key)), key), history, columns)
 
 
 def periods(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -22,10 +23,11 @@ def periods(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     `period_no` counts from 1 and `versions` is the length of the run. A period is valid from
     the ingestion of its first version until the next period is; the last has no `valid_to`.
     """
-    sequences = Sequences.of(history.dropna(subset=[key]), key)
+    sequences = Sequences.of(history.where(present(key)), key)
     versions = _steps(sequences, history, columns, "ingestion_ts")
     starts_period = ~F.col("before").eqNullSafe(F.struct(*columns))
-    numbered = sequences.scan(versions, [*ARRIVAL], period_no=running_sum(starts_period.cast("int")))
+    starts_so_far = running_sum(starts_period.cast("int"))
+    numbered = sequences.scan(versions, [*ARRIVAL], period_no=starts_so_far)
     runs = numbered.groupBy(key, "period_no", *columns).agg(
         F.max(F.when(starts_period, F.col("ingestion_ts"))).alias("valid_from"),
         F.count("*").alias("versions"),
@@ -45,6 +47,6 @@ def _steps(
     sequences: Sequences, history: DataFrame, columns: Sequence[str], *carried: str
 ) -> DataFrame:
     keys = list(sequences.keys)
-    versions = history.dropna(subset=keys).select(*keys, *ARRIVAL, *columns, *carried)
+    versions = history.where(present(*keys)).select(*keys, *ARRIVAL, *columns, *carried)
     once_each = sequences.gather(versions).distinct()
     return sequences.scan(once_each, [*ARRIVAL], before=previous(*columns))

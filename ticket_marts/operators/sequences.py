@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticket_marts.functions.measures import or_zero
+from ticket_marts.functions.nulls import or_zero
 from ticket_marts.operators.joins import lookup
 from ticket_marts.storage.scratch import materialize
 

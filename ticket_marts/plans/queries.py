@@ -21,7 +21,6 @@ from ticket_marts.functions.clock import moment
 from ticket_marts.functions.measures import breach_count, ticket_count
 from ticket_marts.helpdesk import open_helpdesk
 from ticket_marts.models.daily import in_date_order
-from ticket_marts.operators.joins import union_all
 from ticket_marts.operators.versions import ingested_before
 from ticket_marts.plans import export, inventory
 from ticket_marts.plans.daily import load_and_stage, run_daily
@@ -170,7 +169,7 @@ def refresh_marts(
     first_build_before: datetime = defaults.FIRST_BUILD_BEFORE,
     first_build_as_of: datetime = defaults.FIRST_BUILD_AS_OF,
 ) -> DataFrame:
-    """Build the facts from the older rows and refresh them with the rest; return the ticket fact."""
+    """Build the facts from the older rows, refresh them with the rest; return the ticket fact."""
     desk = open_helpdesk(spark, data_dir, as_of)
     marts = IncrementalMarts(spark, new_folder(spark, "marts"))
     marts.refresh(desk.known_before(first_build_before, first_build_as_of).raw, first_build_as_of)

@@ -16,7 +16,7 @@ from ticket_marts.models.daily import support_daily
 from ticket_marts.models.facts import ticket_fact
 from ticket_marts.models.staging import clean_tickets
 from ticket_marts.plans.parallel import in_parallel
-from ticket_marts.quality.checks import check_staging
+from ticket_marts.quality.checks import CHECKED, check_staging
 from ticket_marts.quality.schema_tests import require_passed, run_schema_tests
 from ticket_marts.storage.warehouse import Warehouse
 from ticket_marts.tables import (
@@ -59,7 +59,8 @@ def rebuild_staging(
 
 def report_quality(warehouse: Warehouse) -> dict[str, int]:
     """Run the quality checks on the stored staging tables; store, log and return the counts."""
-    warehouse.replace(QUALITY_REPORT, check_staging(lambda entity: warehouse.read(entity.clean)))
+    staged = (warehouse.read(entity.clean) for entity in CHECKED)
+    warehouse.replace(QUALITY_REPORT, check_staging(*staged))
     violations = dict(warehouse.read(QUALITY_REPORT).collect())
     for name, count in sorted(violations.items()):
         log.info("quality check %s: %d", name, count)

@@ -1,8 +1,10 @@
 -- uses: schema_test_failures
 SELECT
     model, column_name, test_name,
-    CASE WHEN test_name = 'unique' THEN count(row_count) ELSE coalesce(sum(row_count), 0) END::BIGINT
-        AS violations,
+    CASE test_name
+        WHEN 'unique' THEN count(row_count)
+        ELSE coalesce(sum(row_count), 0)
+    END::BIGINT AS violations,
     violations = 0 AS passed
 FROM (
     SELECT model, column_name, unnest(tests) AS test_name

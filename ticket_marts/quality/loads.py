@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticket_marts.functions.measures import or_zero
+from ticket_marts.functions.nulls import or_zero, present
 from ticket_marts.models.daily import FLOW_COUNTS, flow_events, on_calendar
 from ticket_marts.operators.sequences import Sequences, previous
 from ticket_marts.operators.versions import earliest
@@ -21,7 +21,7 @@ def row_counts(raw: DataFrame) -> DataFrame:
 
 def late_arrivals(raw_tickets: DataFrame) -> DataFrame:
     """Per load date, the new tickets by the days since their creation; one day is normal."""
-    first_seen = earliest(raw_tickets.dropna(subset=[TICKETS.key]), TICKETS.key)
+    first_seen = earliest(raw_tickets.where(present(TICKETS.key)), TICKETS.key)
     load_date = F.col("ingestion_ts").cast("date")
     lag = F.datediff(load_date, F.col("created_at").cast("date"))
     return first_seen.groupBy(load_date.alias("load_date")).agg(
@@ -38,7 +38,7 @@ def change_summary(raw: DataFrame, entity: Entity) -> DataFrame:
 
     A key's state in a load is its last row there, and states are compared uncleaned.
     """
-    keyed = raw.dropna(subset=[entity.key])
+    keyed = raw.where(present(entity.key))
     sequences = Sequences.of(keyed, entity.key)
     states = (
         sequences.gather(keyed)
@@ -66,9 +66,8 @@ def restatements(old_tickets: DataFrame, new_tickets: DataFrame, days: DataFrame
     signed = new_tickets.withColumn("sign", F.lit(1)).unionByName(
         old_tickets.withColumn("sign", F.lit(-1))
     )
-    differences = (
-        F.sum(F.col(name) * F.col("sign")).alias(name) for name in (*FLOW_COUNTS, "sla_breached_flag")
-    )
+    counts = (*FLOW_COUNTS, "sla_breached_flag")
+    differences = (F.sum(F.col(name) * F.col("sign")).alias(name) for name in counts)
     totals = flow_events(signed, "sla_breached_flag").groupBy("support_date").agg(*differences)
     changes = {
         "created_change": F.col("tickets_created"),

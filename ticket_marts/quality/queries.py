@@ -20,22 +20,21 @@ from ticket_marts.tables import DIMENSIONS, ENTITIES, FACT_TICKETS, SURVEYS, TIC
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of the eight quality checks in staging."""
-    return checks.check_staging(open_helpdesk(spark, data_dir).clean)
+    desk = open_helpdesk(spark, data_dir)
+    return checks.check_staging(desk.tickets, desk.agents, desk.departments, desk.surveys)
 
 
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of the eight quality checks in the uncleaned history."""
-    return checks.check_raw(open_helpdesk(spark, data_dir).raw)
+    return checks.check_raw(*map(open_helpdesk(spark, data_dir).raw, checks.CHECKED))
 
 
 def schema_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that make the schema tests fail, with the number of rows that have each."""
     desk = open_helpdesk(spark, data_dir)
-    models = {
-        FACT_TICKETS.name: desk.tickets,
-        **{entity.view: desk.clean(entity) for entity in ENTITIES},
-        **{table.name: desk.clean(entity) for entity, table in DIMENSIONS.items()},
-    }
+    models = dict.fromkeys([TICKETS.view, FACT_TICKETS.name], desk.tickets)
+    for entity, dimension in DIMENSIONS.items():
+        models[entity.view] = models[dimension.name] = desk.clean(entity)
     return schema_tests.offending_values(models)
 
 

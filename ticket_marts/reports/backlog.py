@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticket_marts.functions.nulls import present
 from ticket_marts.functions.rules import enters_backlog
 from ticket_marts.models.daily import calendar_days, flow_events, flow_totals, on_calendar
 from ticket_marts.operators.days import DaySet
@@ -43,7 +44,7 @@ def backlog_by(tickets: DataFrame, calendar: DataFrame, group: str) -> DataFrame
     A group's backlog holds from one date with activity until the next, so each such date is
     spread over the days in between. The window has one row per date of a group.
     """
-    events = flow_events(tickets.dropna(subset=["ticket_id"]))
+    events = flow_events(tickets.where(present("ticket_id")))
     totals = events.groupBy(group, F.col("support_date").alias("since")).agg(*flow_totals())
     in_time = Window.partitionBy(group).orderBy("since")
     since, day = F.col("since"), F.col("support_date")
@@ -69,10 +70,11 @@ def backlog_aging(tickets: DataFrame, calendar: DataFrame) -> DataFrame:
     still_open = F.col("open_backlog")
     cohorts = backlog_by(tickets, calendar, "created_date").where(still_open > 0)
     age = F.datediff("support_date", "created_date")
-    bands = (
-        F.sum(F.when(age >= low if high is None else age.between(low, high), still_open)).alias(name)
-        for name, (low, high) in AGE_BANDS.items()
-    )
+
+    def open_aged(low: int, high: int | None) -> Column:
+        return F.sum(F.when(age >= low if high is None else age.between(low, high), still_open))
+
+    bands = (open_aged(*ages).alias(name) for name, ages in AGE_BANDS.items())
     totals = cohorts.groupBy("support_date").agg(
         F.sum(still_open).alias("open_backlog"), *bands, F.max(age).alias("oldest_age_days")
     )

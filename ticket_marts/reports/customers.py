@@ -13,13 +13,14 @@ from ticket_marts.functions.measures import (
     ticket_count,
     total,
 )
+from ticket_marts.functions.nulls import present
 from ticket_marts.operators.sequences import Sequences, previous, running_sum
 
 
 def customer_summary(tickets: DataFrame) -> DataFrame:
     """One profile per customer. Of equally frequent issues, the first in text order is on top."""
     per_issue = (
-        tickets.dropna(subset=["customer_id"])
+        tickets.where(present("customer_id"))
         .groupBy("customer_id", "issue_type")
         .agg(
             ticket_count(),
@@ -52,15 +53,15 @@ def repeat_contacts(
     for in `skew_like`, where that is cheaper to read than the tickets.
     """
     topic = ["customer_id", "issue_type"]
-    contacts = tickets.select("ticket_id", *topic, "created_at").dropna()
+    needed = ["ticket_id", *topic, "created_at"]
+    contacts = tickets.select(*needed).where(present(*needed))
     sequences = Sequences.of(skew_like or contacts, *topic)
 
     created = F.col("created_at")
     instants = F.array(created, created + hours(F.lit(within_hours)))
     events = contacts.select("*", F.posexplode(instants).alias("is_expiry", "instant"))
-    counted = sequences.scan(
-        events, ["instant", "is_expiry", "ticket_id"], recent=running_sum(1 - 2 * F.col("is_expiry"))
-    )
+    unexpired = running_sum(F.when(F.col("is_expiry") == 0, 1).otherwise(-1))
+    counted = sequences.scan(events, ["instant", "is_expiry", "ticket_id"], recent=unexpired)
     linked = sequences.scan(
         counted.where(F.col("is_expiry") == 0),
         ["created_at", "ticket_id"],

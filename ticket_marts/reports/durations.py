@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticket_marts.functions.measures import ticket_count
+from ticket_marts.functions.nulls import present
 from ticket_marts.operators.percentiles import exact_percentiles
 
 PERCENTS = {"p50_minutes": 50, "p90_minutes": 90, "p99_minutes": 99}
@@ -25,7 +26,7 @@ def approx_resolution_percentiles(tickets: DataFrame, accuracy: int = 2000) -> D
     quantiles = [percent / 100 for percent in PERCENTS.values()]
     estimates = F.percentile_approx("resolution_minutes", quantiles, accuracy)
     return (
-        tickets.dropna(subset=["resolution_minutes"])
+        tickets.where(present("resolution_minutes"))
         .groupBy("department_id", F.trunc("created_date", "month").alias("month_start"))
         .agg(ticket_count(), *(estimates[index].alias(name) for index, name in enumerate(PERCENTS)))
     )

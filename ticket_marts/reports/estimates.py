@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticket_marts.functions.measures import ticket_count, total
+from ticket_marts.functions.nulls import present
 from ticket_marts.models.daily import calendar_days
 from ticket_marts.reports.volume import days_covering
 
@@ -23,7 +24,7 @@ def active_customers(tickets: DataFrame, calendar: DataFrame, span_days: int = 2
     # Ids are hashed first, because the sketch would pass over an empty one.
     customers = F.hll_sketch_agg(F.xxhash64("customer_id"), _LOG_REGISTERS).alias("customers")
     daily = (
-        tickets.dropna(subset=["customer_id", "created_date"])
+        tickets.where(present("customer_id", "created_date"))
         .groupBy("department_id", "created_date")
         .agg(ticket_count(), customers)
     )
@@ -45,7 +46,7 @@ def heavy_customers(raw_tickets: DataFrame, min_share: float = 0.0025) -> DataFr
     tracked = F.lit(_TRACKED_CUSTOMERS)
     sketch = F.call_function("approx_top_k_accumulate", F.col("customer_id"), tracked)
     parts = (
-        raw_tickets.dropna(subset=["customer_id"])
+        raw_tickets.where(present("customer_id"))
         .withColumn("part", F.spark_partition_id() % _MERGE_TASKS)
         .groupBy("part")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))

@@ -30,7 +30,7 @@ def status_transitions(raw_tickets: DataFrame) -> DataFrame:
         .groupBy(F.col("before.status").alias("from_status"), F.col("status").alias("to_status"))
         .agg(F.count("*").alias("transitions"), F.count_distinct(TICKETS.key).alias("tickets"))
     )
-    return with_share(moves, "transitions", "from_status")
+    return with_share(materialize(moves, "transitions"), "transitions", "from_status")
 
 
 def reopen_handoff_rates(raw_tickets: DataFrame) -> DataFrame:

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticket_marts.functions.measures import mean, ratio, ticket_count
+from ticket_marts.functions.nulls import present
 from ticket_marts.functions.rules import RATINGS, is_valid_rating
 from ticket_marts.operators.joins import lookup, with_share
+from ticket_marts.storage.scratch import materialize
 
 
 def by_sentiment(tickets: DataFrame) -> DataFrame:
     """Number, share and mean rating of the rated tickets with each sentiment."""
-    rated = tickets.where(F.col("customer_rating").isNotNull())
+    rated = tickets.where(present("customer_rating"))
     totals = rated.groupBy("feedback_sentiment").agg(ticket_count(), mean("customer_rating"))
-    return with_share(totals, "tickets").select(
+    return with_share(materialize(totals, "sentiments"), "tickets").select(
         "feedback_sentiment", "tickets", "share", "avg_customer_rating"
     )
 
@@ -39,14 +41,16 @@ def survey_coverage(tickets: DataFrame, answers: DataFrame) -> DataFrame:
     `answers` holds the latest version of every survey, invalid ones too. The wait runs from the
     resolution to the first valid answer that is not older than it.
     """
-    resolved = tickets.where(F.col("resolved_at").isNotNull()).select(
+    resolved = tickets.where(present("resolved_at")).select(
         "ticket_id", "department_id", "resolved_at"
     )
     valid = is_valid_rating(F.col("customer_rating"))
     submitted, resolved_at = F.col("submitted_at"), F.col("resolved_at")
     wait = F.when(valid & (submitted >= resolved_at), submitted - resolved_at)
+    # Null ids are taken out of the answers, so that both uses of the tickets share one scan.
+    linked = answers.where(present("ticket_id"))
     answered = (
-        lookup(answers, resolved, "ticket_id", how="inner")
+        lookup(linked, resolved, "ticket_id", how="inner", nulls_match=True)
         .groupBy("ticket_id", "department_id")
         .agg(F.bool_or(valid).alias("rated"), F.min(wait).cast("decimal(18,6)").alias("seconds"))
         .groupBy("department_id")

@@ -13,9 +13,9 @@ from ticket_marts.functions.measures import (
     compliance,
     mean,
     mean_durations,
-    or_zero,
     ticket_count,
 )
+from ticket_marts.functions.nulls import or_zero, present
 from ticket_marts.functions.rules import due_at, is_overdue, sla_breached
 from ticket_marts.operators.as_of import join_as_of
 from ticket_marts.operators.days import DaySet
@@ -43,7 +43,7 @@ def by_business_day(tickets: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def top_breaching_agents(tickets: DataFrame, places: int = 10) -> DataFrame:
     """The agents with the most breaches in each department; ties go to the lesser id."""
-    pairs = tickets.dropna(subset=["agent_id"]).groupBy("department_id", "agent_id")
+    pairs = tickets.where(present("agent_id")).groupBy("department_id", "agent_id")
     breaching = pairs.agg(*compliance()).where(F.col("sla_breach_count") > 0)
     ranking = Window.partitionBy("department_id").orderBy(F.desc("sla_breach_count"), "agent_id")
     place = F.row_number().over(ranking).alias("place")
@@ -55,7 +55,7 @@ def monthly_scorecard(tickets: DataFrame) -> DataFrame:
     """Departments ranked by breach rate in each month, beside their previous calendar month."""
     month = F.trunc("created_date", "month").alias("month_start")
     totals = (
-        tickets.dropna(subset=["created_date"])
+        tickets.where(present("created_date"))
         .groupBy(month, "department_id")
         .agg(ticket_count(), breach_rate(), mean("customer_rating"))
     )

@@ -6,7 +6,9 @@ WITH RECURSIVE links AS (
     SELECT here AS agent_id, here AS other FROM links
     UNION SELECT agent_id, there FROM reachable JOIN links ON here = other
 ), members AS (
-    SELECT agent_id, min(other) AS group_id, count(*) AS group_agents FROM reachable GROUP BY agent_id
+    SELECT agent_id, min(other) AS group_id, count(*) AS group_agents
+    FROM reachable
+    GROUP BY agent_id
 )
 SELECT
     *,

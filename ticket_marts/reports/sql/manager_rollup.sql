@@ -2,7 +2,8 @@
 WITH RECURSIVE staff AS (
     SELECT
         agent_id,
-        (SELECT min(m.agent_id) FROM dim_agents m WHERE m.agent_name = a.manager_name) AS manager_id,
+        (SELECT min(m.agent_id) FROM dim_agents m WHERE m.agent_name = a.manager_name)
+            AS manager_id,
         (SELECT count(*) FROM tickets_clean t WHERE t.agent_id = a.agent_id) AS tickets,
         (
             SELECT count(*) FROM tickets_clean t

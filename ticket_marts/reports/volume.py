@@ -11,12 +11,12 @@ from ticket_marts.functions.measures import (
     breach_count,
     mean,
     mean_of_subtotals,
-    or_zero,
     ratio,
     subtotal,
     ticket_count,
     total,
 )
+from ticket_marts.functions.nulls import or_zero, present
 from ticket_marts.models.daily import calendar_days
 from ticket_marts.operators.joins import with_share
 
@@ -40,7 +40,7 @@ def channel_issue_distribution(tickets: DataFrame) -> DataFrame:
 def arrival_heatmap(tickets: DataFrame) -> DataFrame:
     """Arrivals and response times by channel, weekday (Monday is 1) and hour."""
     return (
-        tickets.dropna(subset=["created_at"])
+        tickets.where(present("created_at"))
         .groupBy(
             "channel",
             (F.weekday("created_date") + 1).alias("weekday_num"),
@@ -60,7 +60,7 @@ def anomaly_scores(tickets: DataFrame, baseline_days: int = 28) -> DataFrame:
     Dates without tickets add nothing to the sums, so they count as 0 without being filled in.
     The sums are exact, so a flat baseline has a deviation of exactly 0 and gives no score.
     """
-    dated = tickets.dropna(subset=["created_date"])
+    dated = tickets.where(present("created_date"))
     daily = dated.groupBy("department_id", "created_date").agg(ticket_count())
     baseline = (
         Window.partitionBy("department_id")
@@ -92,7 +92,7 @@ def rolling_kpis(
     averaged = ("resolution_minutes", "customer_rating")
     each_span = F.explode(F.lit(list(spans)))
     daily = (
-        tickets.dropna(subset=["created_date"])
+        tickets.where(present("created_date"))
         .groupBy("created_date")
         .agg(ticket_count(), breach_count(), *map(subtotal, averaged))
         .withColumn("span_days", each_span)

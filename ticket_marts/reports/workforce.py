@@ -14,6 +14,7 @@ from ticket_marts.functions.measures import (
     ticket_count,
     total,
 )
+from ticket_marts.functions.nulls import present
 from ticket_marts.functions.text import clean_team_name
 from ticket_marts.operators.as_of import join_as_of
 from ticket_marts.operators.hierarchy import roll_up
@@ -53,12 +54,12 @@ def peak_load(tickets: DataFrame, skew_like: DataFrame | None = None) -> DataFra
     Hot agents are looked for in `skew_like`, where that is cheaper to read than the tickets.
     """
     created, resolved = F.col("created_at"), F.col("resolved_at")
-    occupying = tickets.dropna(subset=["agent_id", "created_at"]).where(
+    occupying = tickets.where(present("agent_id", "created_at")).where(
         resolved.isNull() | (resolved > created)
     )
     # An end sorts before a start at the same instant, so that the two tickets do not overlap.
     ends_and_starts = F.posexplode(F.array(resolved, created)).alias("is_start", "instant")
-    events = occupying.select("agent_id", "ticket_id", ends_and_starts).dropna(subset=["instant"])
+    events = occupying.select("agent_id", "ticket_id", ends_and_starts).where(present("instant"))
     levels = Sequences.of(skew_like or occupying, "agent_id").scan(
         events, ["instant", "is_start", "ticket_id"], open=running_sum(2 * F.col("is_start") - 1)
     )
@@ -86,7 +87,7 @@ def team_at_creation(tickets: DataFrame, raw_agents: DataFrame) -> DataFrame:
     """The team of each ticket's agent by the rosters known at its creation, and by the latest."""
     joined = join_as_of(
         tickets.select("ticket_id", "agent_id", "created_at"),
-        _with_clean_team(raw_agents).dropna(subset=[AGENTS.key]),
+        _with_clean_team(raw_agents).where(present(AGENTS.key)),
         key=AGENTS.key,
         time="created_at",
         value="team_name",
@@ -104,7 +105,7 @@ def manager_rollup(tickets: DataFrame, agents: DataFrame) -> DataFrame:
 
     Rosters name managers instead of giving their ids; among namesakes the least id is taken.
     """
-    staff = agents.dropna(subset=["agent_id"]).select("agent_id", "agent_name", "manager_name")
+    staff = agents.where(present("agent_id")).select("agent_id", "agent_name", "manager_name")
     managers = staff.groupBy(F.col("agent_name").alias("manager_name")).agg(
         F.min("agent_id").alias("manager_id")
     )

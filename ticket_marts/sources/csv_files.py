@@ -37,7 +37,7 @@ def read_csv(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     headed = deliveries.withColumns(
         {
             "ingestion_ts": F.col("received_at"),
-            "header": F.transform(_split_fields(first_line), _unquote),
+            "header": _split_fields(first_line),
             "fault": F.when(~F.is_valid_utf8(content), "not UTF-8 text"),
         }
     ).withColumn("layout", header_layout(F.col("header"), columns))
@@ -51,12 +51,12 @@ def read_csv(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     split = spread_records(lines).withColumns(
         {"fields": _split_fields(line), "fault": F.coalesce("fault", unclosed)}
     )
-    return fields_by_name(split, columns, decode=_unquote)
+    return fields_by_name(split, columns)
 
 
 def _split_fields(line: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:

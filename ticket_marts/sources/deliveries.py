@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticket_marts.functions.nulls import present
 from ticket_marts.functions.parsing import PARSERS
 from ticket_marts.operators.joins import lacking_key
 from ticket_marts.sources.csv_files import read_csv
@@ -32,16 +33,17 @@ def read_records(
     strict = {name: PARSERS[kind] for name, kind in entity.types.items() if kind in PARSERS}
     parsers = {**strict, **lenient}
     texts = _READERS[entity.file_format](deliveries, entity.columns)
-    parsed = texts.withColumns({f"_{name}": parse(F.col(name)) for name, parse in parsers.items()})
-
-    def unreadable(name: str) -> Column:
-        return F.col(name).isNotNull() & F.col(f"_{name}").isNull()
-
-    faults = (F.when(unreadable(name), f"malformed {name}") for name in strict if name not in lenient)
+    parsed = texts.select(
+        "*", *(parse(F.col(name)).alias(f"_{name}") for name, parse in parsers.items())
+    )
+    unreadable = {name: present(name) & ~present(f"_{name}") for name in parsers}
+    faults = (
+        F.when(unreadable[name], f"malformed {name}") for name in strict if name not in lenient
+    )
     return parsed.select(
-        *(F.col(f"_{name}" if name in parsers else name).alias(name) for name in entity.raw.columns),
+        *(F.col(f"_{name}").alias(name) if name in parsers else name for name in entity.raw.types),
         F.coalesce("fault", *faults).alias("fault"),
-        sum((unreadable(name).cast("int") for name in lenient), F.lit(0)).alias("bad_values"),
+        sum((unreadable[name].cast("int") for name in lenient), F.lit(0)).alias("bad_values"),
     )
 
 
@@ -62,6 +64,6 @@ def verdicts(records: DataFrame) -> DataFrame:
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
-    """The records of the deliveries that have no fault anywhere."""
-    faulty = records.where(F.col("fault").isNotNull())
-    return lacking_key(records.where(F.col("row_seq").isNotNull()), faulty, "load_id").drop("fault")
+    """The records of deliveries without any fault. Reads `records` twice, so store them first."""
+    faulty = records.where(present("fault"))
+    return lacking_key(records.where(present("row_seq")), faulty, "load_id").drop("fault")

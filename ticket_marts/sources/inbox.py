@@ -45,7 +45,7 @@ def read_inbox(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 def read_folder(
     spark: SparkSession, folder: str, entity: Entity, pattern: str | None = None
 ) -> DataFrame:
-    """The files in and below a folder as deliveries. A file without bytes waits until it has some."""
+    """The files in and below a folder as deliveries. An empty file waits until it has content."""
     found = spark.read.format("binaryFile").options(**_file_options(entity, pattern)).load(folder)
     deliveries = _as_deliveries(found, entity)
     require_unique_loads(deliveries)

@@ -8,7 +8,7 @@ one without records still gets a verdict.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,37 +24,34 @@ def spread_records(pieces: DataFrame) -> DataFrame:
     return pieces.repartition("load_id", F.floor(F.col("position") / _RECORDS_PER_BLOCK))
 
 
-def unknown_names(names: Column, known: Sequence[str]) -> Column:
+def unknown_names(names: Column, known: Column) -> Column:
     """A fault that lists the names which are not known; null if all are."""
-    unknown = F.array_except(names, F.lit(list(known)))
+    unknown = F.array_except(names, known)
     return F.when(F.size(unknown) > 0, F.concat(F.lit("unknown columns "), F.to_json(unknown)))
 
 
 def header_layout(header: Column, columns: Sequence[str]) -> Column:
     """A struct with a header's `width`, the `places` of the wanted columns, and its `fault`."""
+    width, wanted = F.size(header), F.lit(list(columns))
     fault = F.coalesce(
-        F.when(header.isNull() | (F.size(header) == 0), "no header"),
-        unknown_names(header, columns),
-        F.when(F.size(F.array_distinct(header)) < F.size(header), "repeated column"),
+        F.when(header.isNull() | (width == 0), "no header"),
+        unknown_names(header, wanted),
+        F.when(F.size(F.array_distinct(header)) < width, "repeated column"),
     )
-    places = F.array(*((F.array_position(header, name) - 1).cast("int") for name in columns))
-    return F.struct(F.size(header).alias("width"), places.alias("places"), fault.alias("fault"))
+    places = F.transform(wanted, lambda name: (F.array_position(header, name) - 1).cast("int"))
+    return F.struct(width.alias("width"), places.alias("places"), fault.alias("fault"))
 
 
-def fields_by_name(
-    lines: DataFrame, columns: Sequence[str], decode: Callable[[Column], Column] = lambda f: f
-) -> DataFrame:
+def fields_by_name(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Text records from lines with `layout`, `position`, `fields` and `fault`; 0 is the header."""
-    is_record, layout = F.col("position") > 0, F.col("layout")
-    fields = F.when(is_record, F.col("fields"))
-    surplus = F.when(F.size(fields) > layout["width"], "more fields than the header has")
-    picked = lines.select(
-        *DELIVERY_STAMP,
-        F.when(is_record, F.col("position")).cast("bigint").alias("row_seq"),
-        *(
-            decode(F.get(fields, F.get(layout["places"], index))).alias(name)
-            for index, name in enumerate(columns)
-        ),
-        F.coalesce("fault", layout["fault"], surplus).alias("fault"),
+    is_record, fields = F.col("position") > 0, F.col("fields")
+    surplus = F.when(F.size(fields) > F.col("layout.width"), "more fields than the header has")
+    checked = lines.withColumns(
+        {
+            "row_seq": F.when(is_record, F.col("position")).cast("bigint"),
+            "texts": F.when(is_record, F.transform(fields, null_if_missing)),
+            "fault": F.coalesce("fault", "layout.fault", surplus),
+        }
     )
-    return picked.withColumns({name: null_if_missing(F.col(name)) for name in columns})
+    named = (f"get(texts, layout.places[{index}]) AS {name}" for index, name in enumerate(columns))
+    return checked.selectExpr(*DELIVERY_STAMP, "row_seq", *named, "fault")

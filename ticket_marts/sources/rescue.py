@@ -16,6 +16,7 @@ from ticket_marts.functions.parsing import (
 )
 from ticket_marts.functions.rules import is_valid_rating
 from ticket_marts.sources.deliveries import Parser, accepted_records, read_records
+from ticket_marts.storage.scratch import materialize
 from ticket_marts.tables import ARRIVAL, CALENDAR, DEPARTMENTS, SURVEYS, TICKETS, Entity
 
 
@@ -45,5 +46,5 @@ def rescue_surveys(deliveries: DataFrame) -> DataFrame:
 
 
 def _read(deliveries: DataFrame, entity: Entity, **lenient: Parser) -> DataFrame:
-    records = accepted_records(read_records(deliveries, entity, lenient))
-    return records.select(*ARRIVAL, *entity.columns, "bad_values")
+    records = materialize(read_records(deliveries, entity, lenient), "records")
+    return accepted_records(records).select(*ARRIVAL, *entity.columns, "bad_values")

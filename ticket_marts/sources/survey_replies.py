@@ -49,7 +49,7 @@ def read_replies(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.posexplode_outer(objects).alias("position", "answer"),
     )
     decoded = F.from_json(answer, ddl(dict.fromkeys(columns, "string")))
-    unknown_keys = unknown_names(F.json_object_keys(answer), columns)
+    unknown_keys = unknown_names(F.json_object_keys(answer), F.lit(list(columns)))
     return (
         spread_records(answers)
         .withColumn("decoded", decoded)

@@ -9,7 +9,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticket_marts.functions.clock import moment
 from ticket_marts.sources import http_client
 from ticket_marts.sources.inbox import DELIVERY_TYPES, load_id_at
 from ticket_marts.sources.survey_replies import FIRST_ERROR_STATUS
@@ -29,8 +28,8 @@ class FetchFailed(RuntimeError):
 def requests_for(spark: SparkSession, urls: Sequence[str], at: datetime) -> DataFrame:
     """One request for each URL, as a delivery of the given time."""
     listed = spark.createDataFrame([(url,) for url in dict.fromkeys(urls)], "url string")
-    load_id = load_id_at(moment(at).cast("timestamp"), F.col("url"))
-    return listed.select(load_id.alias("load_id"), moment(at).alias("received_at"), "url")
+    load_id = load_id_at(F.lit(at), F.col("url")).alias("load_id")
+    return listed.select(load_id, F.lit(at).cast("timestamp_ntz").alias("received_at"), "url")
 
 
 def fetch_surveys(

@@ -61,6 +61,10 @@ class Warehouse:
         for table in BASE_TABLES:
             self._identifier(table)
 
+    def folder(self, table: Table) -> str:
+        """Where a table's files lie."""
+        return f"{self.location}/{table.layer}/{table.name}"
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is stored now."""
         identifier = self._identifier(table)
@@ -90,7 +94,9 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._view(entity)} AS SELECT * FROM {source}")
 
     def read_view(self, entity: Entity) -> DataFrame:
-        """The mart layer's view of an entity's staging table."""
+        """The mart layer's view of an entity's staging table, declared if the catalog lacks it."""
+        if not self.spark.catalog.tableExists(self._view(entity)):
+            self.create_view(entity)
         return self.spark.table(self._view(entity))
 
     def _write(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
@@ -114,7 +120,7 @@ class Warehouse:
     def _identifier(self, table: Table) -> str:
         identifier = f"{self._database(table.layer)}.{table.name}"
         if identifier not in self._known_tables:
-            folder = f"{self.location}/{table.layer}/{table.name}"
+            folder = self.folder(table)
             files.make_folder(self.spark, folder)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {identifier} ({ddl(table.types)}) "

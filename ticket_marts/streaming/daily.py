@@ -33,11 +33,10 @@ class _DailySums(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        key = self.entity.key
-        self._versions = self._table(
-            "versions", pick(self.entity.raw.types, key, *self.tracked, *ARRIVAL), key
-        )
-        self._sums = self._table("sums", {self.date: "date", **dict.fromkeys(self.amounts, "bigint")})
+        version_types = pick(self.entity.raw.types, self.entity.key, *self.tracked, *ARRIVAL)
+        sum_types = {self.date: "date", **dict.fromkeys(self.amounts, "bigint")}
+        self._versions = self._table("versions", version_types, self.entity.key)
+        self._sums = self._table("sums", sum_types)
         self._daily = self._table("daily", self.published)
 
     @abstractmethod
@@ -75,7 +74,9 @@ class DailyBacklog(_DailySums):
     tracked = ("created_at", "resolved_at")
     date = "support_date"
     amounts = FLOW_COUNTS
-    published = pick(SUPPORT_DAILY.types, date, "tickets_created", "tickets_resolved", "open_backlog")
+    published = pick(
+        SUPPORT_DAILY.types, date, "tickets_created", "tickets_resolved", "open_backlog"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, calendar: Callable[[], DataFrame]):
         super().__init__(spark, folder)

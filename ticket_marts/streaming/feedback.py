@@ -44,7 +44,7 @@ class TicketFeedback(LiveTable):
         stored = self._answers.read(number).select(*SURVEYS.columns, *ARRIVAL)
         arrived = newer_than(survey_rows.select(*stored.columns), stored, SURVEYS.key)
         affected = having_key(stored, changed_tickets, TICKETS.key).unionByName(arrived)
-        tickets = self._tickets.read().select(TICKETS.key, *_FROM_TICKET, F.lit(True).alias("matched"))
+        tickets = self._tickets.read().drop(*ARRIVAL).withColumn("matched", F.lit(True))
         self._answers.upsert(lookup(latest(affected, SURVEYS.key), tickets, TICKETS.key), number)
 
     def read(self) -> DataFrame:

@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticket_marts.operators.joins import having_key
-from ticket_marts.quality.checks import (
-    MISSING_AGENT,
-    MISSING_DEPARTMENT,
-    flag_missing_parents,
-    raw_ticket_faults,
-)
+from ticket_marts.quality.checks import MISSING_PARENTS, flag_missing_parents, raw_ticket_faults
 from ticket_marts.streaming.live_table import LiveTable
 from ticket_marts.tables import AGENTS, DEPARTMENTS, Entity
 
@@ -33,7 +28,7 @@ class LoadQuality(LiveTable):
         self._counted = {
             "row_count": F.lit(True),
             **raw_ticket_faults(),
-            **{name: F.col(name) for name in (MISSING_AGENT, MISSING_DEPARTMENT)},
+            **{name: F.col(name) for name in MISSING_PARENTS},
         }
         block = {"load_id": "bigint", "block": "bigint"}
         self._seen = self._table("seen", block | dict.fromkeys(self._counted, "binary"), *block)
@@ -57,7 +52,8 @@ class LoadQuality(LiveTable):
             .agg(*(F.bitmap_or_agg(name).alias(name) for name in self._counted))
         )
         counts = (F.sum(F.bitmap_count(name)).alias(name) for name in self._counted)
-        self._report.upsert(self._seen.upsert(merged, number).groupBy("load_id").agg(*counts), number)
+        touched_loads = self._seen.upsert(merged, number).groupBy("load_id")
+        self._report.upsert(touched_loads.agg(*counts), number)
 
     def read(self) -> DataFrame:
         return self._report.read()

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticket_marts.functions.nulls import present
 from ticket_marts.functions.rules import due_at, is_overdue, is_resolved_late
 from ticket_marts.models.staging import with_clean_labels, with_sla_target
 from ticket_marts.operators.versions import latest, newer_than
@@ -26,9 +27,8 @@ class CurrentTickets(LiveTable):
         self._current = self._table("current", {**TICKETS.types, **ARRIVAL}, TICKETS.key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        version = F.struct(*TICKETS.columns, *ARRIVAL)
-        winners = stream.groupBy(TICKETS.key).agg(F.max_by(version, F.struct(*ARRIVAL)).alias("row"))
-        return winners.select("row.*")
+        winner = F.max_by(F.struct(*TICKETS.columns, *ARRIVAL), F.struct(*ARRIVAL))
+        return stream.groupBy(TICKETS.key).agg(winner.alias("winner")).select("winner.*")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self._current.upsert(with_clean_labels(batch), number)
@@ -45,10 +45,8 @@ class SlaAlerts(LiveTable):
     writes those whose deadline or alert changed.
     """
 
-    _WATCHED = {
-        **pick(TICKETS.types, "ticket_id", "department_id", "agent_id", "created_at", "resolved_at"),
-        **ARRIVAL,
-    }
+    _SHOWN = ("ticket_id", "department_id", "agent_id")
+    _WATCHED = pick(TICKETS.raw.types, *_SHOWN, "created_at", "resolved_at", *ARRIVAL)
     _ALERT = {"due_at": "timestamp_ntz", "alert": "string"}
 
     def __init__(self, spark: SparkSession, folder: str, departments: Callable[[], DataFrame]):
@@ -63,7 +61,7 @@ class SlaAlerts(LiveTable):
         clock = self._clock.replace(times.agg(F.max("now").alias("now")), number)
 
         stored = self._alerts.read(number)
-        versions = batch.dropna(subset=[TICKETS.key]).select(*self._WATCHED)
+        versions = batch.where(present(TICKETS.key)).select(*self._WATCHED)
         arrived = self._with_alert(newer_than(versions, stored, TICKETS.key), clock)
         alert = F.struct(*self._ALERT)
         checked = self._with_alert(stored.withColumn("_stored", alert), clock)
@@ -71,8 +69,8 @@ class SlaAlerts(LiveTable):
         self._alerts.upsert(latest(arrived.unionByName(overtaken), TICKETS.key), number)
 
     def read(self) -> DataFrame:
-        standing = self._alerts.read().where(F.col("alert").isNotNull())
-        return standing.select("ticket_id", "department_id", "agent_id", *self._ALERT)
+        standing = self._alerts.read().where(present("alert"))
+        return standing.select(*self._SHOWN, *self._ALERT)
 
     def _with_alert(self, tickets: DataFrame, clock: DataFrame) -> DataFrame:
         target = F.col("sla_target_hours")
