@@ -13,7 +13,7 @@ from ticket_marts.models.daily import support_daily
 from ticket_marts.plans import incremental
 from ticket_marts.plans.export import export_months, read_export
 from ticket_marts.plans.incremental import CleanTicketTable, IncrementalMarts
-from ticket_marts.storage.versioned import VersionedTable
+from ticket_marts.storage.versioned import VersionedTable, superseded_folders
 from ticket_marts.tables import CALENDAR, DEPARTMENTS, FACT_TICKETS, SURVEYS, TICKETS
 
 PAIR = {"key": "string", "value": "int"}
@@ -32,9 +32,8 @@ def test_versions_retries_and_compaction(spark, tmp_path):
     assert dict(rows_of(table.read())) == {"a": None, None: 3, "": 1, "b": 4}
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     assert len(in_use) == 2
-    assert {Path(folder).name for folder in table.superseded()} == {
-        folder.name for folder in tmp_path.iterdir()
-    } - in_use
+    superseded = {Path(folder).name for folder in superseded_folders(spark, str(tmp_path))}
+    assert superseded == {folder.name for folder in tmp_path.iterdir()} - in_use
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):

@@ -1,7 +1,7 @@
 """The predictions, measured on tickets that the models did not see."""
 
 import json
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,12 @@ from ticket_marts.defaults import AS_OF, FORECAST_START, TRAIN_BEFORE
 from ticket_marts.helpdesk import Helpdesk, open_helpdesk
 from ticket_marts.learning.forecast import forecast_volume
 from ticket_marts.learning.segments import TRAITS, segment_agents
-from ticket_marts.learning.tickets import BreachRisk
+from ticket_marts.learning.tickets import (
+    BreachRisk,
+    DepartmentRouting,
+    LowRatingRisk,
+    ResolutionTime,
+)
 from ticket_marts.plain_sql import PlainSql
 from ticket_marts.tables import CALENDAR, DEPARTMENTS, FACT_TICKETS, TICKETS
 
@@ -126,6 +131,17 @@ def test_a_saved_model_scores_alike_and_outcomes_do_not_leak(spark, odd_data, tm
     assert chances and dict(rows_of(again, "ticket_id", "breach_probability")) == chances
 
 
+@pytest.mark.parametrize(
+    ("model", "answer"),
+    [(LowRatingRisk(), 0.5), (ResolutionTime(), 0.0), (DepartmentRouting(), "UNKNOWN")],
+)
+def test_without_history_every_ticket_gets_a_neutral_answer(
+    spark, odd_data, tmp_path, model, answer
+):
+    trained = model.train(open_helpdesk(spark, odd_data), str(tmp_path), datetime(2000, 1, 1))
+    assert {row[-1] for row in rows_of(trained.predictions)} == {answer}
+
+
 def test_forecast_ignores_incidents_and_the_future_and_lowers_holidays(spark):
     start = date(2025, 3, 3)
     volumes = {start - timedelta(back): 10 for back in range(1, 36)}

@@ -5,14 +5,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.frames import settings
+from tests.support.frames import assert_same_rows, settings
+from ticket_marts.defaults import AS_OF
 from ticket_marts.helpdesk import open_helpdesk
 from ticket_marts.models.daily import support_daily
+from ticket_marts.models.facts import ticket_fact
 from ticket_marts.operators.joins import lookup
 from ticket_marts.operators.versions import latest
+from ticket_marts.plans.rebuild import rebuild_staging
+from ticket_marts.quality.checks import repeated_keys
 from ticket_marts.reports import queries as reports
+from ticket_marts.sources.inbox import read_folder
 from ticket_marts.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from ticket_marts.tables import TICKETS
+from ticket_marts.storage.warehouse import Warehouse
+from ticket_marts.tables import DEPARTMENTS, SURVEYS, TICKETS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -74,6 +80,30 @@ def test_a_hot_key_is_split_when_a_deduplicated_dimension_is_too_big_to_broadcas
         assert "skew=true" in plan(joined)
 
 
+def test_stored_tickets_need_no_shuffle_in_a_session_with_other_settings(
+    spark, odd_data, tmp_path, plan
+):
+    rebuild_staging(Warehouse(spark, str(tmp_path), archive=odd_data), AS_OF)
+    with settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "5"}):
+        warehouse = Warehouse(spark, str(tmp_path), name="later")
+        tickets = warehouse.read_view(TICKETS)
+        fact = ticket_fact(tickets, warehouse.read_view(SURVEYS))
+        assert "Exchange" not in plan(repeated_keys(tickets, TICKETS.key))
+        above_ticket_scan, found, _ = plan(fact).partition("later_staging.tickets_clean")
+        assert found and "Join" in above_ticket_scan and "Exchange" not in above_ticket_scan
+        assert_same_rows(fact, open_helpdesk(spark, odd_data).fact)
+
+
+def test_files_of_older_loads_are_not_opened(spark, tmp_path):
+    for load_id, content in ((1, "department_id\n" + "D\n" * 100), (2, "department_id")):
+        (tmp_path / f"load_id={load_id}").mkdir()
+        (tmp_path / f"load_id={load_id}" / "list.csv").write_text(content)
+    recent = read_folder(spark, str(tmp_path), DEPARTMENTS).where("load_id >= 2")
+    # Opening the first file would now fail.
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        assert_same_rows(recent.select("content"), [("department_id",)])
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1), "sample").inputFiles()
     assert spark.conf.get(SHARED_FOLDER_SETTING) in file

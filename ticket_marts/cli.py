@@ -25,6 +25,8 @@ from ticket_marts.sources import survey_service
 from ticket_marts.sources.database import Database
 from ticket_marts.sources.history import read_holidays
 from ticket_marts.sources.inbox import watch_folder
+from ticket_marts.storage import files
+from ticket_marts.storage.versioned import superseded_folders
 from ticket_marts.storage.warehouse import Warehouse
 from ticket_marts.streaming.ingest import LiveIngest
 from ticket_marts.streaming.jobs import LIVE_TABLES, live_table
@@ -40,7 +42,7 @@ _OPTIONS = {
     "warehouse": {"help": "location of the warehouse"},
     "data": {"help": "data folder with the inboxes or the raw history"},
     "history": {"help": "folder of raw_<entity>.parquet tables to copy in"},
-    "folder": {"help": "folder to watch"},
+    "folder": {},
     "output": {"help": "folder to write to"},
     "as_of": {"type": datetime.fromisoformat, "help": "time at which open tickets are aged"},
     "entity": {"choices": _ENTITIES},
@@ -139,6 +141,13 @@ def stream(warehouse: Warehouse, job: str, every: str | None = None) -> None:
     table.start(rows, every).awaitTermination()
 
 
+def superseded(spark: SparkSession, folder: str) -> None:
+    """List the old versions in the folder of a live or incremental job; they may be deleted."""
+    for table in [folder, *(f"{folder}/{name}" for name in files.names_in(spark, folder))]:
+        for path in superseded_folders(spark, table):
+            print(path)
+
+
 def query(
     spark: SparkSession,
     name: str,
@@ -164,7 +173,7 @@ def queries() -> None:
 
 _COMMANDS = (
     *(daily, load, init, ingest, stage, check, marts, verify),
-    *(refresh, export, publish, calendar, fetch, watch, stream, query, queries),
+    *(refresh, export, publish, calendar, fetch, watch, stream, superseded, query, queries),
 )
 
 

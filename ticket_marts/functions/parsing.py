@@ -35,8 +35,7 @@ NULL_TEXTS = (
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
-_ISO_8601 = rf"\A{_DATE}(?:[T ]{_TIME}(?:{_ZONE})?)?\z"
-_LOCAL_PART = rf"\A{_DATE}(?:[T ]{_TIME})?"
+_ISO_8601 = rf"\A({_DATE}(?:\z|[T ]{_TIME}))(?:{_ZONE})?\z"
 _NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})? *\z"
 
 
@@ -47,8 +46,7 @@ def null_if_missing(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """Read a real ISO 8601 time as written: a zone offset is discarded, not applied."""
-    local = F.when(text.rlike(_ISO_8601), F.regexp_extract(text, _LOCAL_PART, 0))
-    return local.try_cast("timestamp_ntz")
+    return F.regexp_extract(text, _ISO_8601, 1).try_cast("timestamp_ntz")
 
 
 def parse_date(text: Column) -> Column:

@@ -1,26 +1,26 @@
 """Daily ticket arrivals per department, for staffing.
 
-A forecast is the helpdesk's usual volume on that weekday, lowered on holidays, times the
-department's share. The weekly pattern is learned from all departments together, because a small
-department alone is mostly noise. Medians keep incident days from shaping the pattern, and those
-days are left out of the shares.
+A forecast is the helpdesk's usual volume on that weekday, scaled to the level of the last two
+weeks, lowered on holidays, and split by the departments' shares. The weekly pattern is learned
+from all departments together, because a small department alone is mostly noise. Medians keep
+incident days from shaping the pattern, and those days are left out of the level and the shares.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticket_marts.functions.measures import ratio, ticket_count, total
 from ticket_marts.functions.nulls import or_zero, present
 from ticket_marts.learning.features import dated
-from ticket_marts.operators.days import DaySet
 from ticket_marts.operators.joins import with_share
 from ticket_marts.storage.scratch import materialize
 
 HISTORY_DAYS = 56
+LEVEL_DAYS = 14
 # A day counts as an incident when it is this many times as busy as its weekday usually is.
 INCIDENT_RATIO = 1.3
 
@@ -29,48 +29,65 @@ def forecast_volume(
     tickets: DataFrame, departments: DataFrame, calendar: DataFrame, start: date, days: int
 ) -> DataFrame:
     """`predicted_tickets`, learned from the weeks before `start`, beside `actual_tickets`."""
-    first, last = start - timedelta(HISTORY_DAYS), start + timedelta(days - 1)
-    day = F.col("day")
+    day, last = F.col("day"), start + timedelta(days - 1)
     counts = materialize(
         dated(tickets)
-        .where(F.col("created_date").between(first, last))
+        .where(F.col("created_date").between(start - timedelta(HISTORY_DAYS), last))
         .groupBy("department_id", F.col("created_date").alias("day"))
         .agg(ticket_count()),
         "daily-volume",
     )
     history = counts.where(day < start)
-    holidays = DaySet(calendar.where("is_holiday").select("calendar_date"))
-    kind_of_day = {"weekday": F.weekday(day), "holiday": holidays.contains(day)}
-
-    volumes = _daily_volumes(history, start).withColumns(kind_of_day)
-    working = volumes.where(~F.col("holiday"))
-    usual = working.groupBy("weekday").agg(F.median("tickets").alias("usual"))
-    compared = volumes.join(usual, "weekday")
-    holiday_factor = compared.where("holiday").agg(ratio(F.sum("tickets"), F.sum("usual")))
-    # The square root allows for chance, which makes a quiet helpdesk's days very uneven.
-    busy = F.col("usual") * INCIDENT_RATIO + 3 * F.sqrt(F.col("usual") + 1)
-    calm = history.join(compared.where(F.col("tickets") > busy), "day", "left_anti")
-    shares = with_share(calm.groupBy("department_id").agg(total("tickets")), "tickets")
+    timeline = materialize(_timeline(history, calendar, start, last), "timeline")
 
+    calm = history.join(timeline.where("incident"), "day", "left_anti")
+    shares = with_share(calm.groupBy("department_id").agg(total("tickets")), "tickets")
     ahead = F.explode(F.sequence(F.lit(start), F.lit(last))).alias("day")
-    wanted = departments.where(present("department_id")).select("department_id", ahead)
-    factor = F.coalesce(F.when(F.col("holiday"), holiday_factor.scalar()), F.lit(1.0))
     return (
-        wanted.withColumns(kind_of_day)
-        .join(usual, "weekday", "left")
+        departments.where(present("department_id"))
+        .select("department_id", ahead)
+        .join(_expected_volume(timeline, start), "day")
         .join(shares.drop("tickets"), "department_id", "left")
         .join(counts, ["department_id", "day"], "left")
         .select(
             "department_id",
             day.alias("forecast_date"),
             or_zero("tickets").alias("actual_tickets"),
-            or_zero(F.col("usual") * factor * F.col("share")).alias("predicted_tickets"),
+            or_zero(F.col("expected") * F.col("share")).alias("predicted_tickets"),
         )
     )
 
 
-def _daily_volumes(history: DataFrame, start: date) -> DataFrame:
-    """The whole helpdesk's tickets on each date from its first one on, quiet dates included."""
-    span = history.agg(F.sequence(F.min("day"), F.lit(start - timedelta(1))).alias("days"))
-    dates = span.select(F.explode("days").alias("day"), F.lit(0).alias("tickets"))
-    return dates.unionByName(history.select("day", "tickets")).groupBy("day").agg(total("tickets"))
+def _timeline(history: DataFrame, calendar: DataFrame, start: date, last: date) -> DataFrame:
+    """Each date from the first ticket to `last`, with its weekday's `usual` volume.
+
+    Past dates also have their own number of `tickets`, and say whether that was an `incident`.
+    """
+    day, usual = F.col("day"), F.col("usual")
+    span = F.sequence(F.coalesce(F.min(day), F.lit(start)), F.lit(last))
+    dates = history.agg(span.alias("days")).select(F.explode("days").alias("day"))
+    holidays = calendar.select(F.col("calendar_date").alias("day"), "is_holiday")
+    volumes = (
+        dates.join(history.groupBy("day").agg(total("tickets")), "day", "left")
+        .join(holidays, "day", "left")
+        .fillna(False, subset=["is_holiday"])
+        .withColumn("tickets", F.when(day < start, or_zero("tickets")))
+    )
+    on_working_days = F.when(~F.col("is_holiday"), F.col("tickets"))
+    weekday_median = F.median(on_working_days).over(Window.partitionBy(F.weekday(day)))
+    # The square root allows for chance, which makes a quiet helpdesk's days very uneven.
+    is_incident = F.col("tickets") > usual * INCIDENT_RATIO + 3 * F.sqrt(usual + 1)
+    return volumes.withColumn("usual", weekday_median).withColumn("incident", is_incident)
+
+
+def _expected_volume(timeline: DataFrame, start: date) -> DataFrame:
+    """The whole helpdesk's `expected` tickets on each day."""
+    calm = timeline.where(~F.col("incident"))
+
+    def relative_to_usual(days: Column) -> Column:
+        return calm.where(days).agg(ratio(F.sum("tickets"), F.sum("usual"))).scalar()
+
+    is_holiday, is_recent = F.col("is_holiday"), F.col("day") >= start - timedelta(LEVEL_DAYS)
+    level = F.coalesce(relative_to_usual(is_recent & ~is_holiday), F.lit(1.0))
+    lull = F.coalesce(F.when(is_holiday, relative_to_usual(is_holiday)), F.lit(1.0))
+    return timeline.select("day", (F.col("usual") * level * lull).alias("expected"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ticket_marts.functions.measures import DURATIONS
 from ticket_marts.functions.nulls import or_zero, present
+from ticket_marts.functions.text import UNKNOWN
 from ticket_marts.helpdesk import Helpdesk
 from ticket_marts.learning.features import ON_ARRIVAL, dated, known_on_arrival
 from ticket_marts.learning.training import Quality, TicketModel
@@ -38,6 +39,7 @@ class BreachRisk(TicketModel):
     """The probability of a breach, from what is known when the ticket arrives."""
 
     name = "breach_risk"
+    neutral_labels = (0.0, 1.0)
 
     def examples(self, desk: Helpdesk) -> DataFrame:
         tickets = dated(desk.tickets_with_sla)
@@ -70,6 +72,7 @@ class ResolutionTime(TicketModel):
     """
 
     name = "resolution_time"
+    neutral_labels = (0.0,)
 
     def examples(self, desk: Helpdesk) -> DataFrame:
         outcomes = dated(desk.tickets).select("ticket_id", "created_at", "resolution_minutes")
@@ -97,6 +100,7 @@ class LowRatingRisk(TicketModel):
     """The probability of a rating of 1 or 2, from how the ticket was handled."""
 
     name = "low_rating_risk"
+    neutral_labels = (0.0, 1.0)
     _CATEGORIES = ("department_id", "agent_id", "priority", "status", "channel", "issue_type")
 
     def examples(self, desk: Helpdesk) -> DataFrame:
@@ -132,6 +136,7 @@ class DepartmentRouting(TicketModel):
     """The likeliest department for a request, also for tickets that lack a known one."""
 
     name = "department_routing"
+    neutral_labels = (UNKNOWN,)
     _REQUEST = ("issue_type", "channel", "priority")
 
     def examples(self, desk: Helpdesk) -> DataFrame:

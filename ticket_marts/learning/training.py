@@ -20,10 +20,6 @@ log = logging.getLogger(__name__)
 Quality = dict[str, float | None]
 
 
-class NothingToLearn(ValueError):
-    """No ticket from before the cut-off has the outcome that a model should learn."""
-
-
 @dataclass(frozen=True)
 class Trained:
     """A fitted model's predictions for the tickets it did not see, and its quality on them."""
@@ -33,9 +29,14 @@ class Trained:
 
 
 class TicketModel(ABC):
-    """Tickets are split by their time of creation, so that a test looks like later use."""
+    """Tickets are split by their time of creation, so that a test looks like later use.
+
+    A helpdesk without any labelled history gets a model that has seen only the `neutral_labels`
+    and so gives every ticket the same answer.
+    """
 
     name: str
+    neutral_labels: tuple[float | str, ...]
 
     @abstractmethod
     def examples(self, desk: Helpdesk) -> DataFrame:
@@ -64,7 +65,8 @@ class TicketModel(ABC):
         training = examples.where(self.is_past(cut_off) & has_label)
         training_rows = training.count()
         if not training_rows:
-            raise NothingToLearn(f"{self.name}: no labelled tickets from before {cut_off}")
+            log.warning("%s has no labelled tickets from before %s", self.name, cut_off)
+            training, training_rows = self._neutral_examples(examples), len(self.neutral_labels)
 
         model = Pipeline(stages=self.stages(training, training_rows)).fit(training)
         model.save(f"{folder}/model")
@@ -81,3 +83,8 @@ class TicketModel(ABC):
         """Apply the model saved in the folder to the tickets created since a time."""
         model = PipelineModel.load(f"{folder}/model")
         return self.published(model.transform(self.examples(desk).where(~self.is_past(since))))
+
+    def _neutral_examples(self, examples: DataFrame) -> DataFrame:
+        label = F.explode(F.lit(list(self.neutral_labels))).alias("label")
+        labels = examples.sparkSession.range(1, numPartitions=1).select(label)
+        return examples.limit(0).unionByName(labels, allowMissingColumns=True)

@@ -22,17 +22,12 @@ def exact_percentiles(
     distinct values of those bins are put in order. For a fixed-point value both steps are
     bounded by its range, not by the size of the group.
     """
-    frequencies = (
-        rows.where(present(value))
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("_times"))
-        .withColumn("_bin", F.floor(F.col(value) / bin_width))
-    )
+    binned = rows.where(present(value)).withColumn("_bin", F.floor(F.col(value) / float(bin_width)))
     group = Window.partitionBy(*keys)
     up_to_bin = F.sum("_size").over(group.orderBy("_bin"))
     bins = (
-        frequencies.groupBy(*keys, "_bin")
-        .agg(F.sum("_times").alias("_size"))
+        binned.groupBy(*keys, "_bin")
+        .agg(F.count("*").alias("_size"))
         .withColumns({"_below": up_to_bin - F.col("_size"), "count": F.sum("_size").over(group)})
     )
 
@@ -43,8 +38,10 @@ def exact_percentiles(
     holds_a_rank = reduce(
         or_, (reaches(below + F.col("_size"), p) & ~reaches(below, p) for p in percents.values())
     )
-    candidates = lookup(
-        frequencies, bins.where(holds_a_rank), *keys, "_bin", how="inner", nulls_match=True
+    candidates = (
+        lookup(binned, bins.where(holds_a_rank), *keys, "_bin", how="inner", nulls_match=True)
+        .groupBy(*keys, "_bin", "_below", "count", value)
+        .agg(F.count("*").alias("_times"))
     )
     rank = below + F.sum("_times").over(Window.partitionBy(*keys, "_bin").orderBy(value))
     percentiles = (

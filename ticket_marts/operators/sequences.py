@@ -86,11 +86,12 @@ class Sequences:
         min_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_MIN_ROWS)))
         fraction = min(1.0, _SIGHTINGS / max(min_rows, 1))
         sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0)
-        sizes = sample.groupBy("hash").count()
-        average_partition = sizes.agg(F.sum("count") / _shuffle_partitions(rows)).scalar()
-        limit = F.greatest(2 * average_partition, F.lit(min_rows * fraction))
-        hot = sizes.where(F.col("count") > limit).collect()
-        return cls(keys, tuple(sorted(row["hash"] for row in hot)))
+        # The rollup's row without a hash counts the whole sample.
+        large = sample.rollup("hash").count().where(F.col("count") > min_rows * fraction)
+        partitions = _shuffle_partitions(rows)
+        sizes = dict(large.orderBy(F.desc("count")).take(partitions + 1))
+        limit = 2 * sizes.pop(None, 0) / partitions
+        return cls(keys, tuple(sorted(key for key, size in sizes.items() if size > limit)))
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Partition by key if none is hot, so that later groupings and scans share one shuffle."""

@@ -29,7 +29,7 @@ from ticket_marts.plans.ingest import import_history, ingest_all
 from ticket_marts.plans.rebuild import publish_marts, rebuild_staging, verify_marts
 from ticket_marts.quality.schema_tests import SchemaTestsFailed
 from ticket_marts.sources.database import Database
-from ticket_marts.storage.scratch import new_folder
+from ticket_marts.storage.scratch import materialize, new_folder
 from ticket_marts.storage.warehouse import BASE_TABLES, Warehouse
 from ticket_marts.tables import (
     AGENTS,
@@ -181,7 +181,8 @@ def export_fact_by_month(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, month: str = defaults.OPEN_MONTH
 ) -> DataFrame:
     """Export the ticket fact by month and one month again; count each month from the files."""
-    fact, folder = open_helpdesk(spark, data_dir, as_of).fact, new_folder(spark, "export")
+    fact = materialize(open_helpdesk(spark, data_dir, as_of).fact, "fact")
+    folder = new_folder(spark, "export")
     export.export_months(fact, folder)
     export.export_months(fact, folder, [month])
     months = export.read_export(spark, folder).groupBy(export.MONTH)

@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state has a row for every ticket, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM's own case mapping saves each executor the seconds that ICU takes to start.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Streaming batches and repeated steps can then reuse generated code.

@@ -61,10 +61,15 @@ def watch_folder(
 ) -> DataFrame:
     """The files that land in and below a folder, as a stream of deliveries."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    options = {**_file_options(entity, pattern), "maxFilesPerTrigger": files_per_batch}
+    options = {**_file_options(entity, pattern), **watch_options(files_per_batch)}
     return _as_deliveries(reader.options(**options).load(folder), entity)
 
 
+def watch_options(files_per_batch: int) -> dict[str, str]:
+    """Options for a file stream. By default Spark would pass over files with a week-old date."""
+    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+
+
 def require_unique_loads(deliveries: DataFrame) -> None:
     """Fail if two deliveries have the same load id, since one would be taken for the other."""
     clash = deliveries.groupBy("load_id").count().where(F.col("count") > 1).first()
@@ -82,19 +87,25 @@ def _file_options(entity: Entity, pattern: str | None) -> dict[str, str]:
     return {"pathGlobFilter": pattern or f"*.{entity.file_format}", "recursiveFileLookup": "true"}
 
 
-def _label(name: str) -> Column:
-    escaped = F.nullif(F.regexp_extract("path", f".*/{name}=([^/]*)/", 1), F.lit(""))
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+def _unescape(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _as_deliveries(found: DataFrame, entity: Entity) -> DataFrame:
-    path, modified = F.col("path"), F.col("modificationTime")
+    # A filter on values made from file metadata is applied before any file is opened.
+    path = _unescape(F.col("_metadata.file_path"))
+    modified = F.col("_metadata.file_modification_time")
+
+    def label(name: str) -> Column:
+        pattern = f".*/{name}=([^/]+)/"
+        return F.when(path.contains(f"/{name}="), _unescape(F.regexp_extract(path, pattern, 1)))
+
     values = {
-        "load_id": F.coalesce(_label("load_id").cast("bigint"), load_id_at(modified, path)),
+        "load_id": F.coalesce(label("load_id").cast("bigint"), load_id_at(modified, path)),
         "received_at": F.coalesce(
-            _label("received_at").cast("timestamp_ntz"), modified.cast("timestamp_ntz")
+            label("received_at").cast("timestamp_ntz"), modified.cast("timestamp_ntz")
         ),
-        "source_file": F.coalesce(_label("source_file"), F.substring_index(path, "/", -1)),
+        "source_file": F.coalesce(label("source_file"), F.substring_index(path, "/", -1)),
         "content": F.col("content"),
         "url": path,
         "http_status": F.lit(200),

@@ -25,6 +25,7 @@ def read_workbooks(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     stamped = deliveries.withColumn("ingestion_ts", F.col("received_at"))
     lines = (
         stamped.select(*DELIVERY_STAMP, "content")
+        .repartition("load_id")
         .mapInArrow(sheet_cells.decode_workbooks, _DECODED)
         .select(*DELIVERY_STAMP, "line.*")
         .withColumn("layout", header_layout(F.col("header"), columns))

@@ -34,3 +34,9 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents where they are absent."""
     file_system, hadoop_path = _locate(spark, folder)
     file_system.mkdirs(hadoop_path)
+
+
+def make_empty_file(spark: SparkSession, path: str) -> None:
+    """Create a file without content where there is none."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.createNewFile(hadoop_path)

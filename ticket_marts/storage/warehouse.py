@@ -6,6 +6,7 @@ import hashlib
 import logging
 import re
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ log = logging.getLogger(__name__)
 
 LAYERS = ("raw", "staging", "mart", "meta")
 BASE_TABLES = (*(entity.raw for entity in ENTITIES), *(entity.clean for entity in ENTITIES))
+_BUCKET_NOTE = "_buckets-"
 
 
 class Warehouse:
@@ -25,7 +27,8 @@ class Warehouse:
 
     In SQL they are `<name>_<layer>.<table>`. Without a name, one is derived from the location,
     so that warehouses in one catalog stay apart. The tables are external: a new session with an
-    empty catalog finds the data again.
+    empty catalog finds the data again. The ticket tables are bucketed, so the one shuffle that
+    picks each ticket's latest version also serves the survey join and the uniqueness checks.
 
     `archive` is a folder of earlier raw history. It counts as part of the raw layer, but is
     read where it lies and never written to. `on_write` is told of each finished write.
@@ -99,8 +102,21 @@ class Warehouse:
             self.create_view(entity)
         return self.spark.table(self._view(entity))
 
+    @cached_property
+    def _buckets(self) -> int:
+        """The shuffle partitions of the first session, noted so that later ones agree with it."""
+        for name in files.names_in(self.spark, self.location):
+            if name.startswith(_BUCKET_NOTE):
+                return int(name.removeprefix(_BUCKET_NOTE))
+        count = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        files.make_empty_file(self.spark, f"{self.location}/{_BUCKET_NOTE}{count}")
+        return count
+
     def _write(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         identifier = self._identifier(table)
+        if table.bucketed_by:
+            # Gives one file per bucket. Spark skips it where the rows are already divided so.
+            rows = rows.repartition(self._buckets, table.bucketed_by)
         rows.select(*table.columns).write.insertInto(identifier, overwrite=overwrite)
         log.info("%s %s", "replaced" if overwrite else "appended to", identifier)
         if self._on_write:
@@ -122,9 +138,11 @@ class Warehouse:
         if identifier not in self._known_tables:
             folder = self.folder(table)
             files.make_folder(self.spark, folder)
+            key = table.bucketed_by
+            buckets = f"CLUSTERED BY ({key}) INTO {self._buckets} BUCKETS" if key else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {identifier} ({ddl(table.types)}) "
-                f"USING parquet LOCATION {_quoted(folder)}"
+                f"USING parquet {buckets} LOCATION {_quoted(folder)}"
             )
             self._known_tables.add(identifier)
         return identifier

@@ -33,9 +33,9 @@ class _DailySums(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        version_types = pick(self.entity.raw.types, self.entity.key, *self.tracked, *ARRIVAL)
+        self._kept = pick(self.entity.raw.types, self.entity.key, *self.tracked, *ARRIVAL)
         sum_types = {self.date: "date", **dict.fromkeys(self.amounts, "bigint")}
-        self._versions = self._table("versions", version_types, self.entity.key)
+        self._versions = self._table("versions", self._kept, self.entity.key)
         self._sums = self._table("sums", sum_types)
         self._daily = self._table("daily", self.published)
 
@@ -47,6 +47,9 @@ class _DailySums(LiveTable):
     def publish(self, sums: DataFrame) -> DataFrame:
         """The daily table from the sums."""
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*self._kept)
+
     def apply(self, batch: DataFrame, number: int) -> None:
         key, stored = self.entity.key, self._versions.read(number)
         winners = self._versions.upsert(newer_than(batch, stored, key), number)
@@ -67,7 +70,7 @@ class _DailySums(LiveTable):
 class DailyBacklog(_DailySums):
     """Tickets created, resolved and open on each calendar day, from the raw ticket rows.
 
-    `calendar` reads the staged calendar; it is called for every batch, so new days appear.
+    `calendar` gives the cleaned calendar; it is called for every batch, so new days appear.
     """
 
     entity = TICKETS

@@ -36,6 +36,9 @@ class TicketFeedback(LiveTable):
         self._tickets = self._table("tickets", ticket_types, TICKETS.key)
         self._answers = self._table("answers", answer_types, SURVEYS.key)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("is_survey", *SURVEYS.columns, *_FROM_TICKET, *ARRIVAL)
+
     def apply(self, batch: DataFrame, number: int) -> None:
         ticket_rows, survey_rows = batch.where(~F.col("is_survey")), batch.where("is_survey")
         changed_tickets = self._tickets.upsert(
@@ -44,7 +47,8 @@ class TicketFeedback(LiveTable):
         stored = self._answers.read(number).select(*SURVEYS.columns, *ARRIVAL)
         arrived = newer_than(survey_rows.select(*stored.columns), stored, SURVEYS.key)
         affected = having_key(stored, changed_tickets, TICKETS.key).unionByName(arrived)
-        tickets = self._tickets.read().drop(*ARRIVAL).withColumn("matched", F.lit(True))
+        named = having_key(self._tickets.read(), batch, TICKETS.key)
+        tickets = named.drop(*ARRIVAL).withColumn("matched", F.lit(True))
         self._answers.upsert(lookup(latest(affected, SURVEYS.key), tickets, TICKETS.key), number)
 
     def read(self) -> DataFrame:

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ticket_marts.sources.inbox import watch_options
 from ticket_marts.storage.versioned import VersionedTable
 from ticket_marts.tables import ColumnTypes, Entity, ddl
 
@@ -16,7 +17,7 @@ def raw_stream(
 ) -> DataFrame:
     """The rows that are appended to a folder of raw Parquet files, such as a raw table's."""
     reader = spark.readStream.schema(ddl(entity.raw.types))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.options(**watch_options(files_per_batch)).parquet(folder)
 
 
 class LiveTable(ABC):
@@ -40,7 +41,7 @@ class LiveTable(ABC):
         """The table as the last finished batch left it."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run in the stream itself, before it is cut into batches."""
+        """The steps that run in the stream itself. Only here can its scan be narrowed."""
         return stream
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:

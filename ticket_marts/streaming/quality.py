@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticket_marts.operators.joins import having_key
 from ticket_marts.quality.checks import MISSING_PARENTS, flag_missing_parents, raw_ticket_faults
 from ticket_marts.streaming.live_table import LiveTable
-from ticket_marts.tables import AGENTS, DEPARTMENTS, Entity
+from ticket_marts.tables import AGENTS, ARRIVAL, DEPARTMENTS, Entity
 
 
 class LoadQuality(LiveTable):
@@ -36,6 +36,10 @@ class LoadQuality(LiveTable):
             "report", dict.fromkeys(["load_id", *self._counted], "bigint"), "load_id"
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        times = ("created_at", "first_response_at", "resolved_at")
+        return stream.select("ticket_id", "agent_id", "department_id", *times, *ARRIVAL)
+
     def apply(self, batch: DataFrame, number: int) -> None:
         flagged = flag_missing_parents(batch, self._raw(AGENTS), self._raw(DEPARTMENTS))
         bit = F.bitmap_bit_position("row_seq")

@@ -19,7 +19,7 @@ class CurrentTickets(LiveTable):
     """The latest version of every ticket, from the stream of raw ticket rows.
 
     Spark's state store holds each ticket's winning version, so a batch costs no more than its
-    own rows. For many tickets, choose the RocksDB state store.
+    own rows. Many tickets need the RocksDB state store, which `build_session` chooses.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,7 +41,7 @@ class SlaAlerts(LiveTable):
     """The tickets that are `overdue` or were `resolved_late`, from the stream of raw ticket rows.
 
     The clock is the start of the latest ingestion day seen so far. Every batch checks the stored
-    tickets against it and against the staged departments, which `departments` reads anew, and
+    tickets against it and against the cleaned departments, which `departments` reads anew, and
     writes those whose deadline or alert changed.
     """
 
@@ -55,6 +55,9 @@ class SlaAlerts(LiveTable):
         self._clock = self._table("clock", {"now": "timestamp_ntz"})
         self._alerts = self._table("alerts", self._WATCHED | self._ALERT, TICKETS.key)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*self._WATCHED, "ingestion_ts")
+
     def apply(self, batch: DataFrame, number: int) -> None:
         days = batch.select(F.col("ingestion_ts").cast("date").cast("timestamp_ntz").alias("now"))
         times = days.unionByName(self._clock.read(number))

@@ -38,11 +38,15 @@ VERDICT = {
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table: its layer, its name there and its typed columns."""
+    """A warehouse table: its layer, its name there and its typed columns.
+
+    `bucketed_by` names a column without repeats, on which joins and groupings need no shuffle.
+    """
 
     layer: str
     name: str
     types: ColumnTypes = field(compare=False, repr=False)
+    bucketed_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -62,6 +66,7 @@ class Entity:
     clean_types: ColumnTypes
     inbox: str
     file_format: str
+    bucketed: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -75,7 +80,8 @@ class Entity:
     @property
     def clean(self) -> Table:
         """The staging table with the current, cleaned version of each key."""
-        return Table("staging", f"{self.name}_clean", self.clean_types)
+        key = self.key if self.bucketed else None
+        return Table("staging", f"{self.name}_clean", self.clean_types, bucketed_by=key)
 
     @property
     def ledger(self) -> Table:
@@ -138,6 +144,7 @@ TICKETS = Entity(
     clean_types=_TICKET_EVENTS | _TICKET_LABELS | _TICKET_OUTCOME,
     inbox="ticket_files",
     file_format="csv",
+    bucketed=True,
 )
 AGENTS = Entity(
     name="agents",
@@ -187,6 +194,7 @@ FACT_TICKETS = Table(
         **_TICKET_OUTCOME,
         **_FEEDBACK,
     },
+    bucketed_by=TICKETS.key,
 )
 SUPPORT_DAILY = Table(
     "mart",
