@@ -100,7 +100,7 @@ def build_calendar(
 def _stored(rows: DataFrame, *tables: Table) -> DataFrame:
     """Write the rows to the first table and each table to the next; read the last."""
     spark = rows.sparkSession
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), buckets=0)
     for table in tables:
         warehouse.replace(table, rows)
         rows = warehouse.read(table)

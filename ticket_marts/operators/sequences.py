@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ticket_marts.functions.nulls import or_zero
 from ticket_marts.operators.joins import lookup
+from ticket_marts.session import shuffle_partitions
 from ticket_marts.storage.scratch import materialize
 
 HOT_KEY_SETTING = "spark.ticketMarts.hotKeyMinRows"
@@ -88,7 +89,7 @@ class Sequences:
         sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0)
         # The rollup's row without a hash counts the whole sample.
         large = sample.rollup("hash").count().where(F.col("count") > min_rows * fraction)
-        partitions = _shuffle_partitions(rows)
+        partitions = shuffle_partitions(rows.sparkSession)
         sizes = dict(large.orderBy(F.desc("count")).take(partitions + 1))
         limit = 2 * sizes.pop(None, 0) / partitions
         return cls(keys, tuple(sorted(key for key, size in sizes.items() if size > limit)))
@@ -106,10 +107,6 @@ class Sequences:
         return ordinary.unionByName(_scan_slices(rows.where(is_hot), self.keys, order, values))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _scan_whole(
     rows: DataFrame,
     keys: Sequence[str],
@@ -127,7 +124,7 @@ def _scan_slices(
     values: Mapping[str, Running],
 ) -> DataFrame:
     # Range bounds differ from run to run, so the slices are written down before they are used.
-    ranges = rows.repartitionByRange(_shuffle_partitions(rows), *keys, *order)
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
 
     # There are at most as many summaries as slices and hot keys together.

@@ -128,7 +128,6 @@ def daily_run_restart(spark: SparkSession, data_dir: str, as_of: datetime = RUN_
     The first break comes after the tickets are appended but before their ledger is written, and
     the second when only a part of staging is replaced.
     """
-    location = new_folder(spark, "warehouse")
     breaks = [TICKETS.raw, DEPARTMENTS.clean]
 
     def break_off(written: Table) -> None:
@@ -136,8 +135,8 @@ def daily_run_restart(spark: SparkSession, data_dir: str, as_of: datetime = RUN_
             breaks.remove(written)
             raise _Interrupted(f"after writing {written}")
 
+    warehouse = Warehouse.trial(spark, data_dir, on_write=break_off)
     for _ in range(len(breaks) + 1):
-        warehouse = Warehouse(spark, location, archive=data_dir, on_write=break_off)
         with suppress(_Interrupted), _failed_tests_logged():
             run_daily(warehouse, data_dir, as_of)
     return inventory.table_sizes(warehouse, [*BASE_TABLES, *MART_TABLES]).drop("column_count")

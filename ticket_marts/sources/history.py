@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ticket_marts.tables import HOLIDAYS, Entity, ddl
 
 
+def history_path(data_dir: str, entity: Entity) -> str:
+    """Where a data folder keeps an entity's raw table."""
+    return f"{data_dir}/raw_{entity.name}.parquet"
+
+
 def read_history(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    """Every stored version of an entity, from `raw_<entity>.parquet`."""
-    return spark.read.schema(ddl(entity.raw.types)).parquet(f"{data_dir}/raw_{entity.name}.parquet")
+    """Every stored version of an entity."""
+    return spark.read.schema(ddl(entity.raw.types)).parquet(history_path(data_dir, entity))
 
 
 def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:

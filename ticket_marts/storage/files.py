@@ -40,3 +40,9 @@ def make_empty_file(spark: SparkSession, path: str) -> None:
     """Create a file without content where there is none."""
     file_system, hadoop_path = _locate(spark, path)
     file_system.createNewFile(hadoop_path)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()

@@ -10,16 +10,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticket_marts.sources.history import read_history
+from ticket_marts.session import shuffle_partitions
+from ticket_marts.sources.history import history_path, read_history
 from ticket_marts.storage import files
 from ticket_marts.storage.scratch import new_folder
-from ticket_marts.tables import ENTITIES, Entity, Table, ddl
+from ticket_marts.tables import ENTITIES, TICKETS, Entity, Table, ddl
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("raw", "staging", "mart", "meta")
 BASE_TABLES = (*(entity.raw for entity in ENTITIES), *(entity.clean for entity in ENTITIES))
 _BUCKET_NOTE = "_buckets-"
+_LEAST_BUCKET_BYTES = 2**21
 
 
 class Warehouse:
@@ -27,8 +29,11 @@ class Warehouse:
 
     In SQL they are `<name>_<layer>.<table>`. Without a name, one is derived from the location,
     so that warehouses in one catalog stay apart. The tables are external: a new session with an
-    empty catalog finds the data again. The ticket tables are bucketed, so the one shuffle that
-    picks each ticket's latest version also serves the survey join and the uniqueness checks.
+    empty catalog finds the data again.
+
+    The ticket tables are bucketed, so the one shuffle that picks each ticket's latest version
+    also serves the survey join and the uniqueness checks. A new warehouse gets as many `buckets`
+    as the session has shuffle partitions, unless told otherwise; 0 means none.
 
     `archive` is a folder of earlier raw history. It counts as part of the raw layer, but is
     read where it lies and never written to. `on_write` is told of each finished write.
@@ -39,6 +44,7 @@ class Warehouse:
         spark: SparkSession,
         location: str,
         name: str | None = None,
+        buckets: int | None = None,
         archive: str | None = None,
         on_write: Callable[[Table], None] | None = None,
     ):
@@ -47,15 +53,24 @@ class Warehouse:
         self.name = name or f"helpdesk_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
             raise ValueError(f"not a usable warehouse name: {self.name!r}")
+        self._buckets_if_new = buckets
         self._archive = archive
         self._on_write = on_write
         self._known_layers: set[str] = set()
         self._known_tables: set[str] = set()
 
     @classmethod
-    def trial(cls, spark: SparkSession, data_dir: str) -> Warehouse:
-        """A new warehouse in the shared scratch folder, on top of the history in `data_dir`."""
-        return cls(spark, new_folder(spark, "warehouse"), archive=data_dir)
+    def trial(
+        cls, spark: SparkSession, data_dir: str, on_write: Callable[[Table], None] | None = None
+    ) -> Warehouse:
+        """A new warehouse in the shared scratch folder, on top of the history in `data_dir`.
+
+        It will not grow, so it does without buckets if they would only make tiny files.
+        """
+        size = files.size_in_bytes(spark, history_path(data_dir, TICKETS))
+        buckets = None if size >= _LEAST_BUCKET_BYTES * shuffle_partitions(spark) else 0
+        location = new_folder(spark, "warehouse")
+        return cls(spark, location, buckets=buckets, archive=data_dir, on_write=on_write)
 
     def create(self) -> None:
         """Create the layers and the raw and staging tables where absent; change nothing else."""
@@ -104,17 +119,18 @@ class Warehouse:
 
     @cached_property
     def _buckets(self) -> int:
-        """The shuffle partitions of the first session, noted so that later ones agree with it."""
+        """The number of buckets, noted beside the data so that later sessions agree on it."""
         for name in files.names_in(self.spark, self.location):
             if name.startswith(_BUCKET_NOTE):
                 return int(name.removeprefix(_BUCKET_NOTE))
-        count = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = self._buckets_if_new
+        count = shuffle_partitions(self.spark) if wanted is None else wanted
         files.make_empty_file(self.spark, f"{self.location}/{_BUCKET_NOTE}{count}")
         return count
 
     def _write(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         identifier = self._identifier(table)
-        if table.bucketed_by:
+        if table.bucketed_by and self._buckets:
             # Gives one file per bucket. Spark skips it where the rows are already divided so.
             rows = rows.repartition(self._buckets, table.bucketed_by)
         rows.select(*table.columns).write.insertInto(identifier, overwrite=overwrite)
@@ -138,8 +154,9 @@ class Warehouse:
         if identifier not in self._known_tables:
             folder = self.folder(table)
             files.make_folder(self.spark, folder)
-            key = table.bucketed_by
-            buckets = f"CLUSTERED BY ({key}) INTO {self._buckets} BUCKETS" if key else ""
+            buckets = ""
+            if table.bucketed_by and self._buckets:
+                buckets = f"CLUSTERED BY ({table.bucketed_by}) INTO {self._buckets} BUCKETS"
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {identifier} ({ddl(table.types)}) "
                 f"USING parquet {buckets} LOCATION {_quoted(folder)}"
