@@ -7,13 +7,13 @@ from datetime import date, datetime
 import pytest
 
 from tests.support import plain_readers
-from tests.support.frames import assert_same_rows, frame, rows_of
+from tests.support.frames import assert_same_rows, frame, rows_of, settings
 from tests.support.workbooks import Cell, workbook
 from ticket_marts.quality.queries import delivery_audit
 from ticket_marts.sources import rescue
-from ticket_marts.sources.deliveries import accepted_records, read_records, verdicts
-from ticket_marts.sources.inbox import DELIVERY_TYPES, read_inbox
-from ticket_marts.storage.scratch import materialize
+from ticket_marts.sources.csv_files import LARGE_FILE_SETTING
+from ticket_marts.sources.deliveries import screen
+from ticket_marts.sources.inbox import DELIVERY_TYPES, read_folder, read_inbox
 from ticket_marts.tables import AGENTS, CALENDAR, DEPARTMENTS, ENTITIES, SURVEYS, TICKETS
 
 HEADER = "department_id,department_name,sla_hours"
@@ -112,14 +112,35 @@ def deliveries(spark, entity, contents):
 
 
 def outcomes(spark, entity, contents, columns=None):
-    """For each content its records in order, or the reason for which it is refused."""
-    records = materialize(read_records(deliveries(spark, entity, contents), entity), "records")
-    found = {row.load_id: row.reason or [] for row in verdicts(records).collect()}
-    for row in accepted_records(records).orderBy("row_seq").collect():
+    return outcomes_of(deliveries(spark, entity, contents), entity, columns)
+
+
+def outcomes_in_blocks(spark, folder, entity, contents, columns=None, block_bytes=16):
+    """The outcomes when every content is a file that counts as large and is read in blocks."""
+    for load_id, content in enumerate(contents):
+        path = folder / f"load_id={load_id}" / "received_at=2025-03-09 02%3A30" / "a [b].csv"
+        path.parent.mkdir(parents=True)
+        path.write_bytes(content.encode(errors="surrogateescape"))
+    tiny_blocks = {
+        LARGE_FILE_SETTING: "0",
+        "spark.sql.files.maxPartitionBytes": str(block_bytes),
+        "spark.sql.sources.binaryFile.maxLength": "0",
+        "spark.sql.files.maxPartitionNum": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    }
+    with settings(spark, tiny_blocks):
+        return outcomes_of(read_folder(spark, str(folder), entity), entity, columns)
+
+
+def outcomes_of(delivered, entity, columns):
+    """For each delivery its records in order, or the reason for which it is refused."""
+    screened = screen(delivered, entity)
+    found = {row.load_id: row.reason or [] for row in screened.verdicts.collect()}
+    for row in screened.records.orderBy("row_seq").collect():
         assert row.row_seq == len(found[row.load_id]) + 1
         assert row.ingestion_ts == datetime(2025, 3, 9, 2, 30)
         found[row.load_id].append(tuple(row[name] for name in columns or entity.columns))
-    return [found[load_id] for load_id in range(len(contents))]
+    return [found[load_id] for load_id in range(len(found))]
 
 
 def by_case(spark, entity, cases, columns=None):
@@ -165,15 +186,20 @@ def test_workbook(workbook_outcomes, case):
     assert_outcome(workbook_outcomes[case], WORKBOOK_CASES[case][1])
 
 
-def test_random_csv_text_is_read_as_python_reads_it(spark):
+@pytest.mark.parametrize(("files", "in_blocks"), [(3000, False), (200, True)])
+def test_random_csv_text_is_read_as_python_reads_it(spark, tmp_path, files, in_blocks):
     chance = random.Random(6)
     pieces = ["a", "é", " ", ",", ",", '"', '"', '""', "\n", "\r\n", "NA", "\\"]
     columns = ["ticket_id", "priority", "status", "channel"]
     contents = [
         ",".join(columns) + "\n" + "".join(chance.choices(pieces, k=chance.randrange(16)))
-        for _ in range(3000)
+        for _ in range(files)
     ]
-    for content, actual in zip(contents, outcomes(spark, TICKETS, contents, columns)):
+    if in_blocks:
+        results = outcomes_in_blocks(spark, tmp_path, TICKETS, contents, columns, block_bytes=6)
+    else:
+        results = outcomes(spark, TICKETS, contents, columns)
+    for content, actual in zip(contents, results, strict=True):
         delivery = {"content": content, "received_at": None, "load_id": 0}
         expected = plain_readers.raw_rows(delivery, TICKETS)
         if expected is None:
@@ -182,6 +208,19 @@ def test_random_csv_text_is_read_as_python_reads_it(spark):
             assert actual == [tuple(row[name] for name in columns) for row in expected], content
 
 
+def test_records_are_put_together_across_blocks(spark, tmp_path):
+    names = ["plain", "two\nlines", '"\r\n\r\n",""\n', "a,\n" * 40, "\n"] * 8
+    quoted = (name.replace('"', '""') for name in names)
+    good = f"\ufeff{HEADER}\r\n" + "".join(f'5" D,"{name}",1\r\n\n' for name in quoted)
+    unclosed, not_text = f'{good}D,"open\n' + "D,a,1\n" * 50, f"{good}D,\udcff,1\r\n"
+    assert outcomes_in_blocks(spark, tmp_path, DEPARTMENTS, [good, unclosed, not_text, "\n\n"]) == [
+        [('5" D', name, 1) for name in names],
+        "unclosed quote in record 41",
+        "not UTF-8 text in record 41",
+        "no header",
+    ]
+
+
 def test_a_large_file_keeps_its_order_and_is_refused_for_its_last_record(spark):
     lines = "".join(f"D{n},,{n}\n" for n in range(20_000))
     good, bad = outcomes(spark, DEPARTMENTS, [f"{HEADER}\n{lines}", f"{HEADER}\n{lines}D,,x"])
@@ -192,11 +231,9 @@ def test_a_large_file_keeps_its_order_and_is_refused_for_its_last_record(spark):
 @pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
 def test_sample_deliveries_are_read_as_python_reads_them(spark, sample_data, entity):
     data_dir = sample_data / "sf0.1"
-    records = materialize(read_records(read_inbox(spark, str(data_dir), entity), entity), "records")
+    records = screen(read_inbox(spark, str(data_dir), entity), entity).records
     expected = plain_readers.all_raw_rows(plain_readers.table_rows(data_dir, entity.inbox), entity)
-    assert_same_rows(
-        accepted_records(records).select(*entity.raw.columns), [row.values() for row in expected]
-    )
+    assert_same_rows(records.select(*entity.raw.columns), [row.values() for row in expected])
 
 
 def test_delivery_audit(spark, sample_data):

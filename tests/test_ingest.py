@@ -66,7 +66,9 @@ def test_a_file_loads_once_and_again_when_it_is_rewritten(warehouse, tmp_path):
 def test_labels_in_the_path_stamp_a_delivery_and_must_be_unique(spark, tmp_path):
     land(tmp_path / "load_id=7/received_at=2025-03-09 02%3A30%3A00.25/a+b.csv", HEADER)
     found = read_folder(spark, str(tmp_path), DEPARTMENTS)
-    assert rows_of(found) == [(7, datetime(2025, 3, 9, 2, 30, 0, 250_000), "a+b.csv", HEADER)]
+    assert rows_of(found, *DELIVERY_TYPES["csv"]) == [
+        (7, datetime(2025, 3, 9, 2, 30, 0, 250_000), "a+b.csv", HEADER)
+    ]
     land(tmp_path / "load_id=7/other.csv", HEADER)
     with pytest.raises(ValueError, match="load id 7"):
         read_folder(spark, str(tmp_path), DEPARTMENTS)

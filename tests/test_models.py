@@ -16,7 +16,7 @@ from ticket_marts.quality.schema_tests import (
     require_passed,
     run_schema_tests,
 )
-from ticket_marts.sources.deliveries import accepted_records, read_records
+from ticket_marts.sources.deliveries import screen
 from ticket_marts.sources.inbox import read_inbox
 from ticket_marts.tables import (
     AGENTS,
@@ -208,5 +208,5 @@ def test_a_delivered_calendar_loads_unchanged(spark, tmp_path):
     ]
     assert_same_rows(calendar, expected)
     deliver_calendar(calendar, str(tmp_path))
-    records = accepted_records(read_records(read_inbox(spark, str(tmp_path), CALENDAR), CALENDAR))
+    records = screen(read_inbox(spark, str(tmp_path), CALENDAR), CALENDAR).records
     assert rows_of(records.orderBy("row_seq"), *CALENDAR.columns) == expected

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticket_marts.functions.nulls import or_zero
+from ticket_marts.functions.measures import total
+from ticket_marts.functions.nulls import or_zero, present
 from ticket_marts.operators.joins import lookup
 from ticket_marts.storage.scratch import materialize
 
@@ -36,17 +37,16 @@ def roll_up(nodes: DataFrame, key: str, parent: str, amounts: Sequence[str]) ->
     state = _jump_until_settled(materialize(start, "hierarchy"), amounts)
 
     # Everyone who runs into a cycle reaches all of its members, so they share one total.
-    members = state.where("reached").select(F.col("node").alias("target"), "least")
-    cycle_totals = (
-        lookup(state.select("target", "own.*"), members, "target", how="inner")
-        .groupBy("least")
-        .agg(F.struct(*(F.sum(name).alias(name) for name in amounts)).alias("cycle"))
-    )
-    return lookup(state, cycle_totals, "least", where=F.col("reached")).select(
+    on_cycles = state.where("reached").drop(*amounts)
+    cycle_names = on_cycles.select(F.col("node").alias("target"), "least")
+    endless = state.where(present("target")).select("target", "own.*")
+    cycle_totals = lookup(endless, cycle_names, "target").groupBy("least").agg(*map(total, amounts))
+    settled = state.where(~F.col("reached")).unionByName(lookup(on_cycles, cycle_totals, "least"))
+    return settled.select(
         F.col("node").alias(key),
         F.col("parent").alias(parent),
         F.when(F.col("target").isNull(), F.col("steps")).cast("int").alias("depth"),
-        *(F.coalesce(F.col("cycle")[name], name).alias(name) for name in amounts),
+        *amounts,
     )
 
 

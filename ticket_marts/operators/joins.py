@@ -32,6 +32,8 @@ def lookup(
     keys, but only if both sides come straight from a shuffle, which a table that was just
     deduplicated on the key does not. A null-safe comparison has shuffle keys of its own, so it
     is used even where nulls must not match; those are taken out of the table instead.
+
+    Materialize a small table that comes from large ones first, so that Spark knows its size.
     """
     if not nulls_match:
         table = table.where(present(*keys))

@@ -77,7 +77,7 @@ def handoff_groups(raw_tickets: DataFrame) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("*").alias("group_agents"), F.sum("handoffs").alias("group_handoffs"))
     )
-    return lookup(members, groups, "group_id")
+    return lookup(members, materialize(groups, "groups"), "group_id")
 
 
 def _is_handoff() -> Column:

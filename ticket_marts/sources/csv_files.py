@@ -1,9 +1,8 @@
-"""Headed CSV files (RFC 4180) as text records.
+"""Headed CSV files as text records.
 
 Spark's CSV reader takes one column order for all files, does not number records, and can only
 fail the whole job or patch single rows. A load needs a header, record numbers and a verdict for
-each file, so the text is cut up with regular expressions instead, all inside the JVM. Their
-quantifiers are possessive: time is linear and stack use constant for fields of any length.
+each file, so the text is cut up with column expressions instead, all inside the JVM.
 """
 
 from __future__ import annotations
@@ -13,54 +12,63 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticket_marts.operators.joins import lookup
+from ticket_marts.sources import csv_syntax
+from ticket_marts.sources.large_csv import records_of_files
 from ticket_marts.sources.layout import (
     DELIVERY_STAMP,
     fields_by_name,
     header_layout,
     spread_records,
 )
+from ticket_marts.storage.scratch import materialize
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-# A quote that does not open a field, and a carriage return that ends no line, are plain text.
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_PLAIN}'
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_PLAIN}'
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_LINE = rf"(?:{_BYTE_ORDER_MARK})?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
-_CLOSED_LINE = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+LARGE_FILE_SETTING = "spark.ticketMarts.largeFileBytes"
+_LARGE_FILE_BYTES = 2**27
 
 
 def read_csv(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cut each `content` into records; a byte order mark and empty lines are ignored."""
-    content, line = F.col("content"), F.col("line")
-    first_line = F.nullif(F.regexp_extract(content, _LINE, 1), F.lit(""))
-    headed = deliveries.withColumns(
-        {
-            "ingestion_ts": F.col("received_at"),
-            "header": _split_fields(first_line),
-            "fault": F.when(~F.is_valid_utf8(content), "not UTF-8 text"),
-        }
-    ).withColumn("layout", header_layout(F.col("header"), columns))
-    lines = headed.select(
+    """Cut each delivery into records and each record into named fields."""
+    record = F.col("record")
+    fault = F.when(~F.is_valid_utf8(record), "not UTF-8 text").when(
+        csv_syntax.ends_in_quotes(record), "unclosed quote"
+    )
+    records = _cut(deliveries.withColumn("ingestion_ts", F.col("received_at")), columns)
+    split = {"fields": csv_syntax.fields_of(record), "fault": F.coalesce("fault", fault)}
+    return fields_by_name(records.withColumns(split), columns)
+
+
+def _cut(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cut up `content` where it lies, except for large files, which are read in blocks."""
+    if "uri" not in deliveries.columns:
+        return _cut_contents(deliveries, columns)
+    spark = deliveries.sparkSession
+    is_large = F.col("bytes") > int(spark.conf.get(LARGE_FILE_SETTING, str(_LARGE_FILE_BYTES)))
+    small = _cut_contents(deliveries.where(~is_large), columns)
+    large = deliveries.where(is_large).select(*DELIVERY_STAMP, "uri")
+    uris = [row.uri for row in large.collect()]
+    if not uris:
+        return small
+
+    records = records_of_files(spark, uris)
+    first_records = large.join(records.where(F.col("position") == 0), "uri", "left")
+    headers = materialize(_with_layout(first_records, F.col("record"), columns), "headers")
+    bodies = lookup(records.where(F.col("position") > 0), headers.drop("position", "record"), "uri")
+    return small.unionByName(headers.unionByName(bodies).drop("uri"), allowMissingColumns=True)
+
+
+def _cut_contents(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    content = F.col("content")
+    checked = deliveries.withColumn("fault", F.when(~F.is_valid_utf8(content), "not UTF-8 text"))
+    records = _with_layout(checked, csv_syntax.first_record(content), columns).select(
         *DELIVERY_STAMP,
         "layout",
         "fault",
-        F.posexplode_outer(F.regexp_extract_all(content, F.lit(_LINE))).alias("position", "line"),
-    )
-    unclosed = F.when(line.contains('"') & ~line.rlike(_CLOSED_LINE), "unclosed quote")
-    split = spread_records(lines).withColumns(
-        {"fields": _split_fields(line), "fault": F.coalesce("fault", unclosed)}
+        F.posexplode_outer(csv_syntax.all_records(content)).alias("position", "record"),
     )
-    return fields_by_name(split, columns)
-
-
-def _split_fields(line: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+    return spread_records(records)
 
 
-def _unquote(field: Column) -> Column:
-    quoted_part = rf'\A"({_INSIDE_QUOTES})"?+'
-    inside = F.replace(F.regexp_extract(field, quoted_part, 1), F.lit('""'), F.lit('"'))
-    rest = F.regexp_replace(field, quoted_part, "")
-    return F.when(field.startswith('"'), F.concat(inside, rest)).otherwise(field)
+def _with_layout(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
+    named = files.withColumn("names", csv_syntax.fields_of(header))
+    return named.withColumn("layout", header_layout(F.col("names"), columns)).drop("names")

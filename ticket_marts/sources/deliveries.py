@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticket_marts.functions.nulls import present
 from ticket_marts.functions.parsing import PARSERS
-from ticket_marts.operators.joins import lacking_key
+from ticket_marts.operators.joins import lookup
 from ticket_marts.sources.csv_files import read_csv
 from ticket_marts.sources.layout import DELIVERY_STAMP
 from ticket_marts.sources.survey_replies import read_replies
 from ticket_marts.sources.workbooks import read_workbooks
+from ticket_marts.storage.scratch import materialize
 from ticket_marts.tables import Entity
 
 Parser = Callable[[Column], Column]
@@ -21,6 +23,14 @@ Parser = Callable[[Column], Column]
 _READERS = {"csv": read_csv, "xlsx": read_workbooks, "json": read_replies}
 
 
+@dataclass(frozen=True)
+class Screened:
+    """The verdict on each delivery, and the records of the accepted ones."""
+
+    verdicts: DataFrame
+    records: DataFrame
+
+
 def read_records(
     deliveries: DataFrame, entity: Entity, lenient: Mapping[str, Parser] | None = None
 ) -> DataFrame:
@@ -63,7 +73,12 @@ def verdicts(records: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(records: DataFrame) -> DataFrame:
-    """The records of deliveries without any fault. Reads `records` twice, so store them first."""
-    faulty = records.where(present("fault"))
-    return lacking_key(records.where(present("row_seq")), faulty, "load_id").drop("fault")
+def screen(
+    deliveries: DataFrame, entity: Entity, lenient: Mapping[str, Parser] | None = None
+) -> Screened:
+    """Parse the deliveries once, and keep the records of those that have no fault anywhere."""
+    records = materialize(read_records(deliveries, entity, lenient), "records")
+    outcomes = materialize(verdicts(records), "verdicts")
+    sound = outcomes.where("accepted").select("load_id")
+    accepted = lookup(records.where(present("row_seq")), sound, "load_id", how="left_semi")
+    return Screened(outcomes, accepted.drop("fault"))

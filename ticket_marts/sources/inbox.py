@@ -2,7 +2,8 @@
 
 A delivery is one file or one reply of the survey service. It is a row with a unique `load_id`,
 its `received_at`, and either `source_file` and `content` or `url`, `http_status` and `body`.
-An inbox is a Parquet table of such rows or a folder of the files themselves.
+An inbox is a Parquet table of such rows, or a folder of the files themselves, whose rows also
+have the file's `uri` and its size in `bytes`.
 
 A sender can label a file through its path, as in `load_id=7/received_at=2025-04-02/tickets.csv`.
 Without labels a file counts as received when it was last modified, and its load id grows with
@@ -11,6 +12,8 @@ that time: a file that is written again under the same name is a new delivery.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +50,13 @@ def read_folder(
 ) -> DataFrame:
     """The files in and below a folder as deliveries. An empty file waits until it has content."""
     found = spark.read.format("binaryFile").options(**_file_options(entity, pattern)).load(folder)
-    deliveries = _as_deliveries(found, entity)
-    require_unique_loads(deliveries)
-    return deliveries
+    return _with_unique_loads(_as_deliveries(found, entity))
+
+
+def read_files(spark: SparkSession, uris: Iterable[str], entity: Entity) -> DataFrame:
+    """The given files as deliveries."""
+    found = spark.read.format("binaryFile").load([files.reader_path(uri) for uri in uris])
+    return _with_unique_loads(_as_deliveries(found, entity))
 
 
 def watch_folder(
@@ -59,10 +66,10 @@ def watch_folder(
     pattern: str | None = None,
     files_per_batch: int = 10_000,
 ) -> DataFrame:
-    """The files that land in and below a folder, as a stream of deliveries."""
+    """A stream with the `uri` of each file that lands in or below a folder; none is opened."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     options = {**_file_options(entity, pattern), **watch_options(files_per_batch)}
-    return _as_deliveries(reader.options(**options).load(folder), entity)
+    return reader.options(**options).load(folder).select(F.col("_metadata.file_path").alias("uri"))
 
 
 def watch_options(files_per_batch: int) -> dict[str, str]:
@@ -70,13 +77,6 @@ def watch_options(files_per_batch: int) -> dict[str, str]:
     return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
 
 
-def require_unique_loads(deliveries: DataFrame) -> None:
-    """Fail if two deliveries have the same load id, since one would be taken for the other."""
-    clash = deliveries.groupBy("load_id").count().where(F.col("count") > 1).first()
-    if clash:
-        raise ValueError(f"{clash['count']} deliveries have the load id {clash['load_id']}")
-
-
 def load_id_at(time: Column, name: Column) -> Column:
     """A load id that grows with the time and tells apart names of the same millisecond."""
     spread = F.pmod(F.xxhash64(name), F.lit(_IDS_PER_MILLISECOND))
@@ -87,14 +87,22 @@ def _file_options(entity: Entity, pattern: str | None) -> dict[str, str]:
     return {"pathGlobFilter": pattern or f"*.{entity.file_format}", "recursiveFileLookup": "true"}
 
 
+def _with_unique_loads(deliveries: DataFrame) -> DataFrame:
+    """Fail if two deliveries have the same load id, since one would be taken for the other."""
+    clash = deliveries.groupBy("load_id").count().where(F.col("count") > 1).first()
+    if clash:
+        raise ValueError(f"{clash['count']} deliveries have the load id {clash['load_id']}")
+    return deliveries
+
+
 def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _as_deliveries(found: DataFrame, entity: Entity) -> DataFrame:
     # A filter on values made from file metadata is applied before any file is opened.
-    path = _unescape(F.col("_metadata.file_path"))
-    modified = F.col("_metadata.file_modification_time")
+    uri, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    path = _unescape(uri)
 
     def label(name: str) -> Column:
         pattern = f".*/{name}=([^/]+)/"
@@ -112,4 +120,8 @@ def _as_deliveries(found: DataFrame, entity: Entity) -> DataFrame:
         "body": F.col("content"),
     }
     types = DELIVERY_TYPES[entity.file_format]
-    return found.select(*(values[name].cast(kind).alias(name) for name, kind in types.items()))
+    return found.select(
+        *(values[name].cast(kind).alias(name) for name, kind in types.items()),
+        uri.alias("uri"),
+        F.col("_metadata.file_size").alias("bytes"),
+    )

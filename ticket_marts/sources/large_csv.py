@@ -1,0 +1,116 @@
+"""The numbered records of CSV files that are too large for one task.
+
+A file is read in blocks, but a quoted field may hold line breaks, so a block cannot know whether
+it starts inside one. Each block is therefore worked out for both cases, in arrays indexed by the
+state: 0 for outside quotes and 1 for inside. A pass over one summary row per block then tells
+which case is true and how many records came before.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from ticket_marts.operators.joins import lookup
+from ticket_marts.sources.csv_syntax import ends_in_quotes
+from ticket_marts.storage.files import reader_path
+from ticket_marts.storage.scratch import materialize
+
+_OUTSIDE, _INSIDE = _STATES = (0, 1)
+
+
+def records_of_files(spark: SparkSession, uris: Iterable[str]) -> DataFrame:
+    """Each `record` with its file's `uri` and its `position` there; the header's is 0."""
+    lines = materialize(_scan_blocks(_read_lines(spark, uris)), "lines")
+    start = F.col("start")
+    placed = lookup(lines, materialize(_block_starts(lines), "blocks"), "uri", "block").withColumns(
+        {
+            "position": F.col("offset") + F.col("ended")[start] - F.col("ends")[start],
+            "continues": F.col("before")[start] == _INSIDE,
+            "is_open": F.col("after")[start] == _INSIDE,
+        }
+    )
+    return _join_lines(placed)
+
+
+def _read_lines(spark: SparkSession, uris: Iterable[str]) -> DataFrame:
+    """Each `line` with its `effect`: the state after it, for each state before it."""
+    line = F.col("value")
+    from_inside = ~line.contains('"') | ends_in_quotes(F.concat(F.lit('"'), line))
+    return spark.read.text([reader_path(uri) for uri in uris], lineSep="\n").select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("order"),
+        line.alias("line"),
+        F.array(ends_in_quotes(line), from_inside).cast("array<int>").alias("effect"),
+    )
+
+
+def _with_state(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Add `before` and `after`: the states around each step, for each state at the start.
+
+    A step's `effect` keeps the state, flips it or sets it. The state is thus the one last set,
+    flipped as often as there were flips since.
+    """
+    from_outside, from_inside = F.col("effect")[_OUTSIDE], F.col("effect")[_INSIDE]
+    flips = F.col("flips")
+    last_set = F.last(F.when(from_outside == from_inside, from_outside + flips), True).over(so_far)
+    after = F.array(*((F.coalesce(last_set, F.lit(state)) + flips) % 2 for state in _STATES))
+    return (
+        steps.withColumn("flips", F.count_if(from_outside > from_inside).over(so_far))
+        .withColumn("after", after.cast("array<int>"))
+        .withColumn("before", F.coalesce(F.lag("after").over(so_far), F.lit(list(_STATES))))
+        .drop("effect", "flips")
+    )
+
+
+def _is_empty() -> Column:
+    return F.col("line").isin("", "\r")
+
+
+def _scan_blocks(lines: DataFrame) -> DataFrame:
+    """Add whether each line `ends` a record, and how many have `ended` in its block so far."""
+    in_block = Window.partitionBy("uri", "block").orderBy("order")
+    ends = F.array(*((F.col("after")[state] == _OUTSIDE) & ~_is_empty() for state in _STATES))
+    ended = F.array(*(F.sum(F.col("ends")[state]).over(in_block) for state in _STATES))
+    with_ends = _with_state(lines, in_block).withColumn("ends", ends.cast("array<int>"))
+    return with_ends.withColumn("ended", ended)
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Each block's true `start` state, its `offset` in records, and its file's `finished` ones."""
+    blocks = lines.groupBy("uri", "block").agg(
+        F.max_by("after", "order").alias("effect"), F.max_by("ended", "order").alias("ended")
+    )
+    in_file = Window.partitionBy("uri")
+    in_order = in_file.orderBy("block")
+    start = F.col("before")[_OUTSIDE]
+    records = F.col("ended")[start]
+    return _with_state(blocks, in_order).select(
+        "uri",
+        "block",
+        start.alias("start"),
+        (F.sum(records).over(in_order) - records).alias("offset"),
+        F.sum(records).over(in_file).alias("finished"),
+    )
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Put records of several lines together.
+
+    A quote that never closes takes the rest of the file. Only the first line of that is kept,
+    which is enough to refuse the file.
+    """
+    never_ends = F.col("position") == F.col("finished")
+    is_part = (F.col("continues") | F.col("is_open")) & ~never_ends
+    single = lines.where(~is_part & ~F.col("continues") & ~_is_empty())
+    parts = F.sort_array(F.collect_list(F.struct("block", "order", "line")))["line"]
+    joined = (
+        lines.where(is_part).groupBy("uri", "position").agg(F.array_join(parts, "\n").alias("line"))
+    )
+    line = F.col("line")
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    whole = joined.unionByName(single.select(*joined.columns))
+    return whole.select("uri", "position", record.alias("record"))

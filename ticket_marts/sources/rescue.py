@@ -15,8 +15,7 @@ from ticket_marts.functions.parsing import (
     truncate_to_integer,
 )
 from ticket_marts.functions.rules import is_valid_rating
-from ticket_marts.sources.deliveries import Parser, accepted_records, read_records
-from ticket_marts.storage.scratch import materialize
+from ticket_marts.sources.deliveries import Parser, screen
 from ticket_marts.tables import ARRIVAL, CALENDAR, DEPARTMENTS, SURVEYS, TICKETS, Entity
 
 
@@ -46,5 +45,5 @@ def rescue_surveys(deliveries: DataFrame) -> DataFrame:
 
 
 def _read(deliveries: DataFrame, entity: Entity, **lenient: Parser) -> DataFrame:
-    records = materialize(read_records(deliveries, entity, lenient), "records")
-    return accepted_records(records).select(*ARRIVAL, *entity.columns, "bad_values")
+    records = screen(deliveries, entity, lenient).records
+    return records.select(*ARRIVAL, *entity.columns, "bad_values")

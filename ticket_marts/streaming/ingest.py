@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ticket_marts.plans.ingest import ingest
-from ticket_marts.sources.inbox import require_unique_loads
+from ticket_marts.sources.inbox import read_files
 from ticket_marts.storage.warehouse import Warehouse
 from ticket_marts.streaming.live_table import LiveTable
 from ticket_marts.tables import Entity
 
 
 class LiveIngest(LiveTable):
-    """A raw table fed from a stream of deliveries, such as `sources.inbox.watch_folder` gives.
+    """A raw table fed with the files that `sources.inbox.watch_folder` reports.
 
     Each batch is an ordinary load, which is safe to repeat, and refused files go to the same
-    ledger. Run either this or the nightly load for an entity, not both at once.
+    ledger. Files must land whole and under new names. Run either this or the nightly load for
+    an entity, not both at once.
     """
 
     def __init__(self, warehouse: Warehouse, entity: Entity):
@@ -24,8 +25,9 @@ class LiveIngest(LiveTable):
         self._entity = entity
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        require_unique_loads(batch)
-        ingest(self._warehouse, self._entity, batch)
+        # A batch has one row per file, and the stream limits their number.
+        if uris := [row.uri for row in batch.collect()]:
+            ingest(self._warehouse, self._entity, read_files(self.spark, uris, self._entity))
 
     def read(self) -> DataFrame:
         return self._warehouse.read(self._entity.raw)
