@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
@@ -57,18 +57,28 @@ _OPTIONS = {
     "every": {"help": "keep running at this interval, such as '1 minute'"},
     "name": {"choices": named_queries(), "metavar": "QUERY"},
 }
+_COMMANDS: list[Callable[..., None]] = []
 
 
+def _command(function: Callable[..., None]) -> Callable[..., None]:
+    """Offer a function as a command, with an option for each of its parameters."""
+    _COMMANDS.append(function)
+    return function
+
+
+@_command
 def daily(warehouse: Warehouse, data: str, as_of: datetime) -> None:
     """Load, stage, check, publish the marts and test them."""
     run_daily(warehouse, data, as_of)
 
 
+@_command
 def load(warehouse: Warehouse, data: str, as_of: datetime) -> None:
     """Load, stage and check, leaving the marts alone."""
     load_and_stage(warehouse, data, as_of)
 
 
+@_command
 def init(warehouse: Warehouse, history: str | None = None) -> None:
     """Create the layers and tables where absent."""
     warehouse.create()
@@ -76,41 +86,49 @@ def init(warehouse: Warehouse, history: str | None = None) -> None:
         import_history(warehouse, history)
 
 
+@_command
 def ingest(warehouse: Warehouse, data: str, entities: Sequence[str] = tuple(_ENTITIES)) -> None:
     """Load waiting deliveries into the raw layer."""
     ingest_all(warehouse, data, [_ENTITIES[name] for name in dict.fromkeys(entities)])
 
 
+@_command
 def stage(warehouse: Warehouse, as_of: datetime) -> None:
     """Rebuild the staging tables."""
     rebuild.rebuild_staging(warehouse, as_of)
 
 
+@_command
 def check(warehouse: Warehouse) -> None:
     """Run the quality checks on staging."""
     rebuild.report_quality(warehouse)
 
 
+@_command
 def marts(warehouse: Warehouse) -> None:
     """Rebuild the views, dimensions and facts."""
     rebuild.publish_marts(warehouse)
 
 
+@_command
 def verify(warehouse: Warehouse) -> None:
     """Run the schema tests on the marts."""
     rebuild.verify_marts(warehouse)
 
 
+@_command
 def refresh(warehouse: Warehouse, output: str, as_of: datetime) -> None:
     """Bring incrementally kept facts up to date from the raw layer."""
     IncrementalMarts(warehouse.spark, output).refresh(warehouse.history, as_of)
 
 
+@_command
 def export(warehouse: Warehouse, output: str, months: Sequence[str] | None = None) -> None:
     """Export the ticket fact by month."""
     export_months(warehouse.read(FACT_TICKETS), output, months)
 
 
+@_command
 def publish(warehouse: Warehouse, jdbc_url: str, tables: Sequence[str]) -> None:
     """Copy tables to a database, as TICKET_MARTS_DB_USER with TICKET_MARTS_DB_PASSWORD."""
     user, password = os.getenv("TICKET_MARTS_DB_USER"), os.getenv("TICKET_MARTS_DB_PASSWORD")
@@ -118,29 +136,34 @@ def publish(warehouse: Warehouse, jdbc_url: str, tables: Sequence[str]) -> None:
         Database(jdbc_url, user, password).replace_table(name, warehouse.read(_TABLES[name]))
 
 
+@_command
 def calendar(spark: SparkSession, data: str, end: date, days: int = CALENDAR_DAYS) -> None:
     """Make a rolling calendar from the data folder's holidays and put it in the inbox."""
     deliver_calendar(rolling_calendar(read_holidays(spark, data), end, days), data)
 
 
+@_command
 def fetch(spark: SparkSession, data: str, urls: Sequence[str]) -> None:
     """Request survey answers and put the replies in the inbox."""
     requests = survey_service.requests_for(spark, urls, datetime.now().astimezone())
     survey_service.require_success(survey_service.fetch_surveys(requests, data))
 
 
+@_command
 def watch(warehouse: Warehouse, entity: str, folder: str, every: str | None = None) -> None:
     """Load files into the raw layer as they land in a folder."""
     deliveries = watch_folder(warehouse.spark, folder, _ENTITIES[entity])
     LiveIngest(warehouse, _ENTITIES[entity]).start(deliveries, every).awaitTermination()
 
 
+@_command
 def stream(warehouse: Warehouse, job: str, every: str | None = None) -> None:
     """Keep a live table up to date from the raw layer."""
     table, rows = live_table(warehouse, job)
     table.start(rows, every).awaitTermination()
 
 
+@_command
 def superseded(spark: SparkSession, folder: str) -> None:
     """List the old versions in the folder of a live or incremental job; they may be deleted."""
     for table in [folder, *(f"{folder}/{name}" for name in files.names_in(spark, folder))]:
@@ -148,6 +171,7 @@ def superseded(spark: SparkSession, folder: str) -> None:
             print(path)
 
 
+@_command
 def query(
     spark: SparkSession,
     name: str,
@@ -165,28 +189,24 @@ def query(
         result.show(truncate=40)
 
 
+@_command
 def queries() -> None:
     """List the named queries."""
     for name, function in named_queries().items():
         print(f"{name:32}{_summary(function)}")
 
 
-_COMMANDS = (
-    *(daily, load, init, ingest, stage, check, marts, verify),
-    *(refresh, export, publish, calendar, fetch, watch, stream, superseded, query, queries),
-)
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit code is 1 if schema tests or survey requests failed."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     arguments = vars(_parser().parse_args(argv))
     command, sql_name = arguments.pop("command"), arguments.pop("sql_name")
+    settings = dict(arguments.pop("conf"))
     if "spark" in inspect.signature(command).parameters:
-        arguments["spark"] = build_session()
+        arguments["spark"] = _session(settings)
     if "warehouse" in arguments:
-        arguments["warehouse"] = Warehouse(build_session(), arguments["warehouse"], sql_name)
+        arguments["warehouse"] = Warehouse(_session(settings), arguments["warehouse"], sql_name)
     try:
         command(**arguments)
     except (SchemaTestsFailed, survey_service.FetchFailed) as failure:
@@ -195,9 +215,21 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _session(settings: Mapping[str, str]) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(settings=settings)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ticket_marts")
     parser.add_argument("--sql-name", help="prefix of the warehouse's databases in the catalog")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="SPARK_SETTING=VALUE"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in _COMMANDS:
         options = commands.add_parser(command.__name__, help=_summary(command))

@@ -28,6 +28,8 @@ def request_all(
 
 
 def _get(url: str, timeout: float, opener: Opener) -> tuple[int | None, str | None]:
+    if not url.lower().startswith(("http://", "https://")):
+        return None, None
     try:
         try:
             reply = opener(url, timeout=timeout)
