@@ -1,25 +1,29 @@
 """Two nights of a small helpdesk, run through the command line."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
-from tests.support.frames import rows_of, write_table
+from tests.support.frames import assert_same_rows, rows_of, write_table
 from tests.support.workbooks import workbook
 from ticket_marts.cli import main
 from ticket_marts.plans.export import read_export
+from ticket_marts.plans.incremental import IncrementalMarts
+from ticket_marts.sources.database import Database
 from ticket_marts.tables import HOLIDAYS
 
 HEADER = "ticket_id,department_id,agent_id,created_at\n"
 
 
-def test_two_nights(spark, tmp_path):
-    data, warehouse = tmp_path / "data", tmp_path / "warehouse"
+def call(sql_name, command, **options):
+    flags = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
+    return main([f"--sql-name={sql_name}", command, *flags])
 
-    def run(command, **options):
-        flags = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
-        return main(["--sql-name=shop", command, *flags])
 
+def test_two_nights(spark, tmp_path):
+    data, warehouse = tmp_path / "data", tmp_path / "warehouse"
+    run = partial(call, "shop")
     write_table(data / "holidays.parquet", HOLIDAYS, [])
     (data / "tickets_1.csv").write_text(f"{HEADER}T1,D1,A1,2025-01-01 08:00")
     (data / "departments.csv").write_text("department_id,department_name,sla_hours\nD1,Care,24")
@@ -45,6 +49,31 @@ def test_two_nights(spark, tmp_path):
     assert read_export(spark, str(tmp_path / "export")).count() == 2
 
 
+def test_steps_run_one_at_a_time(spark, odd_data, tmp_path, capsys):
+    run = partial(call, "steps", warehouse=tmp_path / "warehouse")
+    inbox, database = tmp_path / "inbox", Database.embedded()
+    inbox.mkdir()
+    (inbox / "departments.csv").write_text("department_id,sla_hours\nfrom the inbox,5")
+
+    assert run("init", history=odd_data) == 0
+    assert run("watch", entity="departments", folder=inbox) == 0
+    assert run("ingest", data=inbox, entities="departments") == 0
+    assert spark.table("steps_raw.departments").where("sla_hours = 5").count() == 1
+    assert run("stage", as_of="2025-04-01") == 0
+    assert [run(command) for command in ("check", "marts", "verify")] == [0, 0, 1]
+
+    assert run("publish", jdbc_url=database.url, tables="dim_departments") == 0
+    published = database.read_table(spark, "dim_departments")
+    assert_same_rows(published, spark.table("steps_mart.dim_departments"))
+    assert run("refresh", output=tmp_path / "facts", as_of="2025-04-01") == 0
+    refreshed = IncrementalMarts(spark, str(tmp_path / "facts")).daily()
+    assert_same_rows(refreshed, spark.table("steps_mart.fct_support_daily"))
+
+    assert run("stream", job="daily_csat") == 0
+    assert call("steps", "superseded", folder=tmp_path / "warehouse/live/daily_csat") == 0
+    assert capsys.readouterr().out == ""
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["queries"]) == 0
     assert "Which departments breach their SLA" in capsys.readouterr().out

@@ -37,6 +37,11 @@ def elapsed_minutes(start: Column, end: Column) -> Column:
     return F.when(end >= start, in_seconds(end - start) / 60).cast("decimal(12,2)")
 
 
+def days_covering(day: Column, span_days: Column) -> Column:
+    """The dates whose trailing span of days includes the given date."""
+    return F.sequence(day, F.date_add(day, span_days - 1))
+
+
 def is_weekend(day: Column) -> Column:
     """Whether a date is a Saturday or a Sunday."""
     return F.weekday(day) >= 5

@@ -79,19 +79,19 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> Sequences:
-        """Find the keys with more rows than two average shuffle partitions hold.
+        """Find the keys that fill two average shuffle partitions, or hold a fifth of the rows.
 
-        There are fewer of them than partitions. They are looked for in a sample, which only
-        chooses between the two plans and cannot affect a result.
+        Only a few keys can be that large. They are looked for in a sample, which merely chooses
+        between the two plans and cannot affect a result.
         """
         min_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_MIN_ROWS)))
         fraction = min(1.0, _SIGHTINGS / max(min_rows, 1))
         sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0)
         # The rollup's row without a hash counts the whole sample.
         large = sample.rollup("hash").count().where(F.col("count") > min_rows * fraction)
-        partitions = shuffle_partitions(rows.sparkSession)
-        sizes = dict(large.orderBy(F.desc("count")).take(partitions + 1))
-        limit = 2 * sizes.pop(None, 0) / partitions
+        most_hot_keys = max(5, shuffle_partitions(rows.sparkSession) // 2)
+        sizes = dict(large.orderBy(F.desc("count")).take(most_hot_keys + 1))
+        limit = sizes.pop(None, 0) / most_hot_keys
         return cls(keys, tuple(sorted(key for key, size in sizes.items() if size > limit)))
 
     def gather(self, rows: DataFrame) -> DataFrame:

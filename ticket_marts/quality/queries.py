@@ -1,4 +1,4 @@
-"""The quality reports and audits by name. None of them writes anything."""
+"""The quality reports and audits by name. None of them changes a table."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from ticket_marts.operators.joins import union_all
 from ticket_marts.quality import audits, checks, loads, schema_tests
 from ticket_marts.sources.deliveries import read_records, verdicts
 from ticket_marts.sources.inbox import read_inbox
+from ticket_marts.storage.scratch import materialize
 from ticket_marts.tables import DIMENSIONS, ENTITIES, FACT_TICKETS, SURVEYS, TICKETS, Entity
 
 
@@ -32,7 +33,8 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that make the schema tests fail, with the number of rows that have each."""
     desk = open_helpdesk(spark, data_dir)
-    models = dict.fromkeys([TICKETS.view, FACT_TICKETS.name], desk.tickets)
+    tested = materialize(desk.tickets.select("ticket_id", "agent_id", "department_id"), "keys")
+    models = dict.fromkeys([TICKETS.view, FACT_TICKETS.name], tested)
     for entity, dimension in DIMENSIONS.items():
         models[entity.view] = models[dimension.name] = desk.clean(entity)
     return schema_tests.offending_values(models)

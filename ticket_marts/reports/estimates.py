@@ -7,10 +7,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticket_marts.functions.clock import days_covering
 from ticket_marts.functions.measures import ticket_count, total
 from ticket_marts.functions.nulls import present
 from ticket_marts.models.daily import calendar_days
-from ticket_marts.reports.volume import days_covering
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14

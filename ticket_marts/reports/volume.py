@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticket_marts.functions.clock import days_covering
 from ticket_marts.functions.measures import (
     breach_count,
     mean,
@@ -80,11 +81,6 @@ def anomaly_scores(tickets: DataFrame, baseline_days: int = 28) -> DataFrame:
     return described.withColumn("z_score", ratio(excess, F.col("baseline_stddev")))
 
 
-def days_covering(date: Column, span_days: Column) -> Column:
-    """The dates whose trailing span of days includes the given date."""
-    return F.sequence(date, F.date_add(date, span_days - 1))
-
-
 def rolling_kpis(
     tickets: DataFrame, calendar: DataFrame, spans: Sequence[int] = (7, 28)
 ) -> DataFrame:
