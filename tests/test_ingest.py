@@ -2,10 +2,11 @@
 
 import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
-from tests.support.frames import assert_same_rows, frame, raw_frame, rows_of
+from tests.support.frames import assert_same_rows, frame, loaded, raw_frame, rows_of, write_table
 from tests.support.workbooks import workbook
 from ticket_marts.models.staging import clean_departments
 from ticket_marts.plans.ingest import LoadReport, import_history, ingest, ingest_all
@@ -83,6 +84,35 @@ def test_a_half_stored_delivery_is_completed(spark, warehouse):
     assert_same_rows(stored, [(5, 1), (5, 2), (6, 1), (6, 2)])
 
 
+def test_files_that_a_killed_append_left_behind_are_not_published(spark, warehouse):
+    rows = [("D1", None, 1)]
+    table = Path(warehouse.folder(DEPARTMENTS.raw).removeprefix("file:"))
+    finished_task = table / "_temporary/0/task_202501010000_0001_m_000000/part-0.parquet"
+    write_table(finished_task, DEPARTMENTS.raw.types, loaded(DEPARTMENTS, rows))
+    warehouse.append(DEPARTMENTS.raw, raw_frame(spark, DEPARTMENTS, rows))
+    assert warehouse.history(DEPARTMENTS).count() == 1
+
+
+def test_all_kinds_of_inbox_are_read_together(warehouse, tmp_path):
+    data = tmp_path / "data"
+    in_table = [(1, "2025-01-01", "in a table", f"{HEADER}D1,1")]
+    write_table(data / "department_files.parquet", DELIVERY_TYPES["csv"], in_table)
+    land(data / "department_files/in a folder.csv", f"{HEADER}D2,2")
+    land(data / "departments [100%].csv", f"{HEADER}D3,3")
+    land(data / "old/departments.csv", f"{HEADER}D4,4")
+    ingest_all(warehouse, str(data), [DEPARTMENTS])
+    assert_same_rows(
+        warehouse.history(DEPARTMENTS).select("source_file"),
+        [("in a table",), ("in a folder.csv",), ("departments [100%].csv",)],
+    )
+
+
+def test_a_name_cannot_stand_for_two_locations(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "one 100%"), name="taken").create()
+    with pytest.raises(ValueError, match="taken_raw"):
+        Warehouse(spark, str(tmp_path / "other"), name="taken").create()
+
+
 def test_imported_history_survives_a_new_catalog_and_a_second_import(spark, warehouse, odd_data):
     import_history(warehouse, odd_data)
     reopened = Warehouse(spark, warehouse.location, name="reopened")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticket_marts.functions.clock import is_weekend
+from ticket_marts.storage.appends import appender
 from ticket_marts.tables import CALENDAR
 
 
@@ -28,9 +29,8 @@ def rolling_calendar(holidays: DataFrame, end: date, days: int) -> DataFrame:
 def deliver_calendar(calendar: DataFrame, data_dir: str) -> None:
     """Add the calendar to the data folder's inbox as one headed CSV file in date order."""
     in_order = calendar.select(*CALENDAR.columns).coalesce(1).sortWithinPartitions("calendar_date")
-    in_order.write.csv(
+    appender(in_order).csv(
         f"{data_dir}/{CALENDAR.inbox}",
-        mode="append",
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,

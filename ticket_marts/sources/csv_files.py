@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticket_marts.functions.nulls import or_zero
 from ticket_marts.operators.joins import lookup
 from ticket_marts.sources import csv_syntax
 from ticket_marts.sources.large_csv import records_of_files
@@ -43,7 +44,7 @@ def _cut(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     if "uri" not in deliveries.columns:
         return _cut_contents(deliveries, columns)
     spark = deliveries.sparkSession
-    is_large = F.col("bytes") > int(spark.conf.get(LARGE_FILE_SETTING, str(_LARGE_FILE_BYTES)))
+    is_large = or_zero("bytes") > int(spark.conf.get(LARGE_FILE_SETTING, str(_LARGE_FILE_BYTES)))
     small = _cut_contents(deliveries.where(~is_large), columns)
     large = deliveries.where(is_large).select(*DELIVERY_STAMP, "uri")
     uris = [row.uri for row in large.collect()]

@@ -7,12 +7,15 @@ have the file's `uri` and its size in `bytes`.
 
 A sender can label a file through its path, as in `load_id=7/received_at=2025-04-02/tickets.csv`.
 Without labels a file counts as received when it was last modified, and its load id grows with
-that time: a file that is written again under the same name is a new delivery.
+that time: a file that is written again under the same name is a new delivery. Such ids are very
+large, so label either all of an entity's deliveries or none.
 """
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,18 +34,25 @@ _IDS_PER_MILLISECOND = 2**21
 
 
 def read_inbox(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    """An entity's deliveries in a data folder, such as `ticket_files.parquet` or `ticket_files/`.
+    """All of an entity's deliveries in a data folder.
 
-    Where neither is present, files named after the entity are taken from the data folder
-    itself, such as `tickets.csv` or `tickets_0402.csv`.
+    For tickets, these are the rows of `ticket_files.parquet`, the CSV files below `ticket_files/`,
+    and files such as `tickets.csv` or `tickets_0402.csv` in the data folder itself.
     """
-    inbox = f"{data_dir}/{entity.inbox}"
-    if files.exists(spark, f"{inbox}.parquet"):
-        schema = ddl(DELIVERY_TYPES[entity.file_format])
-        return spark.read.schema(schema).parquet(f"{inbox}.parquet")
-    if files.exists(spark, inbox):
-        return read_folder(spark, inbox, entity)
-    return read_folder(spark, data_dir, entity, f"{entity.name}*.{entity.file_format}")
+    names, inbox = files.names_in(spark, data_dir), f"{data_dir}/{entity.inbox}"
+    if not names and not files.exists(spark, data_dir):
+        raise FileNotFoundError(f"no data folder at {data_dir}")
+    schema = ddl(DELIVERY_TYPES[entity.file_format])
+    found = []
+    if f"{entity.inbox}.parquet" in names:
+        found.append(spark.read.schema(schema).parquet(f"{inbox}.parquet"))
+    if entity.inbox in names:
+        found.append(read_folder(spark, inbox, entity))
+    if loose := fnmatch.filter(names, f"{entity.name}*.{entity.file_format}"):
+        found.append(read_files(spark, [f"{data_dir}/{name}" for name in loose], entity))
+    if not found:
+        return spark.createDataFrame([], schema).limit(0)
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), found)
 
 
 def read_folder(
@@ -53,9 +63,9 @@ def read_folder(
     return _with_unique_loads(_as_deliveries(found, entity))
 
 
-def read_files(spark: SparkSession, uris: Iterable[str], entity: Entity) -> DataFrame:
+def read_files(spark: SparkSession, paths: Iterable[str], entity: Entity) -> DataFrame:
     """The given files as deliveries."""
-    found = spark.read.format("binaryFile").load([files.reader_path(uri) for uri in uris])
+    found = spark.read.format("binaryFile").load([files.literal(path) for path in paths])
     return _with_unique_loads(_as_deliveries(found, entity))
 
 

@@ -9,13 +9,14 @@ which case is true and how many records came before.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticket_marts.operators.joins import lookup
 from ticket_marts.sources.csv_syntax import ends_in_quotes
-from ticket_marts.storage.files import reader_path
+from ticket_marts.storage import files
 from ticket_marts.storage.scratch import materialize
 
 _OUTSIDE, _INSIDE = _STATES = (0, 1)
@@ -39,7 +40,7 @@ def _read_lines(spark: SparkSession, uris: Iterable[str]) -> DataFrame:
     """Each `line` with its `effect`: the state after it, for each state before it."""
     line = F.col("value")
     from_inside = ~line.contains('"') | ends_in_quotes(F.concat(F.lit('"'), line))
-    return spark.read.text([reader_path(uri) for uri in uris], lineSep="\n").select(
+    return spark.read.text([files.literal(unquote(uri)) for uri in uris], lineSep="\n").select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("order"),

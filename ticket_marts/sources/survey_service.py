@@ -13,6 +13,7 @@ from ticket_marts.sources import http_client
 from ticket_marts.sources.inbox import DELIVERY_TYPES, load_id_at
 from ticket_marts.sources.survey_replies import FIRST_ERROR_STATUS
 from ticket_marts.storage import files
+from ticket_marts.storage.appends import appender
 from ticket_marts.tables import SURVEYS, ddl
 
 # Executors need not have the library installed.
@@ -49,13 +50,13 @@ def fetch_surveys(
     inbox = f"{data_dir}/{SURVEYS.inbox}.parquet"
     schema = ddl(DELIVERY_TYPES[SURVEYS.file_format])
     files.make_folder(spark, inbox)
-    (
+    replies = (
         requests.select("load_id", "received_at", "url")
         .join(spark.read.schema(schema).parquet(inbox), "load_id", "left_anti")
         .repartition(connections, "load_id")
         .mapInArrow(lambda batches: http_client.request_all(batches, timeout, opener), schema)
-        .write.parquet(inbox, mode="append")
     )
+    appender(replies).parquet(inbox)
     return spark.read.schema(schema).parquet(inbox).join(requests, "load_id", "left_semi")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -19,9 +18,9 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def reader_path(uri: str) -> str:
-    """The path under which a reader finds exactly the file that `_metadata.file_path` names."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+def literal(path: str) -> str:
+    """The path with its wildcards escaped, so that a reader finds exactly that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -7,12 +7,14 @@ import logging
 import re
 from collections.abc import Callable
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticket_marts.session import shuffle_partitions
 from ticket_marts.sources.history import history_path, read_history
 from ticket_marts.storage import files
+from ticket_marts.storage.appends import appender
 from ticket_marts.storage.scratch import new_folder
 from ticket_marts.tables import ENTITIES, TICKETS, Entity, Table, ddl
 
@@ -53,6 +55,7 @@ class Warehouse:
         self.name = name or f"helpdesk_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
             raise ValueError(f"not a usable warehouse name: {self.name!r}")
+        self._is_named = name is not None
         self._buckets_if_new = buckets
         self._archive = archive
         self._on_write = on_write
@@ -98,13 +101,21 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
-        self._write(table, rows, overwrite=False)
+        identifier = self._identifier(table)
+        typed = rows.select(*table.columns).to(self.spark.table(identifier).schema)
+        appender(typed).parquet(self.folder(table))
+        self.spark.catalog.refreshTable(identifier)
+        self._announce("appended to", table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Swap all of a derived table's rows. If this stops midway, run it again."""
         if table.layer == "raw":
             raise ValueError("raw tables are append-only")
-        self._write(table, rows, overwrite=True)
+        if table.bucketed_by and self._buckets:
+            # Gives one file per bucket. Spark skips it where the rows are already divided so.
+            rows = rows.repartition(self._buckets, table.bucketed_by)
+        rows.select(*table.columns).write.insertInto(self._identifier(table), overwrite=True)
+        self._announce("replaced", table)
 
     def create_view(self, entity: Entity) -> None:
         """Show an entity's staging table in the mart layer."""
@@ -128,13 +139,8 @@ class Warehouse:
         files.make_empty_file(self.spark, f"{self.location}/{_BUCKET_NOTE}{count}")
         return count
 
-    def _write(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        identifier = self._identifier(table)
-        if table.bucketed_by and self._buckets:
-            # Gives one file per bucket. Spark skips it where the rows are already divided so.
-            rows = rows.repartition(self._buckets, table.bucketed_by)
-        rows.select(*table.columns).write.insertInto(identifier, overwrite=overwrite)
-        log.info("%s %s", "replaced" if overwrite else "appended to", identifier)
+    def _announce(self, action: str, table: Table) -> None:
+        log.info("%s %s", action, self._identifier(table))
         if self._on_write:
             self._on_write(table)
 
@@ -144,11 +150,19 @@ class Warehouse:
     def _database(self, layer: str) -> str:
         database = f"{self.name}_{layer}"
         if layer not in self._known_layers:
-            folder = _quoted(f"{self.location}/{layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {folder}")
+            folder = f"{self.location}/{layer}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(folder)}")
+            if self._is_named:
+                self._require_at(database, folder)
             self._known_layers.add(layer)
         return database
 
+    def _require_at(self, database: str, folder: str) -> None:
+        """A name that is in use elsewhere would send writes to another warehouse's tables."""
+        listed = unquote(self.spark.catalog.getDatabase(database).locationUri)
+        if files.absolute(self.spark, listed) != folder:
+            raise ValueError(f"the database {database} belongs to {listed}, not to {folder}")
+
     def _identifier(self, table: Table) -> str:
         identifier = f"{self._database(table.layer)}.{table.name}"
         if identifier not in self._known_tables:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
 from ticket_marts.plans.ingest import ingest
@@ -26,8 +28,8 @@ class LiveIngest(LiveTable):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         # A batch has one row per file, and the stream limits their number.
-        if uris := [row.uri for row in batch.collect()]:
-            ingest(self._warehouse, self._entity, read_files(self.spark, uris, self._entity))
+        if paths := [unquote(row.uri) for row in batch.collect()]:
+            ingest(self._warehouse, self._entity, read_files(self.spark, paths, self._entity))
 
     def read(self) -> DataFrame:
         return self._warehouse.read(self._entity.raw)
