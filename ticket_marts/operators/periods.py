@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticket_marts.functions.nulls import present
-from ticket_marts.operators.sequences import Sequences, previous, running_sum
+from ticket_marts.operators.sequences import Scan, Sequences, previous, running_sum
 from ticket_marts.tables import ARRIVAL
 
 
 def steps(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Each version of each non-null key, once, with the version before it as struct `before`."""
-    return _steps(Sequences.of(history.where(present(key)), key), history, columns)
+    versions = history.where(present(key)).select(key, *ARRIVAL, *columns)
+    return Sequences.of(versions, key).compute(versions, partial(_with_before, columns))
 
 
 def periods(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -23,17 +25,21 @@ def periods(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     `period_no` counts from 1 and `versions` is the length of the run. A period is valid from
     the ingestion of its first version until the next period is; the last has no `valid_to`.
     """
-    sequences = Sequences.of(history.where(present(key)), key)
-    versions = _steps(sequences, history, columns, "ingestion_ts")
     starts_period = ~F.col("before").eqNullSafe(F.struct(*columns))
-    starts_so_far = running_sum(starts_period.cast("int"))
-    numbered = sequences.scan(versions, [*ARRIVAL], period_no=starts_so_far)
-    runs = numbered.groupBy(key, "period_no", *columns).agg(
-        F.max(F.when(starts_period, F.col("ingestion_ts"))).alias("valid_from"),
-        F.count("*").alias("versions"),
-    )
-    newest_first = [-F.col("period_no")]
-    return sequences.scan(runs, newest_first, following=previous("valid_from")).select(
+
+    def find_runs(versions: DataFrame, scan: Scan) -> DataFrame:
+        compared = _with_before(columns, versions, scan)
+        numbered = scan(compared, [*ARRIVAL], period_no=running_sum(starts_period.cast("int")))
+        runs = numbered.groupBy(key, "period_no", *columns).agg(
+            F.max(F.when(starts_period, F.col("ingestion_ts"))).alias("valid_from"),
+            F.count("*").alias("versions"),
+        )
+        newest_first = [-F.col("period_no")]
+        return scan(runs, newest_first, following=previous("valid_from"))
+
+    keyed = history.where(present(key)).select(key, *ARRIVAL, *columns, "ingestion_ts")
+    runs = Sequences.of(keyed, key).compute(keyed, find_runs)
+    return runs.select(
         key,
         F.col("period_no").cast("int"),
         *columns,
@@ -43,10 +49,5 @@ def periods(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _steps(
-    sequences: Sequences, history: DataFrame, columns: Sequence[str], *carried: str
-) -> DataFrame:
-    keys = list(sequences.keys)
-    versions = history.where(present(*keys)).select(*keys, *ARRIVAL, *columns, *carried)
-    once_each = sequences.gather(versions).distinct()
-    return sequences.scan(once_each, [*ARRIVAL], before=previous(*columns))
+def _with_before(columns: Sequence[str], versions: DataFrame, scan: Scan) -> DataFrame:
+    return scan(versions.distinct(), [*ARRIVAL], before=previous(*columns))

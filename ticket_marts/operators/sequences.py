@@ -8,8 +8,10 @@ of the slices before it. Both ways give the same result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,6 +37,15 @@ class Running:
     resume: Callable[[Column, Column], Column]
 
 
+Order = Sequence[Column | str]
+
+
+class Scan(Protocol):
+    """Adds running values to rows. The order is ascending and must tell a key's rows apart."""
+
+    def __call__(self, rows: DataFrame, order: Order, **values: Running) -> DataFrame: ...
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -94,34 +105,30 @@ class Sequences:
         limit = sizes.pop(None, 0) / most_hot_keys
         return cls(keys, tuple(sorted(key for key, size in sizes.items() if size > limit)))
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Partition by key if none is hot, so that later groupings and scans share one shuffle."""
-        return rows if self.hot_hashes else rows.repartition(*self.keys)
+    def compute(self, rows: DataFrame, work: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+        """Apply work that never mixes keys; it gets rows and the scan that suits them.
 
-    def scan(self, rows: DataFrame, order: Sequence[Column | str], **values: Running) -> DataFrame:
-        """Add running values. The order is ascending and must tell a key's rows apart."""
+        Ordinary keys are shuffled once, however many scans and groupings the work has.
+        """
+        whole, in_slices = partial(_scan_whole, self.keys), partial(_scan_slices, self.keys)
         if not self.hot_hashes:
-            return _scan_whole(rows, self.keys, order, values)
+            return work(rows.repartition(*self.keys), whole)
         is_hot = F.xxhash64(*self.keys).isin(*self.hot_hashes)
-        ordinary = _scan_whole(rows.where(~is_hot), self.keys, order, values)
-        return ordinary.unionByName(_scan_slices(rows.where(is_hot), self.keys, order, values))
+        ordinary = work(rows.where(~is_hot).repartition(*self.keys), whole)
+        return ordinary.unionByName(work(rows.where(is_hot), in_slices))
 
+    def scan(self, rows: DataFrame, order: Order, **values: Running) -> DataFrame:
+        """Add running values with a single scan."""
+        return self.compute(rows, lambda part, scan: scan(part, order, **values))
 
-def _scan_whole(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    values: Mapping[str, Running],
-) -> DataFrame:
+
+def _scan_whole(keys: Sequence[str], rows: DataFrame, order: Order, **values: Running) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns({name: value.along(window) for name, value in values.items()})
 
 
 def _scan_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    values: Mapping[str, Running],
+    keys: Sequence[str], rows: DataFrame, order: Order, **values: Running
 ) -> DataFrame:
     # Range bounds differ from run to run, so the slices are written down before they are used.
     ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
@@ -141,7 +148,7 @@ def _scan_slices(
     )
     starts = F.broadcast(summaries.select(*keys, "_slice", earlier.alias("_earlier")))
 
-    scanned = _scan_whole(sliced, [*keys, "_slice"], order, values)
+    scanned = _scan_whole([*keys, "_slice"], sliced, order, **values)
     resumed = {
         name: value.resume(F.col(name), F.col("_earlier")[name]) for name, value in values.items()
     }

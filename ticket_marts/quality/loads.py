@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticket_marts.functions.nulls import or_zero, present
 from ticket_marts.models.daily import FLOW_COUNTS, flow_events, on_calendar
-from ticket_marts.operators.sequences import Sequences, previous
+from ticket_marts.operators.sequences import Scan, Sequences, previous
 from ticket_marts.operators.versions import earliest
 from ticket_marts.tables import TICKETS, Entity
 
@@ -38,17 +38,16 @@ def change_summary(raw: DataFrame, entity: Entity) -> DataFrame:
 
     A key's state in a load is its last row there, and states are compared uncleaned.
     """
-    keyed = raw.where(present(entity.key))
-    sequences = Sequences.of(keyed, entity.key)
-    states = (
-        sequences.gather(keyed)
-        .groupBy(entity.key, "load_id")
-        .agg(
+
+    def compare_states(rows: DataFrame, scan: Scan) -> DataFrame:
+        states = rows.groupBy(entity.key, "load_id").agg(
             F.max_by(F.struct(*entity.columns), "row_seq").alias("state"),
             (F.count("*") - 1).alias("surplus"),
         )
-    )
-    compared = sequences.scan(states, ["load_id"], before=previous("state"))
+        return scan(states, ["load_id"], before=previous("state"))
+
+    keyed = raw.where(present(entity.key))
+    compared = Sequences.of(keyed, entity.key).compute(keyed, compare_states)
     same = F.col("state") == F.col("before.state")
     return compared.groupBy("load_id").agg(
         F.count_if(F.col("before").isNull()).alias(f"new_{entity.name}"),

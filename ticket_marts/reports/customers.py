@@ -14,7 +14,7 @@ from ticket_marts.functions.measures import (
     total,
 )
 from ticket_marts.functions.nulls import present
-from ticket_marts.operators.sequences import Sequences, previous, running_sum
+from ticket_marts.operators.sequences import Scan, Sequences, previous, running_sum
 
 
 def customer_summary(tickets: DataFrame) -> DataFrame:
@@ -52,21 +52,19 @@ def repeat_contacts(
     takes linear time where a sliding window would take quadratic time. Hot customers are looked
     for in `skew_like`, where that is cheaper to read than the tickets.
     """
-    topic = ["customer_id", "issue_type"]
-    needed = ["ticket_id", *topic, "created_at"]
-    contacts = tickets.select(*needed).where(present(*needed))
-    sequences = Sequences.of(skew_like or contacts, *topic)
+    topic, created = ["customer_id", "issue_type"], F.col("created_at")
 
-    created = F.col("created_at")
-    instants = F.array(created, created + hours(F.lit(within_hours)))
-    events = contacts.select("*", F.posexplode(instants).alias("is_expiry", "instant"))
-    unexpired = running_sum(F.when(F.col("is_expiry") == 0, 1).otherwise(-1))
-    counted = sequences.scan(events, ["instant", "is_expiry", "ticket_id"], recent=unexpired)
-    linked = sequences.scan(
-        counted.where(F.col("is_expiry") == 0),
-        ["created_at", "ticket_id"],
-        before=previous("ticket_id", "created_at"),
-    )
+    def link(contacts: DataFrame, scan: Scan) -> DataFrame:
+        instants = F.array(created, created + hours(F.lit(within_hours)))
+        events = contacts.select("*", F.posexplode(instants).alias("is_expiry", "instant"))
+        unexpired = running_sum(F.when(F.col("is_expiry") == 0, 1).otherwise(-1))
+        counted = scan(events, ["instant", "is_expiry", "ticket_id"], recent=unexpired)
+        in_order = ["created_at", "ticket_id"]
+        return scan(counted.where(F.col("is_expiry") == 0), in_order, before=previous(*in_order))
+
+    needed = ["ticket_id", *topic, "created_at"]
+    complete = tickets.select(*needed).where(present(*needed))
+    linked = Sequences.of(skew_like or complete, *topic).compute(complete, link)
     return linked.where(F.col("recent") > 1).select(
         "ticket_id",
         *topic,

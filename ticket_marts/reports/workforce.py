@@ -20,7 +20,7 @@ from ticket_marts.operators.as_of import join_as_of
 from ticket_marts.operators.hierarchy import roll_up
 from ticket_marts.operators.joins import lookup
 from ticket_marts.operators.periods import periods
-from ticket_marts.operators.sequences import Sequences, running_sum
+from ticket_marts.operators.sequences import Scan, Sequences, running_sum
 from ticket_marts.tables import AGENTS
 
 
@@ -54,20 +54,22 @@ def peak_load(tickets: DataFrame, skew_like: DataFrame | None = None) -> DataFra
     Hot agents are looked for in `skew_like`, where that is cheaper to read than the tickets.
     """
     created, resolved = F.col("created_at"), F.col("resolved_at")
-    occupying = tickets.where(present("agent_id", "created_at")).where(
-        resolved.isNull() | (resolved > created)
-    )
-    # An end sorts before a start at the same instant, so that the two tickets do not overlap.
-    ends_and_starts = F.posexplode(F.array(resolved, created)).alias("is_start", "instant")
-    events = occupying.select("agent_id", "ticket_id", ends_and_starts).where(present("instant"))
-    levels = Sequences.of(skew_like or occupying, "agent_id").scan(
-        events, ["instant", "is_start", "ticket_id"], open=running_sum(2 * F.col("is_start") - 1)
-    )
-    return levels.groupBy("agent_id").agg(
-        F.sum("is_start").alias("tickets"),
-        F.max("open").alias("peak_open"),
-        F.min_by("instant", F.struct(-F.col("open"), "instant")).alias("peak_at"),
-    )
+
+    def find_peaks(spans: DataFrame, scan: Scan) -> DataFrame:
+        # An end sorts before a start at the same instant, so the two tickets do not overlap.
+        ends_and_starts = F.posexplode(F.array(resolved, created)).alias("is_start", "instant")
+        events = spans.select("agent_id", "ticket_id", ends_and_starts).where(present("instant"))
+        change = F.when(F.col("is_start") == 1, 1).otherwise(-1)
+        levels = scan(events, ["instant", "is_start", "ticket_id"], open=running_sum(change))
+        return levels.groupBy("agent_id").agg(
+            F.sum("is_start").alias("tickets"),
+            F.max("open").alias("peak_open"),
+            F.min_by("instant", F.struct(-F.col("open"), "instant")).alias("peak_at"),
+        )
+
+    lasts = resolved.isNull() | (resolved > created)
+    occupying = tickets.where(present("agent_id", "created_at") & lasts)
+    return Sequences.of(skew_like or occupying, "agent_id").compute(occupying, find_peaks)
 
 
 def agent_history(raw_agents: DataFrame) -> DataFrame:
