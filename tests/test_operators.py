@@ -58,9 +58,9 @@ def test_sliced_scans_equal_a_plain_loop(spark):
 
 
 def test_a_hot_key_is_found_at_the_default_size_and_even_keys_are_not(spark):
-    skewed = spark.range(150_000).selectExpr("IF(id % 3 = 0, -1, id) AS key")
-    assert len(Sequences.of(skewed, "key").hot_hashes) == 1
-    assert not Sequences.of(spark.range(150_000).selectExpr("id % 6 AS key"), "key").hot_hashes
+    ids = spark.range(150_000, numPartitions=8)
+    assert len(Sequences.of(ids.selectExpr("IF(id % 3 = 0, -1, id) AS key"), "key").hot_hashes) == 1
+    assert not Sequences.of(ids.selectExpr("id % 6 AS key"), "key").hot_hashes
 
 
 @pytest.mark.usefixtures("small_keys_are_hot")
