@@ -17,6 +17,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Listing an inbox would otherwise take one task for each file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     # The JVM's own case mapping saves each executor the seconds that ICU takes to start.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Streaming batches and repeated steps can then reuse generated code.
