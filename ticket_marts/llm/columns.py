@@ -44,6 +44,11 @@ def constant_array(numbers: Iterable[int]) -> Column:
     return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, also if it has dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """The name, lengthened until no column of the rows has it."""
     taken = {column.lower() for column in rows.columns}
@@ -53,9 +58,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add each field of a struct as a column, replacing columns of the same names."""
+    """Add each field of a struct as a column, replacing columns of the same names.
+
+    The struct is exploded from an array of one, so that a later filter does not compute it again.
+    """
     name = unused_name(rows, "record")
-    rows = rows.withColumn(name, record)
+    rows = rows.withColumn(name, F.explode(F.array(record)))
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 

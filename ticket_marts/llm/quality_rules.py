@@ -128,6 +128,14 @@ def judge_quality(
     return with_fields(documents, let(measured, verdict))
 
 
+def drop_low_quality(
+    documents: DataFrame, model: NgramRatio, min_log_ratio: float = MIN_LOG_RATIO
+) -> DataFrame:
+    """The rows that `judge_quality` keeps, with their own columns and no others."""
+    rows = documents.select("text", F.struct("*").alias("row"))
+    return judge_quality(rows, model, min_log_ratio).where("kept").select("row.*")
+
+
 def text_statistics() -> Column:
     """A struct of counts for `text`, whose words are separated by ASCII white space.
 

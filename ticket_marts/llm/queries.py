@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticket_marts.llm import bpe, line_dedup, quality_rules, sharding, token_files
+from ticket_marts.llm import (
+    bpe,
+    decontamination,
+    line_dedup,
+    near_dedup,
+    pii,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    token_files,
+)
 from ticket_marts.llm.columns import text_or_empty
 from ticket_marts.llm.pieces import tokenizer_file
 from ticket_marts.storage.scratch import new_folder
@@ -19,6 +29,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 SHARDS = 40
+MIN_QUALITY_SCORE = 0.3
+FOLDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +38,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items have leaked into which documents, and where."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(documents, benchmark)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, by a model that has not seen the labels of a held-out fifth."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = quality_classifier.fit_line_model(documents, labels)
+    return quality_classifier.score_quality(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics and verdict, with the documents labelled good as target."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -33,6 +65,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_quality(documents, model).drop("text")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_dedup.near_duplicate_groups(read_table(spark, data_dir, "documents")).drop("n_rows")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as `kind:start:end`, with counts and a digest of
+    those that the fixed rules found."""
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
+        F.sha2(spelled(of_kinds(*pii.BASE_KINDS)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the three-line passages that occurred earlier."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
