@@ -28,7 +28,8 @@ def by_full_alignment(texts, items, rule):
     for at, item in enumerate(folded(item).strip() for item in items):
         width = min(len(item), rule.passage_chars)
         for row, text in enumerate(map(folded, texts)) if len(item) >= rule.min_item_chars else ():
-            edits = min(fewest_edits(item[n : n + width], text) for n in range(len(item) - width + 1))
+            passages = (item[n : n + width] for n in range(len(item) - width + 1))
+            edits = min(fewest_edits(passage, text) for passage in passages)
             if edits <= rule.budget(width):
                 yield row, at, int(edits)
 
@@ -76,7 +77,8 @@ def test_whole_edited_and_partial_copies_are_found(spark):
         (None, prose(chance, 3000) + items[5]),
         *odd_rows(),
     ]
-    benchmark = frame(spark, [*enumerate(items[:5]), (0, items[0]), (None, items[5]), (7, None)], "item_id")
+    odd_items = [(0, items[0]), (None, items[5]), (7, None)]
+    benchmark = frame(spark, [*enumerate(items[:5]), *odd_items], "item_id")
     leaks = find_leaks(frame(spark, rows), benchmark, index_chars=600).collect()
     assert bag(leak[:2] for leak in leaks) == bag([(1, 0), (2, 1), (3, 2), (4, 3), (None, None)])
     (whole,) = (leak for leak in leaks if leak.doc_id == 1)

@@ -34,7 +34,7 @@ def test_later_occurrences_go(spark):
 def test_equals_a_plain_pass(spark, window):
     chance = random.Random(window)
     lines = ["a", "b", " b", "c", "dé", "e", "f\r", "", " "]
-    rows = [(key, "\n".join(chance.choices(lines, k=chance.randint(0, 14)))) for key in range(-50, 150)]
+    rows = [(key, "\n".join(chance.choices(lines, k=key % 15))) for key in range(-50, 150)]
     rows += [(500, "p\nq\nr\n" * 20_000), (None, "p\nq\nr"), *odd_rows()]
     cleaned = remove_repeated_lines(frame(spark, rows), window)
     assert bag(cleaned.collect()) == bag(one_by_one(rows, window))
@@ -42,7 +42,8 @@ def test_equals_a_plain_pass(spark, window):
 
 def test_clashing_columns_and_no_rows(spark):
     names = ("firsts", "lines", "start", "text_hash", "record")
-    documents = with_columns_named(frame(spark, [(1, "a\nb\nc"), (2, "a\nb\nc")]), *names, "n_lines")
+    copies = frame(spark, [(1, "a\nb\nc"), (2, "a\nb\nc")])
+    documents = with_columns_named(copies, *names, "n_lines")
     cleaned = remove_repeated_lines(documents).orderBy("doc_id").collect()
     assert [(row.text, row.n_lines) for row in cleaned] == [("a\nb\nc", 3), ("", 3)]
     assert {row[name] for row in cleaned for name in names} == {"own"}

@@ -60,12 +60,15 @@ def test_equals_all_pairs_around_the_threshold(spark):
 def test_equals_all_pairs_on_the_sample_corpus(spark, sample_data):
     table = pq.read_table(sample_data / "sf0.01/documents.parquet")
     rows = zip(table["doc_id"].to_pylist(), table["text"].to_pylist())
-    assert bag(queries.near_duplicates(spark, str(sample_data / "sf0.01")).collect()) == bag(by_all_pairs(rows))
+    found = queries.near_duplicates(spark, str(sample_data / "sf0.01"))
+    assert bag(found.collect()) == bag(by_all_pairs(rows))
 
 
 def test_sketches_and_bands_behave_as_their_theory_says():
     similarity, count = Similarity(), 400
-    texts = [" ".join(f"{pair}-{n}" for n in range(size)) for size in (84, 64) for pair in range(count)]
+    texts = [
+        " ".join(f"{pair}-{n}" for n in range(size)) for size in (84, 64) for pair in range(count)
+    ]
     signed = similarity.signatures(pa.array(texts, pa.large_string()))
     sketches = as_words(signed.field("sketch"), similarity.sketch_words)
     bands = signed.field("bands").values.to_numpy().reshape(2, count, -1)

@@ -40,10 +40,12 @@ def discovered(found):
 
 def test_fixed_rules_equal_plain_expressions(spark):
     chance = random.Random(12)
-    parts = [*"..@@-+ (😀\n", "0", "1", "255", "256", "007", "a", "b.c", "a@b.c", "1.2.3.4", "+1 (555) 010"]
+    parts = [*"..@@-+ (😀\n", "0", "1", "255", "256", "007", "a", "b.c", "a@b.c", "1.2.3.4"]
+    parts += ["+1 (555) 010"]
     parts += ["4111 1111 1111 1111", "4111-1111-1111-1112", "000000"]
     rows = [(key, "".join(chance.choices(parts, k=key % 40))) for key in range(1500)]
-    rows += [*odd_rows(), *[(None, "a@b.c")] * 2, (None, " 1.1.1.1"), (7, "x@y.z_q@r.s"), (-1, "a@b.c " * 5000)]
+    rows += [*odd_rows(), *[(None, "a@b.c")] * 2, (None, " 1.1.1.1")]
+    rows += [(7, "x@y.z_q@r.s"), (-1, "a@b.c " * 5000)]
     documents = with_columns_named(frame(spark, rows), "found", "text_hash", "spans", "value")
     found = find_personal_data(documents, passes=1).collect()
     base = [(row.doc_id, [tuple(s) for s in row.spans if s.kind != DISCOVERED]) for row in found]
@@ -70,14 +72,17 @@ def test_contexts_lead_from_seeds_to_unseen_identifiers_and_on(spark):
     ]
     documents, handles = frame(spark, enumerate(texts)), {f"handle_{n}" for n in range(12)}
     assert discovered(find_personal_data(documents, passes=1, min_confidence=0.7)) == handles
-    assert discovered(find_personal_data(documents, passes=2, min_confidence=0.7)) == {*handles, "zed_4711"}
+    further = find_personal_data(documents, passes=2, min_confidence=0.7)
+    assert discovered(further) == {*handles, "zed_4711"}
 
 
 def test_own_seeds_and_redaction(spark):
-    rows = [(1, "é a@b.org, +4111111111111111 or +1 10.20.30.40, ID-12345."), (2, None), (3, "plain")]
+    text = "é a@b.org, +4111111111111111 or +1 10.20.30.40, ID-12345."
+    rows = [(1, text), (2, None), (3, "plain")]
     seeds = spark.createDataFrame([("ID-12345",)], "value string")
-    redacted = redact(find_personal_data(frame(spark, rows), seeds, passes=0)).select("doc_id", "text")
-    assert bag(redacted.collect()) == [(1, "é [email], +[card] or [phone], [identifier]."), *rows[1:]]
+    found = find_personal_data(frame(spark, rows), seeds, passes=0)
+    redacted = "é [email], +[card] or [phone], [identifier]."
+    assert bag(redact(found).select("doc_id", "text").collect()) == [(1, redacted), *rows[1:]]
 
 
 def test_no_rows(spark):

@@ -14,7 +14,8 @@ from ticket_marts.storage.scratch import materialize
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     chance, folder = random.Random(13), tmp_path_factory.mktemp("corpus")
-    clean, item, two_lines = [prose(chance) for _ in range(150)], prose(chance, 2), prose(chance, 2, 60)
+    clean = [prose(chance) for _ in range(150)]
+    item, two_lines = prose(chance, 2), prose(chance, 2, 60)
     rows = [
         *enumerate([*clean, two_lines]),
         *((key, junk(chance, 20)) for key in range(200, 210)),
@@ -39,7 +40,8 @@ def test_each_stage_removes_its_own_cases(spark, corpus):
     for name, stage in filters:
         left = materialize(stage(spark, docs, corpus), name)
         assert left.dtypes == docs.dtypes
-        removed[name] = {row.doc_id for row in docs.collect()} - {row.doc_id for row in left.collect()}
+        before, after = ({row.doc_id for row in rows.collect()} for rows in (docs, left))
+        removed[name] = before - after
         docs = left
     assert removed == {
         "quality_rules": {*range(200, 210), *range(9000, 9005)},

@@ -36,7 +36,8 @@ def rows():
 
 @pytest.fixture(scope="module")
 def labels(spark):
-    return labels_frame(spark, [*((key, int(key % 5 > 0)) for key in range(200)), (None, 1), (200, None)])
+    known = ((key, int(key % 5 > 0)) for key in range(200))
+    return labels_frame(spark, [*known, (None, 1), (200, None)])
 
 
 def plain_statistics(text):
@@ -76,7 +77,8 @@ def test_log_ratio_equals_that_of_unhashed_multinomials(spark):
         tokens = re.findall(r"\w+|[,!]+", text)
         return [*tokens, *pairwise([None, *tokens])]
 
-    target, raw = Counter(ngrams(texts[0])), Counter(gram for text in texts for gram in ngrams(text))
+    target = Counter(ngrams(texts[0]))
+    raw = Counter(gram for text in texts for gram in ngrams(text))
 
     def weight(gram):
         return math.log((target[gram] + 2) / (raw[gram] * target.total() / raw.total() + 2))
@@ -84,7 +86,8 @@ def test_log_ratio_equals_that_of_unhashed_multinomials(spark):
     documents = frame(spark, enumerate(texts))
     judged = judge_quality(documents, NgramRatio.fit(documents, F.col("doc_id") == 0))
     expected = [np.mean([weight(gram) for gram in ngrams(text)]) for text in texts]
-    assert [row.log_ratio for row in judged.orderBy("doc_id").collect()] == pytest.approx(expected, abs=1e-4)
+    ratios = [row.log_ratio for row in judged.orderBy("doc_id").collect()]
+    assert ratios == pytest.approx(expected, abs=1e-4)
 
 
 def test_the_ratio_rejects_unlabelled_junk_and_keeps_unlabelled_prose(spark, rows, labels):
@@ -146,5 +149,6 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_data):
     labels = pq.read_table(sample_data / "sf0.01/labels.parquet").to_pylist()
     quality = {row["doc_id"]: row["quality"] for row in labels}
     scored = queries.quality_scores(spark, str(sample_data / "sf0.01")).collect()
-    right = [row.predicted == quality[row.doc_id] for row in scored if row.held_out and row.doc_id in quality]
+    tested = (row for row in scored if row.held_out and row.doc_id in quality)
+    right = [row.predicted == quality[row.doc_id] for row in tested]
     assert len(right) > 50 and np.mean(right) >= 0.97

@@ -1,4 +1,4 @@
-"""The secret scan on held-out findings. All credentials here are random strings made for the test."""
+"""The secret scan on held-out findings. All credentials are random strings made up for the test."""
 
 import random
 import string
@@ -19,13 +19,15 @@ WORDS = "your access value here please change this default setting client name".
 
 
 def planted(seed, count):
-    """Rows with one finding each: a secret where the id is even, and a false alarm where it is odd."""
+    """Rows with one finding each: a secret where the id is even, and else a false alarm."""
     chance = random.Random(seed)
     for key in range(count):
         hexadecimal, some = chance.randbytes(20).hex(), chance.sample(WORDS, 5)
-        mixed = "".join(chance.choices(string.ascii_letters + string.digits, k=chance.randint(20, 40)))
+        size = chance.randint(20, 40)
+        mixed = "".join(chance.choices(string.ascii_letters + string.digits, k=size))
         secrets = [f'token = "{hexadecimal}"', f"use {mixed} now", f"ftp://me:{mixed[:12]}@host"]
-        harmless = [f"commit {hexadecimal}", f"password={'_'.join(some)}", "".join(map(str.title, some))]
+        name = "".join(map(str.title, some))
+        harmless = [f"commit {hexadecimal}", f"password={'_'.join(some)}", name]
         yield key, chance.choice(harmless if key % 2 else secrets)
 
 
@@ -51,19 +53,22 @@ def test_candidates_and_their_places(spark):
 
 
 def test_dictionary(spark):
-    assert common_words(frame(spark, [(1, "one two two a a a"), (2, None), (3, "six")]), 2) == {"two", "one"}
+    documents = frame(spark, [(1, "one two two a a a"), (2, None), (3, "six")])
+    assert common_words(documents, 2) == {"two", "one"}
     assert dictionary_coverage("YourKey_9x", {"your", "our", "key"}) == 0.7
 
 
 def test_held_out_secrets_stay_and_false_alarms_go(spark, classifier):
-    reported = {row.doc_id for row in scan_for_secrets(frame(spark, planted(2, 200)), classifier).collect()}
+    found = scan_for_secrets(frame(spark, planted(2, 200)), classifier)
+    reported = {row.doc_id for row in found.collect()}
     assert len(reported ^ set(range(0, 200, 2))) <= 2
 
 
 def test_the_path_alone_can_decide(spark):
     rows = [(key, f"token={random.Random(key).randbytes(16).hex()}") for key in range(200)]
     path = F.when(F.col("doc_id") % 2 == 0, "deploy/prod.env").otherwise("tests/fixtures/a.py")
-    found = find_candidates(frame(spark, rows), path).withColumn("is_secret", F.col("doc_id") % 2 == 0)
+    found = find_candidates(frame(spark, rows), path)
+    found = found.withColumn("is_secret", F.col("doc_id") % 2 == 0)
     model = SecretClassifier.fit(found.where("doc_id < 150"), WORDS, trees=15)
     scored = model.score(found.where("doc_id >= 150")).collect()
     assert all((row.secret_probability > 0.5) == row.is_secret for row in scored)

@@ -21,7 +21,7 @@ def assert_gapless(rows):
 @pytest.fixture(scope="module")
 def rows():
     """A third of the rows are copies of one text, and the others come in pairs."""
-    return [(n, "hot" * 9 if n % 3 == 0 else f"{n // 3}" * (n // 3 % 17 + 1)) for n in range(30_000)]
+    return [(n, f"{n // 3}" * (n // 3 % 17 + 1) if n % 3 else "hot" * 9) for n in range(30_000)]
 
 
 def test_shards_meet_the_tolerance_in_spite_of_a_hot_group(spark, rows):
@@ -39,7 +39,8 @@ def test_shards_meet_the_tolerance_in_spite_of_a_hot_group(spark, rows):
 def test_places_do_not_depend_on_order_or_partitions(spark, rows):
     def places(some, partitions):
         with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            return bag(shard_documents(frame(spark, some), 3).select("doc_id", "shard", "slot").collect())
+            placed = shard_documents(frame(spark, some), 3)
+            return bag(placed.select("doc_id", "shard", "slot").collect())
 
     assert places(rows[:3000], 2) == places(rows[2999::-1], 14)
 

@@ -22,7 +22,8 @@ from ticket_marts.llm.pieces import SPLIT_PATTERN, PiecewiseEncoder, tokenizer_f
 from ticket_marts.llm.token_files import CorpusTokenizer, read_token_files, write_token_files
 
 PARTS = [*"  \n\t\r\x1c\x85\xa0 　aZé日9²_.,!'-’", "'s", "'ll", "the", "😀", "<|endoftext|>"]
-AWKWARD = st.lists(st.lists(st.sampled_from(PARTS), max_size=14).map("".join), min_size=1, max_size=4)
+AWKWARD_TEXT = st.lists(st.sampled_from(PARTS), max_size=14).map("".join)
+AWKWARD = st.lists(AWKWARD_TEXT, min_size=1, max_size=4)
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +33,9 @@ def ranks(spark):
 
 @pytest.fixture(scope="module")
 def library_encode(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -62,12 +65,14 @@ def test_the_hash_is_perfect_and_minimal(ranks):
 @settings(deadline=None, max_examples=400, database=None)
 @given(AWKWARD)
 def test_encoding_equals_tiktoken(encoder, library_encode, texts):
-    assert encoder(pa.array(texts, pa.large_string())).to_pylist() == list(map(library_encode, texts))
+    ids = encoder(pa.array(texts, pa.large_string()))
+    assert ids.to_pylist() == list(map(library_encode, texts))
 
 
 def test_a_very_long_pre_token(encoder, library_encode):
     texts = ["ab" * 30_000, " " * 20_000 + "x"]
-    assert encoder(pa.array(texts, pa.large_string())).to_pylist() == list(map(library_encode, texts))
+    ids = encoder(pa.array(texts, pa.large_string()))
+    assert ids.to_pylist() == list(map(library_encode, texts))
 
 
 def test_odd_rows_are_encoded_and_decoded(spark, ranks, library_encode):
@@ -92,8 +97,10 @@ def test_digests_of_the_sample_corpus(spark, sample_data, library_encode):
     expected = []
     for row in pq.read_table(sample_data / "sf0.001/documents.parquet").to_pylist():
         ids = library_encode(row["text"])
-        expected.append((row["doc_id"], len(ids), digest(" ".join(map(str, ids))), digest(row["text"])))
-    assert bag(queries.bpe_round_trip(spark, str(sample_data / "sf0.001")).collect()) == bag(expected)
+        in_decimal = " ".join(map(str, ids))
+        expected.append((row["doc_id"], len(ids), digest(in_decimal), digest(row["text"])))
+    digests = queries.bpe_round_trip(spark, str(sample_data / "sf0.001"))
+    assert bag(digests.collect()) == bag(expected)
 
 
 @settings(deadline=None, database=None)
@@ -124,19 +131,21 @@ def test_token_files_round_trip(spark, definition, tmp_path):
     stored = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
     ids = plain_ids(definition, [text for _, text in rows])
     assert bag((row.doc_id, row.token_ids) for row in stored) == bag(zip((k for k, _ in rows), ids))
-    assert [row.doc_id for row in stored] == [None, None, *sorted(k for k, _ in rows if k is not None)]
+    keys = sorted(key for key, _ in rows if key is not None)
+    assert [row.doc_id for row in stored] == [None, None, *keys]
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored)][:-1]
 
     uses = Counter(token for document in ids for token in document)
     ranking = spark.read.parquet(f"{folder}/ranking").orderBy("rank").take(len(uses))
-    assert [row.token_id for row in ranking] == sorted(uses, key=lambda token: (-uses[token], token))
+    assert [row.token_id for row in ranking] == sorted(uses, key=lambda n: (-uses[n], n))
 
 
 def test_a_tokenizer_that_normalizes_gets_whole_texts(spark, tmp_path):
     definition = tokenizer_file(spark, "word_bpe_49k.json").decode()
     text = prose(random.Random(2)) + " it's"
     write_token_files(frame(spark, [(1, text)]), CorpusTokenizer(definition, 2), str(tmp_path))
-    assert [read_token_files(spark, str(tmp_path)).first().token_ids] == plain_ids(definition, [text])
+    stored = read_token_files(spark, str(tmp_path)).first()
+    assert [stored.token_ids] == plain_ids(definition, [text])
 
 
 def test_an_empty_corpus_has_no_files(spark, definition, tmp_path):
@@ -150,7 +159,8 @@ def test_index_of_the_sample_corpus_and_a_damaged_file(spark, sample_data, defin
     sums = [zlib.crc32(np.array(document, "<u4")) for document in ids]
     starts = accumulate(map(len, ids), initial=0)
     index = queries.token_file_index(spark, str(sample_data / "sf0.001"), folder=str(tmp_path))
-    assert bag(index.collect()) == bag(zip(table["doc_id"].to_pylist(), starts, map(len, ids), sums))
+    expected = zip(table["doc_id"].to_pylist(), starts, map(len, ids), sums)
+    assert bag(index.collect()) == bag(expected)
 
     next(tmp_path.glob("*.tokens")).write_bytes(b"")
     with pytest.raises(Exception, match="lacks ids"):

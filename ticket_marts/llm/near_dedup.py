@@ -43,11 +43,11 @@ _SIGNATURE = "struct<n_shingles: bigint, set_hash: binary, bands: array<bigint>,
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """For each `doc_id`: `n_shingles`, `component_id` (the least id of its group), `kept`, `n_rows`.
+    """Per `doc_id`: `n_shingles`, `component_id` (the least id of its group), `kept`, `n_rows`.
 
     A text without words, or a null one, is linked with nothing. Rows that share an id are one
-    document of `n_rows` rows; if their texts differ, the one with the least hash stands for it. Rows
-    without an id are linked with nothing and are reported as one kept row of null ids.
+    document of `n_rows` rows; if their texts differ, the one with the least hash stands for it.
+    Rows without an id are linked with nothing and are reported as one kept row of null ids.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     signed = materialize(_signatures(texts, similarity), "signatures")
@@ -78,7 +78,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first document of each group, in one row, with all its columns. Rows without an id stay."""
+    """The first document of each group, as one row with all its columns; rows without ids stay."""
     groups = near_duplicate_groups(documents, similarity).where(F.isnotnull("doc_id"))
     surplus = groups.where(~F.col("kept") | (F.col("n_rows") > 1)).select("doc_id", "kept")
     surplus = materialize(surplus, "surplus")
@@ -201,7 +201,7 @@ def _deal_to_tiles(members: DataFrame) -> DataFrame:
 
 
 def _close_pairs(tiles: pa.ListArray, width: int, max_flips: int) -> Iterator[pa.RecordBatch]:
-    """Compare the probing entries of each tile with its other entries, a bounded number at a time."""
+    """Compare each tile's probing entries with its other entries, a bounded number at a time."""
     entries = tiles.flatten()
     ids, groups, probes, outside = (
         entries.field(name).to_numpy(zero_copy_only=False)

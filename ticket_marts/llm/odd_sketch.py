@@ -118,7 +118,8 @@ class Similarity:
 
 def as_words(sketches: pa.Array, width: int) -> np.ndarray:
     """Sketches as a matrix with one row of 64-bit words each."""
-    return np.frombuffer(b"".join(sketches.to_numpy(zero_copy_only=False)), np.uint64).reshape(-1, width)
+    joined = b"".join(sketches.to_numpy(zero_copy_only=False))
+    return np.frombuffer(joined, np.uint64).reshape(-1, width)
 
 
 def flips(one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -77,7 +77,8 @@ class PiecewiseEncoder:
         data, text_offsets = raw_bytes(texts)
         cuts = sure_splits(data, text_offsets)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        cut_up = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        pieces = cut_up.dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = self._ids_of(distinct).take(pieces.indices)
         return as_lists(ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)], ids.values)

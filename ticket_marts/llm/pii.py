@@ -2,9 +2,9 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by rule and serve as seeds.
 The words around seeds and around other identifier-like tokens are the patterns. Confidence then
-flows back and forth on the graph of distinct patterns and instances, as in Pantel and Pennacchiotti,
-"Espresso" (2006): a pattern is as good as its instances, and a token found by a good pattern becomes
-an instance for the next pass.
+flows back and forth on the graph of distinct patterns and instances, as in Pantel and
+Pennacchiotti, "Espresso" (2006): a pattern is as good as its instances, and a token found by a good
+pattern becomes an instance for the next pass.
 
 Texts are scanned in place. Only mentions, with a few words of context, are stored and shuffled.
 """
@@ -94,8 +94,8 @@ def find_personal_data(
     """Add `spans`: an array of `start`, `rank` (of the kind), `kind` and `end`, in that order.
 
     Places are code points, and ends are exclusive. The matches of each kind are leftmost and do not
-    overlap; one that fails its test is dropped. Discovered spans overlap no others. `seeds` may name
-    further known identifiers in a column `value`.
+    overlap; one that fails its test is dropped. Discovered spans overlap no others. `seeds` may
+    name further known identifiers in a column `value`.
 
     A null or empty text has no spans. Every row gets the spans of its own text, also a repeated row
     or one without an id. Copies of a text add no confidence.
@@ -130,8 +130,8 @@ def find_personal_data(
 def bootstrap(edges: DataFrame, seeds: DataFrame, passes: int, min_confidence: float) -> DataFrame:
     """`value` and `confidence` of the seeds and of the values that good patterns lead to.
 
-    A pattern's confidence is the mean of its distinct values', with two more of confidence 0 so that
-    it needs support. A seed has confidence 1, and another value that of its best good pattern.
+    A pattern's confidence is the mean of its distinct values', with two more of confidence 0 so
+    that it needs support. A seed has confidence 1, and another value that of its best good pattern.
     """
     certain = seeds.select("value", F.lit(1.0).alias("confidence"))
     edges = materialize(edges.distinct(), "patterns")
@@ -145,13 +145,13 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, passes: int, min_confidence: f
             .where(F.col("confidence") >= min_confidence)
         )
         reached = lookup(edges, good_patterns, "pattern", how="inner").select(*instances.columns)
-        best = instances.union(reached).groupBy("value").agg(F.max("confidence").alias("confidence"))
+        best = instances.union(reached).groupBy("value").max("confidence").toDF(*instances.columns)
         instances = materialize(best, "instances")
     return instances
 
 
 def redact(found: DataFrame) -> DataFrame:
-    """Replace each of the `spans` in `text` by its kind in brackets; overlapping ones by the first."""
+    """Replace the `spans` in `text` by their kinds in brackets; overlapping ones by the first."""
     spans, text = F.col("spans"), F.col("text")
     empty = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("reached"))
 
@@ -159,7 +159,9 @@ def redact(found: DataFrame) -> DataFrame:
         between = F.substring(text, state["reached"] + 1, span["start"] - state["reached"])
         longer = F.concat(state["done"], between, F.lit("["), span["kind"], F.lit("]"))
         return F.struct(
-            F.when(span["start"] >= state["reached"], longer).otherwise(state["done"]).alias("done"),
+            F.when(span["start"] >= state["reached"], longer)
+            .otherwise(state["done"])
+            .alias("done"),
             F.greatest(state["reached"], span["end"]).alias("reached"),
         )
 
@@ -171,7 +173,7 @@ def redact(found: DataFrame) -> DataFrame:
 
 def _mentions(documents: DataFrame) -> DataFrame:
     """Each valid match, once per document, with its place and the patterns around it."""
-    texts = documents.select("doc_id", text_hash().alias("text_hash"), text_or_empty().alias("text"))
+    texts = documents.select("doc_id", text_hash(), text_or_empty()).toDF(*_DOCUMENT, "text")
     matches = F.concat(*(_matches(rank, kind) for rank, kind in enumerate(_KINDS)))
     rows = texts.where(F.col("text").rlike("[0-9@_]")).select(*_DOCUMENT, F.inline(matches))
 
@@ -222,7 +224,8 @@ def _patterns(before: Column, after: Column) -> Column:
     """The word before a match, the two words before it, and the words on either side of it."""
 
     def words(context: Column) -> Column:
-        return F.regexp_extract_all(F.translate(context, ascii_uppercase, ascii_lowercase), F.lit(r"\p{L}+"), 0)
+        lowered = F.translate(context, ascii_uppercase, ascii_lowercase)
+        return F.regexp_extract_all(lowered, F.lit(r"\p{L}+"), 0)
 
     left = words(F.right(before, F.lit(_CONTEXT_CHARS)))
     last, second_last = (F.try_element_at(left, F.lit(-back)) for back in (1, 2))

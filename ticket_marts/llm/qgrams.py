@@ -1,8 +1,8 @@
 """Finding approximate copies of passages by the q-gram lemma, for one block of texts.
 
 If a passage of w characters occurs with at most k edits, at least w + 1 - q(k + 1) of its q-grams
-occur unchanged, on at most k + 1 neighbouring diagonals (Jokinen and Ukkonen, 1991). As in the SWIFT
-filter (Rasmussen, Stoye and Myers, 2006), shared q-grams are counted in overlapping bands of
+occur unchanged, on at most k + 1 neighbouring diagonals (Jokinen and Ukkonen, 1991). As in the
+SWIFT filter (Rasmussen, Stoye and Myers, 2006), shared q-grams are counted in overlapping bands of
 diagonals, and only passages that reach the bound in a band are aligned. The filter loses no match.
 """
 
@@ -27,9 +27,9 @@ _ALIGNMENTS_AT_ONCE = 1 << 12
 class LeakRule:
     """An item has leaked if any `passage_chars` of it occur in a text with at most `max_edits`.
 
-    Case is ignored, and any run of spaces and punctuation counts as one space. Eighty characters are
-    about thirteen words. A shorter item must occur whole, with proportionally fewer edits; one of
-    fewer than `min_item_chars` would be met by chance, and is no evidence.
+    Case is ignored, and any run of spaces and punctuation counts as one space. Eighty characters
+    are about thirteen words. A shorter item must occur whole, with proportionally fewer edits; one
+    of fewer than `min_item_chars` would be met by chance, and is no evidence.
     """
 
     passage_chars: int = 80
@@ -38,7 +38,7 @@ class LeakRule:
     min_item_chars: int = 20
 
     def __post_init__(self):
-        if not 0 < self.q <= self.min_item_chars or self.q * (self.max_edits + 1) > self.passage_chars:
+        if not 0 < self.q <= min(self.min_item_chars, self.passage_chars // (self.max_edits + 1)):
             raise ValueError("so many edits could leave no q-gram of a passage unchanged")
 
     def budget(self, width: np.ndarray) -> np.ndarray:

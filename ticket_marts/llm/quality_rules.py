@@ -92,7 +92,9 @@ class NgramRatio:
         return let(F.transform(_tokens(), _bucket), mean)
 
 
-def fit_to_labels(documents: DataFrame, labels: DataFrame, max_trusted: int = 200_000) -> NgramRatio:
+def fit_to_labels(
+    documents: DataFrame, labels: DataFrame, max_trusted: int = 200_000
+) -> NgramRatio:
     """The ratio between the documents whose `quality` is labelled 1 and all documents.
 
     If more than `max_trusted` are labelled so, the target is a sample of that many. This bounds the
@@ -111,7 +113,8 @@ def judge_quality(
 
     `base_failed` marks texts of fewer than 50 words, null and empty ones too, and those in which
     over half of the words lie in repeated windows. Any other text is `kept` if its `log_ratio` is
-    at least the threshold. Only the text counts, so equal texts get equal results whatever their ids.
+    at least the threshold. Only the text counts, so equal texts get equal results whatever their
+    ids.
     """
 
     def verdict(measured: Column) -> Column:

@@ -40,12 +40,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items have leaked into which documents, and where."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
     return decontamination.find_leaks(documents, benchmark)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score, by a model that has not seen the labels of a held-out fifth."""
+    """Each document's quality score, by a model that has not seen a held-out fifth of labels."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out)
@@ -73,7 +74,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data as `kind:start:end`, with counts and a digest of
     those that the fixed rules found."""
-    found = pii.find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(documents)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -43,15 +43,18 @@ def common_words(documents: DataFrame, size: int = 20_000) -> frozenset[str]:
 def find_candidates(documents: DataFrame, path: Column | None = None) -> DataFrame:
     """`doc_id`, `path`, `rule`, `start`, `end`, `candidate`, and the text `before` and `after` it.
 
-    Candidates are values assigned to a name like "password", passwords in URLs, and tokens of twenty
-    or more characters. Places are code points, and ends are exclusive. Each row is scanned by itself,
-    also a repeated one or one without an id; a null or empty text has no candidates.
+    Candidates are values assigned to a name like "password", passwords in URLs, and tokens of
+    twenty or more characters. Places are code points, and ends are exclusive. Each row is scanned
+    by itself, also a repeated one or one without an id; a null or empty text has no candidates.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        hinted = zip(*(pc.match_substring_regex(texts, hint).to_pylist() for hint in HINTS.values()))
+        matches = (pc.match_substring_regex(texts, hint) for hint in HINTS.values())
+        hinted = zip(*(matched.to_pylist() for matched in matches))
         rules = [list(compress(HINTS, hints)) for hints in hinted]
-        found = [list(candidates(text.as_py(), some)) if some else [] for text, some in zip(texts, rules)]
+        found = [
+            list(candidates(text.as_py(), some)) if some else [] for text, some in zip(texts, rules)
+        ]
         return pa.array(found, arrow_type)
 
     arrow_type = to_arrow_type(DataType.fromDDL(_CANDIDATES))
