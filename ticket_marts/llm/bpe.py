@@ -8,7 +8,7 @@ merges gives: O(n log n) for a pre-token of n bytes. Neither direction shuffles.
 from __future__ import annotations
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
 from itertools import count
 
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ticket_marts.llm.blocks import block_function, evaluated_once
-from ticket_marts.llm.columns import text_or_empty
+from ticket_marts.llm.blocks import block_function, evaluated_once, in_small_batches
+from ticket_marts.llm.columns import text_or_empty, with_fields
 from ticket_marts.llm.pieces import SPLIT_PATTERN, PiecewiseEncoder, tokenizer_file
 
 
@@ -30,18 +30,34 @@ def read_ranks(spark: SparkSession, name: str, folder: str | None = None) -> dic
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
-def encode_documents(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, ranks: Mapping[bytes, int], and_decode: bool = False
+) -> DataFrame:
     """Add `token_ids`, the ranks of each text's tokens. There are no special tokens.
 
     Every row is encoded by itself, also a repeated one or one without an id. A null or empty text
-    has no ids.
+    has no ids. `and_decode` adds what `decode_documents` would, without a second Python worker.
     """
-    encoder = PiecewiseEncoder(TwoTierEncoder(ranks).encode_all)
-    return documents.withColumn("token_ids", block_function(encoder, "array<int>")(text_or_empty()))
+    encode, decode = PiecewiseEncoder(TwoTierEncoder(ranks).encode_all), _decoder(ranks)
+
+    def convert(texts: pa.Array) -> pa.Array:
+        fields = {"token_ids": encode(texts)}
+        if and_decode:
+            fields["decoded"] = decode(fields["token_ids"])
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    result = f"struct<token_ids: array<int>{', decoded: binary' if and_decode else ''}>"
+    converted = block_function(convert, result)(text_or_empty())
+    return with_fields(in_small_batches(documents), converted)
 
 
 def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` stand for; null if an id is null or unknown."""
+    decoded = evaluated_once(_decoder(ranks), "binary")(F.col("token_ids"))
+    return in_small_batches(encoded).withColumn("decoded", decoded)
+
+
+def _decoder(ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     tokens, known_ids = pa.array(list(ranks)), pa.array(list(ranks.values()), pa.int32())
 
     def decode(ids: pa.Array) -> pa.Array:
@@ -49,7 +65,7 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
         joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spelled), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
-    return encoded.withColumn("decoded", evaluated_once(decode, "binary")(F.col("token_ids")))
+    return decode
 
 
 class PerfectHash:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticket_marts.llm.blocks import as_lists, evaluated_once, text_blocks
+from ticket_marts.llm.blocks import as_lists, evaluated_once, in_small_batches, text_blocks
 from ticket_marts.llm.columns import text_or_empty, unused_name
 from ticket_marts.llm.qgrams import ItemIndex, LeakRule
 
@@ -39,7 +39,7 @@ def find_leaks(
     match nothing, on either side. A repeated item counts once, and one without an id reports null.
     """
     leaks = F.inline(_leaks(benchmark, rule, index_chars))
-    return documents.select("doc_id", "text").select("doc_id", leaks)
+    return in_small_batches(documents).select("doc_id", leaks)
 
 
 def drop_contaminated(
@@ -50,7 +50,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, for which `find_leaks` reports nothing."""
     leaks = unused_name(documents, "leaks")
-    searched = documents.withColumn(leaks, _leaks(benchmark, rule, index_chars))
+    searched = in_small_batches(documents).withColumn(leaks, _leaks(benchmark, rule, index_chars))
     return searched.where(F.size(leaks) == 0).drop(leaks)
 
 

@@ -19,6 +19,7 @@ from ticket_marts.llm.blocks import (
     as_lists,
     block_function,
     expand_ranges,
+    in_small_batches,
     offsets_of,
     row_blocks,
 )
@@ -40,7 +41,7 @@ def fit_line_model(documents: DataFrame, labels: DataFrame, max_chains: int = 10
     labelled = documents.select("doc_id", text_or_empty().alias("text")).join(
         F.broadcast(bounded_sample(known, max_chains, "doc_id")), "doc_id"
     )
-    chains = labelled.select(
+    chains = in_small_batches(labelled).select(
         F.xxhash64("doc_id").alias("document"), (F.col("quality") == 1).alias("good"), "text"
     ).mapInArrow(_chains, "document bigint, part bigint, good boolean, features binary")
     sample = bounded_sample(chains, max_chains, "document", "part").toArrow()
@@ -68,7 +69,7 @@ def score_quality(documents: DataFrame, model: ChainCrf) -> DataFrame:
         return pa.StructArray.from_arrays(fields, ["score", "line_scores"])
 
     scorer = block_function(score, "struct<score: double, line_scores: array<double>>")
-    return with_fields(documents, scorer(text_or_empty()))
+    return with_fields(in_small_batches(documents), scorer(text_or_empty()))
 
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

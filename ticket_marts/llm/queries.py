@@ -113,9 +113,9 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
     ranks = bpe.read_ranks(spark, RANKS_FILE, tokenizer_dir)
-    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks)
-    decoded = bpe.decode_documents(encoded.select("doc_id", "token_ids"), ranks)
-    return decoded.withColumns(token_digests()).drop("token_ids", "decoded")
+    documents = read_table(spark, data_dir, "documents")
+    decoded, digests = bpe.encode_documents(documents, ranks, and_decode=True), token_digests()
+    return decoded.withColumns(digests).select("doc_id", *digests)
 
 
 def token_file_index(

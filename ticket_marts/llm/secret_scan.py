@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from ticket_marts.llm.blocks import block_function, evaluated_once
+from ticket_marts.llm.blocks import block_function, evaluated_once, in_small_batches
 from ticket_marts.llm.columns import bounded_sample, text_or_empty, unused_name
 from ticket_marts.llm.secret_features import HINTS, candidates, features
 from ticket_marts.storage.scratch import materialize
@@ -58,9 +58,9 @@ def find_candidates(documents: DataFrame, path: Column | None = None) -> DataFra
         return pa.array(found, arrow_type)
 
     arrow_type = to_arrow_type(DataType.fromDDL(_CANDIDATES))
-    path = F.lit(None) if path is None else path
+    path = (F.lit(None) if path is None else path).cast("string").alias("path")
     found = block_function(scan, _CANDIDATES)(text_or_empty())
-    return documents.select("doc_id", path.cast("string").alias("path"), F.inline(found))
+    return in_small_batches(documents).select("doc_id", path, F.inline(found))
 
 
 @dataclass(frozen=True)
