@@ -52,9 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with digests of them and of the bytes that they decode to."""
     ranks = bpe.read_ranks(spark, RANKS_FILE)
-    encoded = bpe.encode_documents(docs, ranks).select("doc_id", "token_ids")
-    digests = token_digests()
-    decoded = bpe.decode_documents(encoded, ranks)
+    decoded, digests = bpe.encode_documents(docs, ranks, and_decode=True), token_digests()
     return decoded.withColumns(digests).select("doc_id", *digests, "token_ids")
 
 
