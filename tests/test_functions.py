@@ -35,14 +35,20 @@ def test_timestamps(spark):
         "2025-01-01T23:00:00-05:00": datetime(2025, 1, 1, 23),
         "2025-01-01 23:00:00+0530": datetime(2025, 1, 1, 23),
         "2024-02-29": datetime(2024, 2, 29),
+        "2025-01-01T10": datetime(2025, 1, 1, 10),
+        "20250101T100000+01": datetime(2025, 1, 1, 10),
+        "20250101T1030Z": datetime(2025, 1, 1, 10, 30),
+        "2025-01-01T10:00:00,5": datetime(2025, 1, 1, 10, 0, 0, 500_000),
     }
     malformed = ["2025-04-31 10:00", "2025-01-01 25:00", "01.02.2025", "2025", "now", "2025-1-1"]
+    malformed += ["2025-01-01T10:00+99:99", "2025-0101", "20250230T10", "2025-01-01T10:0000"]
     assert_parses(spark, parsing.parse_timestamp, readable, [*malformed, "2025-01-01\n"])
 
 
 def test_dates(spark):
     readable = {"2025-01-31": date(2025, 1, 31), "2025-01-31T23:59:00-08:00": date(2025, 1, 31)}
-    assert_parses(spark, parsing.parse_date, readable, ["2025-02-30", "2025-01", "2025-01-01 x"])
+    malformed = ["2025-02-30", "2025-01", "2025-01-01 x", "20250101"]
+    assert_parses(spark, parsing.parse_date, readable, malformed)
 
 
 def test_flags(spark):

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 DURATIONS = ("first_response_minutes", "resolution_minutes")
 
 
-def or_zero(value: Column | str) -> Column:
-    """0 in place of null, for counts that come out of an outer join or an empty sum."""
-    return F.coalesce(value, F.lit(0))
-
-
 def ratio(part: Column, whole: Column) -> Column:
     """`part / whole` as a double; null when there is nothing to divide by."""
     return F.try_divide(part.cast("double"), whole)

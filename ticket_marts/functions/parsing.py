@@ -34,8 +34,13 @@ NULL_TEXTS = (
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
-_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
-_ISO_8601 = rf"\A({_DATE}(?:\z|[T ]{_TIME}))(?:{_ZONE})?\z"
+_ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?"
+_USUAL_FORM = rf"\A({_DATE}(?:\z|[T ]{_TIME})){_ZONE}\z"
+# Also without separators, with the hour alone, and with a comma before the fraction.
+_ANY_FORM = (
+    r"\A((?!0000)\d{4})(-?)(\d\d)\2(\d\d)"
+    rf"(?:[T ](\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?)?{_ZONE})?\z"
+)
 _NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})? *\z"
 
 
@@ -46,12 +51,15 @@ def null_if_missing(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """Read a real ISO 8601 time as written: a zone offset is discarded, not applied."""
-    return F.regexp_extract(text, _ISO_8601, 1).try_cast("timestamp_ntz")
+    usual = F.regexp_extract(text, _USUAL_FORM, 1)
+    respelled = F.regexp_replace(text, _ANY_FORM, "$1-$3-$4 $5:$7:$8.$9")
+    filled = F.when(text.rlike(_ANY_FORM), F.regexp_replace(respelled, r"(?<=[ :.])(?!\d)", "00"))
+    return F.coalesce(usual.try_cast("timestamp_ntz"), filled.try_cast("timestamp_ntz"))
 
 
 def parse_date(text: Column) -> Column:
     """Read a real date written YYYY-MM-DD, dropping a time that follows it."""
-    return parse_timestamp(text).cast("date")
+    return F.when(text.rlike(rf"\A{_DATE}"), parse_timestamp(text)).cast("date")
 
 
 def parse_boolean(text: Column) -> Column:
