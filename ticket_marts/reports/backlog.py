@@ -9,6 +9,8 @@ from ticket_marts.functions.nulls import present
 from ticket_marts.functions.rules import enters_backlog
 from ticket_marts.models.daily import calendar_days, flow_events, flow_totals, on_calendar
 from ticket_marts.operators.days import DaySet
+from ticket_marts.session import shuffle_partitions
+from ticket_marts.storage.scratch import materialize
 
 # The least and greatest age in days of each band.
 AGE_BANDS = {"age_0_1": (0, 1), "age_2_7": (2, 7), "age_8_30": (8, 30), "age_over_30": (31, None)}
@@ -17,23 +19,22 @@ AGE_BANDS = {"age_0_1": (0, 1), "age_2_7": (2, 7), "age_8_30": (8, 30), "age_ove
 def open_tickets_by_day(tickets: DataFrame, calendar: DataFrame) -> DataFrame:
     """A row for each day and ticket open at its end, and a row of nulls for a day with none.
 
-    Each ticket lists its own days, so the result, which is far larger than the fact, is never
-    shuffled. The empty days come from the running backlog.
+    The tickets are read once. Those that were ever open are stored and spread evenly, and each
+    lists its own days, so the result, which is far larger than the fact, is never shuffled. The
+    empty days come from the running backlog.
     """
-    days = calendar_days(calendar)
+    days, shown = calendar_days(calendar), ("ticket_id", "department_id", "agent_id")
+    ever_open = materialize(
+        tickets.where(enters_backlog()).select(*shown, "created_date", "resolved_date"), "open"
+    )
     open_days = DaySet(days).between(F.col("created_date"), F.col("resolved_date"))
     listed = (
-        tickets.where(enters_backlog())
+        ever_open.repartition(shuffle_partitions(tickets.sparkSession), "ticket_id")
         .withColumn("support_date", F.explode(open_days))
-        .select(
-            "support_date",
-            "ticket_id",
-            "department_id",
-            "agent_id",
-            F.datediff("support_date", "created_date").alias("age_days"),
-        )
+        .withColumn("age_days", F.datediff("support_date", "created_date"))
+        .select("support_date", *shown, "age_days")
     )
-    totals = flow_events(tickets).groupBy("support_date").agg(*flow_totals())
+    totals = flow_events(ever_open).groupBy("support_date").agg(*flow_totals())
     empty_days = on_calendar(totals, days).where(F.col("open_backlog") == 0).select("support_date")
     return listed.unionByName(empty_days, allowMissingColumns=True)
 

@@ -110,13 +110,19 @@ def rolling_kpis(
 
 
 def kpi_cube(tickets: DataFrame) -> DataFrame:
-    """Totals for every combination of department, priority and channel filters."""
+    """Totals for every combination of department, priority and channel filters.
+
+    The cube multiplies its input by eight, so it gets one subtotal per customer and combination.
+    """
     filters = {"by_department": "department_id", "by_priority": "priority", "by_channel": "channel"}
-    totals = tickets.cube(*filters.values()).agg(
-        ticket_count(),
+    subtotals = tickets.groupBy(*filters.values(), "customer_id").agg(
+        ticket_count(), breach_count(), subtotal("customer_rating")
+    )
+    totals = subtotals.cube(*filters.values()).agg(
+        total("tickets"),
         F.count_distinct("customer_id").alias("customers"),
-        breach_count(),
-        mean("customer_rating"),
+        total("sla_breach_count"),
+        mean_of_subtotals("customer_rating"),
         *((F.grouping(column) == 0).alias(flag) for flag, column in filters.items()),
     )
     return totals.select(*filters, *(name for name in totals.columns if name not in filters))
