@@ -2,8 +2,9 @@
 
 A forecast is the helpdesk's usual volume on that weekday, scaled to the level of the last two
 weeks, lowered on holidays, and split by the departments' shares. The weekly pattern is learned
-from all departments together, because a small department alone is mostly noise. Medians keep
-incident days from shaping the pattern, and those days are left out of the level and the shares.
+from all departments together, because a small department alone is mostly noise. Every earlier day
+counts, with a weight that halves every four weeks. Days that were far busier than the same weekday
+in the weeks around them are incidents, and are left out.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from ticket_marts.learning.features import dated
 from ticket_marts.operators.joins import with_share
 from ticket_marts.storage.scratch import materialize
 
-HISTORY_DAYS = 56
+HALF_LIFE_DAYS = 28
+NEARBY_WEEKS = 4
 LEVEL_DAYS = 14
 # A day counts as an incident when it is this many times as busy as its weekday usually is.
 INCIDENT_RATIO = 1.3
@@ -28,11 +30,11 @@ INCIDENT_RATIO = 1.3
 def forecast_volume(
     tickets: DataFrame, departments: DataFrame, calendar: DataFrame, start: date, days: int
 ) -> DataFrame:
-    """`predicted_tickets`, learned from the weeks before `start`, beside `actual_tickets`."""
+    """`predicted_tickets`, learned from all days before `start`, beside `actual_tickets`."""
     day, last = F.col("day"), start + timedelta(days - 1)
     counts = materialize(
         dated(tickets)
-        .where(F.col("created_date").between(start - timedelta(HISTORY_DAYS), last))
+        .where(F.col("created_date") <= last)
         .groupBy("department_id", F.col("created_date").alias("day"))
         .agg(ticket_count()),
         "daily-volume",
@@ -41,7 +43,8 @@ def forecast_volume(
     timeline = materialize(_timeline(history, calendar, start, last), "timeline")
 
     calm = history.join(timeline.where("incident"), "day", "left_anti")
-    shares = with_share(calm.groupBy("department_id").agg(total("tickets")), "tickets")
+    volumes = calm.groupBy("department_id").agg(_weighted(F.col("tickets"), start).alias("tickets"))
+    shares = with_share(volumes, "tickets")
     ahead = F.explode(F.sequence(F.lit(start), F.lit(last))).alias("day")
     return (
         departments.where(present("department_id"))
@@ -53,13 +56,13 @@ def forecast_volume(
             "department_id",
             day.alias("forecast_date"),
             or_zero("tickets").alias("actual_tickets"),
-            or_zero(F.col("expected") * F.col("share")).alias("predicted_tickets"),
+            or_zero(F.round(F.col("expected") * F.col("share"), 6)).alias("predicted_tickets"),
         )
     )
 
 
 def _timeline(history: DataFrame, calendar: DataFrame, start: date, last: date) -> DataFrame:
-    """Each date from the first ticket to `last`, with its weekday's `usual` volume.
+    """Each date up to `last`, with its weekday's `usual` volume at the time.
 
     Past dates also have their own number of `tickets`, and say whether that was an `incident`.
     """
@@ -74,7 +77,9 @@ def _timeline(history: DataFrame, calendar: DataFrame, start: date, last: date)
         .withColumn("tickets", F.when(day < start, or_zero("tickets")))
     )
     on_working_days = F.when(~F.col("is_holiday"), F.col("tickets"))
-    weekday_median = F.median(on_working_days).over(Window.partitionBy(F.weekday(day)))
+    same_weekday = Window.partitionBy(F.weekday(day)).orderBy(day)
+    nearby = same_weekday.rowsBetween(-NEARBY_WEEKS, NEARBY_WEEKS)
+    weekday_median = F.percentile(on_working_days, 0.5).over(nearby)
     # The square root allows for chance, which makes a quiet helpdesk's days very uneven.
     is_incident = F.col("tickets") > usual * INCIDENT_RATIO + 3 * F.sqrt(usual + 1)
     return volumes.withColumn("usual", weekday_median).withColumn("incident", is_incident)
@@ -82,12 +87,24 @@ def _timeline(history: DataFrame, calendar: DataFrame, start: date, last: date)
 
 def _expected_volume(timeline: DataFrame, start: date) -> DataFrame:
     """The whole helpdesk's `expected` tickets on each day."""
-    calm = timeline.where(~F.col("incident"))
+    day, tickets, is_holiday = F.col("day"), F.col("tickets"), F.col("is_holiday")
+    is_ordinary = ~F.col("incident") & ~is_holiday
+    weekdays = timeline.withColumn("weekday", F.weekday(day))
+    pattern = (
+        weekdays.where(is_ordinary)
+        .groupBy("weekday")
+        .agg(ratio(_weighted(tickets, start), _weighted(F.lit(1), start)).alias("typical"))
+    )
+    days = weekdays.join(pattern, "weekday", "left")
+
+    recent = days.where(is_ordinary & (day >= start - timedelta(LEVEL_DAYS)))
+    level = recent.agg(ratio(F.sum(tickets), F.sum("typical"))).scalar()
+    holidays = timeline.where(~F.col("incident") & is_holiday)
+    lull = holidays.agg(ratio(_weighted(tickets, start), _weighted(F.col("usual"), start))).scalar()
+    factor = F.coalesce(level, F.lit(1.0)) * F.coalesce(F.when(is_holiday, lull), F.lit(1.0))
+    return days.select(day, (F.col("typical") * factor).alias("expected"))
 
-    def relative_to_usual(days: Column) -> Column:
-        return calm.where(days).agg(ratio(F.sum("tickets"), F.sum("usual"))).scalar()
 
-    is_holiday, is_recent = F.col("is_holiday"), F.col("day") >= start - timedelta(LEVEL_DAYS)
-    level = F.coalesce(relative_to_usual(is_recent & ~is_holiday), F.lit(1.0))
-    lull = F.coalesce(F.when(is_holiday, relative_to_usual(is_holiday)), F.lit(1.0))
-    return timeline.select("day", (F.col("usual") * level * lull).alias("expected"))
+def _weighted(value: Column, start: date) -> Column:
+    """The sum of a daily value, in which recent days weigh more."""
+    return F.sum(value * F.pow(0.5, F.datediff(F.lit(start), "day") / HALF_LIFE_DAYS))
