@@ -14,6 +14,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -31,6 +32,7 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+_LINES_PER_BATCH = 4096
 _LINE_TYPE = pa.struct(
     {
         "header": pa.list_(pa.string()),
@@ -46,21 +48,26 @@ def decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         stamps = batch.drop_columns("content")
         for index, content in enumerate(batch["content"]):
-            lines = pa.array(_lines(content.as_py()), _LINE_TYPE)
-            yield stamps.take([index] * len(lines)).append_column("line", lines)
+            lines = _lines(content.as_py())
+            while some := list(islice(lines, _LINES_PER_BATCH)):
+                stamped = stamps.take([index] * len(some))
+                yield stamped.append_column("line", pa.array(some, _LINE_TYPE))
 
 
-def _lines(content: bytes) -> list[dict]:
+def _lines(content: bytes) -> Iterator[dict]:
+    """The header and the later filled rows, as they are read. Damage ends them with a fault."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            rows = dict(_Workbook(archive).filled_rows())
+            header, position = [], 0
+            for number, fields in _Workbook(archive).filled_rows():
+                if number == 1:
+                    header = fields
+                else:
+                    position += 1
+                    yield {"header": header, "position": position, "fields": fields}
+            yield {"header": header, "position": 0, "fields": header}
     except _DAMAGE as error:
-        return [{"fault": f"unreadable workbook: {error}"}]
-    header = rows.pop(1, [])
-    return [
-        {"header": header, "position": position, "fields": fields}
-        for position, fields in enumerate([header, *rows.values()])
-    ]
+        yield {"fault": f"unreadable workbook: {error}"}
 
 
 class _Workbook:

@@ -1,4 +1,4 @@
-"""Excel workbooks as text records. A workbook cannot be split, so files are the unit of work."""
+"""Excel workbooks as text records. One task unpacks a workbook, and many parse its rows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticket_marts.sources import sheet_cells
-from ticket_marts.sources.layout import DELIVERY_STAMP, fields_by_name, header_layout
+from ticket_marts.sources.layout import (
+    DELIVERY_STAMP,
+    fields_by_name,
+    header_layout,
+    spread_records,
+)
 
 # Executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sheet_cells)
@@ -28,6 +33,6 @@ def read_workbooks(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
         .repartition("load_id")
         .mapInArrow(sheet_cells.decode_workbooks, _DECODED)
         .select(*DELIVERY_STAMP, "line.*")
-        .withColumn("layout", header_layout(F.col("header"), columns))
     )
-    return fields_by_name(lines, columns)
+    layout = header_layout(F.col("header"), columns)
+    return fields_by_name(spread_records(lines).withColumn("layout", layout), columns)
