@@ -19,7 +19,7 @@ from ticket_marts.session import build_session
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving time, which no result may depend on."""
     home = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:+UseParallelGC -Xmn512m -Dderby.system.home={home}"
+    java_options = f"-XX:+UseParallelGC -Xmn512m -Duser.timezone=UTC -Dderby.system.home={home}"
     session = build_session(
         "local[*]",
         {

@@ -90,7 +90,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 def run_sql(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a data folder's tables."""
     with duckdb.connect() as connection:
-        for path in [*Path(data_dir).glob("raw_*.parquet"), *Path(data_dir).glob("holidays.*")]:
+        for path in (path for path in Path(data_dir).glob("*.parquet") if path.stem in sql):
             connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()

@@ -8,7 +8,17 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from tests.support.frames import write_table
-from ticket_marts.tables import AGENTS, CALENDAR, DEPARTMENTS, HOLIDAYS, SURVEYS, TICKETS, Entity
+from ticket_marts.tables import (
+    AGENTS,
+    CALENDAR,
+    DEPARTMENTS,
+    HOLIDAYS,
+    RESPONSE_TARGETS,
+    RUN_LOG,
+    SURVEYS,
+    TICKETS,
+    Entity,
+)
 
 _START = datetime(2025, 2, 10)
 # New York skips the first of these times and has the second twice.
@@ -82,6 +92,11 @@ class _Inventor:
         flags = self.one_of(True, False, False), self.one_of(True, False, False, False)
         return date(2019, 5, 5) if far_off else day, *flags, self.one_of("Fair")
 
+    def run_entry(self, entry_id: int) -> Sequence:
+        run, job, start = self.one_of(*range(60)), self.one_of("daily", "Daily"), self.time()
+        status = self.one_of("running", " Running\n", "success", "FAILED ", "odd")
+        return entry_id, run, job, status, start, self.after(start), self.one_of("", "two\nlines")
+
     def history(self, entity: Entity, invent: Callable[[], Sequence], count: int) -> list[dict]:
         """Loads whose times do not follow their ids, with resent records and retried writes."""
         times = [_START + timedelta(hours=8 * self.random.randrange(151)) for _ in range(30)]
@@ -119,4 +134,13 @@ def write_helpdesk(folder: Path, history: dict[Entity, list[dict]]) -> str:
 
 
 def write_odd_helpdesk(folder: Path) -> str:
+    """The odd history with side tables; many rerouted versions tie with nightly ones."""
+    inventor = _Inventor(8)
+    rerouted = inventor.history(TICKETS, inventor.ticket, 1200)
+    write_table(folder / "rerouted_tickets.parquet", TICKETS.raw.types, rerouted)
+    lines = inventor.history(DEPARTMENTS, inventor.department, 60)
+    targets = [{**row, "response_target_minutes": inventor.one_of(-60, 60, 1440)} for row in lines]
+    write_table(folder / "response_targets.parquet", RESPONSE_TARGETS, targets)
+    entries = list(map(inventor.run_entry, range(150)))
+    write_table(folder / "run_log.parquet", RUN_LOG.types, entries[::-1] + entries[::7])
     return write_helpdesk(folder, odd_history())

@@ -10,6 +10,7 @@ from tests.support.workbooks import workbook
 from ticket_marts.cli import main
 from ticket_marts.plans.export import read_export
 from ticket_marts.plans.incremental import IncrementalMarts
+from ticket_marts.plans.queries import run_history
 from ticket_marts.sources.database import Database
 from ticket_marts.tables import HOLIDAYS
 
@@ -33,9 +34,10 @@ def test_two_nights(spark, tmp_path):
 
     (data / "tickets_2.csv").write_text(f"{HEADER}T2,D1,stranger,2025-01-02 08:00")
     assert run("daily", warehouse=warehouse, data=data, as_of="2025-01-03") == 1
-    assert rows_of(spark.table("shop_meta.runs").orderBy("as_of"), "status", "message") == [
-        ("succeeded", None),
-        ("failed", "SchemaTestsFailed: relationships on fact_tickets.agent_id: 1"),
+    runs = run_history(spark, str(warehouse)).orderBy("run_id")
+    assert rows_of(runs, "pipeline_name", "status", "failure_message") == [
+        ("daily_run", "SUCCESS", None),
+        ("daily_run", "FAILED", "SchemaTestsFailed: relationships on fact_tickets.agent_id: 1"),
     ]
     daily = spark.table("shop_mart.fct_support_daily").orderBy("support_date")
     assert rows_of(daily, "support_date", "open_backlog", "sla_breach_count") == [
@@ -74,6 +76,13 @@ def test_steps_run_one_at_a_time(spark, odd_data, tmp_path, capsys):
     assert capsys.readouterr().out == ""
 
 
+def test_a_model_is_trained_and_scores_later_tickets(spark, odd_data, tmp_path):
+    run = partial(call, "ml", model="department_routing", data=odd_data, model_dir=tmp_path / "m")
+    assert run("train", before="2025-03-01") == 0
+    assert run("score", since="2025-03-20", output=tmp_path / "scores") == 0
+    assert spark.read.parquet(str(tmp_path / "scores")).dropna().count() > 0
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["queries"]) == 0
     assert "Which departments breach their SLA" in capsys.readouterr().out

@@ -11,7 +11,6 @@ from tests.support.frames import assert_same_rows, frame, rows_of, settings
 from tests.support.workbooks import Cell, workbook
 from ticket_marts.quality.queries import delivery_audit
 from ticket_marts.sources import rescue
-from ticket_marts.sources.csv_files import LARGE_FILE_SETTING
 from ticket_marts.sources.deliveries import screen
 from ticket_marts.sources.inbox import DELIVERY_TYPES, read_folder, read_inbox
 from ticket_marts.tables import AGENTS, CALENDAR, DEPARTMENTS, ENTITIES, SURVEYS, TICKETS
@@ -116,13 +115,12 @@ def outcomes(spark, entity, contents, columns=None):
 
 
 def outcomes_in_blocks(spark, folder, entity, contents, columns=None, block_bytes=16):
-    """The outcomes when every content is a file that counts as large and is read in blocks."""
+    """The outcomes when every content is a file, which is read in tiny blocks."""
     for load_id, content in enumerate(contents):
         path = folder / f"load_id={load_id}" / "received_at=2025-03-09 02%3A30" / "a [b].csv"
         path.parent.mkdir(parents=True)
         path.write_bytes(content.encode(errors="surrogateescape"))
     tiny_blocks = {
-        LARGE_FILE_SETTING: "0",
         "spark.sql.files.maxPartitionBytes": str(block_bytes),
         "spark.sql.sources.binaryFile.maxLength": "0",
         "spark.sql.files.maxPartitionNum": "8",
@@ -208,6 +206,19 @@ def test_random_csv_text_is_read_as_python_reads_it(spark, tmp_path, files, in_b
             assert actual == [tuple(row[name] for name in columns) for row in expected], content
 
 
+def test_the_same_bytes_load_alike_from_a_file_and_from_a_table(spark, tmp_path):
+    chance = random.Random(7)
+    pieces = ["a", "é", ",", '"', '""', "\n", "\r\n", "\r", "\r", "\ufeff"]
+    columns = ["ticket_id", "priority", "status"]
+    endings = ["T1,a\r", "T1\n\r", '"a\n"\r', '"a\n\r']
+    endings += ["".join(chance.choices(pieces, k=chance.randrange(10))) for _ in range(200)]
+    contents = [f"{chance.choice(['', chr(0xFEFF)])}{','.join(columns)}\n{end}" for end in endings]
+    contents += ["\r", "\ufeff", "ticket_id\r"]
+    from_files = outcomes_in_blocks(spark, tmp_path, TICKETS, contents, columns, block_bytes=11)
+    assert from_files[:2] == [[("T1", "a\r", None)], [("T1", None, None), ("\r", None, None)]]
+    assert from_files == outcomes(spark, TICKETS, contents, columns)
+
+
 def test_records_are_put_together_across_blocks(spark, tmp_path):
     names = ["plain", "two\nlines", '"\r\n\r\n",""\n', "a,\n" * 40, "\n"] * 8
     quoted = (name.replace('"', '""') for name in names)

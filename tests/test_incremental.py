@@ -102,7 +102,7 @@ def test_a_refresh_reaches_tickets_without_a_new_row(spark, tmp_path, monkeypatc
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(incremental, "support_daily", stop)
+        patched.setattr(incremental, "daily_from_sums", stop)
         marts.refresh(rest.raw, rest.as_of)
     assert_same_rows(marts.fact(), first.fact)
 

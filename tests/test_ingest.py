@@ -9,11 +9,13 @@ import pytest
 from tests.support.frames import assert_same_rows, frame, loaded, raw_frame, rows_of, write_table
 from tests.support.workbooks import workbook
 from ticket_marts.models.staging import clean_departments
-from ticket_marts.plans.ingest import LoadReport, import_history, ingest, ingest_all
+from ticket_marts.plans import queries as jobs
+from ticket_marts.plans.ingest import LoadReport, import_history, ingest, ingest_all, register
+from ticket_marts.quality.queries import delivery_audit
 from ticket_marts.sources.history import read_history
 from ticket_marts.sources.inbox import DELIVERY_TYPES, read_folder
 from ticket_marts.storage.warehouse import Warehouse
-from ticket_marts.tables import AGENTS, DEPARTMENTS, SURVEYS, TICKETS
+from ticket_marts.tables import AGENTS, CALENDAR, DEPARTMENTS, SURVEYS, TICKETS
 
 HEADER = "department_id,sla_hours\n"
 
@@ -50,7 +52,8 @@ def test_files_of_every_format_load_from_a_data_folder(warehouse, tmp_path):
     )
     assert rows_of(warehouse.history(AGENTS), "hire_date") == [(date(2020, 1, 2),)]
     assert rows_of(warehouse.history(SURVEYS), "source_file") == [("survey_api",)]
-    assert rows_of(warehouse.read(DEPARTMENTS.ledger), "reason") == [("not UTF-8 text",)]
+    (verdict,) = warehouse.read(DEPARTMENTS.ledger).collect()
+    assert verdict.reason == "not UTF-8 text in record 1"
 
 
 def test_a_file_loads_once_and_again_when_it_is_rewritten(warehouse, tmp_path):
@@ -64,15 +67,65 @@ def test_a_file_loads_once_and_again_when_it_is_rewritten(warehouse, tmp_path):
     assert rows_of(clean_departments(warehouse.history(DEPARTMENTS)), "sla_hours") == [(3,)]
 
 
-def test_labels_in_the_path_stamp_a_delivery_and_must_be_unique(spark, tmp_path):
+def test_labels_in_the_path_stamp_a_delivery(spark, tmp_path):
     land(tmp_path / "load_id=7/received_at=2025-03-09 02%3A30%3A00.25/a+b.csv", HEADER)
     found = read_folder(spark, str(tmp_path), DEPARTMENTS)
     assert rows_of(found, *DELIVERY_TYPES["csv"]) == [
         (7, datetime(2025, 3, 9, 2, 30, 0, 250_000), "a+b.csv", HEADER)
     ]
-    land(tmp_path / "load_id=7/other.csv", HEADER)
-    with pytest.raises(ValueError, match="load id 7"):
-        read_folder(spark, str(tmp_path), DEPARTMENTS)
+
+
+def test_a_label_that_is_taken_refuses_only_the_latecomer(warehouse, tmp_path):
+    inbox = tmp_path / "data/department_files/load_id=7"
+    for name, modified in (("a", 1), ("b", 2)):
+        land(inbox / f"{name}.csv", f"{HEADER}{name},1", modified)
+    ingest_all(warehouse, str(tmp_path / "data"), [DEPARTMENTS])
+    land(inbox / "c.csv", f"{HEADER}c,1", 0)
+    ingest_all(warehouse, str(tmp_path / "data"), [DEPARTMENTS])
+    assert rows_of(warehouse.history(DEPARTMENTS), "load_id", "department_id") == [(7, "a")]
+    taken = "another delivery has the load id 7"
+    verdicts = rows_of(warehouse.read(DEPARTMENTS.ledger), "source_file", "reason")
+    assert dict(verdicts) == {"a.csv": None, "b.csv": taken, "c.csv": taken}
+
+
+def test_thousands_of_files_of_one_time_get_as_many_ids(spark, warehouse, tmp_path):
+    for number in range(5000):
+        land(tmp_path / f"inbox/{number:04}.csv", HEADER)
+    found = read_folder(spark, str(tmp_path / "inbox"), DEPARTMENTS)
+    first, again = (sorted(rows_of(register(warehouse, DEPARTMENTS, found))) for _ in range(2))
+    assert [load_id - first[0][1] for _, load_id, _ in first] == list(range(5000))
+    assert again == first
+
+
+def test_everything_in_an_inbox_gets_a_verdict(spark, warehouse, tmp_path):
+    data = tmp_path / "my data"
+    for name in ("ok.csv", "UP.CSV", "_export.csv", "deep/er/.x.csv", "notes.txt", "_SUCCESS"):
+        land(data / "department_files" / name, f"{HEADER}D1,1")
+    land(data / "department_files/empty 1.csv", "")
+    land(data / "Departments.CSV", "")
+    ingest_all(warehouse, str(data), [DEPARTMENTS])
+    hidden = "a name that starts with _ or . cannot be read"
+    assert dict(rows_of(warehouse.read(DEPARTMENTS.ledger), "source_file", "reason")) == {
+        "ok.csv": None,
+        "UP.CSV": None,
+        "_export.csv": hidden,
+        ".x.csv": hidden,
+        "notes.txt": "not a .csv file",
+        "empty 1.csv": "empty file",
+        "Departments.CSV": "empty file",
+    }
+    audit = delivery_audit(spark, str(data)).drop("entity")
+    assert_same_rows(audit, warehouse.read(DEPARTMENTS.ledger).select(*audit.columns))
+
+    land(data / "department_files/empty 1.csv", f"{HEADER}D2,2")
+    assert ingest_all(warehouse, str(data), [DEPARTMENTS]) == [LoadReport("departments", 1, 0, 1)]
+
+
+@pytest.mark.parametrize("entity", [AGENTS, DEPARTMENTS, CALENDAR, SURVEYS], ids=lambda e: e.name)
+def test_a_trial_load_needs_only_its_own_two_tables(spark, sample_data, tmp_path, entity):
+    for name in (f"raw_{entity.name}.parquet", f"{entity.inbox}.parquet"):
+        (tmp_path / name).symlink_to(sample_data / "sf0.001" / name)
+    assert getattr(jobs, f"ingest_{entity.name}")(spark, str(tmp_path)).count() > 0
 
 
 def test_a_half_stored_delivery_is_completed(spark, warehouse):

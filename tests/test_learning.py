@@ -8,20 +8,28 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.frames import frame, rows_of, run_ahead, run_sql
+from tests.support.frames import assert_same_rows, frame, rows_of, run_ahead, run_sql
 from ticket_marts.catalog import named_queries
 from ticket_marts.defaults import AS_OF, FORECAST_START, TRAIN_BEFORE
 from ticket_marts.helpdesk import Helpdesk, open_helpdesk
 from ticket_marts.learning.forecast import forecast_volume
 from ticket_marts.learning.segments import TRAITS, segment_agents
 from ticket_marts.learning.tickets import (
-    BreachRisk,
+    MODELS,
     DepartmentRouting,
     LowRatingRisk,
     ResolutionTime,
 )
 from ticket_marts.plain_sql import PlainSql
-from ticket_marts.tables import CALENDAR, DEPARTMENTS, FACT_TICKETS, TICKETS
+from ticket_marts.tables import CALENDAR, DEPARTMENTS, FACT_TICKETS, SURVEYS, TICKETS
+
+# For each model: a change to the history that alters what it is to predict.
+OTHER_OUTCOMES = {
+    "breach_risk": (TICKETS, "resolved_at", "created_at"),
+    "resolution_time": (TICKETS, "resolved_at", "created_at"),
+    "low_rating_risk": (SURVEYS, "customer_rating", "6 - customer_rating"),
+    "department_routing": (TICKETS, "department_id", "'elsewhere'"),
+}
 
 
 @pytest.fixture(scope="module")
@@ -116,19 +124,30 @@ def test_segments_are_compact(name, predicted):
     assert within <= 0.55 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
-def test_a_saved_model_scores_alike_and_outcomes_do_not_leak(spark, odd_data, tmp_path):
-    desk = open_helpdesk(spark, odd_data)
-    trained = BreachRisk().train(desk, str(tmp_path), TRAIN_BEFORE)
-    (report,) = (tmp_path / "quality").glob("*.json")
-    assert json.loads(report.read_text()) == trained.quality
+@pytest.mark.parametrize("model", MODELS.values(), ids=MODELS)
+def test_a_saved_model_scores_alike_and_outcomes_do_not_leak(spark, odd_data, tmp_path, model):
+    def predictions(result):
+        return [(row[0], row[-1]) for row in rows_of(result)]
+
+    desk, folder = open_helpdesk(spark, odd_data), str(tmp_path / "first")
+    trained = model.train(desk, folder, TRAIN_BEFORE)
+    expected = predictions(trained.predictions)
+    (report,) = (tmp_path / "first/quality").glob("*.json")
+    assert expected and json.loads(report.read_text()) == trained.quality
+    assert_same_rows(predictions(model.score(desk, folder, TRAIN_BEFORE)), expected)
 
-    def without_outcomes(entity):
-        blank = {name: F.col("created_at") for name in ("resolved_at", "first_response_at")}
-        return desk.raw(entity).withColumns(blank) if entity is TICKETS else desk.raw(entity)
+    def with_other_outcomes(entity):
+        changed_entity, column, value = OTHER_OUTCOMES[model.name]
+        if entity is not changed_entity:
+            return desk.raw(entity)
+        is_scored = F.col("ticket_id").isin([ticket for ticket, _ in expected])
+        other = F.when(is_scored, F.expr(value)).otherwise(F.col(column))
+        return desk.raw(entity).withColumn(column, other)
 
-    again = BreachRisk().score(Helpdesk(without_outcomes, AS_OF), str(tmp_path), TRAIN_BEFORE)
-    chances = dict(rows_of(trained.predictions, "ticket_id", "breach_probability"))
-    assert chances and dict(rows_of(again, "ticket_id", "breach_probability")) == chances
+    changed = Helpdesk(with_other_outcomes, AS_OF)
+    refitted = model.train(changed, str(tmp_path / "second"), TRAIN_BEFORE)
+    assert refitted.quality != trained.quality
+    assert_same_rows(predictions(refitted.predictions), expected)
 
 
 @pytest.mark.parametrize(
@@ -142,16 +161,18 @@ def test_without_history_every_ticket_gets_a_neutral_answer(
     assert {row[-1] for row in rows_of(trained.predictions)} == {answer}
 
 
-def test_forecast_ignores_incidents_and_the_future_and_lowers_holidays(spark):
+@pytest.mark.parametrize("holiday_back", [10, 100])
+def test_forecast_ignores_incidents_and_the_future_and_lowers_holidays(spark, holiday_back):
     start = date(2025, 3, 3)
-    volumes = {start - timedelta(back): 10 for back in range(1, 36)}
-    volumes |= {start - timedelta(9): 100, start - timedelta(10): 5, start: 77}
+    holiday = start - timedelta(holiday_back)
+    volumes = {start - timedelta(back): 10 for back in range(1, 130)}
+    volumes |= {start - timedelta(9): 100, holiday: 5, start: 77}
     tickets = [
         dict(ticket_id=f"{day}/{n}", department_id="D", created_at=str(day), created_date=day)
         for day, volume in volumes.items()
         for n in range(volume)
     ]
-    holidays = [(start - timedelta(10), False, True), (start + timedelta(1), False, True)]
+    holidays = [(holiday, False, True), (start + timedelta(1), False, True)]
     result = forecast_volume(
         frame(spark, FACT_TICKETS.types, tickets),
         frame(spark, DEPARTMENTS.types, [("D",), ("new",), (None,)]),

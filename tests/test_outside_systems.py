@@ -1,48 +1,106 @@
 """The survey service and relational databases. No server is started: both are stand-ins."""
 
 import io
+import json
 import urllib.error
 import urllib.response
 from datetime import datetime
 from decimal import Decimal
+from email.message import Message
 
 import pytest
 
 from tests.support.frames import assert_same_rows, frame, rows_of
+from ticket_marts.defaults import AS_OF
+from ticket_marts.plans.daily import load_and_stage
+from ticket_marts.plans.database_import import import_database
+from ticket_marts.plans.inventory import load_sizes
+from ticket_marts.plans.survey_sync import FetchFailed, staged_with_urls, sync_surveys
 from ticket_marts.sources.database import Database
-from ticket_marts.sources.inbox import read_inbox
-from ticket_marts.sources.survey_service import (
-    FetchFailed,
-    fetch_surveys,
-    requests_for,
-    require_success,
-)
-from ticket_marts.tables import SURVEYS
+from ticket_marts.sources.history import read_history
+from ticket_marts.sources.survey_service import SurveyService
+from ticket_marts.storage.warehouse import Warehouse
+from ticket_marts.tables import ARRIVAL, DEPARTMENTS, ENTITIES, SURVEY_REPLIES
 
 VALUES = {"text": "string", "at": "timestamp_ntz", "minutes": "decimal(12,2)"}
-
-
-def test_replies_are_stored_once_and_failures_are_raised(spark, tmp_path):
-    def service(url, timeout):
-        if url.endswith("slow"):
-            raise TimeoutError
-        if url.endswith("busy"):
-            raise urllib.error.HTTPError(url, 503, "busy", None, io.BytesIO(b"later"))
-        return urllib.response.addinfourl(io.BytesIO(f"é{timeout}".encode()), None, url, 200)
-
-    # Made-up addresses, which only the stand-in above ever sees.
-    fine, busy, slow = (f"https://surveys.invalid/{name}" for name in ("fine", "busy", "slow"))
-    requests = requests_for(spark, [fine, busy, slow, fine], datetime(2025, 4, 2))
-    fetch_surveys(requests, str(tmp_path), opener=service)
-    replies = fetch_surveys(requests, str(tmp_path), opener=service)
-
+# A made-up address, which only the stand-ins below ever see.
+HOST = "https://surveys.invalid"
+
+
+def test_each_failure_has_its_reason_and_is_asked_for_again(spark, tmp_path):
+    def healthy(url, timeout):
+        headers = Message()
+        headers["Content-Type"] = "application/json; charset=iso-8859-1"
+        answer = {"survey_id": url[-4:], "customer_rating": 3, "feedback_sentiment": f"é{timeout}"}
+        body = json.dumps([answer, {**answer, "survey_id": "all"}], ensure_ascii=False)
+        return urllib.response.addinfourl(io.BytesIO(body.encode("latin-1")), headers, url, 200)
+
+    def troubled(url, timeout):
+        errors = {
+            "slow": TimeoutError(),
+            "down": urllib.error.URLError(ConnectionRefusedError()),
+            "busy": urllib.error.HTTPError(url, 503, "busy", None, io.BytesIO(b"later")),
+        }
+        if error := errors.get(url[-4:]):
+            raise error
+        if body := {"junk": b"\xff", "html": b"<p>"}.get(url[-4:]):
+            return urllib.response.addinfourl(io.BytesIO(body), None, url, 200)
+        return healthy(url, timeout)
+
+    urls = [f"{HOST}/{name}" for name in "slow down busy junk html fine busy".split()]
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    report = sync_surveys(warehouse, SurveyService.at(spark, urls, opener=troubled))
+    assert report.load.rows == 2
+    assert {url[-4:]: reason for _, url, reason in rows_of(report.failures)} == {
+        "slow": "no reply within 30 seconds",
+        "down": "request failed: ConnectionRefusedError()",
+        "busy": "HTTP status 503",
+        "junk": "the reply is not utf-8 text",
+        "html": "not a JSON array of flat objects",
+    }
+
+    def recovering(url, timeout):
+        return (troubled if url.endswith("html") else healthy)(url, timeout)
+
+    service = SurveyService.at(spark, urls, opener=recovering)
+    with pytest.raises(FetchFailed, match="1 survey requests failed: .*/html: not a JSON array"):
+        load_and_stage(warehouse, str(tmp_path), AS_OF, service)
+    answered = {name: name for name in "slow down busy junk fine".split()} | {"all": "busy"}
     assert_same_rows(
-        read_inbox(spark, str(tmp_path), SURVEYS).select("url", "http_status", "body"),
-        [(fine, 200, "é30"), (busy, 503, "later"), (slow, None, None)],
+        staged_with_urls(warehouse).select("survey_id", "feedback_sentiment", "url"),
+        [(survey, "É30", f"{HOST}/{name}") for survey, name in answered.items()],
     )
-    require_success(replies.where("http_status = 200"))
-    with pytest.raises(FetchFailed, match="2 survey requests failed"):
-        require_success(replies)
+    assert warehouse.read(SURVEY_REPLIES).select("load_id").distinct().count() == 12
+
+
+def test_history_is_taken_over_from_a_database_once(spark, odd_data, tmp_path):
+    database, warehouse = Database.embedded(), Warehouse(spark, str(tmp_path))
+    given = {entity: read_history(spark, odd_data, entity).drop(*ARRIVAL) for entity in ENTITIES}
+    for entity, rows in given.items():
+        database.replace_table(f"raw_{entity.name}", rows)
+    import_database(warehouse, database)
+    database.replace_table("raw_departments", given[DEPARTMENTS].limit(5))
+    with pytest.raises(RuntimeError, match="raw_departments"):
+        import_database(warehouse, database)
+
+    sizes = rows_of(load_sizes(warehouse))
+    for entity, rows in given.items():
+        assert_same_rows(warehouse.history(entity).drop(*ARRIVAL), rows)
+        loads = [row[3:5] for row in sorted(sizes) if row[0] == entity.name]
+        arrivals = [(load_id, n + 1) for load_id, count in loads for n in range(count)]
+        assert sorted(rows_of(warehouse.history(entity), *ARRIVAL)) == arrivals
+        assert arrivals[-1][0] < 0
+
+
+def test_a_zone_with_daylight_saving_time_is_refused(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    try:
+        with pytest.raises(RuntimeError, match="Europe/Berlin"):
+            Database.embedded().replace_table("sample", frame(spark, VALUES, []))
+    finally:
+        zones.setDefault(usual)
 
 
 def test_values_survive_the_database_and_a_second_load_replaces_the_first(spark):

@@ -1,22 +1,27 @@
 """Properties of the plans that decide whether they hold up on a large cluster."""
 
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.frames import assert_same_rows, settings
+from tests.support.frames import assert_same_rows, frame, raw_frame, rows_of, settings
 from ticket_marts.defaults import AS_OF
 from ticket_marts.helpdesk import open_helpdesk
 from ticket_marts.models.daily import support_daily
 from ticket_marts.models.facts import ticket_fact
 from ticket_marts.operators.joins import lookup
+from ticket_marts.operators.key_sets import BROADCAST_SETTING, KeySet
 from ticket_marts.operators.versions import latest
+from ticket_marts.plans.incremental import CleanTicketTable
+from ticket_marts.plans.ingest import ingest_all
 from ticket_marts.plans.rebuild import rebuild_staging
 from ticket_marts.quality.checks import repeated_keys
+from ticket_marts.quality.queries import quality_report
 from ticket_marts.reports import queries as reports
-from ticket_marts.sources.inbox import read_folder
 from ticket_marts.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from ticket_marts.storage.versioned import VersionedTable
 from ticket_marts.storage.warehouse import Warehouse
 from ticket_marts.tables import DEPARTMENTS, SURVEYS, TICKETS
 
@@ -95,13 +100,79 @@ def test_stored_tickets_need_no_shuffle_in_a_session_with_other_settings(
 
 
 def test_files_of_older_loads_are_not_opened(spark, tmp_path):
-    for load_id, content in ((1, "department_id\n" + "D\n" * 100), (2, "department_id")):
-        (tmp_path / f"load_id={load_id}").mkdir()
-        (tmp_path / f"load_id={load_id}" / "list.csv").write_text(content)
-    recent = read_folder(spark, str(tmp_path), DEPARTMENTS).where("load_id >= 2")
+    warehouse, inbox = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "survey_fetches"
+    inbox.mkdir()
+    (inbox / "old.json").write_text("[{}]" + " " * 200)
+    ingest_all(warehouse, str(tmp_path), [SURVEYS])
+    (inbox / "new.json").write_text("[{}]")
     # Opening the first file would now fail.
     with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
-        assert_same_rows(recent.select("content"), [("department_id",)])
+        assert ingest_all(warehouse, str(tmp_path), [SURVEYS])[0].rows == 1
+
+
+def test_a_rebuild_chooses_its_buckets_anew(spark, odd_data, tmp_path):
+    reader, expected = Warehouse(spark, str(tmp_path), name="reader"), None
+    for partitions in (8, 32):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            warehouse = Warehouse(spark, str(tmp_path), archive=odd_data)
+            rebuild_staging(warehouse, AS_OF, [DEPARTMENTS, TICKETS])
+        tickets = reader.read(TICKETS.clean)
+        expected = expected or rows_of(tickets)
+        assert len(tickets.inputFiles()) == partitions
+        assert_same_rows(tickets, expected)
+        some = [row[0] for row in expected if row[0]][::40]
+        assert tickets.where(F.col("ticket_id").isin(some)).distinct().count() == len(some)
+
+
+def test_the_quality_report_scans_and_shuffles_tickets_once(spark, odd_data, plan):
+    text = plan(quality_report(spark, odd_data))
+    assert text.count("FileScan parquet [ticket_id") == 1
+    assert text.count("Exchange hashpartitioning(ticket_id") == 1
+
+
+def test_open_tickets_are_found_once_and_spread_before_they_multiply(spark, odd_data, plan):
+    listed = reports.open_tickets_by_day(spark, odd_data)
+    assert not any("raw_tickets" in file for file in listed.inputFiles())
+    assert "REPARTITION_BY_NUM" in plan(listed).partition("Generate")[2]
+
+
+def test_the_cube_expands_subtotals(spark, odd_data, plan):
+    below_the_cube = plan(reports.kpi_cube(spark, odd_data)).split("Expand")[1]
+    assert "Aggregate" in below_the_cube.split("Join")[0]
+
+
+def test_a_small_batch_of_a_large_table_does_not_shuffle_the_stored_rows(spark, tmp_path, plan):
+    keyed = spark.range(50_000).selectExpr("format_string('T%06d', id) AS key", "id")
+    raw = materialize(keyed, "raw")
+    types, is_open = {"key": "string", "id": "bigint"}, F.col("id") % 1000 == 0
+    table = VersionedTable(spark, str(tmp_path), types, ["key"], apart=is_open)
+    table.upsert(raw, 0)
+    batch = raw.where("id >= 49800")
+    with settings(spark, NO_BROADCAST):
+        found = table.matching(KeySet(batch, "key"))
+        text = plan(found)
+        assert "Exchange hashpartitioning" not in text and "StartsWith(key" in text
+        assert_same_rows(found, batch)
+        with settings(spark, {BROADCAST_SETTING: "100"}):
+            beyond_the_limit = table.matching(KeySet(batch, "key"))
+            assert "Broadcast" not in plan(beyond_the_limit)
+            assert_same_rows(beyond_the_limit, batch)
+
+
+def test_resolved_tickets_are_not_read_to_age_the_open_ones(spark, tmp_path):
+    table = CleanTicketTable(spark, str(tmp_path))
+    departments = frame(spark, DEPARTMENTS.types, [("D", "", 24)])
+    unresolved = ("open", "", "D", "A", "2025-01-01")
+    resolved = ("done", *unresolved[1:], None, "2025-01-01 01:00")
+    both = raw_frame(spark, TICKETS, [unresolved, resolved])
+    table.merge(both, departments, datetime(2025, 1, 1))
+    (file,) = tmp_path.glob("tickets/*/apart=0/*.parquet")
+    content = file.read_bytes()
+    # Damaged on purpose: opening the file would now fail.
+    file.write_bytes(bytes(len(content)))
+    table.merge(raw_frame(spark, TICKETS, []), departments, AS_OF)
+    file.write_bytes(content)
+    assert dict(rows_of(table.read(), "ticket_id", "sla_breached_flag")) == {"open": 1, "done": 0}
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
@@ -109,7 +180,8 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert spark.conf.get(SHARED_FOLDER_SETTING) in file
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

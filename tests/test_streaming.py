@@ -1,5 +1,6 @@
 """The live tables must end as plain SQL over the whole history says, in any order of arrival."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,6 @@ from tests.support.frames import (
 )
 from tests.support.odd_helpdesk import odd_history
 from ticket_marts.plain_sql import PlainSql
-from ticket_marts.sources.inbox import watch_folder
 from ticket_marts.storage.warehouse import Warehouse
 from ticket_marts.streaming.daily import DailySatisfaction
 from ticket_marts.streaming.ingest import LiveIngest
@@ -87,24 +87,28 @@ def test_a_day_that_loses_all_its_answers_disappears(spark, tmp_path):
     assert rows_of(job.read()) == []
 
 
-def test_landing_files_load_once_across_restarts(spark, tmp_path):
+def test_landing_files_of_one_time_load_once_across_restarts(spark, tmp_path):
     warehouse, landing = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "landing"
     landing.mkdir()
 
     def catch_up(**files):
         for name, content in files.items():
             (landing / f"{name}.csv").write_text(content)
-        job = LiveIngest(warehouse, TICKETS)
-        job.catch_up(watch_folder(spark, str(landing), TICKETS))
+            os.utime(landing / f"{name}.csv", (1_750_000_000, 1_750_000_000))
+        job = LiveIngest(warehouse, TICKETS, str(landing))
+        job.catch_up(job.arrivals())
         return job
 
     forget_last_batch(catch_up(first="ticket_id\nT1\nT2", faulty="ticket\nT9"))
-    job = catch_up(second="ticket_id\nT1")
+    job = catch_up(second="ticket_id\nT1", empty="", _hidden="ticket_id\nT3")
     assert_same_rows(
         job.read().select("source_file", "row_seq", "ticket_id"),
         [("first.csv", 1, "T1"), ("first.csv", 2, "T2"), ("second.csv", 1, "T1")],
     )
     assert_same_rows(
         warehouse.read(TICKETS.ledger).select("source_file", "accepted"),
-        [("first.csv", True), ("faulty.csv", False), ("second.csv", True)],
+        [
+            *((f"{name}.csv", True) for name in ("first", "second")),
+            *((f"{name}.csv", False) for name in ("faulty", "empty", "_hidden")),
+        ],
     )

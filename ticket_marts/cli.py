@@ -8,23 +8,27 @@ import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from ticket_marts.catalog import named_queries
 from ticket_marts.defaults import CALENDAR_DAYS
+from ticket_marts.helpdesk import open_helpdesk
+from ticket_marts.learning.tickets import MODELS
 from ticket_marts.models.calendar import deliver_calendar, rolling_calendar
-from ticket_marts.plans import rebuild
+from ticket_marts.plans import compaction, rebuild
 from ticket_marts.plans.daily import load_and_stage, run_daily
+from ticket_marts.plans.database_import import import_database
 from ticket_marts.plans.export import export_months
 from ticket_marts.plans.incremental import IncrementalMarts
 from ticket_marts.plans.ingest import import_history, ingest_all
+from ticket_marts.plans.survey_sync import FetchFailed, require_no_failures, sync_surveys
 from ticket_marts.quality.schema_tests import SchemaTestsFailed
 from ticket_marts.session import build_session
-from ticket_marts.sources import survey_service
 from ticket_marts.sources.database import Database
 from ticket_marts.sources.history import read_holidays
-from ticket_marts.sources.inbox import watch_folder
+from ticket_marts.sources.survey_service import SurveyService
 from ticket_marts.storage import files
 from ticket_marts.storage.versioned import superseded_folders
 from ticket_marts.storage.warehouse import Warehouse
@@ -49,7 +53,13 @@ _OPTIONS = {
     "entities": {"nargs": "+", "choices": _ENTITIES},
     "end": {"type": date.fromisoformat, "help": "last day of the calendar"},
     "days": {"type": int, "help": "days before the last"},
-    "urls": {"nargs": "+"},
+    "urls": {"nargs": "+", "help": "addresses of the survey service; later ones count as newer"},
+    "table_prefix": {"help": "what comes before `tickets` in the database's table names"},
+    "target_bytes": {"type": int, "help": "size of a merged file"},
+    "model": {"choices": MODELS},
+    "model_dir": {"help": "folder of the saved model"},
+    "before": {"type": datetime.fromisoformat, "help": "learn from tickets created before this"},
+    "since": {"type": datetime.fromisoformat, "help": "score the tickets created from this on"},
     "months": {"nargs": "+", "metavar": "YYYY-MM"},
     "jdbc_url": {},
     "tables": {"nargs": "+", "choices": _TABLES, "metavar": "TABLE"},
@@ -67,15 +77,16 @@ def _command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @_command
-def daily(warehouse: Warehouse, data: str, as_of: datetime) -> None:
+def daily(warehouse: Warehouse, data: str, as_of: datetime, urls: Sequence[str] = ()) -> None:
     """Load, stage, check, publish the marts and test them."""
-    run_daily(warehouse, data, as_of)
+    run_daily(warehouse, data, as_of, SurveyService.at(warehouse.spark, urls) if urls else None)
 
 
 @_command
-def load(warehouse: Warehouse, data: str, as_of: datetime) -> None:
+def load(warehouse: Warehouse, data: str, as_of: datetime, urls: Sequence[str] = ()) -> None:
     """Load, stage and check, leaving the marts alone."""
-    load_and_stage(warehouse, data, as_of)
+    service = SurveyService.at(warehouse.spark, urls) if urls else None
+    load_and_stage(warehouse, data, as_of, service)
 
 
 @_command
@@ -86,6 +97,20 @@ def init(warehouse: Warehouse, history: str | None = None) -> None:
         import_history(warehouse, history)
 
 
+@_command
+def adopt(warehouse: Warehouse, jdbc_url: str, table_prefix: str = "raw_") -> None:
+    """Take over the raw history of a database, with the credentials that `publish` uses."""
+    import_database(warehouse, _database(jdbc_url), table_prefix)
+
+
+@_command
+def compact(warehouse: Warehouse, target_bytes: int = compaction.TARGET_FILE_BYTES) -> None:
+    """Merge the raw layer's small files, and list the replaced ones; they may be deleted."""
+    compaction.compact_raw_layer(warehouse, target_bytes)
+    for file in compaction.replaced_files(warehouse).toLocalIterator():
+        print(unquote(file.uri))
+
+
 @_command
 def ingest(warehouse: Warehouse, data: str, entities: Sequence[str] = tuple(_ENTITIES)) -> None:
     """Load waiting deliveries into the raw layer."""
@@ -131,9 +156,8 @@ def export(warehouse: Warehouse, output: str, months: Sequence[str] | None = Non
 @_command
 def publish(warehouse: Warehouse, jdbc_url: str, tables: Sequence[str]) -> None:
     """Copy tables to a database, as TICKET_MARTS_DB_USER with TICKET_MARTS_DB_PASSWORD."""
-    user, password = os.getenv("TICKET_MARTS_DB_USER"), os.getenv("TICKET_MARTS_DB_PASSWORD")
     for name in tables:
-        Database(jdbc_url, user, password).replace_table(name, warehouse.read(_TABLES[name]))
+        _database(jdbc_url).replace_table(name, warehouse.read(_TABLES[name]))
 
 
 @_command
@@ -143,17 +167,30 @@ def calendar(spark: SparkSession, data: str, end: date, days: int = CALENDAR_DAY
 
 
 @_command
-def fetch(spark: SparkSession, data: str, urls: Sequence[str]) -> None:
-    """Request survey answers and put the replies in the inbox."""
-    requests = survey_service.requests_for(spark, urls, datetime.now().astimezone())
-    survey_service.require_success(survey_service.fetch_surveys(requests, data))
+def fetch(warehouse: Warehouse, urls: Sequence[str]) -> None:
+    """Request survey answers and load them into the raw layer."""
+    require_no_failures(sync_surveys(warehouse, SurveyService.at(warehouse.spark, urls)).failures)
+
+
+@_command
+def train(spark: SparkSession, model: str, data: str, model_dir: str, before: datetime) -> None:
+    """Fit a ticket model, test it on the newer tickets and save it in a new folder."""
+    MODELS[model].train(open_helpdesk(spark, data), model_dir, before)
+
+
+@_command
+def score(
+    spark: SparkSession, model: str, data: str, model_dir: str, since: datetime, output: str
+) -> None:
+    """Apply a saved ticket model, and write its predictions to a new Parquet folder."""
+    MODELS[model].score(open_helpdesk(spark, data), model_dir, since).write.parquet(output)
 
 
 @_command
 def watch(warehouse: Warehouse, entity: str, folder: str, every: str | None = None) -> None:
     """Load files into the raw layer as they land in a folder."""
-    deliveries = watch_folder(warehouse.spark, folder, _ENTITIES[entity])
-    LiveIngest(warehouse, _ENTITIES[entity]).start(deliveries, every).awaitTermination()
+    job = LiveIngest(warehouse, _ENTITIES[entity], folder)
+    job.start(job.arrivals(), every).awaitTermination()
 
 
 @_command
@@ -181,8 +218,9 @@ def query(
 ) -> None:
     """Show the first rows of a named query, or write all of them to a new Parquet folder."""
     run = named_queries()[name]
-    dates = {"as_of": as_of} if as_of and "as_of" in inspect.signature(run).parameters else {}
-    result = run(spark, data, **dates)
+    given, accepted = {"as_of": as_of, "strict": True}, inspect.signature(run).parameters
+    options = {key: value for key, value in given.items() if value and key in accepted}
+    result = run(spark, data, **options)
     if output:
         result.write.parquet(output)
     else:
@@ -202,19 +240,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     arguments = vars(_parser().parse_args(argv))
     command, sql_name = arguments.pop("command"), arguments.pop("sql_name")
-    settings = dict(arguments.pop("conf"))
+    settings, buckets = dict(arguments.pop("conf")), arguments.pop("buckets")
     if "spark" in inspect.signature(command).parameters:
         arguments["spark"] = _session(settings)
     if "warehouse" in arguments:
-        arguments["warehouse"] = Warehouse(_session(settings), arguments["warehouse"], sql_name)
+        location = arguments["warehouse"]
+        arguments["warehouse"] = Warehouse(_session(settings), location, sql_name, buckets)
     try:
         command(**arguments)
-    except (SchemaTestsFailed, survey_service.FetchFailed) as failure:
+    except (SchemaTestsFailed, FetchFailed) as failure:
         log.error("%s: %s", type(failure).__name__, failure)
         return 1
     return 0
 
 
+def _database(jdbc_url: str) -> Database:
+    user, password = os.getenv("TICKET_MARTS_DB_USER"), os.getenv("TICKET_MARTS_DB_PASSWORD")
+    return Database(jdbc_url, user, password)
+
+
 def _session(settings: Mapping[str, str]) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(settings=settings)
 
@@ -227,6 +271,7 @@ def _setting(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ticket_marts")
     parser.add_argument("--sql-name", help="prefix of the warehouse's databases in the catalog")
+    parser.add_argument("--buckets", type=int, help="buckets of the ticket tables in this rebuild")
     parser.add_argument(
         "--conf", type=_setting, action="append", default=[], metavar="SPARK_SETTING=VALUE"
     )

@@ -39,6 +39,13 @@ def sla_breached(target_hours: Column, now: Column) -> Column:
     return F.when(is_resolved_late(target_hours) | is_overdue(target_hours, now), 1).otherwise(0)
 
 
+def response_breached(target_minutes: Column, now: Column) -> Column:
+    """1 if the first response took, or has so far taken, longer than the target, else 0."""
+    created, responded = F.col("created_at"), F.col("first_response_at")
+    waited = F.when(responded.isNull() | (responded >= created), F.nvl(responded, now) - created)
+    return F.when(waited > F.make_dt_interval(mins=target_minutes), 1).otherwise(0)
+
+
 def enters_backlog() -> Column:
     """Whether the ticket is open at the end of at least one day."""
     created, resolved = F.col("created_date"), F.col("resolved_date")

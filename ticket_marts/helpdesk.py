@@ -7,8 +7,11 @@ from datetime import datetime
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticket_marts.defaults import AS_OF
+from ticket_marts.functions.clock import moment
+from ticket_marts.functions.rules import sla_breached
 from ticket_marts.models import staging
 from ticket_marts.models.facts import ticket_fact, with_dates
 from ticket_marts.operators.versions import ingested_before, latest
@@ -23,8 +26,12 @@ from ticket_marts.tables import (
     SURVEYS,
     TICKETS,
     Entity,
+    Table,
 )
 
+# The time at which open tickets are aged. None stands for the helpdesk's own clock.
+AsOf = datetime | None
+
 _CLEANERS = {
     AGENTS: staging.clean_agents,
     DEPARTMENTS: staging.clean_departments,
@@ -83,14 +90,18 @@ class Helpdesk:
 
 
 class PublishedHelpdesk(Helpdesk):
-    """The same models, read from the tables of a warehouse's last run."""
+    """The same models, read from the tables of a warehouse's last run.
+
+    Its clock is that run's, unless another is given. Ages and breach flags always share it.
+    """
 
-    def __init__(self, warehouse: Warehouse, as_of: datetime):
-        super().__init__(warehouse.history, as_of)
+    def __init__(self, warehouse: Warehouse, as_of: AsOf = None):
+        super().__init__(warehouse.history, as_of or warehouse.as_of(FACT_TICKETS) or AS_OF)
         self._warehouse = warehouse
 
     def clean(self, entity: Entity) -> DataFrame:
-        return self._warehouse.read(entity.clean)
+        read = self._aged if entity is TICKETS else self._warehouse.read
+        return read(entity.clean)
 
     @property
     def tickets(self) -> DataFrame:
@@ -98,11 +109,18 @@ class PublishedHelpdesk(Helpdesk):
 
     @property
     def fact(self) -> DataFrame:
-        return self._warehouse.read(FACT_TICKETS)
+        return self._aged(FACT_TICKETS)
+
+    def _aged(self, table: Table) -> DataFrame:
+        tickets = self._warehouse.read(table)
+        if self._warehouse.as_of(table) == self.as_of:
+            return tickets
+        breached = sla_breached(F.col("sla_target_hours"), moment(self.as_of))
+        return tickets.withColumn("sla_breached_flag", breached)
 
 
-def open_helpdesk(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> Helpdesk:
+def open_helpdesk(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> Helpdesk:
     """Open a folder of `raw_<entity>.parquet` tables, or the location of a published warehouse."""
     if files.exists(spark, f"{data_dir}/{FACT_TICKETS.layer}/{FACT_TICKETS.name}"):
         return PublishedHelpdesk(Warehouse(spark, data_dir), as_of)
-    return Helpdesk(partial(read_history, spark, data_dir), as_of)
+    return Helpdesk(partial(read_history, spark, data_dir), as_of or AS_OF)

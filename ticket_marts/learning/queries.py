@@ -1,4 +1,8 @@
-"""The predictions by name. Fitted models are saved in the shared scratch folder."""
+"""The predictions by name.
+
+A fitted model is saved in `model_dir`, or without one in a new scratch folder that the log names.
+The `score` command applies it to later tickets.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticket_marts.defaults import AS_OF, FORECAST_DAYS, FORECAST_START, TRAIN_BEFORE
-from ticket_marts.helpdesk import open_helpdesk
+from ticket_marts.defaults import FORECAST_DAYS, FORECAST_START, TRAIN_BEFORE
+from ticket_marts.helpdesk import AsOf, open_helpdesk
 from ticket_marts.learning.forecast import forecast_volume
 from ticket_marts.learning.segments import segment_agents
 from ticket_marts.learning.tickets import (
@@ -21,31 +25,45 @@ from ticket_marts.storage.scratch import new_folder
 
 
 def breach_risk(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, cut_off: datetime = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: AsOf = None,
+    cut_off: datetime = TRAIN_BEFORE,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """How likely each newer ticket was to breach its SLA when it arrived."""
-    return _predict(BreachRisk(), spark, data_dir, cut_off, as_of)
+    return _predict(BreachRisk(), spark, data_dir, model_dir, cut_off, as_of)
 
 
 def resolution_time_estimate(
-    spark: SparkSession, data_dir: str, cut_off: datetime = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    cut_off: datetime = TRAIN_BEFORE,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """How long each newer ticket was expected to take when it arrived."""
-    return _predict(ResolutionTime(), spark, data_dir, cut_off)
+    return _predict(ResolutionTime(), spark, data_dir, model_dir, cut_off)
 
 
 def low_rating_risk(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, cut_off: datetime = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: AsOf = None,
+    cut_off: datetime = TRAIN_BEFORE,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """How likely each newer ticket left its customer unhappy, whether surveyed or not."""
-    return _predict(LowRatingRisk(), spark, data_dir, cut_off, as_of)
+    return _predict(LowRatingRisk(), spark, data_dir, model_dir, cut_off, as_of)
 
 
 def department_routing(
-    spark: SparkSession, data_dir: str, cut_off: datetime = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    cut_off: datetime = TRAIN_BEFORE,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """A suggested department for newer tickets and for those without a known one."""
-    return _predict(DepartmentRouting(), spark, data_dir, cut_off)
+    return _predict(DepartmentRouting(), spark, data_dir, model_dir, cut_off)
 
 
 def volume_forecast(
@@ -56,7 +74,7 @@ def volume_forecast(
     return forecast_volume(desk.tickets, desk.departments, desk.calendar, start, days)
 
 
-def agent_segments(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def agent_segments(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Four groups of agents with similar speed and breach rate."""
     return segment_agents(open_helpdesk(spark, data_dir, as_of).tickets_with_sla)
 
@@ -65,8 +83,9 @@ def _predict(
     model: TicketModel,
     spark: SparkSession,
     data_dir: str,
+    model_dir: str | None,
     cut_off: datetime,
-    as_of: datetime = AS_OF,
+    as_of: AsOf = None,
 ) -> DataFrame:
     desk = open_helpdesk(spark, data_dir, as_of)
-    return model.train(desk, new_folder(spark, model.name), cut_off).predictions
+    return model.train(desk, model_dir or new_folder(spark, model.name), cut_off).predictions

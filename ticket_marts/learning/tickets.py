@@ -166,6 +166,12 @@ class DepartmentRouting(TicketModel):
         return hits.first().asDict()
 
 
+MODELS = {
+    model.name: model
+    for model in (BreachRisk(), ResolutionTime(), LowRatingRisk(), DepartmentRouting())
+}
+
+
 def _hasher(columns: Sequence[str], features: int = _HASHED_FEATURES) -> FeatureHasher:
     return FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=features)
 

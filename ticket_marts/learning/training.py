@@ -70,6 +70,7 @@ class TicketModel(ABC):
 
         model = Pipeline(stages=self.stages(training, training_rows)).fit(training)
         model.save(f"{folder}/model")
+        log.info("saved %s in %s", self.name, folder)
         scored = model.transform(examples.where(~self.is_past(cut_off)))
 
         quality = self.measure(scored.where(has_label), training)

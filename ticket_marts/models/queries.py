@@ -5,12 +5,12 @@ They are stored in a new warehouse in the shared scratch folder; `data_dir` is o
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticket_marts.defaults import AS_OF, CALENDAR_DAYS, CALENDAR_END
-from ticket_marts.helpdesk import open_helpdesk
+from ticket_marts.defaults import CALENDAR_DAYS, CALENDAR_END
+from ticket_marts.helpdesk import AsOf, open_helpdesk
 from ticket_marts.models.calendar import deliver_calendar, rolling_calendar
 from ticket_marts.models.daily import in_date_order, support_daily
 from ticket_marts.models.facts import feedback_per_ticket
@@ -32,7 +32,7 @@ from ticket_marts.tables import (
 )
 
 
-def tickets_clean(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def tickets_clean(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """The current tickets, cleaned, with durations, SLA target and breach flag."""
     return _stored(open_helpdesk(spark, data_dir, as_of).clean(TICKETS), TICKETS.clean)
 
@@ -77,12 +77,12 @@ def survey_per_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     return feedback_per_ticket(open_helpdesk(spark, data_dir).surveys)
 
 
-def fact_tickets(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def fact_tickets(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """The ticket fact: dates, durations, SLA outcome and survey result."""
     return _stored(open_helpdesk(spark, data_dir, as_of).fact, FACT_TICKETS)
 
 
-def fct_support_daily(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def fct_support_daily(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """The daily fact: tickets created, resolved and open, mean times, breaches and ratings."""
     desk = open_helpdesk(spark, data_dir, as_of)
     return in_date_order(_stored(support_daily(desk.fact, desk.calendar), SUPPORT_DAILY))
@@ -100,7 +100,7 @@ def build_calendar(
 def _stored(rows: DataFrame, *tables: Table) -> DataFrame:
     """Write the rows to the first table and each table to the next; read the last."""
     spark = rows.sparkSession
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), buckets=0)
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     for table in tables:
         warehouse.replace(table, rows)
         rows = warehouse.read(table)

@@ -13,10 +13,12 @@ from ticket_marts.operators.sequences import Scan, Sequences, previous, running_
 from ticket_marts.tables import ARRIVAL
 
 
-def steps(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def steps(
+    history: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = (*ARRIVAL,)
+) -> DataFrame:
     """Each version of each non-null key, once, with the version before it as struct `before`."""
-    versions = history.where(present(key)).select(key, *ARRIVAL, *columns)
-    return Sequences.of(versions, key).compute(versions, partial(_with_before, columns))
+    versions = history.where(present(key)).select(key, *order, *columns)
+    return Sequences.of(versions, key).compute(versions, partial(_with_before, columns, order))
 
 
 def periods(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -28,7 +30,7 @@ def periods(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     starts_period = ~F.col("before").eqNullSafe(F.struct(*columns))
 
     def find_runs(versions: DataFrame, scan: Scan) -> DataFrame:
-        compared = _with_before(columns, versions, scan)
+        compared = _with_before(columns, [*ARRIVAL], versions, scan)
         numbered = scan(compared, [*ARRIVAL], period_no=running_sum(starts_period.cast("int")))
         runs = numbered.groupBy(key, "period_no", *columns).agg(
             F.max(F.when(starts_period, F.col("ingestion_ts"))).alias("valid_from"),
@@ -49,5 +51,7 @@ def periods(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_before(columns: Sequence[str], versions: DataFrame, scan: Scan) -> DataFrame:
-    return scan(versions.distinct(), [*ARRIVAL], before=previous(*columns))
+def _with_before(
+    columns: Sequence[str], order: Sequence[str], versions: DataFrame, scan: Scan
+) -> DataFrame:
+    return scan(versions.distinct(), order, before=previous(*columns))

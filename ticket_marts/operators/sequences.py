@@ -122,6 +122,13 @@ class Sequences:
         return self.compute(rows, lambda part, scan: scan(part, order, **values))
 
 
+def numbered(rows: DataFrame, name: str, order: Order, *keys: str) -> DataFrame:
+    """Number the rows from 1 in the given order, within each key or, without keys, throughout."""
+    whole = rows.withColumn("_all", F.lit(0))
+    number = {name: running_sum(F.lit(1))}
+    return Sequences.of(whole, "_all", *keys).scan(whole, order, **number).drop("_all")
+
+
 def _scan_whole(keys: Sequence[str], rows: DataFrame, order: Order, **values: Running) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns({name: value.along(window) for name, value in values.items()})

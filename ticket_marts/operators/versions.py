@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticket_marts.functions.clock import moment
-from ticket_marts.operators.joins import having_key, lookup
+from ticket_marts.operators.joins import lookup
 from ticket_marts.tables import ARRIVAL
 
 
@@ -41,9 +41,9 @@ def ingested_before(raw: DataFrame, time: datetime) -> DataFrame:
 def newer_than(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The batch's latest version of each key, unless the stored one is at least as new.
 
-    The stored rows are narrowed to the batch's keys first, so a small batch does not shuffle them.
+    `stored` is shuffled, so narrow a large table to the batch's keys first.
     """
-    known = having_key(stored, batch, key).select(key, F.struct(*ARRIVAL).alias("_stored"))
+    known = stored.select(key, F.struct(*ARRIVAL).alias("_stored"))
     compared = lookup(latest(batch, key), known, key, nulls_match=True)
     is_newer = F.col("_stored").isNull() | (F.struct(*ARRIVAL) > F.col("_stored"))
     return compared.where(is_newer).drop("_stored")

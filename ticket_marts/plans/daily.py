@@ -2,66 +2,89 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 
-from pyspark.sql import functions as F
-
-from ticket_marts.functions.clock import moment
 from ticket_marts.plans.ingest import LoadReport, ingest_all
 from ticket_marts.plans.rebuild import publish_marts, rebuild_staging, report_quality, verify_marts
+from ticket_marts.plans.run_log import logged_run
+from ticket_marts.plans.survey_sync import (
+    FetchFailed,
+    SyncReport,
+    require_no_failures,
+    sync_surveys,
+)
+from ticket_marts.quality.schema_tests import SchemaTestsFailed
+from ticket_marts.sources.survey_service import SurveyService
 from ticket_marts.storage.warehouse import Warehouse
-from ticket_marts.tables import RUN_LOG
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """What was loaded from each source, and the violations of each quality check."""
+    """What came from each inbox and from the survey service, and each check's violations."""
 
     loads: list[LoadReport]
+    surveys: SyncReport | None
     violations: dict[str, int]
 
+    def require_all_replies(self) -> None:
+        """Raise `FetchFailed` if a survey request failed or its reply was refused."""
+        if self.surveys:
+            require_no_failures(self.surveys.failures)
 
-def load_and_stage(warehouse: Warehouse, data_dir: str, as_of: datetime) -> RunReport:
-    """Load the inboxes of `data_dir`, rebuild staging and check it; the marts stay as they are."""
-    warehouse.create()
-    loads = ingest_all(warehouse, data_dir)
-    rebuild_staging(warehouse, as_of)
-    return RunReport(loads, report_quality(warehouse))
 
+def load_and_stage(
+    warehouse: Warehouse, data_dir: str, as_of: datetime, service: SurveyService | None = None
+) -> RunReport:
+    """Load the inboxes and the service's answers, rebuild staging and check it; marts stay.
+
+    Failed survey requests raise `FetchFailed` once all that is done.
+    """
+    with logged_run(warehouse, "load_stage_check"):
+        report = _load_and_stage(warehouse, data_dir, as_of, service)
+        report.require_all_replies()
+    return report
 
-def run_daily(warehouse: Warehouse, data_dir: str, as_of: datetime) -> RunReport:
+
+def run_daily(
+    warehouse: Warehouse, data_dir: str, as_of: datetime, service: SurveyService | None = None
+) -> RunReport:
     """Load, stage, check, publish and test. To finish a run that stopped, call this again.
 
-    Refused deliveries and quality findings never stop the run. Failed schema tests raise
-    `SchemaTestsFailed` at the very end and roll nothing back.
+    Refused files and quality findings never stop the run. Failed schema tests and failed survey
+    requests raise `SchemaTestsFailed` or `FetchFailed` at the very end, and roll nothing back.
     """
-    with _logged_run(warehouse, as_of):
-        report = load_and_stage(warehouse, data_dir, as_of)
+    with logged_run(warehouse, "daily_run"):
+        report = _load_and_stage(warehouse, data_dir, as_of, service)
         publish_marts(warehouse)
-        verify_marts(warehouse)
+        try:
+            verify_marts(warehouse)
+        finally:
+            report.require_all_replies()
     return report
 
 
 @contextmanager
-def _logged_run(warehouse: Warehouse, as_of: datetime) -> Iterator[None]:
-    started_at = datetime.now(timezone.utc)
-
-    def record(status: str, message: str | None) -> None:
-        entry = warehouse.spark.range(1, numPartitions=1).select(
-            moment(as_of).alias("as_of"),
-            F.lit(started_at).alias("started_at"),
-            F.current_timestamp().alias("finished_at"),
-            F.lit(status).alias("status"),
-            F.lit(message).cast("string").alias("message"),
-        )
-        warehouse.append(RUN_LOG, entry)
-
+def failures_logged(strict: bool = False) -> Iterator[None]:
+    """Log the failures after which a job's tables are complete, and raise them only if `strict`."""
     try:
         yield
-    except Exception as error:
-        record("failed", f"{type(error).__name__}: {error}")
-        raise
-    record("succeeded", None)
+    except (SchemaTestsFailed, FetchFailed) as failure:
+        if strict:
+            raise
+        log.error("%s: %s", type(failure).__name__, failure)
+
+
+def _load_and_stage(
+    warehouse: Warehouse, data_dir: str, as_of: datetime, service: SurveyService | None
+) -> RunReport:
+    warehouse.create()
+    loads = ingest_all(warehouse, data_dir)
+    surveys = service and sync_surveys(warehouse, service)
+    rebuild_staging(warehouse, as_of)
+    return RunReport(loads, surveys, report_quality(warehouse))

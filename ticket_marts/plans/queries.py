@@ -2,14 +2,13 @@
 
 Each runs the real job on the history and the waiting deliveries in `data_dir`, but writes to a
 new place in the shared scratch folder. That shows what tonight's run would do without changing
-anything.
+anything. Failed schema tests and survey requests are logged, and the rows are returned all the
+same; with `strict` they are raised instead.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +21,13 @@ from ticket_marts.functions.measures import breach_count, ticket_count
 from ticket_marts.helpdesk import open_helpdesk
 from ticket_marts.models.daily import in_date_order
 from ticket_marts.operators.versions import ingested_before
-from ticket_marts.plans import export, inventory
-from ticket_marts.plans.daily import load_and_stage, run_daily
+from ticket_marts.plans import export, inventory, run_log
+from ticket_marts.plans.daily import failures_logged, load_and_stage, run_daily
 from ticket_marts.plans.incremental import CleanTicketTable, IncrementalMarts
 from ticket_marts.plans.ingest import import_history, ingest_all
 from ticket_marts.plans.rebuild import publish_marts, rebuild_staging, verify_marts
-from ticket_marts.quality.schema_tests import SchemaTestsFailed
 from ticket_marts.sources.database import Database
+from ticket_marts.sources.survey_service import SurveyService
 from ticket_marts.storage.scratch import materialize, new_folder
 from ticket_marts.storage.warehouse import BASE_TABLES, Warehouse
 from ticket_marts.tables import (
@@ -45,8 +44,6 @@ from ticket_marts.tables import (
     Table,
 )
 
-log = logging.getLogger(__name__)
-
 
 class _Interrupted(Exception):
     """Ends a run on purpose."""
@@ -99,26 +96,41 @@ def build_marts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return inventory.model_sizes(_published(spark, data_dir, as_of))
 
 
-def schema_test_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def schema_test_report(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, strict: bool = False
+) -> DataFrame:
     """Publish the star schema and run the twelve schema tests on it; return their results."""
     warehouse = _published(spark, data_dir, as_of)
-    with _failed_tests_logged():
+    with failures_logged(strict):
         verify_marts(warehouse)
     return warehouse.read(SCHEMA_TEST_REPORT)
 
 
-def load_stage_check(spark: SparkSession, data_dir: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
-    """Load all waiting deliveries and rebuild staging; return its quality report."""
+def load_stage_check(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = RUN_AS_OF,
+    service: SurveyService | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Load the waiting deliveries and the service's answers, and stage; return the checks."""
     warehouse = Warehouse.trial(spark, data_dir)
-    load_and_stage(warehouse, data_dir, as_of)
+    with failures_logged(strict):
+        load_and_stage(warehouse, data_dir, as_of, service)
     return warehouse.read(QUALITY_REPORT)
 
 
-def daily_run(spark: SparkSession, data_dir: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
-    """Run the whole daily job; return the daily fact, also if schema tests failed."""
+def daily_run(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = RUN_AS_OF,
+    service: SurveyService | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Run the whole daily job; return the daily fact."""
     warehouse = Warehouse.trial(spark, data_dir)
-    with _failed_tests_logged():
-        run_daily(warehouse, data_dir, as_of)
+    with failures_logged(strict):
+        run_daily(warehouse, data_dir, as_of, service)
     return in_date_order(warehouse.read(SUPPORT_DAILY))
 
 
@@ -137,7 +149,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str, as_of: datetime = RUN_
 
     warehouse = Warehouse.trial(spark, data_dir, on_write=break_off)
     for _ in range(len(breaks) + 1):
-        with suppress(_Interrupted), _failed_tests_logged():
+        with suppress(_Interrupted), failures_logged():
             run_daily(warehouse, data_dir, as_of)
     return inventory.table_sizes(warehouse, [*BASE_TABLES, *MART_TABLES]).drop("column_count")
 
@@ -172,7 +184,8 @@ def refresh_marts(
     desk = open_helpdesk(spark, data_dir, as_of)
     marts = IncrementalMarts(spark, new_folder(spark, "marts"))
     marts.refresh(desk.known_before(first_build_before, first_build_as_of).raw, first_build_as_of)
-    marts.refresh(desk.raw, as_of)
+    is_later = F.col("ingestion_ts") >= moment(first_build_before)
+    marts.refresh(lambda entity: desk.raw(entity).where(is_later), as_of)
     return marts.fact()
 
 
@@ -202,6 +215,11 @@ def database_round_trip(
     return database.read_table(spark, table, split_by="created_at")
 
 
+def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status, duration and failure message of each logged run, killed runs included."""
+    return run_log.run_history(run_log.read_run_log(spark, data_dir))
+
+
 def _appended(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     warehouse = Warehouse.trial(spark, data_dir)
     ingest_all(warehouse, data_dir, [entity])
@@ -213,11 +231,3 @@ def _published(spark: SparkSession, data_dir: str, as_of: datetime) -> Warehouse
     rebuild_staging(warehouse, as_of)
     publish_marts(warehouse)
     return warehouse
-
-
-@contextmanager
-def _failed_tests_logged() -> Iterator[None]:
-    try:
-        yield
-    except SchemaTestsFailed as failure:
-        log.error("schema tests failed: %s", failure)

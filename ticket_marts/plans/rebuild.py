@@ -51,7 +51,7 @@ def rebuild_staging(
             rows = clean_tickets(helpdesk.raw(TICKETS), warehouse.read(DEPARTMENTS.clean), as_of)
         else:
             rows = helpdesk.clean(entity)
-        warehouse.replace(entity.clean, rows)
+        warehouse.replace(entity.clean, rows, as_of)
 
     in_parallel(warehouse.spark, stage, [e for e in entities if e in DIMENSIONS])
     in_parallel(warehouse.spark, stage, [e for e in entities if e not in DIMENSIONS])
@@ -75,9 +75,10 @@ def publish_marts(warehouse: Warehouse) -> None:
         FACT_TICKETS: ticket_fact(warehouse.read_view(TICKETS), warehouse.read_view(SURVEYS)),
         **{table: warehouse.read_view(entity) for entity, table in DIMENSIONS.items()},
     }
-    in_parallel(warehouse.spark, lambda table: warehouse.replace(table, models[table]), models)
+    as_of = warehouse.as_of(TICKETS.clean)
+    in_parallel(warehouse.spark, lambda model: warehouse.replace(*model, as_of), models.items())
     daily = support_daily(warehouse.read(FACT_TICKETS), warehouse.read(DIM_CALENDAR))
-    warehouse.replace(SUPPORT_DAILY, daily)
+    warehouse.replace(SUPPORT_DAILY, daily, as_of)
 
 
 def published_models(warehouse: Warehouse) -> dict[str, DataFrame]:

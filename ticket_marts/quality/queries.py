@@ -8,13 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticket_marts.defaults import AS_OF, PUBLISHED_AS_OF, PUBLISHED_AT
-from ticket_marts.helpdesk import open_helpdesk
+from ticket_marts.defaults import PUBLISHED_AS_OF, PUBLISHED_AT
+from ticket_marts.helpdesk import AsOf, open_helpdesk
 from ticket_marts.models.daily import calendar_days
 from ticket_marts.operators.joins import union_all
 from ticket_marts.quality import audits, checks, loads, schema_tests
 from ticket_marts.sources.deliveries import read_records, verdicts
-from ticket_marts.sources.inbox import read_inbox
+from ticket_marts.sources.load_ids import preview_inbox
 from ticket_marts.storage.scratch import materialize
 from ticket_marts.tables import DIMENSIONS, ENTITIES, FACT_TICKETS, SURVEYS, TICKETS, Entity
 
@@ -62,7 +62,7 @@ def category_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the waiting deliveries a load would refuse, and why."""
     outcomes = _for_each_entity(
-        lambda entity: verdicts(read_records(read_inbox(spark, data_dir, entity), entity))
+        lambda entity: verdicts(read_records(preview_inbox(spark, data_dir, entity), entity))
     )
     return outcomes.select("entity", "load_id", "accepted", "row_count", "reason")
 
@@ -86,7 +86,7 @@ def load_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_restatements(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = AS_OF,
+    as_of: AsOf = None,
     published_at: datetime = PUBLISHED_AT,
     published_as_of: datetime = PUBLISHED_AS_OF,
 ) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticket_marts.functions.measures import ratio, ticket_count, total
+from ticket_marts.functions.nulls import present
 from ticket_marts.functions.text import clean_category
 from ticket_marts.operators.components import connected_components
-from ticket_marts.operators.joins import lookup, with_share
+from ticket_marts.operators.joins import lookup, union_all, with_share
 from ticket_marts.operators.periods import periods, steps
 from ticket_marts.storage.scratch import materialize
 from ticket_marts.tables import ARRIVAL, TICKETS
@@ -53,6 +54,34 @@ def reopen_handoff_rates(raw_tickets: DataFrame) -> DataFrame:
     )
 
 
+def department_transfers(raw_tickets: DataFrame, rerouted: DataFrame) -> DataFrame:
+    """The moves between each two departments, and the share of the first one's tickets they took.
+
+    Both tables form one history, in which the nightly export comes last on a tie. Versions without
+    a department are passed over. The history is shuffled once, down to each ticket's arrivals.
+    """
+    sources = enumerate([rerouted, raw_tickets])
+    exports = (rows.withColumn("export", F.lit(number)) for number, rows in sources)
+    history = union_all(exports).where(present("department_id"))
+    origin, target = F.col("before.department_id"), F.col("department_id")
+    route = origin.alias("from_department_id"), target.alias("to_department_id")
+    arrivals = materialize(
+        steps(history, TICKETS.key, ["department_id"], [*ARRIVAL, "export"])
+        .where(~origin.eqNullSafe(target))
+        .groupBy(TICKETS.key, *route)
+        .agg(F.count("*").alias("transfers")),
+        "arrivals",
+    )
+    visitors = arrivals.groupBy(F.col("to_department_id").alias("from_department_id")).agg(
+        F.count_distinct(TICKETS.key).alias("visitors")
+    )
+    moves = arrivals.groupBy("from_department_id", "to_department_id").agg(
+        total("transfers"), ticket_count()
+    )
+    rate = ratio(F.col("tickets"), F.col("visitors")).alias("transfer_rate")
+    return lookup(moves, visitors, "from_department_id", how="inner").select(*moves.columns, rate)
+
+
 def handoff_routes(raw_tickets: DataFrame) -> DataFrame:
     """How often each agent handed a ticket to each other agent."""
     return (

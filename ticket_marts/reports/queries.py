@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ticket_marts.defaults import AS_OF
-from ticket_marts.helpdesk import open_helpdesk
+from ticket_marts.helpdesk import AsOf, open_helpdesk
 from ticket_marts.models.facts import with_feedback
 from ticket_marts.operators.versions import latest
 from ticket_marts.reports import (
@@ -21,53 +18,61 @@ from ticket_marts.reports import (
     volume,
     workforce,
 )
+from ticket_marts.sources.history import read_rerouted_tickets, read_response_targets
 from ticket_marts.tables import AGENTS, DEPARTMENTS, SURVEYS, TICKETS
 
 
-def sla_by_department(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def sla_by_department(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Which departments breach their SLA, and how often."""
     desk = open_helpdesk(spark, data_dir, as_of)
     return sla.by_department(desk.tickets_with_sla, desk.departments)
 
 
-def sla_by_department_day(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def sla_by_department_day(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """SLA compliance per department and day of creation."""
     return sla.by_department_day(open_helpdesk(spark, data_dir, as_of).tickets_with_sla)
 
 
-def business_day_patterns(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def business_day_patterns(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Tickets from business days beside those from weekends and holidays."""
     desk = open_helpdesk(spark, data_dir, as_of)
     return sla.by_business_day(desk.tickets_with_sla, desk.calendar)
 
 
-def top_breaching_agents(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def top_breaching_agents(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Each department's ten agents with the most breaches."""
     return sla.top_breaching_agents(open_helpdesk(spark, data_dir, as_of).tickets_with_sla)
 
 
 def monthly_department_scorecard(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, as_of: AsOf = None
 ) -> DataFrame:
     """A monthly ranking of departments by compliance, with ratings and the month before."""
     return sla.monthly_scorecard(open_helpdesk(spark, data_dir, as_of).fact)
 
 
-def open_ticket_ages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def open_ticket_ages(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """The work list: unresolved tickets with their age and deadline."""
-    return sla.open_ticket_ages(open_helpdesk(spark, data_dir, as_of).tickets_with_sla, as_of)
+    desk = open_helpdesk(spark, data_dir, as_of)
+    return sla.open_ticket_ages(desk.tickets_with_sla, desk.as_of)
 
 
-def business_day_sla(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def business_day_sla(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Each ticket's SLA outcome if weekends and holidays did not count."""
     desk = open_helpdesk(spark, data_dir, as_of)
-    return sla.in_business_time(desk.tickets_with_sla, desk.calendar, as_of)
+    return sla.in_business_time(desk.tickets_with_sla, desk.calendar, desk.as_of)
 
 
-def sla_at_creation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def sla_at_creation(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Each ticket's outcome under the SLA of its day, beside the outcome under today's."""
     desk = open_helpdesk(spark, data_dir, as_of)
-    return sla.at_creation(desk.tickets, desk.raw(DEPARTMENTS), as_of)
+    return sla.at_creation(desk.tickets, desk.raw(DEPARTMENTS), desk.as_of)
+
+
+def first_response_sla(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Each ticket's first response, or its wait for one, against its department's target."""
+    desk = open_helpdesk(spark, data_dir, as_of)
+    return sla.first_responses(desk.tickets, read_response_targets(spark, data_dir), desk.as_of)
 
 
 def open_tickets_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +99,7 @@ def csat_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return satisfaction.by_sentiment(with_feedback(desk.tickets, desk.surveys))
 
 
-def csat_by_sla_outcome(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def csat_by_sla_outcome(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Ratings of breached beside on-time tickets in each department."""
     return satisfaction.by_sla_outcome(open_helpdesk(spark, data_dir, as_of).fact)
 
@@ -105,13 +110,13 @@ def survey_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return satisfaction.survey_coverage(desk.tickets, latest(desk.raw(SURVEYS), SURVEYS.key))
 
 
-def agent_performance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def agent_performance(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Volume, mean times and breaches of each agent."""
     desk = open_helpdesk(spark, data_dir, as_of)
     return workforce.agent_performance(desk.tickets_with_sla, desk.agents)
 
 
-def team_performance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def team_performance(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Volume, mean times and breaches of each team."""
     desk = open_helpdesk(spark, data_dir, as_of)
     return workforce.team_performance(desk.tickets_with_sla, desk.agents)
@@ -134,7 +139,7 @@ def team_at_creation(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.team_at_creation(desk.tickets, desk.raw(AGENTS))
 
 
-def manager_rollup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def manager_rollup(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Tickets and breaches summed up the whole management chain."""
     desk = open_helpdesk(spark, data_dir, as_of)
     return workforce.manager_rollup(desk.tickets_with_sla, desk.agents)
@@ -155,6 +160,12 @@ def reopen_handoff_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.reopen_handoff_rates(open_helpdesk(spark, data_dir).raw(TICKETS))
 
 
+def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often tickets move from each department to each other one."""
+    nightly = open_helpdesk(spark, data_dir).raw(TICKETS)
+    return lifecycle.department_transfers(nightly, read_rerouted_tickets(spark, data_dir))
+
+
 def handoff_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who hands tickets to whom, and how often."""
     return lifecycle.handoff_routes(open_helpdesk(spark, data_dir).raw(TICKETS))
@@ -165,7 +176,7 @@ def handoff_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.handoff_groups(open_helpdesk(spark, data_dir).raw(TICKETS))
 
 
-def customer_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def customer_summary(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """A support profile of each customer."""
     return customers.customer_summary(open_helpdesk(spark, data_dir, as_of).fact)
 
@@ -191,13 +202,13 @@ def volume_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.anomaly_scores(open_helpdesk(spark, data_dir).tickets)
 
 
-def rolling_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def rolling_kpis(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """The key figures over the trailing 7 and 28 days of each day."""
     desk = open_helpdesk(spark, data_dir, as_of)
     return volume.rolling_kpis(desk.fact, desk.calendar)
 
 
-def kpi_cube(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def kpi_cube(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Dashboard totals for every choice of department, priority and channel."""
     return volume.kpi_cube(open_helpdesk(spark, data_dir, as_of).fact)
 

@@ -16,10 +16,11 @@ from ticket_marts.functions.measures import (
     ticket_count,
 )
 from ticket_marts.functions.nulls import or_zero, present
-from ticket_marts.functions.rules import due_at, is_overdue, sla_breached
+from ticket_marts.functions.rules import due_at, is_overdue, response_breached, sla_breached
 from ticket_marts.operators.as_of import join_as_of
 from ticket_marts.operators.days import DaySet
 from ticket_marts.operators.joins import lookup
+from ticket_marts.operators.versions import latest
 
 
 def by_department(tickets: DataFrame, departments: DataFrame) -> DataFrame:
@@ -85,6 +86,21 @@ def open_ticket_ages(tickets: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def first_responses(tickets: DataFrame, target_history: DataFrame, as_of: datetime) -> DataFrame:
+    """Each ticket against its department's latest response target; without one that is 0."""
+    listed = latest(target_history, "department_id")
+    targets = listed.select("department_id", "response_target_minutes")
+    target = or_zero("response_target_minutes")
+    return lookup(tickets, targets, "department_id", nulls_match=True).select(
+        "ticket_id",
+        "department_id",
+        "agent_id",
+        "first_response_minutes",
+        target.alias("response_target_minutes"),
+        response_breached(target, moment(as_of)).alias("response_breached_flag"),
+    )
+
+
 def in_business_time(tickets: DataFrame, calendar: DataFrame, as_of: datetime) -> DataFrame:
     """Each ticket's SLA outcome with the clock stopped on the calendar's days off."""
     days_off = DaySet(calendar.where(~F.col("business_day_flag")).select("calendar_date"))

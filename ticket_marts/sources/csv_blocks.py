@@ -1,50 +1,51 @@
-"""The numbered records of CSV files that are too large for one task.
+"""The numbered records of CSV files, which may be far too large for one task.
 
 A file is read in blocks, but a quoted field may hold line breaks, so a block cannot know whether
 it starts inside one. Each block is therefore worked out for both cases, in arrays indexed by the
 state: 0 for outside quotes and 1 for inside. A pass over one summary row per block then tells
-which case is true and how many records came before.
+which case is true and how many records came before. The lines wait in the scratch folder for that,
+so each file is read and shuffled once, and cannot change between its verdict and its loading.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticket_marts.operators.joins import lookup
 from ticket_marts.sources.csv_syntax import ends_in_quotes
-from ticket_marts.storage import files
 from ticket_marts.storage.scratch import materialize
 
 _OUTSIDE, _INSIDE = _STATES = (0, 1)
 
 
-def records_of_files(spark: SparkSession, uris: Iterable[str]) -> DataFrame:
+def records_of_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each `record` with its file's `uri` and its `position` there; the header's is 0."""
-    lines = materialize(_scan_blocks(_read_lines(spark, uris)), "lines")
+    lines = materialize(_scan_blocks(_read_lines(spark, paths)), "lines")
     start = F.col("start")
     placed = lookup(lines, materialize(_block_starts(lines), "blocks"), "uri", "block").withColumns(
         {
             "position": F.col("offset") + F.col("ended")[start] - F.col("ends")[start],
             "continues": F.col("before")[start] == _INSIDE,
             "is_open": F.col("after")[start] == _INSIDE,
+            "has_break": ~F.col("unbroken").eqNullSafe(F.col("order")),
         }
     )
     return _join_lines(placed)
 
 
-def _read_lines(spark: SparkSession, uris: Iterable[str]) -> DataFrame:
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each `line` with its `effect`: the state after it, for each state before it."""
     line = F.col("value")
     from_inside = ~line.contains('"') | ends_in_quotes(F.concat(F.lit('"'), line))
-    return spark.read.text([files.literal(unquote(uri)) for uri in uris], lineSep="\n").select(
+    return spark.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("order"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+        (F.octet_length(line) + 1).alias("bytes"),
         line.alias("line"),
+        line.isin("", "\r").alias("is_empty"),
         F.array(ends_in_quotes(line), from_inside).cast("array<int>").alias("effect"),
     )
 
@@ -67,34 +68,42 @@ def _with_state(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
     )
 
 
-def _is_empty() -> Column:
-    return F.col("line").isin("", "\r")
-
-
 def _scan_blocks(lines: DataFrame) -> DataFrame:
     """Add whether each line `ends` a record, and how many have `ended` in its block so far."""
     in_block = Window.partitionBy("uri", "block").orderBy("order")
-    ends = F.array(*((F.col("after")[state] == _OUTSIDE) & ~_is_empty() for state in _STATES))
+    is_filled = ~F.col("is_empty")
+    ends = F.array(*((F.col("after")[state] == _OUTSIDE) & is_filled for state in _STATES))
     ended = F.array(*(F.sum(F.col("ends")[state]).over(in_block) for state in _STATES))
     with_ends = _with_state(lines, in_block).withColumn("ends", ends.cast("array<int>"))
     return with_ends.withColumn("ended", ended)
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Each block's true `start` state, its `offset` in records, and its file's `finished` ones."""
-    blocks = lines.groupBy("uri", "block").agg(
-        F.max_by("after", "order").alias("effect"), F.max_by("ended", "order").alias("ended")
+    """Each block's true `start` state, its `offset` in records, and its file's `finished` ones.
+
+    `unbroken` is the `order` of a line that ends its file without a line break. The lines, each
+    with a break, then exceed the file by one byte, less three for a byte order mark that was
+    skipped.
+    """
+    blocks = lines.groupBy("uri", "block", "file_bytes").agg(
+        F.max_by("after", "order").alias("effect"),
+        F.max_by("ended", "order").alias("ended"),
+        F.max("order").alias("last_line"),
+        F.sum("bytes").alias("bytes"),
     )
     in_file = Window.partitionBy("uri")
     in_order = in_file.orderBy("block")
     start = F.col("before")[_OUTSIDE]
     records = F.col("ended")[start]
+    surplus = F.sum("bytes").over(in_file) - F.col("file_bytes")
+    lacks_break = surplus.isin(1, -2) & (F.col("block") == F.max("block").over(in_file))
     return _with_state(blocks, in_order).select(
         "uri",
         "block",
         start.alias("start"),
         (F.sum(records).over(in_order) - records).alias("offset"),
         F.sum(records).over(in_file).alias("finished"),
+        F.when(lacks_break, F.col("last_line")).alias("unbroken"),
     )
 
 
@@ -106,12 +115,16 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     """
     never_ends = F.col("position") == F.col("finished")
     is_part = (F.col("continues") | F.col("is_open")) & ~never_ends
-    single = lines.where(~is_part & ~F.col("continues") & ~_is_empty())
+    is_blank = F.col("is_empty") & (F.col("has_break") | (F.col("line") == ""))
+    single = lines.where(~is_part & ~F.col("continues") & ~is_blank)
     parts = F.sort_array(F.collect_list(F.struct("block", "order", "line")))["line"]
     joined = (
-        lines.where(is_part).groupBy("uri", "position").agg(F.array_join(parts, "\n").alias("line"))
+        lines.where(is_part)
+        .groupBy("uri", "position")
+        .agg(F.array_join(parts, "\n").alias("line"), F.bool_and("has_break").alias("has_break"))
     )
     line = F.col("line")
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    ends_in_crlf = line.endswith("\r") & F.col("has_break")
+    record = F.when(ends_in_crlf, F.left(line, F.length(line) - 1)).otherwise(line)
     whole = joined.unionByName(single.select(*joined.columns))
     return whole.select("uri", "position", record.alias("record"))

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticket_marts.functions.nulls import or_zero
 from ticket_marts.operators.joins import lookup
 from ticket_marts.sources import csv_syntax
-from ticket_marts.sources.large_csv import records_of_files
+from ticket_marts.sources.csv_blocks import records_of_files
+from ticket_marts.sources.inbox import paths_of
 from ticket_marts.sources.layout import (
     DELIVERY_STAMP,
     fields_by_name,
@@ -24,9 +24,6 @@ from ticket_marts.sources.layout import (
 )
 from ticket_marts.storage.scratch import materialize
 
-LARGE_FILE_SETTING = "spark.ticketMarts.largeFileBytes"
-_LARGE_FILE_BYTES = 2**27
-
 
 def read_csv(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cut each delivery into records and each record into named fields."""
@@ -40,22 +37,15 @@ def read_csv(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _cut(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cut up `content` where it lies, except for large files, which are read in blocks."""
+    """A delivery in a table is cut up where it lies; a file, of any size, is read in blocks."""
     if "uri" not in deliveries.columns:
         return _cut_contents(deliveries, columns)
-    spark = deliveries.sparkSession
-    is_large = or_zero("bytes") > int(spark.conf.get(LARGE_FILE_SETTING, str(_LARGE_FILE_BYTES)))
-    small = _cut_contents(deliveries.where(~is_large), columns)
-    large = deliveries.where(is_large).select(*DELIVERY_STAMP, "uri")
-    uris = [row.uri for row in large.collect()]
-    if not uris:
-        return small
-
-    records = records_of_files(spark, uris)
-    first_records = large.join(records.where(F.col("position") == 0), "uri", "left")
+    stamps = deliveries.select(*DELIVERY_STAMP, "uri")
+    records = records_of_files(deliveries.sparkSession, paths_of(stamps))
+    first_records = stamps.join(records.where(F.col("position") == 0), "uri", "left")
     headers = materialize(_with_layout(first_records, F.col("record"), columns), "headers")
     bodies = lookup(records.where(F.col("position") > 0), headers.drop("position", "record"), "uri")
-    return small.unionByName(headers.unionByName(bodies).drop("uri"), allowMissingColumns=True)
+    return headers.unionByName(bodies).withColumn("fault", F.lit(None).cast("string"))
 
 
 def _cut_contents(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:

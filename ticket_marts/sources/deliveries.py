@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticket_marts.functions.nulls import present
 from ticket_marts.functions.parsing import PARSERS
-from ticket_marts.operators.joins import lookup
+from ticket_marts.operators.joins import lookup, union_all
 from ticket_marts.sources.csv_files import read_csv
+from ticket_marts.sources.inbox import with_contents
 from ticket_marts.sources.layout import DELIVERY_STAMP
-from ticket_marts.sources.survey_replies import read_replies
+from ticket_marts.sources.survey_replies import SOURCE_NAME, read_replies
 from ticket_marts.sources.workbooks import read_workbooks
 from ticket_marts.storage.scratch import materialize
 from ticket_marts.tables import Entity
@@ -42,7 +44,7 @@ def read_records(
     lenient = lenient or {}
     strict = {name: PARSERS[kind] for name, kind in entity.types.items() if kind in PARSERS}
     parsers = {**strict, **lenient}
-    texts = _READERS[entity.file_format](deliveries, entity.columns)
+    texts = _text_records(deliveries, entity)
     parsed = texts.select(
         "*", *(parse(F.col(name)).alias(f"_{name}") for name, parse in parsers.items())
     )
@@ -57,6 +59,28 @@ def read_records(
     )
 
 
+def _text_records(deliveries: DataFrame, entity: Entity) -> DataFrame:
+    """Read the deliveries in tables and in files. One that comes with a `fault` is not opened."""
+    read = partial(_READERS[entity.file_format], columns=entity.columns)
+    if "fault" not in deliveries.columns:
+        return read(deliveries)
+    sound = deliveries.where(F.isnull("fault")).drop("fault")
+    kinds = [sound]
+    if "uri" in sound.columns:
+        in_tables, in_files = sound.where(F.isnull("uri")).drop("uri"), sound.where(present("uri"))
+        kinds = [in_tables]
+        if not in_files.isEmpty():
+            opened = in_files if entity.file_format == "csv" else with_contents(in_files)
+            kinds = [opened] if in_tables.isEmpty() else [opened, in_tables]
+    faulty = deliveries.where(present("fault")).select(
+        "load_id",
+        F.col("received_at").alias("ingestion_ts"),
+        F.lit(SOURCE_NAME).alias("source_file") if entity.file_format == "json" else "source_file",
+        "fault",
+    )
+    return union_all(map(read, kinds)).unionByName(faulty, allowMissingColumns=True)
+
+
 def verdicts(records: DataFrame) -> DataFrame:
     """For each delivery: `accepted`, the `row_count` it brings, and its first fault as `reason`."""
     located = F.when(F.col("fault").isNotNull(), F.struct("row_seq", "fault"))
@@ -76,8 +100,11 @@ def verdicts(records: DataFrame) -> DataFrame:
 def screen(
     deliveries: DataFrame, entity: Entity, lenient: Mapping[str, Parser] | None = None
 ) -> Screened:
-    """Parse the deliveries once, and keep the records of those that have no fault anywhere."""
-    records = materialize(read_records(deliveries, entity, lenient), "records")
+    """Judge the deliveries, and offer the records of those that have no fault anywhere.
+
+    Only the verdicts are stored. The records are parsed again on their way to wherever they go.
+    """
+    records = read_records(deliveries, entity, lenient)
     outcomes = materialize(verdicts(records), "verdicts")
     sound = outcomes.where("accepted").select("load_id")
     accepted = lookup(records.where(present("row_seq")), sound, "load_id", how="left_semi")

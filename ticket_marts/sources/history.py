@@ -1,10 +1,10 @@
-"""Tables that come as Parquet in a data folder: the raw history and the holiday list."""
+"""Tables that come as Parquet in a data folder: the raw history and its side tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticket_marts.tables import HOLIDAYS, Entity, ddl
+from ticket_marts.tables import HOLIDAYS, RESPONSE_TARGETS, TICKETS, Entity, ddl
 
 
 def history_path(data_dir: str, entity: Entity) -> str:
@@ -20,3 +20,13 @@ def read_history(spark: SparkSession, data_dir: str, entity: Entity) -> DataFram
 def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates and names in `holidays.parquet`."""
     return spark.read.schema(ddl(HOLIDAYS)).parquet(f"{data_dir}/holidays.parquet")
+
+
+def read_response_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the departments' first-response targets."""
+    return spark.read.schema(ddl(RESPONSE_TARGETS)).parquet(f"{data_dir}/response_targets.parquet")
+
+
+def read_rerouted_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of tickets that were exported during the day, as they entered a department."""
+    return spark.read.schema(ddl(TICKETS.raw.types)).parquet(f"{data_dir}/rerouted_tickets.parquet")

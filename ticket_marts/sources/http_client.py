@@ -16,26 +16,36 @@ Opener = Callable[..., http.client.HTTPResponse]
 def request_all(
     batches: Iterator[pa.RecordBatch], timeout: float, opener: Opener | None
 ) -> Iterator[pa.RecordBatch]:
-    """Add `http_status` and `body` to each row's `url`, holding one reply at a time."""
+    """Add `http_status`, `body` and `fault` to each row's `url`, holding one reply at a time."""
     for batch in batches:
         for index, url in enumerate(batch["url"].to_pylist()):
-            status, body = _get(url, timeout, opener or urllib.request.urlopen)
+            status, body, fault = _get(url, timeout, opener or urllib.request.urlopen)
             yield (
                 batch.slice(index, 1)
                 .append_column("http_status", pa.array([status], pa.int32()))
                 .append_column("body", pa.array([body], pa.string()))
+                .append_column("fault", pa.array([fault], pa.string()))
             )
 
 
-def _get(url: str, timeout: float, opener: Opener) -> tuple[int | None, str | None]:
-    if not url.lower().startswith(("http://", "https://")):
-        return None, None
+def _get(url: str, timeout: float, opener: Opener) -> tuple[int | None, str | None, str | None]:
+    if opener is urllib.request.urlopen and not url.lower().startswith(("http://", "https://")):
+        return None, None, "not an HTTP address"
+    fault = None
     try:
         try:
             reply = opener(url, timeout=timeout)
         except urllib.error.HTTPError as error_reply:
-            reply = error_reply
+            reply, fault = error_reply, f"HTTP status {error_reply.code}"
         with reply:
-            return reply.status, reply.read().decode("utf-8-sig", errors="replace")
-    except (OSError, ValueError, http.client.HTTPException):
-        return None, None
+            status, headers, content = reply.status, reply.headers, reply.read()
+    except (OSError, ValueError, http.client.HTTPException) as error:
+        cause = error.reason if isinstance(error, urllib.error.URLError) else error
+        if isinstance(cause, TimeoutError):
+            return None, None, f"no reply within {timeout:g} seconds"
+        return None, None, f"request failed: {cause!r}"
+    charset = headers and headers.get_content_charset() or "utf-8"
+    try:
+        return status, content.decode(charset).removeprefix("\ufeff"), fault
+    except (UnicodeError, LookupError):
+        return status, None, fault or f"the reply is not {charset} text"

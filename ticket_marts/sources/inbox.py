@@ -2,25 +2,30 @@
 
 A delivery is one file or one reply of the survey service. It is a row with a unique `load_id`,
 its `received_at`, and either `source_file` and `content` or `url`, `http_status` and `body`.
-An inbox is a Parquet table of such rows, or a folder of the files themselves, whose rows also
-have the file's `uri` and its size in `bytes`.
+An inbox is a Parquet table of such rows, or a folder of the files themselves.
+
+A file's row has no content, so that listing opens nothing. It has the file's `uri` and its
+`identity`, which is its full path, its time and its size: a file that is written again is
+a new delivery. `load_ids` turns identities into load ids. A file that cannot be read as a delivery
+is listed all the same, with a `fault`, so that nothing in an inbox goes without a verdict.
 
 A sender can label a file through its path, as in `load_id=7/received_at=2025-04-02/tickets.csv`.
-Without labels a file counts as received when it was last modified, and its load id grows with
-that time: a file that is written again under the same name is a new delivery. Such ids are very
-large, so label either all of an entity's deliveries or none.
+Without labels it counts as received when it was last modified, and gets an id above all labels. So
+label either all of an entity's deliveries or none.
 """
 
 from __future__ import annotations
 
-import fnmatch
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticket_marts.storage import files
+from ticket_marts.storage.scratch import materialize
 from ticket_marts.tables import Entity, ddl
 
 _STAMP = {"load_id": "bigint", "received_at": "timestamp_ntz"}
@@ -30,56 +35,48 @@ DELIVERY_TYPES = {
     "json": {**_STAMP, "url": "string", "http_status": "int", "body": "string"},
 }
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_IDS_PER_MILLISECOND = 2**21
+_ENTRY_SCHEMA = pa.schema({"uri": pa.string(), "modified_millis": pa.int64(), "bytes": pa.int64()})
+# What Spark and Hadoop leave beside the files that they write.
+_WRITER_MARKS = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging.*|\..*\.crc")
 
 
 def read_inbox(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """All of an entity's deliveries in a data folder.
 
-    For tickets, these are the rows of `ticket_files.parquet`, the CSV files below `ticket_files/`,
-    and files such as `tickets.csv` or `tickets_0402.csv` in the data folder itself.
+    For tickets, these are the rows of `ticket_files.parquet`, the files below `ticket_files/`,
+    and files such as `tickets.csv` or `Tickets_0402.CSV` in the data folder itself.
     """
-    names, inbox = files.names_in(spark, data_dir), f"{data_dir}/{entity.inbox}"
-    if not names and not files.exists(spark, data_dir):
+    if not files.exists(spark, data_dir):
         raise FileNotFoundError(f"no data folder at {data_dir}")
-    schema = ddl(DELIVERY_TYPES[entity.file_format])
+    schema, inbox = ddl(DELIVERY_TYPES[entity.file_format]), f"{data_dir}/{entity.inbox}"
+    loose = f"{files.literal(data_dir)}/{_any_case(entity.name)}*.{_any_case(entity.file_format)}"
     found = []
-    if f"{entity.inbox}.parquet" in names:
+    if files.exists(spark, f"{inbox}.parquet"):
         found.append(spark.read.schema(schema).parquet(f"{inbox}.parquet"))
-    if entity.inbox in names:
+    if files.exists(spark, inbox):
         found.append(read_folder(spark, inbox, entity))
-    if loose := fnmatch.filter(names, f"{entity.name}*.{entity.file_format}"):
-        found.append(read_files(spark, [f"{data_dir}/{name}" for name in loose], entity))
+    if files.count_matching(spark, loose):
+        scan = _scan(spark, loose)
+        found.append(as_deliveries(_entries(scan).union(_frame(spark, _empty_files(scan))), entity))
     if not found:
         return spark.createDataFrame([], schema).limit(0)
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), found)
 
 
 def read_folder(
-    spark: SparkSession, folder: str, entity: Entity, pattern: str | None = None
+    spark: SparkSession, folder: str, entity: Entity, suffix: str | None = None
 ) -> DataFrame:
-    """The files in and below a folder as deliveries. An empty file waits until it has content."""
-    found = spark.read.format("binaryFile").options(**_file_options(entity, pattern)).load(folder)
-    return _with_unique_loads(_as_deliveries(found, entity))
-
+    """Everything in and below a folder as deliveries."""
+    scan = _scan(spark, files.literal(folder))
+    entries = _entries(scan).union(overlooked_files(spark, folder, scan))
+    return as_deliveries(entries, entity, suffix)
 
-def read_files(spark: SparkSession, paths: Iterable[str], entity: Entity) -> DataFrame:
-    """The given files as deliveries."""
-    found = spark.read.format("binaryFile").load([files.literal(path) for path in paths])
-    return _with_unique_loads(_as_deliveries(found, entity))
 
-
-def watch_folder(
-    spark: SparkSession,
-    folder: str,
-    entity: Entity,
-    pattern: str | None = None,
-    files_per_batch: int = 10_000,
-) -> DataFrame:
-    """A stream with the `uri` of each file that lands in or below a folder; none is opened."""
+def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A stream of the files that land in or below a folder, for `as_deliveries`; none is opened."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    options = {**_file_options(entity, pattern), **watch_options(files_per_batch)}
-    return reader.options(**options).load(folder).select(F.col("_metadata.file_path").alias("uri"))
+    options = {"recursiveFileLookup": "true", **watch_options(files_per_batch)}
+    return _entries(reader.options(**options).load(files.literal(folder)))
 
 
 def watch_options(files_per_batch: int) -> dict[str, str]:
@@ -87,51 +84,97 @@ def watch_options(files_per_batch: int) -> dict[str, str]:
     return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
 
 
-def load_id_at(time: Column, name: Column) -> Column:
-    """A load id that grows with the time and tells apart names of the same millisecond."""
-    spread = F.pmod(F.xxhash64(name), F.lit(_IDS_PER_MILLISECOND))
-    return F.unix_millis(time) * _IDS_PER_MILLISECOND + spread
+def overlooked_files(spark: SparkSession, folder: str, scan: DataFrame | None = None) -> DataFrame:
+    """What Spark's readers pass over in silence: empty files and hidden names."""
+    scan = _scan(spark, files.literal(folder)) if scan is None else scan
+    return _frame(spark, [*_empty_files(scan), *_hidden_names(spark, folder)])
 
 
-def _file_options(entity: Entity, pattern: str | None) -> dict[str, str]:
-    return {"pathGlobFilter": pattern or f"*.{entity.file_format}", "recursiveFileLookup": "true"}
+def as_deliveries(entries: DataFrame, entity: Entity, suffix: str | None = None) -> DataFrame:
+    """Stamp listed files. Their names must end in the suffix, by default the entity's format."""
+    suffix, path = f".{suffix or entity.file_format}", _unescape(F.col("uri"))
+    name, modified = F.substring_index(path, "/", -1), F.timestamp_millis("modified_millis")
 
+    def label(key: str) -> Column:
+        pattern = f".*/{key}=([^/]+)/"
+        return F.when(path.contains(f"/{key}="), _unescape(F.regexp_extract(path, pattern, 1)))
 
-def _with_unique_loads(deliveries: DataFrame) -> DataFrame:
-    """Fail if two deliveries have the same load id, since one would be taken for the other."""
-    clash = deliveries.groupBy("load_id").count().where(F.col("count") > 1).first()
-    if clash:
-        raise ValueError(f"{clash['count']} deliveries have the load id {clash['load_id']}")
-    return deliveries
+    labels = {key: label(key).try_cast(kind) for key, kind in _STAMP.items()}
+    fault = F.coalesce(
+        F.when(name.rlike("^[_.]"), "a name that starts with _ or . cannot be read"),
+        F.when(~name.rlike(rf"(?i)\Q{suffix}\E\z"), f"not a {suffix} file"),
+        F.when(F.col("bytes") == 0, "empty file"),
+        *(
+            F.when(label(key).isNotNull() & value.isNull(), f"malformed label {key}")
+            for key, value in labels.items()
+        ),
+    )
+    values = {
+        "load_id": labels["load_id"],
+        "received_at": F.coalesce(labels["received_at"], modified.cast("timestamp_ntz")),
+        "source_file": F.coalesce(label("source_file"), name),
+        "url": path,
+        "http_status": F.lit(200),
+    }
+    types = DELIVERY_TYPES[entity.file_format]
+    stamped = entries.select(
+        *(values.get(key, F.lit(None)).cast(kind).alias(key) for key, kind in types.items()),
+        "uri",
+        F.concat_ws(" ", "uri", "modified_millis", "bytes").alias("identity"),
+        fault.alias("fault"),
+    )
+    return materialize(stamped, "inbox")
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def paths_of(deliveries: DataFrame) -> list[str]:
+    """The paths of the files to open, which a reader takes only as a list."""
+    return files.reader_paths(row.uri for row in deliveries.select("uri").collect())
 
 
-def _as_deliveries(found: DataFrame, entity: Entity) -> DataFrame:
-    # A filter on values made from file metadata is applied before any file is opened.
-    uri, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    path = _unescape(uri)
+def with_contents(deliveries: DataFrame) -> DataFrame:
+    """Fill the `content` or `body` of files that have to be read whole."""
+    found = deliveries.sparkSession.read.format("binaryFile").load(paths_of(deliveries))
+    read = found.select(F.col("_metadata.file_path").alias("uri"), F.col("content").alias("read"))
+    column = "body" if "body" in deliveries.columns else "content"
+    content = F.col("read").cast(deliveries.schema[column].dataType)
+    return read.join(deliveries, "uri").withColumn(column, content).drop("uri", "read")
 
-    def label(name: str) -> Column:
-        pattern = f".*/{name}=([^/]+)/"
-        return F.when(path.contains(f"/{name}="), _unescape(F.regexp_extract(path, pattern, 1)))
 
-    values = {
-        "load_id": F.coalesce(label("load_id").cast("bigint"), load_id_at(modified, path)),
-        "received_at": F.coalesce(
-            label("received_at").cast("timestamp_ntz"), modified.cast("timestamp_ntz")
-        ),
-        "source_file": F.coalesce(label("source_file"), F.substring_index(path, "/", -1)),
-        "content": F.col("content"),
-        "url": path,
-        "http_status": F.lit(200),
-        "body": F.col("content"),
-    }
-    types = DELIVERY_TYPES[entity.file_format]
-    return found.select(
-        *(values[name].cast(kind).alias(name) for name, kind in types.items()),
-        uri.alias("uri"),
+def _any_case(text: str) -> str:
+    return "".join(f"[{letter.lower()}{letter.upper()}]" for letter in text)
+
+
+def _scan(spark: SparkSession, pattern: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
+
+
+def _entries(scan: DataFrame) -> DataFrame:
+    return scan.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.unix_millis("_metadata.file_modification_time").alias("modified_millis"),
         F.col("_metadata.file_size").alias("bytes"),
     )
+
+
+def _frame(spark: SparkSession, entries: Iterable[files.Entry]) -> DataFrame:
+    listed = [entry._asdict() for entry in entries]
+    return spark.createDataFrame(pa.Table.from_pylist(listed, _ENTRY_SCHEMA))
+
+
+def _empty_files(scan: DataFrame) -> Iterator[files.Entry]:
+    rowless = files.listed_uris(scan).join(_entries(scan), "uri", "left_anti")
+    for path in paths_of(rowless):
+        yield from files.matching(scan.sparkSession, path)
+
+
+def _hidden_names(spark: SparkSession, folder: str) -> Iterator[files.Entry]:
+    level = files.literal(folder)
+    while files.count_matching(spark, level):
+        for entry in files.matching(spark, f"{level}/[_.]*"):
+            if not _WRITER_MARKS.fullmatch(entry.uri.rpartition("/")[2]):
+                yield entry
+        level += "/[!_.]*"
+
+
+def _unescape(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticket_marts.sources import rescue
-from ticket_marts.sources.inbox import read_inbox
+from ticket_marts.sources.load_ids import preview_inbox
 from ticket_marts.tables import CALENDAR, DEPARTMENTS, SURVEYS, TICKETS
 
 
 def lenient_ticket_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting ticket records, with null for malformed times."""
-    return rescue.rescue_tickets(read_inbox(spark, data_dir, TICKETS))
+    return rescue.rescue_tickets(preview_inbox(spark, data_dir, TICKETS))
 
 
 def lenient_survey_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting survey answers that have a usable rating, with null for malformed times."""
-    return rescue.rescue_surveys(read_inbox(spark, data_dir, SURVEYS))
+    return rescue.rescue_surveys(preview_inbox(spark, data_dir, SURVEYS))
 
 
 def lenient_department_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting department lines, with their SLA forced to whole hours."""
-    return rescue.rescue_departments(read_inbox(spark, data_dir, DEPARTMENTS))
+    return rescue.rescue_departments(preview_inbox(spark, data_dir, DEPARTMENTS))
 
 
 def lenient_calendar_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting calendar lines, with null for malformed dates."""
-    return rescue.rescue_calendar(read_inbox(spark, data_dir, CALENDAR))
+    return rescue.rescue_calendar(preview_inbox(spark, data_dir, CALENDAR))

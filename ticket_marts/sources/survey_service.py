@@ -1,72 +1,45 @@
-"""Fetching answers from the survey service into the survey inbox."""
+"""Requesting answers from the survey service."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ticket_marts.sources import http_client
-from ticket_marts.sources.inbox import DELIVERY_TYPES, load_id_at
-from ticket_marts.sources.survey_replies import FIRST_ERROR_STATUS
-from ticket_marts.storage import files
-from ticket_marts.storage.appends import appender
-from ticket_marts.tables import SURVEYS, ddl
+from ticket_marts.tables import SURVEY_REPLIES, ddl
 
 # Executors need not have the library installed.
 cloudpickle.register_pickle_by_value(http_client)
 
-TIMEOUT_SECONDS = 30
 
+@dataclass(frozen=True)
+class SurveyService:
+    """The addresses to ask, and how.
 
-class FetchFailed(RuntimeError):
-    """Some requests timed out or got an HTTP error. All replies were stored all the same."""
-
-
-def requests_for(spark: SparkSession, urls: Sequence[str], at: datetime) -> DataFrame:
-    """One request for each URL, as a delivery of the given time."""
-    listed = spark.createDataFrame([(url,) for url in dict.fromkeys(urls)], "url string")
-    load_id = load_id_at(F.lit(at), F.col("url")).alias("load_id")
-    return listed.select(load_id, F.lit(at).cast("timestamp_ntz").alias("received_at"), "url")
-
-
-def fetch_surveys(
-    requests: DataFrame,
-    data_dir: str,
-    connections: int = 8,
-    timeout: float = TIMEOUT_SECONDS,
-    opener: http_client.Opener | None = None,
-) -> DataFrame:
-    """Request each `url` from the executors, store the replies, and return them as stored.
-
-    Replies are written before anything reads them, because a repeated task might get another
-    answer. A request whose `load_id` is in the inbox already is not sent again. `connections`
-    limits the load on the service.
+    `urls` has a `url` and a `position`; of two replies in one run, that of the later position is
+    the newer. `connections` limits the load on the service.
     """
-    spark = requests.sparkSession
-    inbox = f"{data_dir}/{SURVEYS.inbox}.parquet"
-    schema = ddl(DELIVERY_TYPES[SURVEYS.file_format])
-    files.make_folder(spark, inbox)
-    replies = (
-        requests.select("load_id", "received_at", "url")
-        .join(spark.read.schema(schema).parquet(inbox), "load_id", "left_anti")
-        .repartition(connections, "load_id")
-        .mapInArrow(lambda batches: http_client.request_all(batches, timeout, opener), schema)
-    )
-    appender(replies).parquet(inbox)
-    return spark.read.schema(schema).parquet(inbox).join(requests, "load_id", "left_semi")
-
-
-def has_failed() -> Column:
-    """Whether a request got no reply or an HTTP error."""
-    return F.coalesce(F.col("http_status") >= FIRST_ERROR_STATUS, F.lit(True))
-
 
-def require_success(replies: DataFrame) -> None:
-    """Raise `FetchFailed` if any request failed."""
-    failures, example = replies.where(has_failed()).agg(F.count("*"), F.min("load_id")).first()
-    if failures:
-        raise FetchFailed(f"{failures} survey requests failed, the first as load {example}")
+    urls: DataFrame
+    opener: http_client.Opener | None = None
+    timeout_seconds: float = 30
+    connections: int = 8
+
+    @classmethod
+    def at(cls, spark: SparkSession, urls: Iterable[str], **options) -> SurveyService:
+        """The service at these addresses, in this order."""
+        listed = spark.createDataFrame(list(enumerate(urls)), "position bigint, url string")
+        return cls(listed, **options)
+
+    def request(self, requests: DataFrame) -> DataFrame:
+        """Send the requests from the executors. Each evaluation sends them again, so store it."""
+        send = partial(http_client.request_all, timeout=self.timeout_seconds, opener=self.opener)
+        return (
+            requests.select("load_id", "received_at", "url")
+            .repartition(self.connections, "load_id")
+            .mapInArrow(lambda batches: send(batches), ddl(SURVEY_REPLIES.types))
+        )

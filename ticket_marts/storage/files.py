@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class Entry(NamedTuple):
+    """A file or folder, with the `uri` that Spark's readers report for it."""
+
+    uri: str
+    modified_millis: int
+    bytes: int
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,6 +35,11 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def reader_paths(uris: Iterable[str]) -> list[str]:
+    """The paths under which a reader finds exactly these files."""
+    return [literal(unquote(uri)) for uri in uris]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, hadoop_path = _locate(spark, path)
@@ -37,6 +54,29 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders a path with wildcards stands for."""
+    file_system, hadoop_path = _locate(spark, pattern)
+    return len(file_system.globStatus(hadoop_path) or ())
+
+
+def matching(spark: SparkSession, pattern: str) -> Iterator[Entry]:
+    """The files and folders that a path with wildcards stands for; meant for a few."""
+    file_system, hadoop_path = _locate(spark, pattern)
+    for status in file_system.globStatus(hadoop_path) or ():
+        uri = re.sub(r"^(\w+):///", r"\1:/", status.getPath().toUri().toString())
+        yield Entry(uri, status.getModificationTime(), status.getLen())
+
+
+def listed_uris(scan: DataFrame) -> DataFrame:
+    """The `uri` of each file that Spark has listed for a scan, also of those that give no rows."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    uri = F.regexp_replace("value", r"^(\w+):///", "$1:/")
+    return DataFrame(listed.toDF(), spark).select(uri.alias("uri"))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents where they are absent."""
     file_system, hadoop_path = _locate(spark, folder)
@@ -50,6 +90,8 @@ def make_empty_file(spark: SparkSession, path: str) -> None:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+    """The size of a file, or of all files below a folder; 0 if there is neither."""
     file_system, hadoop_path = _locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        return 0
     return file_system.getContentSummary(hadoop_path).getLength()

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import math
 import re
 from collections.abc import Callable
-from functools import cached_property
+from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ticket_marts.session import shuffle_partitions
 from ticket_marts.sources.history import history_path, read_history
 from ticket_marts.storage import files
 from ticket_marts.storage.appends import appender
+from ticket_marts.storage.merged import MergedFiles
 from ticket_marts.storage.scratch import new_folder
 from ticket_marts.tables import ENTITIES, TICKETS, Entity, Table, ddl
 
@@ -23,7 +26,8 @@ log = logging.getLogger(__name__)
 LAYERS = ("raw", "staging", "mart", "meta")
 BASE_TABLES = (*(entity.raw for entity in ENTITIES), *(entity.clean for entity in ENTITIES))
 _BUCKET_NOTE = "_buckets-"
-_LEAST_BUCKET_BYTES = 2**21
+_CLOCK_NOTE = "_as_of-"
+_RAW_BYTES_PER_BUCKET = 2**29
 
 
 class Warehouse:
@@ -34,8 +38,9 @@ class Warehouse:
     empty catalog finds the data again.
 
     The ticket tables are bucketed, so the one shuffle that picks each ticket's latest version
-    also serves the survey join and the uniqueness checks. A new warehouse gets as many `buckets`
-    as the session has shuffle partitions, unless told otherwise; 0 means none.
+    also serves the survey join and the uniqueness checks. Each rebuild chooses their number
+    anew: `buckets` if given, or else enough for the raw tickets and for the session's shuffle
+    partitions. It is noted beside the data, as is the time at which the tickets were aged.
 
     `archive` is a folder of earlier raw history. It counts as part of the raw layer, but is
     read where it lies and never written to. `on_write` is told of each finished write.
@@ -56,24 +61,18 @@ class Warehouse:
         if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
             raise ValueError(f"not a usable warehouse name: {self.name!r}")
         self._is_named = name is not None
-        self._buckets_if_new = buckets
+        self._buckets = buckets
         self._archive = archive
         self._on_write = on_write
         self._known_layers: set[str] = set()
-        self._known_tables: set[str] = set()
+        self._declared_buckets: dict[str, int] = {}
 
     @classmethod
     def trial(
         cls, spark: SparkSession, data_dir: str, on_write: Callable[[Table], None] | None = None
     ) -> Warehouse:
-        """A new warehouse in the shared scratch folder, on top of the history in `data_dir`.
-
-        It will not grow, so it does without buckets if they would only make tiny files.
-        """
-        size = files.size_in_bytes(spark, history_path(data_dir, TICKETS))
-        buckets = None if size >= _LEAST_BUCKET_BYTES * shuffle_partitions(spark) else 0
-        location = new_folder(spark, "warehouse")
-        return cls(spark, location, buckets=buckets, archive=data_dir, on_write=on_write)
+        """A new warehouse in the shared scratch folder, on top of the history in `data_dir`."""
+        return cls(spark, new_folder(spark, "warehouse"), archive=data_dir, on_write=on_write)
 
     def create(self) -> None:
         """Create the layers and the raw and staging tables where absent; change nothing else."""
@@ -89,9 +88,20 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """The table as it is stored now."""
         identifier = self._identifier(table)
+        if table.layer == "raw" and (merged := self.merged_files(table)).folders:
+            return merged.read()
         self.spark.catalog.refreshTable(identifier)
         return self.spark.table(identifier)
 
+    def merged_files(self, table: Table) -> MergedFiles:
+        """The files of a raw table, after any merges of its small ones."""
+        return MergedFiles(self.spark, self.folder(table), table.types)
+
+    def as_of(self, table: Table) -> datetime | None:
+        """The time for which a derived table was last built."""
+        noted = self._note(table, _CLOCK_NOTE)
+        return datetime.fromisoformat(noted) if noted else None
+
     def history(self, entity: Entity) -> DataFrame:
         """All raw rows of an entity, archived ones included."""
         rows = self.read(entity.raw)
@@ -107,16 +117,27 @@ class Warehouse:
         self.spark.catalog.refreshTable(identifier)
         self._announce("appended to", table)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, as_of: datetime | None = None) -> None:
         """Swap all of a derived table's rows. If this stops midway, run it again."""
         if table.layer == "raw":
             raise ValueError("raw tables are append-only")
-        if table.bucketed_by and self._buckets:
-            # Gives one file per bucket. Spark skips it where the rows are already divided so.
-            rows = rows.repartition(self._buckets, table.bucketed_by)
-        rows.select(*table.columns).write.insertInto(self._identifier(table), overwrite=True)
+        if table.bucketed_by:
+            self._replace_buckets(table, rows)
+        else:
+            rows.select(*table.columns).write.insertInto(self._identifier(table), overwrite=True)
+        if as_of:
+            self._add_note(table, f"{_CLOCK_NOTE}{as_of:%Y%m%dT%H%M%S.%f}")
         self._announce("replaced", table)
 
+    def declare_merged(self, table: Table) -> None:
+        """Let a raw table's name in SQL stand for a view of its merged and its newer files."""
+        identifier, catalog = f"{self._database(table.layer)}.{table.name}", self.spark.catalog
+        self._declare(f"{identifier}_appended", table, buckets=0)
+        if catalog.tableExists(identifier) and catalog.getTable(identifier).tableType != "VIEW":
+            self.spark.sql(f"DROP TABLE {identifier}")
+        rows = self.merged_files(table).as_sql(f"{identifier}_appended")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {identifier} AS {rows}")
+
     def create_view(self, entity: Entity) -> None:
         """Show an entity's staging table in the mart layer."""
         source = self._identifier(entity.clean)
@@ -128,16 +149,33 @@ class Warehouse:
             self.create_view(entity)
         return self.spark.table(self._view(entity))
 
-    @cached_property
-    def _buckets(self) -> int:
-        """The number of buckets, noted beside the data so that later sessions agree on it."""
-        for name in files.names_in(self.spark, self.location):
-            if name.startswith(_BUCKET_NOTE):
-                return int(name.removeprefix(_BUCKET_NOTE))
-        wanted = self._buckets_if_new
-        count = shuffle_partitions(self.spark) if wanted is None else wanted
-        files.make_empty_file(self.spark, f"{self.location}/{_BUCKET_NOTE}{count}")
-        return count
+    def _replace_buckets(self, table: Table, rows: DataFrame) -> None:
+        """The table is declared after its files are written, so the two never disagree."""
+        identifier, count = f"{self._database(table.layer)}.{table.name}", self._bucket_count()
+        # One file per bucket. Spark skips the shuffle where the rows are already divided so.
+        typed = rows.to(StructType.fromDDL(ddl(table.types)))
+        divided = typed.repartition(count, table.bucketed_by)
+        writer = divided.write.bucketBy(count, table.bucketed_by)
+        writer.saveAsTable(identifier, "parquet", "overwrite", path=self.folder(table))
+        self._add_note(table, f"{_BUCKET_NOTE}{count}")
+        self._declared_buckets[identifier] = count
+
+    def _bucket_count(self) -> int:
+        if self._buckets:
+            return self._buckets
+        size = files.size_in_bytes(self.spark, self.folder(TICKETS.raw))
+        size += files.size_in_bytes(self.spark, self.merged_files(TICKETS.raw).home)
+        if self._archive:
+            size += files.size_in_bytes(self.spark, history_path(self._archive, TICKETS))
+        return max(shuffle_partitions(self.spark), math.ceil(size / _RAW_BYTES_PER_BUCKET))
+
+    def _add_note(self, table: Table, note: str) -> None:
+        """Notes are empty files among a table's own, and go when those are replaced."""
+        files.make_empty_file(self.spark, f"{self.folder(table)}/{note}")
+
+    def _note(self, table: Table, kind: str) -> str | None:
+        notes = files.matching(self.spark, f"{files.literal(self.folder(table))}/{kind}*")
+        return next((note.uri.rpartition(kind)[2] for note in notes), None)
 
     def _announce(self, action: str, table: Table) -> None:
         log.info("%s %s", action, self._identifier(table))
@@ -164,20 +202,34 @@ class Warehouse:
             raise ValueError(f"the database {database} belongs to {listed}, not to {folder}")
 
     def _identifier(self, table: Table) -> str:
+        """The table's name in the catalog, where it is declared as its files are laid out now."""
         identifier = f"{self._database(table.layer)}.{table.name}"
-        if identifier not in self._known_tables:
-            folder = self.folder(table)
-            files.make_folder(self.spark, folder)
-            buckets = ""
-            if table.bucketed_by and self._buckets:
-                buckets = f"CLUSTERED BY ({table.bucketed_by}) INTO {self._buckets} BUCKETS"
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {identifier} ({ddl(table.types)}) "
-                f"USING parquet {buckets} LOCATION {_quoted(folder)}"
-            )
-            self._known_tables.add(identifier)
+        buckets = int(table.bucketed_by and self._note(table, _BUCKET_NOTE) or 0)
+        if self._declared_buckets.get(identifier) != buckets:
+            if table.bucketed_by and self._buckets_in_catalog(identifier) not in (None, buckets):
+                self.spark.sql(f"DROP TABLE {identifier}")
+            if table.layer == "raw" and self.merged_files(table).folders:
+                self.declare_merged(table)
+            else:
+                self._declare(identifier, table, buckets)
+            self._declared_buckets[identifier] = buckets
         return identifier
 
+    def _buckets_in_catalog(self, identifier: str) -> int | None:
+        if not self.spark.catalog.tableExists(identifier):
+            return None
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {identifier}").collect()
+        return next((int(row.data_type) for row in details if row.col_name == "Num Buckets"), 0)
+
+    def _declare(self, identifier: str, table: Table, buckets: int) -> None:
+        folder = self.folder(table)
+        files.make_folder(self.spark, folder)
+        layout = f"CLUSTERED BY ({table.bucketed_by}) INTO {buckets} BUCKETS" if buckets else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {identifier} ({ddl(table.types)}) "
+            f"USING parquet {layout} LOCATION {_quoted(folder)}"
+        )
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -13,7 +13,9 @@ from ticket_marts.models.daily import FLOW_COUNTS, calendar_days, flow_events, o
 from ticket_marts.models.facts import with_dates
 from ticket_marts.models.staging import valid_answers
 from ticket_marts.operators.joins import having_key, union_all
+from ticket_marts.operators.key_sets import KeySet
 from ticket_marts.operators.versions import newer_than
+from ticket_marts.storage.scratch import materialize
 from ticket_marts.streaming.live_table import LiveTable
 from ticket_marts.tables import ARRIVAL, SUPPORT_DAILY, SURVEYS, TICKETS, ColumnTypes, Entity, pick
 
@@ -21,8 +23,8 @@ from ticket_marts.tables import ARRIVAL, SUPPORT_DAILY, SURVEYS, TICKETS, Column
 class _DailySums(LiveTable):
     """Sums per date over the latest version of each key.
 
-    The versions are stored with just the `tracked` columns. A batch adds the amounts of its
-    winning versions and subtracts those of the versions they replace.
+    The versions are stored with just the `tracked` columns. A batch looks up its own keys there,
+    adds the amounts of its winning versions and subtracts those of the versions they replace.
     """
 
     entity: Entity
@@ -51,7 +53,8 @@ class _DailySums(LiveTable):
         return stream.select(*self._kept)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        key, stored = self.entity.key, self._versions.read(number)
+        key = self.entity.key
+        stored = materialize(self._versions.matching(KeySet(batch, key), number), "rivals")
         winners = self._versions.upsert(newer_than(batch, stored, key), number)
 
         def signed(versions: DataFrame, sign: int) -> DataFrame:

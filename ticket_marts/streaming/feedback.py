@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ticket_marts.functions.clock import in_hours
 from ticket_marts.models.staging import valid_answers
-from ticket_marts.operators.joins import having_key, lookup
+from ticket_marts.operators.joins import lookup
+from ticket_marts.operators.key_sets import KeySet
 from ticket_marts.operators.versions import latest, newer_than
+from ticket_marts.storage.scratch import materialize
 from ticket_marts.streaming.live_table import LiveTable
 from ticket_marts.tables import ARRIVAL, SURVEYS, TICKETS, pick
 
@@ -41,14 +43,15 @@ class TicketFeedback(LiveTable):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         ticket_rows, survey_rows = batch.where(~F.col("is_survey")), batch.where("is_survey")
-        changed_tickets = self._tickets.upsert(
-            newer_than(ticket_rows, self._tickets.read(number), TICKETS.key), number
-        )
-        stored = self._answers.read(number).select(*SURVEYS.columns, *ARRIVAL)
-        arrived = newer_than(survey_rows.select(*stored.columns), stored, SURVEYS.key)
-        affected = having_key(stored, changed_tickets, TICKETS.key).unionByName(arrived)
-        named = having_key(self._tickets.read(), batch, TICKETS.key)
-        tickets = named.drop(*ARRIVAL).withColumn("matched", F.lit(True))
+        named = materialize(self._tickets.matching(KeySet(batch, TICKETS.key), number), "named")
+        changed = self._tickets.upsert(newer_than(ticket_rows, named, TICKETS.key), number)
+        current = latest(named.unionByName(changed), TICKETS.key)
+        tickets = current.drop(*ARRIVAL).withColumn("matched", F.lit(True))
+
+        rivals = self._answers.matching(KeySet(survey_rows, SURVEYS.key), number)
+        arrived = newer_than(survey_rows.select(*SURVEYS.columns, *ARRIVAL), rivals, SURVEYS.key)
+        waiting = KeySet(changed, TICKETS.key).within(self._answers.read(number))
+        affected = waiting.select(*arrived.columns).unionByName(arrived)
         self._answers.upsert(lookup(latest(affected, SURVEYS.key), tickets, TICKETS.key), number)
 
     def read(self) -> DataFrame:

@@ -2,34 +2,38 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 
 from ticket_marts.plans.ingest import ingest
-from ticket_marts.sources.inbox import read_files
+from ticket_marts.sources.inbox import as_deliveries, overlooked_files, watch_folder
 from ticket_marts.storage.warehouse import Warehouse
 from ticket_marts.streaming.live_table import LiveTable
 from ticket_marts.tables import Entity
 
 
 class LiveIngest(LiveTable):
-    """A raw table fed with the files that `sources.inbox.watch_folder` reports.
+    """A raw table fed with the files that land in or below a folder.
 
     Each batch is an ordinary load, which is safe to repeat, and refused files go to the same
-    ledger. Files must land whole and under new names. Run either this or the nightly load for
-    an entity, not both at once.
+    ledger. The stream shows neither empty files nor hidden names, so each batch looks for those
+    too. Files must land whole and under new names. Run either this or the nightly load for an
+    entity, not both at once.
     """
 
-    def __init__(self, warehouse: Warehouse, entity: Entity):
+    def __init__(
+        self, warehouse: Warehouse, entity: Entity, landing: str, suffix: str | None = None
+    ):
         super().__init__(warehouse.spark, f"{warehouse.location}/live/ingest_{entity.name}")
-        self._warehouse = warehouse
-        self._entity = entity
+        self._warehouse, self._entity = warehouse, entity
+        self._landing, self._suffix = landing, suffix
+
+    def arrivals(self, files_per_batch: int = 10_000) -> DataFrame:
+        """The stream to start the job with."""
+        return watch_folder(self.spark, self._landing, files_per_batch)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        # A batch has one row per file, and the stream limits their number.
-        if paths := [unquote(row.uri) for row in batch.collect()]:
-            ingest(self._warehouse, self._entity, read_files(self.spark, paths, self._entity))
+        landed = batch.union(overlooked_files(self.spark, self._landing))
+        ingest(self._warehouse, self._entity, as_deliveries(landed, self._entity, self._suffix))
 
     def read(self) -> DataFrame:
         return self._warehouse.read(self._entity.raw)

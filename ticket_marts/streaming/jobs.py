@@ -31,8 +31,8 @@ def live_table(warehouse: Warehouse, name: str) -> tuple[LiveTable, DataFrame]:
     """
     spark, folder, raw = warehouse.spark, f"{warehouse.location}/live/{name}", warehouse.history
     warehouse.create()
-    tickets = raw_stream(spark, warehouse.folder(TICKETS.raw), TICKETS)
-    surveys = raw_stream(spark, warehouse.folder(SURVEYS.raw), SURVEYS)
+    tickets = raw_stream(spark, warehouse.merged_files(TICKETS.raw).pattern, TICKETS)
+    surveys = raw_stream(spark, warehouse.merged_files(SURVEYS.raw).pattern, SURVEYS)
     match name:
         case "current_tickets":
             return CurrentTickets(spark, folder), tickets

@@ -59,5 +59,5 @@ class LiveTable(ABC):
         """Process all that has arrived, then stop."""
         self.start(stream).awaitTermination()
 
-    def _table(self, name: str, types: ColumnTypes, *keys: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", types, keys)
+    def _table(self, name: str, types: ColumnTypes, *keys: str, **layout) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", types, keys, **layout)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ticket_marts.functions.nulls import present
 from ticket_marts.functions.rules import due_at, is_overdue, is_resolved_late
 from ticket_marts.models.staging import with_clean_labels, with_sla_target
+from ticket_marts.operators.key_sets import KeySet
 from ticket_marts.operators.versions import latest, newer_than
+from ticket_marts.plans.sla_review import SlaReview
 from ticket_marts.streaming.live_table import LiveTable
 from ticket_marts.tables import ARRIVAL, TICKETS, pick
 
@@ -40,9 +42,9 @@ class CurrentTickets(LiveTable):
 class SlaAlerts(LiveTable):
     """The tickets that are `overdue` or were `resolved_late`, from the stream of raw ticket rows.
 
-    The clock is the start of the latest ingestion day seen so far. Every batch checks the stored
-    tickets against it and against the cleaned departments, which `departments` reads anew, and
-    writes those whose deadline or alert changed.
+    The clock is the start of the latest ingestion day seen so far. The tickets that can still fall
+    due are stored apart. Besides its own tickets, a batch reads those of them whose deadline the
+    clock has passed, and the tickets of departments for which `departments` gives a new target.
     """
 
     _SHOWN = ("ticket_id", "department_id", "agent_id")
@@ -53,7 +55,11 @@ class SlaAlerts(LiveTable):
         super().__init__(spark, folder)
         self._departments = departments
         self._clock = self._table("clock", {"now": "timestamp_ntz"})
-        self._alerts = self._table("alerts", self._WATCHED | self._ALERT, TICKETS.key)
+        can_fall_due = present("due_at") & F.isnull("resolved_at") & F.isnull("alert")
+        self._alerts = self._table(
+            "alerts", self._WATCHED | self._ALERT, TICKETS.key, apart=can_fall_due
+        )
+        self._review = SlaReview(spark, f"{folder}/targets", self._alerts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self._WATCHED, "ingestion_ts")
@@ -62,12 +68,15 @@ class SlaAlerts(LiveTable):
         days = batch.select(F.col("ingestion_ts").cast("date").cast("timestamp_ntz").alias("now"))
         times = days.unionByName(self._clock.read(number))
         clock = self._clock.replace(times.agg(F.max("now").alias("now")), number)
+        departments = self._departments()
 
-        stored = self._alerts.read(number)
         versions = batch.where(present(TICKETS.key)).select(*self._WATCHED)
-        arrived = self._with_alert(newer_than(versions, stored, TICKETS.key), clock)
+        rivals = self._alerts.matching(KeySet(versions, TICKETS.key), number)
+        arrived = self._with_alert(newer_than(versions, rivals, TICKETS.key), departments, clock)
+        due = self._alerts.read_apart(number).where(F.col("due_at") < clock.scalar())
+        doubtful = self._review.tickets_to_judge(departments, due, number)
         alert = F.struct(*self._ALERT)
-        checked = self._with_alert(stored.withColumn("_stored", alert), clock)
+        checked = self._with_alert(doubtful.withColumn("_stored", alert), departments, clock)
         overtaken = checked.where(alert != F.col("_stored")).drop("_stored")
         self._alerts.upsert(latest(arrived.unionByName(overtaken), TICKETS.key), number)
 
@@ -75,13 +84,14 @@ class SlaAlerts(LiveTable):
         standing = self._alerts.read().where(present("alert"))
         return standing.select(*self._SHOWN, *self._ALERT)
 
-    def _with_alert(self, tickets: DataFrame, clock: DataFrame) -> DataFrame:
+    @staticmethod
+    def _with_alert(tickets: DataFrame, departments: DataFrame, clock: DataFrame) -> DataFrame:
         target = F.col("sla_target_hours")
         alert = F.when(is_resolved_late(target), "resolved_late").when(
             is_overdue(target, clock.scalar()), "overdue"
         )
         return (
-            with_sla_target(tickets, self._departments())
+            with_sla_target(tickets, departments)
             .withColumns({"due_at": due_at(target), "alert": alert})
             .drop(target)
         )

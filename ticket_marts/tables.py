@@ -88,6 +88,12 @@ class Entity:
         """The record of which deliveries were loaded or refused."""
         return Table("meta", f"{self.name}_deliveries", VERDICT)
 
+    @property
+    def register(self) -> Table:
+        """The load id that each file or request was given, and what was wrong with its label."""
+        types = {"identity": "string", "load_id": "bigint", "fault": "string"}
+        return Table("meta", f"{self.name}_load_ids", types)
+
     @property
     def view(self) -> str:
         """The name under which the mart layer shows the staging table."""
@@ -227,14 +233,29 @@ SCHEMA_TEST_REPORT = Table(
 )
 RUN_LOG = Table(
     "meta",
-    "runs",
+    "run_log",
     {
-        "as_of": "timestamp_ntz",
-        "started_at": "timestamp",
-        "finished_at": "timestamp",
+        "entry_id": "bigint",
+        "run_id": "bigint",
+        "pipeline_name": "string",
         "status": "string",
+        "started_at": "timestamp_ntz",
+        "finished_at": "timestamp_ntz",
         "message": "string",
     },
 )
+SURVEY_REPLIES = Table(
+    "meta",
+    "survey_replies",
+    {
+        "load_id": "bigint",
+        "received_at": "timestamp_ntz",
+        "url": "string",
+        "http_status": "int",
+        "body": "string",
+        "fault": "string",
+    },
+)
 
 HOLIDAYS = {"holiday_date": "date", "holiday_name": "string"}
+RESPONSE_TARGETS = {"department_id": "string", "response_target_minutes": "int", **ARRIVAL}
