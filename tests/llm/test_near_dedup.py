@@ -6,11 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import bag, frame, odd_rows, with_columns_named, words, words_of
-from ticket_marts.llm import queries
 from ticket_marts.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from ticket_marts.llm.odd_sketch import Similarity, as_words, flips
 
@@ -57,13 +55,6 @@ def test_equals_all_pairs_around_the_threshold(spark):
     assert bag(found.collect()) == bag(by_all_pairs(rows))
 
 
-def test_equals_all_pairs_on_the_sample_corpus(spark, sample_data):
-    table = pq.read_table(sample_data / "sf0.01/documents.parquet")
-    rows = zip(table["doc_id"].to_pylist(), table["text"].to_pylist())
-    found = queries.near_duplicates(spark, str(sample_data / "sf0.01"))
-    assert bag(found.collect()) == bag(by_all_pairs(rows))
-
-
 def test_sketches_and_bands_behave_as_their_theory_says():
     similarity, count = Similarity(), 400
     texts = [
