@@ -50,7 +50,7 @@ class TicketFeedback(LiveTable):
 
         rivals = self._answers.matching(KeySet(survey_rows, SURVEYS.key), number)
         arrived = newer_than(survey_rows.select(*SURVEYS.columns, *ARRIVAL), rivals, SURVEYS.key)
-        waiting = KeySet(changed, TICKETS.key).within(self._answers.read(number))
+        waiting = self._answers.having(KeySet(changed, TICKETS.key), number)
         affected = waiting.select(*arrived.columns).unionByName(arrived)
         self._answers.upsert(lookup(latest(affected, SURVEYS.key), tickets, TICKETS.key), number)
 
