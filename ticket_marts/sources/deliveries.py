@@ -15,6 +15,7 @@ from ticket_marts.operators.joins import lookup, union_all
 from ticket_marts.sources.csv_files import read_csv
 from ticket_marts.sources.inbox import with_contents
 from ticket_marts.sources.layout import DELIVERY_STAMP
+from ticket_marts.sources.load_ids import with_provisional_ids
 from ticket_marts.sources.survey_replies import SOURCE_NAME, read_replies
 from ticket_marts.sources.workbooks import read_workbooks
 from ticket_marts.storage.scratch import materialize
@@ -44,7 +45,7 @@ def read_records(
     lenient = lenient or {}
     strict = {name: PARSERS[kind] for name, kind in entity.types.items() if kind in PARSERS}
     parsers = {**strict, **lenient}
-    texts = _text_records(deliveries, entity)
+    texts = _text_records(with_provisional_ids(deliveries), entity)
     parsed = texts.select(
         "*", *(parse(F.col(name)).alias(f"_{name}") for name, parse in parsers.items())
     )

@@ -5,15 +5,13 @@ Ids are counted, never hashed, so no two deliveries can be taken for each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticket_marts.functions.nulls import present
 from ticket_marts.operators.joins import flag_orphans, lookup
 from ticket_marts.operators.sequences import numbered
-from ticket_marts.sources.inbox import read_inbox
 from ticket_marts.storage.scratch import materialize
-from ticket_marts.tables import Entity
 
 # Counted ids start here, far above the labels that senders choose.
 FIRST_COUNTED_ID = 2**62
@@ -52,9 +50,8 @@ def with_load_ids(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
     return materialize(named, "load-ids").unionByName(others).drop("identity")
 
 
-def preview_inbox(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    """The deliveries of a data folder, with the load ids that an empty warehouse would give."""
-    deliveries = read_inbox(spark, data_dir, entity)
+def with_provisional_ids(deliveries: DataFrame) -> DataFrame:
+    """For a reading that stores nothing: the load ids that an empty warehouse would give."""
     if "identity" not in deliveries.columns:
         return deliveries
     in_tables = deliveries.where(F.isnull("identity")).select("load_id")
