@@ -22,6 +22,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from ticket_marts.llm import queries
+from ticket_marts.llm.columns import bounded_sample, sample_of_labels
 from ticket_marts.llm.crf import ChainCrf
 from ticket_marts.llm.quality_classifier import fit_line_model, score_quality
 from ticket_marts.llm.quality_rules import NgramRatio, fit_to_labels, judge_quality
@@ -97,6 +98,11 @@ def test_the_ratio_rejects_unlabelled_junk_and_keeps_unlabelled_prose(spark, row
     assert all(row.kept == (row.doc_id % 5 > 0) for row in judged)
 
 
+def test_thinning_out_labels_leaves_the_same_sample(spark):
+    labels = spark.range(20_000).toDF("doc_id")
+    assert sample_of_labels(labels, 50).collect() == bounded_sample(labels, 50, "doc_id").collect()
+
+
 def test_marginals_equal_the_sum_over_all_labellings():
     features, lengths = np.random.default_rng(6).normal(size=(11, 3)), np.array([4, 0, 1, 6])
     model = ChainCrf(np.array([1.0, -2.0, 0.5]), 0.7)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Rows of a few numbers each: some tens of megabytes as a hash table.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def text_or_empty() -> Column:
@@ -79,3 +79,12 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
 def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
     """At most `limit` rows, picked by a hash of their keys, whatever their order in storage."""
     return rows.orderBy(F.xxhash64(*keys), *keys).limit(limit)
+
+
+def sample_of_labels(labels: DataFrame, limit: int) -> DataFrame:
+    """The `bounded_sample` by `doc_id`. Only about twice the limit gets as far as the sort."""
+    labels = labels.where(F.isnotnull("doc_id"))
+    share = (2 * limit + 100) / max(labels.count(), 1)
+    if share < 1:
+        labels = labels.where(F.xxhash64("doc_id") < int(share * 2**64) - 2**63)
+    return bounded_sample(labels, limit, "doc_id")

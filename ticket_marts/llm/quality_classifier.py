@@ -23,7 +23,7 @@ from ticket_marts.llm.blocks import (
     offsets_of,
     row_blocks,
 )
-from ticket_marts.llm.columns import bounded_sample, text_or_empty, with_fields
+from ticket_marts.llm.columns import bounded_sample, sample_of_labels, text_or_empty, with_fields
 from ticket_marts.llm.crf import ChainCrf
 from ticket_marts.llm.line_features import FEATURES, describe_lines, with_neighbours
 
@@ -39,7 +39,7 @@ def fit_line_model(documents: DataFrame, labels: DataFrame, max_chains: int = 10
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     labelled = documents.select("doc_id", text_or_empty().alias("text")).join(
-        F.broadcast(bounded_sample(known, max_chains, "doc_id")), "doc_id"
+        F.broadcast(sample_of_labels(known, max_chains)), "doc_id"
     )
     chains = in_small_batches(labelled).select(
         F.xxhash64("doc_id").alias("document"), (F.col("quality") == 1).alias("good"), "text"

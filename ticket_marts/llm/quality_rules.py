@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from ticket_marts.llm.columns import (
     WORD,
-    bounded_sample,
     constant_array,
     indices,
     let,
+    sample_of_labels,
     text_or_empty,
     with_fields,
 )
@@ -100,7 +100,7 @@ def fit_to_labels(
     If more than `max_trusted` are labelled so, the target is a sample of that many. This bounds the
     ids that are broadcast.
     """
-    good = bounded_sample(labels.where(F.col("quality") == 1), max_trusted, "doc_id")
+    good = sample_of_labels(labels.where(F.col("quality") == 1), max_trusted)
     trusted = good.select("doc_id", F.lit(True).alias("trusted")).distinct()
     marked = documents.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
     return NgramRatio.fit(marked, F.col("trusted"))
