@@ -14,6 +14,7 @@ from ticket_marts.plans import incremental
 from ticket_marts.plans.export import export_months, read_export
 from ticket_marts.plans.incremental import CleanTicketTable, IncrementalMarts
 from ticket_marts.storage.versioned import VersionedTable, superseded_folders
+from ticket_marts.storage.warehouse import Warehouse
 from ticket_marts.tables import CALENDAR, DEPARTMENTS, FACT_TICKETS, SURVEYS, TICKETS
 
 PAIR = {"key": "string", "value": "int"}
@@ -114,6 +115,22 @@ def test_a_refresh_reaches_tickets_without_a_new_row(spark, tmp_path, monkeypatc
     assert marts.applied_loads().count() == 8
 
 
+def test_a_refresh_from_a_warehouse_opens_only_new_raw_files(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    marts = IncrementalMarts(spark, str(tmp_path / "marts"))
+    only_tickets = {**dict.fromkeys(SECOND_LOAD, ()), TICKETS: SECOND_LOAD[TICKETS]}
+    whole = helpdesk(spark, 6, load1=FIRST_LOAD, load2=only_tickets)
+    for entity, rows in FIRST_LOAD.items():
+        warehouse.append(entity.raw, raw_frame(spark, entity, rows).coalesce(1))
+    marts.refresh_from(warehouse, datetime(2024, 1, 2))
+    # Damaged on purpose: opening these files again would fail.
+    for file in tmp_path.glob("warehouse/raw/*/*.parquet"):
+        file.write_bytes(bytes(file.stat().st_size))
+    warehouse.append(TICKETS.raw, raw_frame(spark, TICKETS, SECOND_LOAD[TICKETS], load_id=2))
+    marts.refresh_from(warehouse, whole.as_of)
+    assert_same_rows(marts.fact(), whole.fact)
+
+
 def test_an_export_replaces_only_its_months_and_empties_those_without_tickets(spark, tmp_path):
     def export(dates, months=None):
         rows = [{"ticket_id": ticket, "created_date": day} for ticket, day in dates.items()]

@@ -64,8 +64,11 @@ def run_daily(
         publish_marts(warehouse)
         try:
             verify_marts(warehouse)
-        finally:
-            report.require_all_replies()
+        except SchemaTestsFailed:
+            with failures_logged():
+                report.require_all_replies()
+            raise
+        report.require_all_replies()
     return report
 
 

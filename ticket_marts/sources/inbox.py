@@ -171,7 +171,9 @@ def _hidden_names(spark: SparkSession, folder: str) -> Iterator[files.Entry]:
     level = files.literal(folder)
     while files.count_matching(spark, level):
         for entry in files.matching(spark, f"{level}/[_.]*"):
-            if not _WRITER_MARKS.fullmatch(entry.uri.rpartition("/")[2]):
+            name = entry.uri.rpartition("/")[2]
+            spark_lists_it = name.startswith("_") and "=" in name
+            if not spark_lists_it and not _WRITER_MARKS.fullmatch(name):
                 yield entry
         level += "/[!_.]*"
 
