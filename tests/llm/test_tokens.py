@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import bag, frame, odd_rows, prose, with_columns_named
 from tests.support.frames import settings as spark_settings
-from ticket_marts.llm import bpe, queries, varbyte
+from ticket_marts.llm import bpe, pieces, queries, varbyte
 from ticket_marts.llm.pieces import SPLIT_PATTERN, PiecewiseEncoder, tokenizer_file
 from ticket_marts.llm.token_files import CorpusTokenizer, read_token_files, write_token_files
 
@@ -75,6 +75,15 @@ def test_a_very_long_pre_token(encoder, library_encode):
     assert ids.to_pylist() == list(map(library_encode, texts))
 
 
+def test_a_full_memory_is_halved_and_changes_no_ids(ranks, library_encode, monkeypatch):
+    monkeypatch.setattr(pieces, "_MEMO_BYTES", 20_000)
+    chance, memo = random.Random(0), pieces.new_memo()
+    encode = PiecewiseEncoder(bpe.TwoTierEncoder(ranks).encode_all, memo)
+    for text in (prose(chance) for _ in range(20)):
+        assert encode(pa.array([text], pa.large_string())).to_pylist() == [library_encode(text)]
+        assert 0 < memo.size < 35_000
+
+
 def test_odd_rows_are_encoded_and_decoded(spark, ranks, library_encode):
     documents = with_columns_named(frame(spark, odd_rows()), "token_ids", "decoded")
     result = bpe.decode_documents(bpe.encode_documents(documents, ranks), ranks)

@@ -11,6 +11,7 @@ import os
 import string
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WHITE_SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 _LETTERS = string.ascii_letters.encode()
 
-_MEMO_BYTES = 96 << 20
+_MEMO_BYTES = 160 << 20
 _MEMO_ENTRY_OVERHEAD = 120
 
 
@@ -62,16 +63,28 @@ def sure_splits(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def new_memo() -> SimpleNamespace:
+    """An empty memory for a `PiecewiseEncoder`.
+
+    As the value of a broadcast it is one copy in each Python worker, which outlasts single tasks.
+    """
+    return SimpleNamespace(ids={}, size=0)
+
+
 class PiecewiseEncoder:
     """Maps a block of texts to lists of ids, given a function that encodes short texts.
 
-    It remembers the ids of the pieces that it has met, and starts afresh when they fill its memory.
+    It remembers the ids of the pieces that it has met. When its memory is full it forgets the later
+    half, since frequent pieces are met early.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(
+        self,
+        encode_pieces: Callable[[list[str]], Iterable[Sequence[int]]],
+        memo: SimpleNamespace | None = None,
+    ):
         self._encode_pieces = encode_pieces
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = memo or new_memo()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = raw_bytes(texts)
@@ -84,12 +97,14 @@ class PiecewiseEncoder:
         return as_lists(ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)], ids.values)
 
     def _ids_of(self, pieces: list[bytes]) -> pa.ListArray:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        packed = list(map(self._memo.get, pieces))
+        memo = self._memo
+        if memo.size > _MEMO_BYTES:
+            while memo.size > _MEMO_BYTES // 2:
+                memo.size -= sum(map(len, memo.ids.popitem())) + _MEMO_ENTRY_OVERHEAD
+        packed = list(map(memo.ids.get, pieces))
         new = [at for at, ids in enumerate(packed) if ids is None]
         for at, ids in zip(new, self._encode_pieces([pieces[at].decode() for at in new])):
-            packed[at] = self._memo[pieces[at]] = array("i", ids).tobytes()
-            self._memo_bytes += len(pieces[at]) + len(packed[at]) + _MEMO_ENTRY_OVERHEAD
+            packed[at] = memo.ids[pieces[at]] = array("i", ids).tobytes()
+            memo.size += len(pieces[at]) + len(packed[at]) + _MEMO_ENTRY_OVERHEAD
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         return as_lists(offsets_of(lengths), np.frombuffer(b"".join(packed), np.int32))

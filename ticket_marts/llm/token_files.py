@@ -22,6 +22,7 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from types import SimpleNamespace
 from urllib.parse import quote
 
 import numpy as np
@@ -34,9 +35,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from ticket_marts.llm.blocks import as_binary, as_lists, offsets_of, raw_bytes, row_blocks
+from ticket_marts.llm.blocks import (
+    as_binary,
+    as_lists,
+    in_small_batches,
+    offsets_of,
+    raw_bytes,
+    row_blocks,
+)
 from ticket_marts.llm.columns import text_or_empty
-from ticket_marts.llm.pieces import PiecewiseEncoder
+from ticket_marts.llm.pieces import PiecewiseEncoder, new_memo
 from ticket_marts.llm.varbyte import control_size, pack, unpack
 from ticket_marts.storage.files import absolute
 from ticket_marts.storage.scratch import materialize
@@ -65,7 +73,9 @@ class CorpusTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(
+        self, batches: Iterable[pa.RecordBatch], memo: SimpleNamespace
+    ) -> Iterator[pa.RecordBatch]:
         """From `doc_id` and `text` to `doc_id` and `ids`, the bytes of an array of `id_type`."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
         tokenizer = self._load()
@@ -79,7 +89,8 @@ class CorpusTokenizer:
         def encode_whole(texts: pa.Array) -> pa.ListArray:
             return pa.array(encode_texts(texts.to_pylist()), pa.list_(pa.int32()))
 
-        encode = PiecewiseEncoder(encode_texts) if _splits_plainly(tokenizer) else encode_whole
+        in_pieces = PiecewiseEncoder(encode_texts, memo)
+        encode = in_pieces if _splits_plainly(tokenizer) else encode_whole
         for batch in batches:
             for block in row_blocks(batch, "text"):
                 lists = encode(block["text"].cast(pa.large_string()))
@@ -109,7 +120,10 @@ def write_token_files(documents: DataFrame, tokenizer: CorpusTokenizer, folder:
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    encoded = texts.mapInArrow(tokenizer.encode, "doc_id bigint, ids binary")
+    memo = spark.sparkContext.broadcast(new_memo())
+    encoded = in_small_batches(texts).mapInArrow(
+        lambda batches: tokenizer.encode(batches, memo.value), "doc_id bigint, ids binary"
+    )
     encoded = materialize(encoded, "token-ids", compression="zstd")
     by_frequency = _ids_by_frequency(encoded, tokenizer.id_count, tokenizer.id_type)
     ranking = pa.table({"rank": np.arange(len(by_frequency)), "token_id": by_frequency})
