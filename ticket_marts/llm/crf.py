@@ -27,7 +27,7 @@ class ChainCrf:
         features: np.ndarray,
         lengths: np.ndarray,
         positive: np.ndarray,
-        penalty: float = 0.3,
+        penalty: float = 0.03,
         coupling_penalty: float = 0.005,
         steps: int = 150,
     ) -> ChainCrf:
