@@ -69,6 +69,12 @@ def test_sketches_and_bands_behave_as_their_theory_says():
     assert np.mean(bands[0] == bands[1]) == pytest.approx(0.75**5, rel=0.05)
 
 
+def test_the_threshold_is_exact_and_a_tile_may_have_no_partners():
+    probe, below, on_threshold = (np.arange(size, dtype=np.uint64) for size in (400, 299, 300))
+    assert list(Similarity().first_partners([probe, probe + 400], [below, on_threshold])) == [1, -1]
+    assert list(Similarity().first_partners([probe], [])) == [-1]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = odd_rows()
     names = ("kept", "n_rows", "component_id", "row", "sketch")

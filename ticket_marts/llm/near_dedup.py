@@ -8,35 +8,27 @@ Only the groups are wanted, not every link inside them, and the work is arranged
 3. What is left are buckets whose members still lie in different groups. Exactly those pairs are
    tried, in tiles of bounded size, so no link between groups is lost and no bucket is capped.
 
-Texts move only for the pairs that pass the sketch test. Everything else works on stored signatures.
+Texts move only for documents that have passed the sketch test; everything else works on stored
+signatures. `tiles` has the comparisons.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticket_marts.llm.blocks import (
-    block_function,
-    evaluated_once,
-    expand_ranges,
-    row_blocks,
-    runs_of_weight,
-)
+from ticket_marts.llm.blocks import block_function, evaluated_once
 from ticket_marts.llm.columns import broadcast_if_few, quoted, text_hash, text_or_empty
 from ticket_marts.llm.odd_sketch import Similarity, as_words, flips
+from ticket_marts.llm.tiles import link_by_sets, sift_by_sketch
 from ticket_marts.operators.components import connected_components
 from ticket_marts.operators.joins import lookup
 from ticket_marts.storage.scratch import materialize
 
-TILE_ROWS = 256
+TILE_ROWS = 1024
 
-_COMPARISONS_AT_ONCE = 1 << 16
+_TILE_SHINGLES = 1 << 18
 _SIGNATURE = "struct<n_shingles: bigint, set_hash: binary, bands: array<bigint>, sketch: binary>"
 
 
@@ -55,18 +47,17 @@ def near_duplicate_groups(
     copies = materialize(_copies(linkable), "copies")
     originals = linkable.join(broadcast_if_few(copies.select("doc_id")), "doc_id", "left_anti")
     members = materialize(_shared_buckets(originals), "buckets")
-    sketches = signed.select("doc_id", "sketch")
+    sketches = signed.select("doc_id", "n_shingles", "sketch")
 
-    links = _confirmed(_pivot_pairs(members, sketches, similarity), texts, similarity)
-    groups = _groups(links)
-    crossing = _pairs_across_groups(members, groups, sketches, similarity, tile_rows)
-    more_links = _confirmed(crossing, texts, similarity)
+    with_pivots = _candidates_for_pivots(members, sketches, similarity)
+    groups = _groups(_confirmed(with_pivots, texts, similarity, tile_rows))
+    crossing = _candidates_across_groups(members, groups, sketches, similarity, tile_rows)
+    more_links = _confirmed(crossing, texts, similarity, tile_rows)
     if not more_links.isEmpty():
         groups = _groups(groups.toDF("doc_id", "other_id").union(more_links))
 
-    leaders = lookup(signed, broadcast_if_few(copies), "doc_id").withColumn(
-        "original", F.coalesce("original", "doc_id")
-    )
+    original = F.coalesce("original", "doc_id")
+    leaders = lookup(signed, broadcast_if_few(copies), "doc_id").withColumn("original", original)
     component = F.coalesce("group", "original")
     return lookup(leaders, broadcast_if_few(groups.toDF("original", "group")), "original").select(
         "doc_id",
@@ -119,8 +110,10 @@ def _least_ids_of_shared(rows: DataFrame, key: str, name: str) -> DataFrame:
     return broadcast_if_few(materialize(counted.where(F.col("size") > 1).drop("size"), name))
 
 
-def _pivot_pairs(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """One pivot for each document: the least that seems alike enough, or else the nearest.
+def _candidates_for_pivots(
+    members: DataFrame, sketches: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """A grid for each pivot. A document probes the least that seems alike enough, or the nearest.
 
     Preferring the least makes stars rather than chains, whose groups are found in few passes.
     """
@@ -128,27 +121,31 @@ def _pivot_pairs(members: DataFrame, sketches: DataFrame, similarity: Similarity
     count_flips = evaluated_once(
         lambda one, other: pa.array(flips(as_words(one, width), as_words(other, width))), "int"
     )
-    pairs = members.select("doc_id", F.col("pivot").alias("other_id")).where("doc_id != other_id")
-    pairs = lookup(pairs.distinct(), sketches, "doc_id")
-    pairs = lookup(pairs, sketches.toDF("other_id", "other_sketch"), "other_id")
+    pairs = members.select("doc_id", "pivot").where("doc_id != pivot").distinct()
+    pairs = lookup(pairs, sketches, "doc_id")
+    pairs = lookup(pairs, sketches.toDF("pivot", "pivot_shingles", "pivot_sketch"), "pivot")
     alike = int(similarity.expected_flips(similarity.percent / 100 + similarity.sketch_margin / 3))
-    choice = F.struct(F.greatest("flips", F.lit(alike)), "other_id")
+    choice = F.struct(F.greatest("flips", F.lit(alike)), "pivot", "pivot_shingles")
+    own = F.col("doc_id"), F.col("n_shingles"), F.lit(True)
+    its_pivot = F.col("chosen.pivot"), F.col("chosen.pivot_shingles"), F.lit(False)
+    both = F.stack(F.lit(2), *own, *its_pivot).alias("doc_id", "n_shingles", "probes")
     return (
-        pairs.withColumn("flips", count_flips("sketch", "other_sketch"))
+        pairs.withColumn("flips", count_flips("sketch", "pivot_sketch"))
         .where(F.col("flips") <= similarity.max_flips)
-        .groupBy("doc_id")
-        .agg(F.min(choice)["other_id"].alias("other_id"))
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.min(choice).alias("chosen"))
+        .select(F.col("chosen.pivot").alias("grid"), both)
     )
 
 
-def _pairs_across_groups(
+def _candidates_across_groups(
     members: DataFrame,
     groups: DataFrame,
     sketches: DataFrame,
     similarity: Similarity,
     tile_rows: int,
 ) -> DataFrame:
-    """The pairs that share a bucket, lie in different groups and pass the sketch test.
+    """A grid for each group: the members and strangers that share a bucket and a close sketch.
 
     Each such pair has a member outside its bucket's largest group. So a bucket is a grid with the
     outsiders down one side and all members along the other, and a large group never meets itself.
@@ -171,79 +168,32 @@ def _pairs_across_groups(
         )
     )
     mixed = lookup(grouped, broadcast_if_few(materialize(grids, "grids")), "bucket", how="inner")
-    tiles = _deal_to_tiles(lookup(mixed, sketches, "doc_id"))
-    width, max_flips = similarity.sketch_words, similarity.max_flips
+    outside = F.col("group") != F.col("largest")
+    roles = F.explode(F.array_distinct(F.array(F.lit(False), outside)))
+    entries = lookup(mixed, sketches, "doc_id").withColumns({"outside": outside, "probes": roles})
+    return sift_by_sketch(entries.withColumnRenamed("bucket", "grid"), similarity)
 
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _close_pairs(batch["entries"], width, max_flips)
 
-    return tiles.mapInArrow(sift, "doc_id bigint, other_id bigint").distinct()
+def _confirmed(
+    candidates: DataFrame, texts: DataFrame, similarity: Similarity, tile_rows: int
+) -> DataFrame:
+    """Links whose full shingle sets reach the threshold. The corpus is scanned once.
 
+    The probed side of a grid is one group, so a probe's first partner in a tile is enough.
+    """
 
-def _deal_to_tiles(members: DataFrame) -> DataFrame:
-    """One row of `entries` for each tile: about `tile_rows` outsiders and as many members."""
-    height, width = F.col("height"), F.col("width")
-    row, column = (F.pmod(F.xxhash64("doc_id"), extent) for extent in (height, width))
-    down_its_column = F.transform(
-        F.sequence(F.lit(0), height - 1),
-        lambda at: F.struct((at * width + column).alias("tile"), F.lit(False).alias("probes")),
-    )
-    along_its_row = F.transform(
-        F.sequence(F.lit(0), width - 1),
-        lambda at: F.struct((row * width + at).alias("tile"), F.lit(True).alias("probes")),
-    )
-    outside = F.col("group") != F.col("largest")
-    places = F.when(outside, F.concat(down_its_column, along_its_row)).otherwise(down_its_column)
-    entry = F.struct("doc_id", "group", "sketch", "probes", outside.alias("outside"))
-    dealt = members.select("*", F.inline(places)).groupBy("bucket", "tile")
-    return dealt.agg(F.collect_list(entry).alias("entries")).select("entries")
-
-
-def _close_pairs(tiles: pa.ListArray, width: int, max_flips: int) -> Iterator[pa.RecordBatch]:
-    """Compare each tile's probing entries with its other entries, a bounded number at a time."""
-    entries = tiles.flatten()
-    ids, groups, probes, outside = (
-        entries.field(name).to_numpy(zero_copy_only=False)
-        for name in ("doc_id", "group", "probes", "outside")
-    )
-    words, tile = as_words(entries.field("sketch"), width), pc.list_parent_indices(tiles).to_numpy()
-    probing, probed = np.flatnonzero(probes), np.flatnonzero(~probes)
-    firsts = np.searchsorted(tile[probed], tile[probing], "left")
-    counts = np.searchsorted(tile[probed], tile[probing], "right") - firsts
-    for start, stop in runs_of_weight(counts, _COMPARISONS_AT_ONCE):
-        one = np.repeat(probing[start:stop], counts[start:stop])
-        other = probed[expand_ranges(firsts[start:stop], counts[start:stop])]
-        new = (groups[one] != groups[other]) & (~outside[other] | (ids[one] > ids[other]))
-        one, other = one[new], other[new]
-        close = flips(words[one], words[other]) <= max_flips
-        ends = ids[one[close]], ids[other[close]]
-        yield pa.record_batch({"doc_id": np.maximum(*ends), "other_id": np.minimum(*ends)})
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold. The corpus is scanned once."""
-    ends = materialize(pairs, "candidates").select(
-        F.struct("doc_id", "other_id").alias("pair"),
-        F.posexplode(F.array("doc_id", "other_id")).alias("end", "doc_id"),
+    def extent(side: Column) -> Column:
+        by_size = F.sum(F.when(side, F.col("n_shingles"))) / _TILE_SHINGLES
+        return F.ceil(F.greatest(F.count_if(side) / tile_rows, F.least(by_size, F.count_if(side))))
+
+    candidates, probes = materialize(candidates.distinct(), "candidates"), F.col("probes")
+    grids = candidates.groupBy("grid").agg(
+        extent(probes).alias("height"), extent(~probes).alias("width")
     )
-    wanted = texts.join(broadcast_if_few(ends.select("doc_id")), "doc_id", "left_semi")
+    wanted = texts.join(broadcast_if_few(candidates.select("doc_id")), "doc_id", "left_semi")
     wanted = wanted.groupBy("doc_id").agg(F.min_by("text", text_hash()).alias("text"))
-    text_at = [F.max(F.when(F.col("end") == end, F.col("text"))) for end in (0, 1)]
-    side_by_side = (
-        lookup(ends, wanted, "doc_id")
-        .groupBy("pair")
-        .agg(text_at[0].alias("text"), text_at[1].alias("other_text"))
-        .select("pair.*", "text", "other_text")
-    )
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in row_blocks(batch, "text"):
-                linked = similarity.confirm(block["text"], block["other_text"])
-                yield block.select(["doc_id", "other_id"]).filter(linked)
-
-    return materialize(side_by_side.mapInArrow(confirm, "doc_id bigint, other_id bigint"), "links")
+    entries = lookup(lookup(candidates, grids, "grid"), wanted, "doc_id")
+    return materialize(link_by_sets(entries, similarity), "links")
 
 
 def _groups(links: DataFrame) -> DataFrame:

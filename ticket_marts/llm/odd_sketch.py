@@ -8,6 +8,7 @@ only what differs, and is most precise where the texts are most alike.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from ticket_marts.llm.blocks import as_binary, as_lists, word_hashes
+from ticket_marts.llm.blocks import as_binary, as_lists, offsets_of, word_hashes
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 1 << 16
@@ -69,14 +70,21 @@ class Similarity:
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    def confirm(self, texts: pa.Array, others: pa.Array) -> list[bool]:
-        """Whether the full sets of each two texts reach the threshold."""
-        verdicts = []
-        for one, other in zip(self.shingle_sets(texts), self.shingle_sets(others)):
-            shared = len(np.intersect1d(one, other, assume_unique=True))
-            union = len(one) + len(other) - shared
-            verdicts.append(union > 0 and 100 * shared >= self.percent * union)
-        return verdicts
+    def first_partners(self, probes: list[np.ndarray], others: list[np.ndarray]) -> Iterator[int]:
+        """For each probing set, the index of the first other set that reaches the threshold, or -1.
+
+        No set may be empty. A probe marks its shingles, and one pass counts marks in all others.
+        """
+        sizes = np.array(list(map(len, [*others, *probes])))
+        offsets, count = offsets_of(sizes), len(others)
+        codes = pa.array(np.concatenate([*others, *probes])).dictionary_encode().indices.to_numpy()
+        marked = np.zeros(len(codes), np.int32)
+        for start, stop in pairwise(offsets[count:]):
+            marked[codes[start:stop]] = 1
+            shared = np.add.reduceat(marked.take(codes[: offsets[count]]), offsets[:count])
+            marked[codes[start:stop]] = 0
+            linked = 100 * shared >= self.percent * (sizes[:count] + stop - start - shared)
+            yield int(linked.argmax()) if linked.any() else -1
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted, distinct 64-bit hashes of each text's shingles.
