@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticket_marts.llm.blocks import block_function, evaluated_once
+from ticket_marts.llm.blocks import block_function, evaluated_once, in_small_batches
 from ticket_marts.llm.columns import broadcast_if_few, quoted, text_hash, text_or_empty
 from ticket_marts.llm.odd_sketch import Similarity, as_words, flips
 from ticket_marts.llm.tiles import link_by_sets, sift_by_sketch
@@ -42,7 +42,7 @@ def near_duplicate_groups(
     Rows without an id are linked with nothing and are reported as one kept row of null ids.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    signed = materialize(_signatures(texts, similarity), "signatures")
+    signed = materialize(_signatures(in_small_batches(texts), similarity), "signatures")
     linkable = signed.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     copies = materialize(_copies(linkable), "copies")
     originals = linkable.join(broadcast_if_few(copies.select("doc_id")), "doc_id", "left_anti")
