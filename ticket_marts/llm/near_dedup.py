@@ -8,8 +8,8 @@ Only the groups are wanted, not every link inside them, and the work is arranged
 3. What is left are buckets whose members still lie in different groups. Exactly those pairs are
    tried, in tiles of bounded size, so no link between groups is lost and no bucket is capped.
 
-Texts move only for documents that have passed the sketch test; everything else works on stored
-signatures. `tiles` has the comparisons.
+Both steps work on stored signatures, and then fetch the texts of the documents that have passed the
+sketch test: in place while those are few, and by a shuffle otherwise. `tiles` has the comparisons.
 """
 
 from __future__ import annotations

@@ -57,8 +57,8 @@ def _is_card_number(value: Column) -> Column:
     return F.when(F.length(_digits(value)).between(12, 19), passes).otherwise(False)
 
 
-# The patterns never give back what they have matched, and start only where a run of their
-# characters or the last match ends. This keeps them linear, and off the stack, on very long runs.
+# Repeated groups never give back what they have matched, and a pattern is not tried again inside a
+# run on which it has failed. This keeps the patterns linear, and off the stack, on very long runs.
 _KINDS = (
     _Kind(
         "email",
