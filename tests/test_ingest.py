@@ -13,7 +13,7 @@ from ticket_marts.plans import queries as jobs
 from ticket_marts.plans.ingest import LoadReport, import_history, ingest, ingest_all, register
 from ticket_marts.quality.queries import delivery_audit
 from ticket_marts.sources.history import read_history
-from ticket_marts.sources.inbox import DELIVERY_TYPES, read_folder
+from ticket_marts.sources.inbox import DELIVERY_TYPES, read_folder, with_contents
 from ticket_marts.storage.warehouse import Warehouse
 from ticket_marts.tables import AGENTS, CALENDAR, DEPARTMENTS, SURVEYS, TICKETS
 
@@ -69,7 +69,7 @@ def test_a_file_loads_once_and_again_when_it_is_rewritten(warehouse, tmp_path):
 
 def test_labels_in_the_path_stamp_a_delivery(spark, tmp_path):
     land(tmp_path / "load_id=7/received_at=2025-03-09 02%3A30%3A00.25/a+b.csv", HEADER)
-    found = read_folder(spark, str(tmp_path), DEPARTMENTS)
+    found = with_contents(read_folder(spark, str(tmp_path), DEPARTMENTS))
     assert rows_of(found, *DELIVERY_TYPES["csv"]) == [
         (7, datetime(2025, 3, 9, 2, 30, 0, 250_000), "a+b.csv", HEADER)
     ]
