@@ -1,9 +1,13 @@
 """Personal data against plain regular expressions. All addresses and numbers here are made up."""
 
+import hashlib
 import random
 import re
 
+import pyarrow.parquet as pq
+
 from tests.llm.corpus import bag, frame, odd_rows, with_columns_named
+from ticket_marts.llm import queries
 from ticket_marts.llm.pii import DISCOVERED, find_personal_data, redact
 
 
@@ -54,6 +58,17 @@ def test_fixed_rules_equal_plain_expressions(spark):
     assert {(row.found, row.text_hash) for row in found} == {("own", "own")}
 
 
+def test_counts_and_digests_of_the_sample_corpus(spark, sample_data):
+    expected = []
+    for row in pq.read_table(sample_data / "sf0.01/documents.parquet").to_pylist():
+        spans = plain_spans(row["text"])
+        counts = (sum(span[2] == kind for span in spans) for kind in RULES)
+        spelled = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
+        expected.append((row["doc_id"], *counts, hashlib.sha256(spelled.encode()).hexdigest()))
+    found = queries.personal_data(spark, str(sample_data / "sf0.01"))
+    assert bag(found.drop("spans").collect()) == bag(expected)
+
+
 def test_very_long_runs_neither_stall_nor_overflow(spark):
     runs = ["a" * 300_000 + " @", "1" * 300_000 + " 1.1", "1-" * 150_000, "a@b" + ".c" * 150_000]
     found = find_personal_data(frame(spark, enumerate(runs)), passes=0).orderBy("doc_id").collect()
