@@ -34,10 +34,19 @@ _CANDIDATES = (
 
 
 def common_words(documents: DataFrame, size: int = 20_000) -> frozenset[str]:
-    """A dictionary of the corpus: its `size` most frequent runs of 3 to 20 letters from a to z."""
+    """A dictionary of the corpus: its `size` most frequent runs of 3 to 20 letters from a to z.
+
+    The least count that makes the list is found first, so that no task has to report its own best.
+    """
     words = F.explode(F.regexp_extract_all(text_or_empty(), F.lit("[a-z]{3,20}"), 0))
-    counts = documents.select(words.alias("word")).groupBy("word").count()
-    return frozenset(row["word"] for row in counts.orderBy(F.desc("count"), "word").take(size))
+    counts = materialize(documents.select(words.alias("word")).groupBy("word").count(), "words")
+    levels = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count"))
+    least, listed = 0, 0
+    for least, tied in levels.take(size):
+        if (listed := listed + tied) >= size:
+            break
+    frequent = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word")
+    return frozenset(row["word"] for row in frequent.take(size))
 
 
 def find_candidates(documents: DataFrame, path: Column | None = None) -> DataFrame:
