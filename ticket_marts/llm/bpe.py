@@ -8,20 +8,21 @@ merges gives: O(n log n) for a pre-token of n bytes. Neither direction shuffles.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
 from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ticket_marts.llm.blocks import block_function, evaluated_once, in_small_batches
 from ticket_marts.llm.columns import text_or_empty, with_fields
-from ticket_marts.llm.pieces import SPLIT_PATTERN, PiecewiseEncoder, tokenizer_file
+from ticket_marts.llm.pieces import PiecewiseEncoder, tokenizer_file
+from ticket_marts.llm.split_pattern import split_pattern
 
 
 def read_ranks(spark: SparkSession, name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -38,7 +39,8 @@ def encode_documents(
     Every row is encoded by itself, also a repeated one or one without an id. A null or empty text
     has no ids. `and_decode` adds what `decode_documents` would, without a second Python worker.
     """
-    encode, decode = PiecewiseEncoder(TwoTierEncoder(ranks).encode_all), _decoder(ranks)
+    encode = PiecewiseEncoder(TwoTierEncoder(ranks, split_pattern()).encode_all)
+    decode = _decoder(ranks)
 
     def convert(texts: pa.Array) -> pa.Array:
         fields = {"token_ids": encode(texts)}
@@ -108,14 +110,14 @@ class PerfectHash:
 
 
 class TwoTierEncoder:
-    """Encodes texts by ranks, which must include all 256 single bytes."""
+    """Encodes each match of a pattern by ranks, which must include all 256 single bytes."""
 
-    def __init__(self, ranks: Mapping[bytes, int]):
+    def __init__(self, ranks: Mapping[bytes, int], pattern: re.Pattern[str]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
         self._ranks = dict(ranks)
         self._whole = PerfectHash(ranks)
-        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._pattern = pattern
 
     def encode_all(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text."""
