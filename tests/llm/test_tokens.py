@@ -19,6 +19,7 @@ from tests.llm.corpus import bag, frame, odd_rows, prose, with_columns_named
 from tests.support.frames import settings as spark_settings
 from ticket_marts.llm import bpe, pieces, queries, varbyte
 from ticket_marts.llm.pieces import SPLIT_PATTERN, PiecewiseEncoder, tokenizer_file
+from ticket_marts.llm.split_pattern import split_pattern
 from ticket_marts.llm.token_files import CorpusTokenizer, read_token_files, write_token_files
 
 PARTS = [*"  \n\t\r\x1c\x85\xa0 　aZé日9²_.,!'-’", "'s", "'ll", "the", "😀", "<|endoftext|>"]
@@ -41,7 +42,7 @@ def library_encode(ranks):
 
 @pytest.fixture(scope="module")
 def encoder(ranks):
-    return PiecewiseEncoder(bpe.TwoTierEncoder(ranks).encode_all)
+    return PiecewiseEncoder(bpe.TwoTierEncoder(ranks, split_pattern()).encode_all)
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +70,13 @@ def test_encoding_equals_tiktoken(encoder, library_encode, texts):
     assert ids.to_pylist() == list(map(library_encode, texts))
 
 
+def test_every_character_is_split_as_tiktoken_splits_it(encoder, library_encode):
+    """A contraction is one token after a letter or a digit, and falls apart after a mark."""
+    code_points = [*range(0xD800), *range(0xE000, 0x40000)]
+    text = "".join(f"{chr(point)}'s" for point in code_points)
+    assert encoder(pa.array([text], pa.large_string())).to_pylist() == [library_encode(text)]
+
+
 def test_a_very_long_pre_token(encoder, library_encode):
     texts = ["ab" * 30_000, " " * 20_000 + "x"]
     ids = encoder(pa.array(texts, pa.large_string()))
@@ -78,7 +86,7 @@ def test_a_very_long_pre_token(encoder, library_encode):
 def test_a_full_memory_is_halved_and_changes_no_ids(ranks, library_encode, monkeypatch):
     monkeypatch.setattr(pieces, "_MEMO_BYTES", 20_000)
     chance, memo = random.Random(0), pieces.new_memo()
-    encode = PiecewiseEncoder(bpe.TwoTierEncoder(ranks).encode_all, memo)
+    encode = PiecewiseEncoder(bpe.TwoTierEncoder(ranks, split_pattern()).encode_all, memo)
     for text in (prose(chance) for _ in range(20)):
         assert encode(pa.array([text], pa.large_string())).to_pylist() == [library_encode(text)]
         assert 0 < memo.size < 35_000
@@ -149,6 +157,16 @@ def test_token_files_round_trip(spark, definition, tmp_path):
     assert [row.token_id for row in ranking] == sorted(uses, key=lambda n: (-uses[n], n))
 
 
+def test_very_many_equal_rows_are_spread_over_files(spark, definition, tmp_path):
+    documents = frame(spark, [(None, "the same text")] * 2000)
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(documents, CorpusTokenizer(definition, 2), str(tmp_path))
+    sizes = pq.read_table(tmp_path / "manifest")["n_tokens"].to_pylist()
+    assert max(sizes) < sum(sizes) / 4
+    stored = read_token_files(spark, str(tmp_path)).collect()
+    assert sorted(row.start for row in stored) == list(range(0, 8000, 4))
+
+
 def test_a_tokenizer_that_normalizes_gets_whole_texts(spark, tmp_path):
     definition = tokenizer_file(spark, "word_bpe_49k.json").decode()
     text = prose(random.Random(2)) + " it's"

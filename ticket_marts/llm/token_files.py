@@ -116,7 +116,8 @@ def write_token_files(documents: DataFrame, tokenizer: CorpusTokenizer, folder:
     """Write the corpus to a folder that holds none yet.
 
     Every row is written, also a repeated one. Rows without an id come first, and rows with equal
-    ids are ordered by content. A null or empty text has only the end id.
+    ids are ordered by a hash of their content; however many they are, they are spread over files
+    like any others. A null or empty text has only the end id.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
@@ -124,7 +125,8 @@ def write_token_files(documents: DataFrame, tokenizer: CorpusTokenizer, folder:
     encoded = in_small_batches(texts).mapInArrow(
         lambda batches: tokenizer.encode(batches, memo.value), "doc_id bigint, ids binary"
     )
-    encoded = materialize(encoded, "token-ids", compression="zstd")
+    numbered = encoded.withColumn("serial", F.monotonically_increasing_id())
+    encoded = materialize(numbered, "token-ids", compression="zstd")
     by_frequency = _ids_by_frequency(encoded, tokenizer.id_count, tokenizer.id_type)
     ranking = pa.table({"rank": np.arange(len(by_frequency)), "token_id": by_frequency})
     spark.createDataFrame(ranking).coalesce(1).write.parquet(f"{folder}/ranking")
@@ -143,7 +145,8 @@ def write_token_files(documents: DataFrame, tokenizer: CorpusTokenizer, folder:
                 total += len(ids)
         yield pa.record_batch({"part": [part], "file": [name], "n_tokens": [total]})
 
-    ranges = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    order = "doc_id", F.xxhash64("ids"), "serial"
+    ranges = encoded.repartitionByRange(*order).sortWithinPartitions(*order)
     files = ranges.mapInArrow(write_range, "part bigint, file string, n_tokens bigint")
     # The window holds one row for each partition.
     start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
