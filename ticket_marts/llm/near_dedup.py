@@ -6,7 +6,8 @@ Only the groups are wanted, not every link inside them, and the work is arranged
 2. Each document is tried against one pivot, the least id of one of its buckets. This joins nearly
    all of a large group with one comparison per member.
 3. What is left are buckets whose members still lie in different groups. Exactly those pairs are
-   tried, in tiles of bounded size, so no link between groups is lost and no bucket is capped.
+   tried, in tiles of bounded size, so no link between groups is lost and no bucket is capped. In a
+   crowded bucket, an exact bound first rules out most of them by counting; see `crowds`.
 
 Both steps work on stored signatures, and then fetch the texts of the documents that have passed the
 sketch test: in place while those are few, and by a shuffle otherwise. `tiles` has the comparisons.
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ticket_marts.llm.blocks import block_function, evaluated_once, in_small_batches
 from ticket_marts.llm.columns import broadcast_if_few, quoted, text_hash, text_or_empty
+from ticket_marts.llm.crowds import still_linkable
 from ticket_marts.llm.odd_sketch import Similarity, as_words, flips
 from ticket_marts.llm.tiles import link_by_sets, sift_by_sketch
 from ticket_marts.operators.components import connected_components
@@ -51,7 +53,7 @@ def near_duplicate_groups(
 
     with_pivots = _candidates_for_pivots(members, sketches, similarity)
     groups = _groups(_confirmed(with_pivots, texts, similarity, tile_rows))
-    crossing = _candidates_across_groups(members, groups, sketches, similarity, tile_rows)
+    crossing = _candidates_across_groups(members, groups, sketches, texts, similarity, tile_rows)
     more_links = _confirmed(crossing, texts, similarity, tile_rows)
     if not more_links.isEmpty():
         groups = _groups(groups.toDF("doc_id", "other_id").union(more_links))
@@ -142,36 +144,67 @@ def _candidates_across_groups(
     members: DataFrame,
     groups: DataFrame,
     sketches: DataFrame,
+    texts: DataFrame,
     similarity: Similarity,
     tile_rows: int,
 ) -> DataFrame:
     """A grid for each group: the members and strangers that share a bucket and a close sketch.
 
-    Each such pair has a member outside its bucket's largest group. So a bucket is a grid with the
-    outsiders down one side and all members along the other, and a large group never meets itself.
+    A `party` is a set of members that need not meet each other, usually a group. Each such pair has
+    a member outside its bucket's largest party. So a bucket is a grid with the outsiders down one
+    side and all members along the other, and a large party never meets itself.
     """
+    group = F.coalesce("group", "doc_id")
     grouped = lookup(members, broadcast_if_few(groups), "doc_id").select(
-        "bucket", "doc_id", F.coalesce("group", "doc_id").alias("group")
+        "bucket", "doc_id", group.alias("group"), group.alias("party")
     )
+    grids = _grids(grouped, tile_rows)
+    crowded = grids.where(F.col("height") > 1).select("bucket")
+    if not crowded.isEmpty():
+        grouped = _without_hopeless(grouped, broadcast_if_few(crowded), texts, similarity)
+        grids = _grids(grouped, tile_rows)
+    mixed = lookup(grouped, broadcast_if_few(grids), "bucket", how="inner")
+    outside = ~F.col("party").eqNullSafe(F.col("largest"))
+    roles = F.explode(F.array_distinct(F.array(F.lit(False), outside)))
+    entries = lookup(mixed, sketches, "doc_id").withColumns({"outside": outside, "probes": roles})
+    return sift_by_sketch(entries.withColumnRenamed("bucket", "grid"), similarity)
+
+
+def _grids(grouped: DataFrame, tile_rows: int) -> DataFrame:
+    """For each bucket of several parties: the `largest`, and its `height` and `width` in tiles."""
     outsiders = F.col("size") - F.col("largest.count")
     grids = (
-        grouped.groupBy("bucket", "group")
+        grouped.groupBy("bucket", "party")
         .count()
         .groupBy("bucket")
-        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "group")).alias("largest"))
+        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "party")).alias("largest"))
         .where(outsiders > 0)
         .select(
             "bucket",
-            F.col("largest.group").alias("largest"),
+            F.col("largest.party").alias("largest"),
             F.ceil(outsiders / tile_rows).alias("height"),
             F.ceil(F.col("size") / tile_rows).alias("width"),
         )
     )
-    mixed = lookup(grouped, broadcast_if_few(materialize(grids, "grids")), "bucket", how="inner")
-    outside = F.col("group") != F.col("largest")
-    roles = F.explode(F.array_distinct(F.array(F.lit(False), outside)))
-    entries = lookup(mixed, sketches, "doc_id").withColumns({"outside": outside, "probes": roles})
-    return sift_by_sketch(entries.withColumnRenamed("bucket", "grid"), similarity)
+    return materialize(grids, "grids")
+
+
+def _without_hopeless(
+    grouped: DataFrame, crowded: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Crowded buckets lose the members that cannot be linked, and the aloof become one party."""
+    inside = grouped.join(crowded, "bucket", "left_semi")
+    crowd = materialize(inside.select("doc_id", "group").distinct(), "crowd")
+    linkable = still_linkable(_texts_of(crowd, texts).join(crowd, "doc_id"), similarity)
+    left = lookup(inside, broadcast_if_few(linkable), "doc_id", how="inner")
+    left = left.withColumn("party", F.when(~F.col("aloof"), F.col("group"))).drop("aloof")
+    return grouped.join(crowded, "bucket", "left_anti").unionByName(left)
+
+
+def _texts_of(stored: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row of `doc_id` and `text` for each id in a stored table."""
+    wanted = texts.join(broadcast_if_few(stored.select("doc_id")), "doc_id", "left_semi")
+    return wanted.groupBy("doc_id").agg(F.min_by("text", text_hash()).alias("text"))
 
 
 def _confirmed(
@@ -190,9 +223,7 @@ def _confirmed(
     grids = candidates.groupBy("grid").agg(
         extent(probes).alias("height"), extent(~probes).alias("width")
     )
-    wanted = texts.join(broadcast_if_few(candidates.select("doc_id")), "doc_id", "left_semi")
-    wanted = wanted.groupBy("doc_id").agg(F.min_by("text", text_hash()).alias("text"))
-    entries = lookup(lookup(candidates, grids, "grid"), wanted, "doc_id")
+    entries = lookup(lookup(candidates, grids, "grid"), _texts_of(candidates, texts), "doc_id")
     return materialize(link_by_sets(entries, similarity), "links")
 
 
