@@ -98,6 +98,15 @@ def test_the_ratio_rejects_unlabelled_junk_and_keeps_unlabelled_prose(spark, row
     assert all(row.kept == (row.doc_id % 5 > 0) for row in judged)
 
 
+def test_a_flood_of_unlabelled_copies_changes_no_verdict(spark, rows, labels):
+    chance = random.Random(14)
+    clean, spam = prose(chance), junk(chance)
+    floods = [(key, clean if key % 4 else spam) for key in range(1000, 5000)]
+    documents = with_columns_named(frame(spark, rows + floods), "vote", "text_hash", "count")
+    judged = judge_quality(documents, fit_to_labels(documents, labels)).collect()
+    assert all(row.kept == (row.doc_id % (5 if row.doc_id < 1000 else 4) > 0) for row in judged)
+
+
 def test_thinning_out_labels_leaves_the_same_sample(spark):
     labels = spark.range(20_000).toDF("doc_id")
     assert sample_of_labels(labels, 50).collect() == bounded_sample(labels, 50, "doc_id").collect()

@@ -4,8 +4,8 @@ Two multinomials over hashed unigrams and bigrams are counted, one on trusted te
 raw corpus, as in Xie et al., "Data Selection for Language Models via Importance Resampling" (2023).
 A document's score is its log-likelihood ratio per n-gram, held against a fixed threshold.
 
-Counting shuffles one row per bucket and task. The model is one number per bucket and travels as a
-constant of the plan, so judging is a scan without a join or a shuffle.
+Counting shuffles a hash per text, and one row per bucket and task. The model is one number per
+bucket and travels as a constant of the plan, so judging is a scan without a join or a shuffle.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from ticket_marts.llm.columns import (
     indices,
     let,
     sample_of_labels,
+    text_hash,
     text_or_empty,
     with_fields,
 )
@@ -37,6 +38,10 @@ _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 # Weights are whole numbers of this fraction of a nat, so that their sums are exact.
 _SCALE = 10_000
 _BUCKETS = 1 << 15
+# One text weighs at most one of this many equal parts of the corpus, or else one row.
+_PARTS = 100_000
+# What a row counts for, as a whole number that the copies of a text can share.
+_VOTE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -54,19 +59,26 @@ class NgramRatio:
         The target gets `smoothing` more in each bucket, and the raw corpus as much in proportion
         to its size, so a bucket with little evidence weighs nearly nothing. If either has no
         tokens, all weights are 0.
+
+        Every row is counted, but the copies of a text together count for no more than one row in
+        100,000, or a single row in a smaller corpus. A flood of copies would otherwise make its own
+        n-grams typical of raw text, and a clean text would be rejected for being popular.
         """
-        marked = corpus.select(
-            _tokens().alias("tokens"),
-            trusted.alias("trusted"),
-            (F.lit(True) if raw is None else raw).alias("raw"),
+        sides = trusted.alias("trusted"), (F.lit(True) if raw is None else raw).alias("raw")
+        marked = (
+            corpus.select("text", text_hash().alias("text_hash"), *sides)
+            .join(F.broadcast(_votes_of_copies(corpus)), "text_hash", "left")
+            .fillna({"vote": _VOTE})
+            .select(_tokens().alias("tokens"), "trusted", "raw", "vote")
         )
+        votes = (F.when(F.col(side), F.col("vote")).otherwise(0) for side in ("trusted", "raw"))
         unigram, previous = _bucket(F.col("token")), _bucket(F.get("tokens", F.col("at") - 1))
         counts = (
             marked.select("*", F.posexplode_outer("tokens").alias("at", "token"))
             .where(F.isnotnull("token"))
             .withColumn("bucket", F.explode(F.array(unigram, _pair_bucket(previous, unigram))))
             .groupBy("bucket")
-            .agg(F.count_if("trusted"), F.count_if("raw"))
+            .agg(*(F.sum(vote) / _VOTE for vote in votes))
             .collect()
         )
         in_target, in_raw = (sum(row[side] for row in counts) for side in (1, 2))
@@ -163,6 +175,13 @@ def text_statistics() -> Column:
     return let(F.regexp_extract_all(text, F.lit(WORD), 0), counts)
 
 
+def _votes_of_copies(corpus: DataFrame) -> DataFrame:
+    """`text_hash` and each row's `vote`, for the at most `_PARTS` texts that exceed their part."""
+    allowed = max(corpus.count() / _PARTS, 1.0)
+    copies = corpus.groupBy(text_hash().alias("text_hash")).count().where(F.col("count") > allowed)
+    return copies.select("text_hash", F.ceil(_VOTE * allowed / F.col("count")).alias("vote"))
+
+
 def _tokens() -> Column:
     return F.regexp_extract_all(text_or_empty(), F.lit(_TOKEN), 0)
 
