@@ -100,5 +100,11 @@ def test_own_seeds_and_redaction(spark):
     assert bag(redact(found).select("doc_id", "text").collect()) == [(1, redacted), *rows[1:]]
 
 
+def test_redacting_a_long_text_full_of_spans(spark):
+    count = 40_000
+    found = find_personal_data(frame(spark, [(1, "😀 a@b.org, " * count + "é")]), passes=0)
+    assert redact(found).select("text").first().text == "😀 [email], " * count + "é"
+
+
 def test_no_rows(spark):
     assert find_personal_data(frame(spark, []), passes=1).collect() == []

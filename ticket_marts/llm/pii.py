@@ -151,24 +151,25 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, passes: int, min_confidence: f
 
 
 def redact(found: DataFrame) -> DataFrame:
-    """Replace the `spans` in `text` by their kinds in brackets; overlapping ones by the first."""
+    """Replace the `spans` in `text` by their kinds in brackets; overlapping ones by the first.
+
+    The work is linear in the text: the span at index n overlaps no earlier one if n spans have
+    ended by its start, which the sorted ends tell at once.
+    """
     spans, text = F.col("spans"), F.col("text")
-    empty = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("reached"))
 
-    def replace_next(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["reached"] + 1, span["start"] - state["reached"])
-        longer = F.concat(state["done"], between, F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(
-            F.when(span["start"] >= state["reached"], longer)
-            .otherwise(state["done"])
-            .alias("done"),
-            F.greatest(state["reached"], span["end"]).alias("reached"),
-        )
+    def rewritten(characters: Column, ends: Column) -> Column:
+        def up_to(span: Column, at: Column) -> Column:
+            gap = F.array_join(F.slice(characters, ends[at] + 1, span["start"] - ends[at]), "")
+            marked = F.concat(gap, F.lit("["), span["kind"], F.lit("]"))
+            return F.when(span["start"] >= ends[at], marked)
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substr(text, state["reached"] + 1))
+        rest = F.substr(text, F.array_max(ends) + 1)
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    return found.withColumn("text", F.aggregate(spans, empty, replace_next, finish))
+    ends = F.array_prepend(F.sort_array(spans["end"]), 0)
+    redacted = let(F.split(text, ""), lambda split: let(ends, lambda ends: rewritten(split, ends)))
+    return found.withColumn("text", F.when(F.size(spans) > 0, redacted).otherwise(text))
 
 
 def _mentions(documents: DataFrame) -> DataFrame:
