@@ -25,6 +25,7 @@ from ticket_marts.llm.columns import (
     sample_of_labels,
     text_hash,
     text_or_empty,
+    unused_name,
     with_fields,
 )
 
@@ -121,7 +122,14 @@ def fit_to_labels(
 def judge_quality(
     documents: DataFrame, model: NgramRatio, min_log_ratio: float = MIN_LOG_RATIO
 ) -> DataFrame:
-    """Add the fields of `text_statistics`, `base_failed`, `kept` and `log_ratio` to every row.
+    """Add counts of the text, `base_failed`, `kept` and `log_ratio` to every row.
+
+    Words are separated by ASCII white space, and the counts are:
+
+    - `n_words`, and `word_chars`, the code points in them.
+    - `n_symbols`: the characters of `#*$%&|<>`.
+    - `n_dup_lines`: lines with a word that equal an earlier line.
+    - `n_repeat_words`: words in three-word windows that occur more than once in the text.
 
     `base_failed` marks texts of fewer than 50 words, null and empty ones too, and those in which
     over half of the words lie in repeated windows. Any other text is `kept` if its `log_ratio` is
@@ -139,8 +147,13 @@ def judge_quality(
             .withField("log_ratio", log_ratio)
         )
 
-    measured = F.struct(text_statistics().alias("statistics"), model.log_ratio().alias("log_ratio"))
-    return with_fields(documents, let(measured, verdict))
+    # As columns of their own, these are extracted and sorted by generated code.
+    words, windows = unused_name(documents, "words"), unused_name(documents, "windows")
+    rows = documents.withColumn(words, F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0))
+    rows = rows.withColumn(windows, _sorted_windows(F.col(words)))
+    statistics = _text_statistics(F.col(words), F.col(windows))
+    measured = F.struct(statistics.alias("statistics"), model.log_ratio().alias("log_ratio"))
+    return with_fields(rows, let(measured, verdict)).drop(words, windows)
 
 
 def drop_low_quality(
@@ -151,28 +164,17 @@ def drop_low_quality(
     return judge_quality(rows, model, min_log_ratio).where("kept").select("row.*")
 
 
-def text_statistics() -> Column:
-    """A struct of counts for `text`, whose words are separated by ASCII white space.
-
-    - `n_words`, and `word_chars`, the code points in them.
-    - `n_symbols`: the characters of `#*$%&|<>`.
-    - `n_dup_lines`: lines with a word that equal an earlier line.
-    - `n_repeat_words`: words in three-word windows that occur more than once in the text.
-    """
+def _text_statistics(words: Column, windows: Column) -> Column:
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-
-    def counts(words: Column) -> Column:
-        fields = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
-            "n_repeat_words": _words_in_repeated_windows(words),
-        }
-        return F.struct(*(value.cast("bigint").alias(name) for name, value in fields.items()))
-
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), counts)
+    fields = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+        "n_dup_lines": let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
+        "n_repeat_words": _words_in_repeated_windows(words, windows),
+    }
+    return F.struct(*(value.cast("bigint").alias(name) for name, value in fields.items()))
 
 
 def _votes_of_copies(corpus: DataFrame) -> DataFrame:
@@ -195,34 +197,42 @@ def _pair_bucket(previous: Column, unigram: Column) -> Column:
     return (previous * 20_011 + unigram).bitwiseAND(_BUCKETS - 1)
 
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    """Exact, in O(n log n): sorted hashes name the suspects, whose words are then compared."""
+def _sorted_windows(words: Column) -> Column:
+    """A number for each three-word window: its hash in the upper half, its start in the lower."""
 
-    def window(start: Column) -> list[Column]:
-        return [words[start], words[start + 1], words[start + 2]]
+    def windows(hashes: Column) -> Column:
+        def packed(first: Column, start: Column) -> Column:
+            second, third = (F.shiftleft(hashes[start + step], step) for step in (1, 2))
+            upper = F.shiftleft(first.bitwiseXOR(second).bitwiseXOR(third), 32)
+            # An array that is known to hold no null is sorted without boxing its numbers.
+            return F.coalesce(upper.bitwiseOR(start), F.lit(0))
 
-    def hash_and_start(start: Column) -> Column:
-        return F.shiftleft(F.hash(*window(start)).cast("bigint"), 32) + start
+        return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))), packed)
+
+    return F.sort_array(let(F.transform(words, lambda word: F.crc32(word)), windows))
+
+
+def _words_in_repeated_windows(words: Column, windows: Column) -> Column:
+    """Exact, in O(n log n): sorted hashes name the suspects, whose words are then compared."""
 
     def spelled_out(packed: Column) -> Column:
         start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
-
-    hashed = F.transform(indices(F.size(words) - 2), hash_and_start)
-    suspects = _sharing_a_key(hashed, lambda packed: F.shiftright(packed, 32))
-    repeated = _sharing_a_key(F.transform(suspects, spelled_out), lambda found: found["words"])
-    covers = F.transform(repeated["start"], lambda start: F.array(start, start + 1, start + 2))
-    return F.size(F.array_distinct(F.flatten(covers)))
+        window = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(window.alias("words"), start.alias("start"))
 
+    def repeated_among(ordered: Column) -> Column:
+        return _beside_their_like(ordered, lambda found: found["words"])
 
-def _sharing_a_key(values: Column, key: Callable[[Column], Column]) -> Column:
-    """The values whose key another has too. Sorting the values must also sort their keys."""
+    suspects = _beside_their_like(windows, lambda packed: F.shiftright(packed, 32))
+    spelled = F.sort_array(F.transform(F.array_distinct(suspects), spelled_out))
+    starts = let(spelled, repeated_among)["start"]
+    covers = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(covers)))
 
-    def beside_their_like(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda value, at: (key(value) == key(F.get(ordered, at - 1)))
-            | (key(value) == key(F.get(ordered, at + 1))),
-        )
 
-    return let(F.sort_array(values), beside_their_like)
+def _beside_their_like(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """Both of every two neighbouring values that have the same key."""
+    firsts = F.filter(
+        indices(F.size(ordered) - 1), lambda at: key(ordered[at]) == key(ordered[at + 1])
+    )
+    return F.flatten(F.transform(firsts, lambda at: F.array(ordered[at], ordered[at + 1])))
