@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -109,6 +110,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def most_tasks(spark: SparkSession, job_group: str) -> int:
+    """The number of tasks in the widest stage of a group of jobs."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
+@contextmanager
+def job_group(spark: SparkSession) -> Iterator[str]:
+    """Put the jobs that this thread starts for a while in a group of their own."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield group
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def run_ahead(request: pytest.FixtureRequest, run: Callable[[str], DataFrame]) -> dict[str, Future]:
     """Collect, side by side, the results for the selected tests that use the requesting fixture.
 

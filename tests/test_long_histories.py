@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.frames import assert_same_rows, settings
+from tests.support.frames import assert_same_rows, job_group, most_tasks, settings
 from ticket_marts.operators.sequences import Sequences, running_sum
 from ticket_marts.reports import lifecycle
 
@@ -58,3 +58,11 @@ def test_a_key_that_fills_several_tasks_is_sliced_though_its_share_is_small(spar
     counted = sequences.scan(rows, ["id"], number=running_sum(F.lit(1)))
     expected = [(at, at + 1 if at < 1200 else 1) for at in range(12_000)]
     assert_same_rows(counted.select("id", "number"), expected)
+
+
+def test_transfers_take_tasks_for_the_rows_of_both_exports(spark):
+    rows = history(spark, 4000)
+    with job_group(spark) as group:
+        moves = lifecycle.department_transfers(rows.where("load_id = 0"), rows.where("load_id > 0"))
+        assert_same_rows(moves, [("D1", "D2", 4000, 4000, 1.0), ("D2", "D1", 4000, 4000, 1.0)])
+    assert most_tasks(spark, group) >= rows.count() / (1.5 * TASK_ROWS)
