@@ -66,3 +66,11 @@ def test_transfers_take_tasks_for_the_rows_of_both_exports(spark):
         moves = lifecycle.department_transfers(rows.where("load_id = 0"), rows.where("load_id > 0"))
         assert_same_rows(moves, [("D1", "D2", 4000, 4000, 1.0), ("D2", "D1", 4000, 4000, 1.0)])
     assert most_tasks(spark, group) >= rows.count() / (1.5 * TASK_ROWS)
+
+
+def test_reopenings_and_handoffs_take_tasks_for_all_versions(spark):
+    rows = history(spark, 4000)
+    with job_group(spark) as group:
+        rates = lifecycle.reopen_handoff_rates(rows)
+        assert_same_rows(rates, [("D1", 4000, 4000, 4000, 8000, 1.0, 1.0)])
+    assert most_tasks(spark, group) >= rows.count() / (1.5 * TASK_ROWS)
