@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ticket_marts.operators.joins import lookup
 from ticket_marts.sources.csv_syntax import ends_in_quotes
+from ticket_marts.storage.listing import read_many
 from ticket_marts.storage.scratch import materialize
 
 _OUTSIDE, _INSIDE = _STATES = (0, 1)
@@ -21,7 +22,8 @@ _OUTSIDE, _INSIDE = _STATES = (0, 1)
 
 def records_of_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each `record` with its file's `uri` and its `position` there; the header's is 0."""
-    lines = materialize(_scan_blocks(_read_lines(spark, paths)), "lines")
+    read = read_many(spark, lambda session: _read_lines(session, paths))
+    lines = materialize(_scan_blocks(read), "lines")
     start = F.col("start")
     placed = lookup(lines, materialize(_block_starts(lines), "blocks"), "uri", "block").withColumns(
         {

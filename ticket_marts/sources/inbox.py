@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticket_marts.storage import files
+from ticket_marts.storage.listing import hidden_below, read_many
 from ticket_marts.storage.scratch import materialize
 from ticket_marts.tables import Entity, ddl
 
@@ -74,9 +75,13 @@ def read_folder(
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """A stream of the files that land in or below a folder, for `as_deliveries`; none is opened."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     options = {"recursiveFileLookup": "true", **watch_options(files_per_batch)}
-    return _entries(reader.options(**options).load(files.literal(folder)))
+
+    def watch(session: SparkSession) -> DataFrame:
+        reader = session.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        return _entries(reader.options(**options).load(files.literal(folder)))
+
+    return read_many(spark, watch)
 
 
 def watch_options(files_per_batch: int) -> dict[str, str]:
@@ -133,8 +138,12 @@ def paths_of(deliveries: DataFrame) -> list[str]:
 
 def with_contents(deliveries: DataFrame) -> DataFrame:
     """Fill the `content` or `body` of files that have to be read whole."""
-    found = deliveries.sparkSession.read.format("binaryFile").load(paths_of(deliveries))
-    read = found.select(F.col("_metadata.file_path").alias("uri"), F.col("content").alias("read"))
+
+    def contents(session: SparkSession) -> DataFrame:
+        found = session.read.format("binaryFile").load(paths_of(deliveries))
+        return found.select("_metadata.file_path", "content").toDF("uri", "read")
+
+    read = read_many(deliveries.sparkSession, contents)
     column = "body" if "body" in deliveries.columns else "content"
     content = F.col("read").cast(deliveries.schema[column].dataType)
     return read.join(deliveries, "uri").withColumn(column, content).drop("uri", "read")
@@ -168,14 +177,11 @@ def _empty_files(scan: DataFrame) -> Iterator[files.Entry]:
 
 
 def _hidden_names(spark: SparkSession, folder: str) -> Iterator[files.Entry]:
-    level = files.literal(folder)
-    while files.count_matching(spark, level):
-        for entry in files.matching(spark, f"{level}/[_.]*"):
-            name = entry.uri.rpartition("/")[2]
-            spark_lists_it = name.startswith("_") and "=" in name
-            if not spark_lists_it and not _WRITER_MARKS.fullmatch(name):
-                yield entry
-        level += "/[!_.]*"
+    for entry in hidden_below(spark, folder):
+        name = entry.uri.rpartition("/")[2]
+        spark_lists_it = name.startswith("_") and "=" in name
+        if not spark_lists_it and not _WRITER_MARKS.fullmatch(name):
+            yield entry
 
 
 def _unescape(text: Column) -> Column:

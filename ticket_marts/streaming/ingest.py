@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from ticket_marts.plans.ingest import ingest
 from ticket_marts.sources.inbox import as_deliveries, overlooked_files, watch_folder
@@ -16,8 +17,8 @@ class LiveIngest(LiveTable):
 
     Each batch is an ordinary load, which is safe to repeat, and refused files go to the same
     ledger. The stream shows neither empty files nor hidden names, so each batch looks for those
-    too. Files must land whole and under new names. Run either this or the nightly load for an
-    entity, not both at once.
+    too; a run that only catches up has its files from the start, and looks once. Files must land
+    whole and under new names. Run either this or the nightly load for an entity, not both at once.
     """
 
     def __init__(
@@ -26,14 +27,21 @@ class LiveIngest(LiveTable):
         super().__init__(warehouse.spark, f"{warehouse.location}/live/ingest_{entity.name}")
         self._warehouse, self._entity = warehouse, entity
         self._landing, self._suffix = landing, suffix
+        self._looks_once = self._has_looked = False
 
     def arrivals(self, files_per_batch: int = 10_000) -> DataFrame:
         """The stream to start the job with."""
         return watch_folder(self.spark, self._landing, files_per_batch)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._looks_once, self._has_looked = not every, False
+        return super().start(stream, every)
+
     def apply(self, batch: DataFrame, number: int) -> None:
-        landed = batch.union(overlooked_files(self.spark, self._landing))
-        ingest(self._warehouse, self._entity, as_deliveries(landed, self._entity, self._suffix))
+        if not (self._looks_once and self._has_looked):
+            batch = batch.union(overlooked_files(self.spark, self._landing))
+        ingest(self._warehouse, self._entity, as_deliveries(batch, self._entity, self._suffix))
+        self._has_looked = True
 
     def read(self) -> DataFrame:
         return self._warehouse.read(self._entity.raw)
