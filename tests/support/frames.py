@@ -119,6 +119,21 @@ def most_tasks(spark: SparkSession, job_group: str) -> int:
     return max(stage.numTasks for stage in stages if stage)
 
 
+def rows_per_shuffle_partition(result: DataFrame) -> float:
+    """Compute a result, and return the mean rows in a partition of its most crowded shuffle."""
+
+    def means(node) -> Iterator[float]:
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value() / node.numPartitions()
+        if node.nodeName().endswith("QueryStage"):
+            yield from means(node.plan())
+        for at in range(node.children().size()):
+            yield from means(node.children().apply(at))
+
+    result.collect()
+    return max(means(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 @contextmanager
 def job_group(spark: SparkSession) -> Iterator[str]:
     """Put the jobs that this thread starts for a while in a group of their own."""

@@ -5,7 +5,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.frames import assert_same_rows, job_group, most_tasks, settings
+from tests.support.frames import (
+    assert_same_rows,
+    job_group,
+    most_tasks,
+    rows_per_shuffle_partition,
+    settings,
+)
 from ticket_marts.operators.sequences import Sequences, running_sum
 from ticket_marts.reports import lifecycle
 
@@ -18,6 +24,12 @@ def small_tasks(spark, small_keys_are_hot):
         yield
 
 
+@pytest.fixture
+def uncut_plans(monkeypatch):
+    """Keep a report's shuffles in the plan of its result, where they can be measured."""
+    monkeypatch.setattr(lifecycle, "materialize", lambda rows, _purpose: rows)
+
+
 def history(spark, tickets):
     """Each ticket is open, then resolved by another agent and department, then back as it was."""
     return spark.range(3 * tickets, numPartitions=2).selectExpr(
@@ -32,6 +44,11 @@ def history(spark, tickets):
     )
 
 
+def hot_ticket(spark, trips):
+    """One ticket that goes through the three versions of `history` again and again."""
+    return history(spark, trips).withColumns({"ticket_id": F.lit("hot"), "load_id": F.lit(3)})
+
+
 def largest_partition(rows):
     return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
 
@@ -74,3 +91,18 @@ def test_reopenings_and_handoffs_take_tasks_for_all_versions(spark):
         rates = lifecycle.reopen_handoff_rates(rows)
         assert_same_rows(rates, [("D1", 4000, 4000, 4000, 8000, 1.0, 1.0)])
     assert most_tasks(spark, group) >= rows.count() / (1.5 * TASK_ROWS)
+
+
+@pytest.mark.parametrize(("trips", "tickets"), [(0, 6000), (400, 6001)])
+def test_transfers_and_visitors_are_counted_in_small_tasks(spark, uncut_plans, trips, tickets):
+    moves = lifecycle.department_transfers(history(spark, 6000), hot_ticket(spark, trips))
+    assert rows_per_shuffle_partition(moves) < 1.5 * TASK_ROWS
+    counts = 6000 + trips, tickets, 1.0
+    assert_same_rows(moves.collect(), [("D1", "D2", *counts), ("D2", "D1", *counts)])
+
+
+def test_status_moves_are_counted_in_small_tasks_beside_a_hot_ticket(spark, uncut_plans):
+    moves = lifecycle.status_transitions(history(spark, 6000).unionByName(hot_ticket(spark, 400)))
+    assert rows_per_shuffle_partition(moves) < 1.5 * TASK_ROWS
+    expected = [("OPEN", "RESOLVED", 6400, 6001, 1.0), ("RESOLVED", "OPEN", 6400, 6001, 1.0)]
+    assert_same_rows(moves.collect(), expected)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +13,25 @@ from ticket_marts.tables import ARRIVAL
 
 
 def steps(
-    history: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = (*ARRIVAL,)
+    history: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    order: Sequence[str] = (*ARRIVAL,),
+    per_key: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Each version of each non-null key, once, with the version before it as struct `before`."""
-    versions = history.where(present(key)).select(key, *order, *columns)
-    return Sequences.of(versions, key).compute(versions, partial(_with_before, columns, order))
+    """Each version of each non-null key, once, with the version before it as struct `before`.
+
+    Pass a grouping that never mixes keys as `per_key` to get its rows instead. It then runs in the
+    scan's own tasks, which are sized by rows. Grouping afterwards would shuffle all keys again,
+    into a fixed number of tasks, as soon as one of them is hot.
+    """
+
+    def compare(versions: DataFrame, scan: Scan) -> DataFrame:
+        compared = _with_before(columns, order, versions, scan)
+        return per_key(compared) if per_key else compared
+
+    keyed = history.where(present(key)).select(key, *order, *columns)
+    return Sequences.of(keyed, key).compute(keyed, compare)
 
 
 def periods(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -25,11 +25,19 @@ def status_history(raw_tickets: DataFrame) -> DataFrame:
 
 def status_transitions(raw_tickets: DataFrame) -> DataFrame:
     """How often tickets go from one status to another, and that move's share of all from there."""
+    origin, target = F.col("before.status"), F.col("status")
+
+    def per_ticket(versions: DataFrame) -> DataFrame:
+        return (
+            versions.where(origin != target)
+            .groupBy(TICKETS.key, origin.alias("from_status"), target.alias("to_status"))
+            .agg(F.count("*").alias("transitions"))
+        )
+
     moves = (
-        steps(_with_clean_status(raw_tickets), TICKETS.key, ["status"])
-        .where(F.col("before.status") != F.col("status"))
-        .groupBy(F.col("before.status").alias("from_status"), F.col("status").alias("to_status"))
-        .agg(F.count("*").alias("transitions"), F.count_distinct(TICKETS.key).alias("tickets"))
+        steps(_with_clean_status(raw_tickets), TICKETS.key, ["status"], per_key=per_ticket)
+        .groupBy("from_status", "to_status")
+        .agg(total("transitions"), ticket_count())
     )
     return with_share(materialize(moves, "transitions"), "transitions", "from_status")
 
@@ -58,25 +66,28 @@ def department_transfers(raw_tickets: DataFrame, rerouted: DataFrame) -> DataFra
     """The moves between each two departments, and the share of the first one's tickets they took.
 
     Both tables form one history, in which the nightly export comes last on a tie. Versions without
-    a department are passed over. The history is shuffled once, down to each ticket's arrivals.
+    a department are passed over. The history is shuffled once, down to counts for each route.
     """
     sources = enumerate([rerouted, raw_tickets])
     exports = (rows.withColumn("export", F.lit(number)) for number, rows in sources)
     history = union_all(exports).where(present("department_id"))
     origin, target = F.col("before.department_id"), F.col("department_id")
-    route = origin.alias("from_department_id"), target.alias("to_department_id")
-    arrivals = materialize(
-        steps(history, TICKETS.key, ["department_id"], [*ARRIVAL, "export"])
-        .where(~origin.eqNullSafe(target))
-        .groupBy(TICKETS.key, *route)
-        .agg(F.count("*").alias("transfers")),
-        "arrivals",
-    )
-    visitors = arrivals.groupBy(F.col("to_department_id").alias("from_department_id")).agg(
-        F.count_distinct(TICKETS.key).alias("visitors")
-    )
-    moves = arrivals.groupBy("from_department_id", "to_department_id").agg(
-        total("transfers"), ticket_count()
+    # Each arrival also counts on a route without an origin, which thus has every visitor once.
+    origins = F.explode(F.array_distinct(F.array(origin, F.lit(None))))
+    route = "from_department_id", "to_department_id"
+
+    def per_ticket(versions: DataFrame) -> DataFrame:
+        return (
+            versions.where(~origin.eqNullSafe(target))
+            .withColumns({"from_department_id": origins, "to_department_id": target})
+            .groupBy(TICKETS.key, *route)
+            .agg(F.count("*").alias("transfers"))
+        )
+
+    arrivals = steps(history, TICKETS.key, ["department_id"], [*ARRIVAL, "export"], per_ticket)
+    moves = materialize(arrivals.groupBy(*route).agg(total("transfers"), ticket_count()), "moves")
+    visitors = moves.where(F.col("from_department_id").isNull()).select(
+        F.col("to_department_id").alias("from_department_id"), F.col("tickets").alias("visitors")
     )
     rate = ratio(F.col("tickets"), F.col("visitors")).alias("transfer_rate")
     return lookup(moves, visitors, "from_department_id", how="inner").select(*moves.columns, rate)
