@@ -106,3 +106,9 @@ def test_status_moves_are_counted_in_small_tasks_beside_a_hot_ticket(spark, uncu
     assert rows_per_shuffle_partition(moves) < 1.5 * TASK_ROWS
     expected = [("OPEN", "RESOLVED", 6400, 6001, 1.0), ("RESOLVED", "OPEN", 6400, 6001, 1.0)]
     assert_same_rows(moves.collect(), expected)
+
+
+def test_reopenings_and_handoffs_are_counted_in_small_tasks_beside_a_hot_ticket(spark):
+    rates = lifecycle.reopen_handoff_rates(history(spark, 6000).unionByName(hot_ticket(spark, 400)))
+    assert rows_per_shuffle_partition(rates) < 1.5 * TASK_ROWS
+    assert_same_rows(rates.collect(), [("D1", 6001, 6001, 6001, 12_800, 1.0, 1.0)])

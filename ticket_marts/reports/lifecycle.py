@@ -44,15 +44,19 @@ def status_transitions(raw_tickets: DataFrame) -> DataFrame:
 
 def reopen_handoff_rates(raw_tickets: DataFrame) -> DataFrame:
     """Per current department, how many tickets lost a resolution or changed their agent."""
-    versions = steps(raw_tickets, TICKETS.key, ["agent_id", "resolved_at", "department_id"])
     reopens = F.col("resolved_at").isNull() & F.col("before.resolved_at").isNotNull()
-    per_ticket = versions.groupBy(TICKETS.key).agg(
-        F.max_by("department_id", F.struct(*ARRIVAL)).alias("department_id"),
-        F.bool_or(reopens).alias("reopened"),
-        F.count_if(_is_handoff()).alias("handoffs"),
-    )
+
+    def per_ticket(versions: DataFrame) -> DataFrame:
+        return versions.groupBy(TICKETS.key).agg(
+            F.max_by("department_id", F.struct(*ARRIVAL)).alias("department_id"),
+            F.bool_or(reopens).alias("reopened"),
+            F.count_if(_is_handoff()).alias("handoffs"),
+        )
+
+    columns = ["agent_id", "resolved_at", "department_id"]
+    tickets = steps(raw_tickets, TICKETS.key, columns, per_key=per_ticket)
     reopened, handed_off = F.count_if("reopened"), F.count_if(F.col("handoffs") > 0)
-    return per_ticket.groupBy("department_id").agg(
+    return tickets.groupBy("department_id").agg(
         ticket_count(),
         reopened.alias("reopened_tickets"),
         handed_off.alias("handed_off_tickets"),
